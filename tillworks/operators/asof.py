@@ -40,11 +40,12 @@ def asof_join(
             allowMissingColumns=True,
         )
 
+    time, row_id = left_order
     sampled = interleave(left if left_like is None else left_like)
     return (
         Sequencer(sampled, key, ["_time", "_left", "_id"])
         .scan(interleave(left), {"_match": last_known("_right")})
         .where("_left")
-        .withColumnsRenamed(dict(zip(["_time", "_id"], left_order)))
+        .withColumns({time: F.col("_time"), row_id: F.col("_id").cast(left.schema[row_id].dataType)})
         .select(*left.columns, "_match.*")
     )

@@ -63,20 +63,21 @@ class Slicer:
         stride = min(SAMPLES_PER_SLICE, slice_rows)
         sample = rows.select(*self._key, self._position.alias("_cut")).sample(stride / slice_rows, 0)
         place = F.row_number().over(Window.partitionBy(*self._key).orderBy("_cut"))
-        # Fetched, so that every later stage and retry works with the very same cuts.
-        found = (
+        heavy_keys = (
             sample.withColumn("_place", place)
             .where(F.col("_place") % stride == 0)
             .groupBy(*(F.col(name).alias(f"_heavy_{name}") for name in self._key))
             .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
             .where(F.size("_cuts") > 0)
-            .toArrow()
         )
+        # Fetched, so that every later stage and retry works with the very same cuts.
+        found = heavy_keys.toArrow()
         if found.num_rows:
             self._most_cuts = max(len(cuts) for cuts in found["_cuts"])
             firsts = [index * (self._most_cuts + 1) for index in range(found.num_rows)]
-            numbered = found.append_column("_first", [firsts])
-            self._heavy_keys = rows.sparkSession.createDataFrame(numbered)
+            self._heavy_keys = rows.sparkSession.createDataFrame(
+                found.append_column("_first", [firsts]), heavy_keys.schema.add("_first", "long")
+            )
 
     def _with_cuts(self, rows: DataFrame) -> DataFrame:
         if not self._key:
