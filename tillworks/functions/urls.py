@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillworks.functions import ColumnOrName, as_column
 from tillworks.functions.text import non_empty
 
-_REPLACEMENT_CHARACTER = "�"
+_REPLACEMENT_CHARACTER = "\ufffd"
 
 
 def query_parameter(url: ColumnOrName, name: str) -> Column:
