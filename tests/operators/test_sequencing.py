@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import frame
+from tillworks.operators import slicing
 from tillworks.operators.sequencing import (
     Sequencer,
     following,
@@ -79,6 +80,26 @@ def test_a_key_with_a_third_of_the_rows_is_cut_even_if_its_times_all_tie(spark):
     assert max(sizes.values()) < 2.5 * DEFAULT_MIN_SLICE_ROWS
 
 
+def test_thousands_of_cuts_keep_the_plan_small(spark, tiny_slices, monkeypatch, capsys):
+    monkeypatch.setattr(slicing, "SLICES_PER_PARTITION", 4000)
+    rows = spark.range(200_000).withColumn("key", F.col("id") % 2)
+    scanned = Sequencer(rows, ["key"], ["id"]).scan(
+        rows, {"before": preceding("id")}, {"steps": running_sum(F.col("id") - F.col("before"))}
+    )
+    scanned.explain()
+    assert len(capsys.readouterr().out) < 200_000
+    assert scanned.where("steps = id - key").count() == 200_000
+
+
+def test_copies_are_dropped_for_light_and_heavy_keys(rows, tiny_slices):
+    copies = rows.select("*", F.explode(F.sequence(F.lit(0), F.col("id") % 3))).drop("col")
+    sequencer = Sequencer(rows, ["key"], ["id"])
+    counts = sequencer.scan(
+        copies, {"n": running_count()}, distinct=True, finish=lambda rows: rows.groupBy("key").max("n")
+    )
+    assert_same_rows(counts, rows.groupBy("key").count())
+
+
 def test_a_table_without_heavy_keys_is_not_cut(spark):
     rows = spark.range(500_000).withColumn("key", F.col("id") % 1000)
     assert not Slicer(rows, ["key"], ["id"]).has_heavy_keys

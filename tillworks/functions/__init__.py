@@ -9,3 +9,12 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column by name wherever an expression is expected."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def evaluated_once(value: Column) -> Column:
+    """The value, fenced off so that a later filter on it does not compute it a second time.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, however
+    costly that is. It does not push one below a generator.
+    """
+    return F.explode(F.array(value))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.sequencing import Sequencer, last_known
@@ -14,38 +14,34 @@ def asof_join(
     key: Sequence[str],
     left_order: tuple[str, str],
     right_order: tuple[str, str],
-    left_like: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add to every left row the columns of its key's latest right row at or before its time.
 
     Each order names a time column and an id column. Of right rows with the same time, the greatest
     id wins. The added columns all come from that one row, and are null if there is none or the key
-    holds a null. ``left_like`` is a cheaper stand-in for ``left`` to take a sample from.
+    holds a null. ``distinct`` drops copies of left rows on the way.
 
     The sides are interleaved rather than joined, so the cost is that of sorting them, even for a
     key with very many rows on both.
     """
-    values = F.struct(*(name for name in right.columns if name not in key))
-
-    def place(order: tuple[str, str], is_left: bool) -> list:
-        time, row_id = order
-        return [F.col(time).alias("_time"), F.lit(is_left).alias("_left"), F.col(row_id).alias("_id")]
-
-    def interleave(rows: DataFrame) -> DataFrame:
-        others = (name for name in rows.columns if name not in left_order)
-        return rows.select(*others, *place(left_order, True)).unionByName(
-            right.dropna(subset=list(key)).select(
-                *key, *place(right_order, False), values.alias("_right")
-            ),
-            allowMissingColumns=True,
-        )
-
+    values = F.struct(*(name for name in right.columns if name not in key)).alias("_right")
+    others = (name for name in left.columns if name not in left_order)
+    both = left.select(*others, *_place(left_order, is_left=True)).unionByName(
+        right.dropna(subset=list(key)).select(*key, *_place(right_order, is_left=False), values),
+        allowMissingColumns=True,
+    )
     time, row_id = left_order
-    sampled = interleave(left if left_like is None else left_like)
     return (
-        Sequencer(sampled, key, ["_time", "_left", "_id"])
-        .scan(interleave(left), {"_match": last_known("_right")})
-        .where("_left")
-        .withColumns({time: F.col("_time"), row_id: F.col("_id").cast(left.schema[row_id].dataType)})
+        Sequencer(both, key, ["_time", "_is_left", "_id"])
+        .scan(both, {"_match": last_known("_right")}, distinct=distinct)
+        .where("_is_left")
+        .withColumnRenamed("_time", time)
+        .withColumn(row_id, F.col("_id").cast(left.schema[row_id].dataType))
         .select(*left.columns, "_match.*")
     )
+
+
+def _place(order: tuple[str, str], is_left: bool) -> list[Column]:
+    time, row_id = map(F.col, order)
+    return [time.alias("_time"), F.lit(is_left).alias("_is_left"), row_id.alias("_id")]

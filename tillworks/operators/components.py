@@ -6,54 +6,55 @@ See Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.lookup import lookup
 from tillworks.sources.workspace import materialize, materialize_counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``vertex`` with a ``component``: the id of some vertex that it is connected to.
+    """Give each ``vertex`` a ``component``: an opaque value shared by all it is connected to.
 
-    ``edges`` has the columns ``a`` and ``b``. Vertices without an edge to another get no row.
+    ``edges`` has the integer columns ``a`` and ``b``. Vertices without an edge to another vertex
+    get no row.
 
-    In each pass every vertex merges into the neighbour that hashes lowest. The graph never grows
-    and is expected to lose a fixed share of its vertices, so even a long chain takes only
-    logarithmically many passes. A hub is only ever aggregated over or looked up, never expanded.
+    In each pass every vertex takes the lowest hash among itself and its neighbours as its new id,
+    and vertices with the same id merge. The graph never grows and is expected to lose a fixed share
+    of its vertices, so even a long chain takes only logarithmically many passes. A hub is only ever
+    aggregated over or looked up, never expanded.
     """
     edges, n_edges = materialize_counted(_simplify(edges))
-    merges = [_choose_targets(edges, seed=0)]
+    merges = [_new_ids(edges)]
     while n_edges:
         edges, n_edges = materialize_counted(_contract(edges, merges[-1]))
         if n_edges:
-            merges.append(_choose_targets(edges, seed=len(merges)))
+            merges.append(_new_ids(edges))
 
-    labels = merges.pop()
-    for merge in reversed(merges):
-        labels = merge.join(labels.toDF("target", "final"), "target", "left").select(
-            "vertex", F.coalesce("final", "target").alias("target")
-        )
-    return materialize(labels.toDF("vertex", "component"))
+    # A component is named after the pass in which it became one vertex, and that vertex's id.
+    labels = None
+    for number, merge in reversed(list(enumerate(merges))):
+        label = F.struct(F.lit(number).alias("pass"), "new_id")
+        if labels is not None:
+            merge = lookup(merge, labels.toDF("new_id", "component"), ["new_id"], "left")
+            label = F.coalesce("component", label)
+        labels = merge.select("vertex", label.alias("component"))
+    return materialize(labels)
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
-    return (
-        edges.where(F.col("a") != F.col("b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
+    a, b = (F.col(end).cast("bigint") for end in ("a", "b"))
+    return edges.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
 
-def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
-    rank_a, rank_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
-    lower = F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b"))
+def _new_ids(edges: DataFrame) -> DataFrame:
+    # On a single 64-bit integer xxhash64 is a permutation, so different ids never collide.
     return (
         edges.withColumn("vertex", F.explode(F.array("a", "b")))
         .groupBy("vertex")
-        .agg(F.min_by(lower, F.least(rank_a, rank_b)).alias("target"))
+        .agg(F.min(F.least(F.xxhash64("a"), F.xxhash64("b"))).alias("new_id"))
     )
 
 
-def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
-    return _simplify(
-        edges.join(targets.toDF("a", "new_a"), "a")
-        .join(targets.toDF("b", "new_b"), "b")
-        .select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
-    )
+def _contract(edges: DataFrame, new_ids: DataFrame) -> DataFrame:
+    for end in ("a", "b"):
+        renamed = lookup(edges.withColumnRenamed(end, "vertex"), new_ids, ["vertex"])
+        edges = renamed.drop("vertex").withColumnRenamed("new_id", end)
+    return _simplify(edges)

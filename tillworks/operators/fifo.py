@@ -16,19 +16,19 @@ def allocate_fifo(
     is_supply: str,
     units: str,
     detail: Column,
-    like: DataFrame | None = None,
 ) -> DataFrame:
     """Match the k-th demanded unit of each key with its k-th supplied unit.
 
     ``units`` must be positive. The result has one row per pair of moves that share units:
     ``demand`` and ``supply``, each the move's ``detail``, and ``units``. Demand beyond all supply
-    has a null ``supply``. ``like`` is a cheaper stand-in for ``moves`` to take a sample from.
+    has a null ``supply``. Copies of a move count once.
 
     Running totals lay both sides out as stretches of one number line. Every pair begins where one
     of its two stretches does, so one sweep finds them all without comparing moves with each other.
     """
-    by_side = Sequencer(moves if like is None else like, [*key, is_supply], order)
-    totals = by_side.scan(moves, {"_total": running_sum(units), "_next": following(units)})
+    totals = Sequencer(moves, [*key, is_supply], order).scan(
+        moves, {"_total": running_sum(units), "_next": following(units)}, distinct=True
+    )
 
     def stretch(start: Column, end: Column, move: Column) -> Column:
         return F.struct(start.alias("start"), end.alias("end"), move.alias("detail"))

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.lookup import lookup
 from tillworks.operators.ranking import top_k
 from tillworks.sources.workspace import materialize, materialize_counted
 
@@ -43,7 +44,7 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int, max_size: int) -> D
         .where(F.col("large_size") > MAX_ORDINARY_BASKET)
     )
     occurrences = (
-        contents.join(frequent_items, "item")
+        lookup(contents, frequent_items, ["item"])
         .join(large_baskets, "basket", "left")
         .select(
             "basket",
@@ -98,10 +99,5 @@ def _add_large(grown: DataFrame, occurrences: DataFrame, min_baskets: int) -> Da
         .join(others, ["basket", "prefix"])
         .where(F.col("item") < F.col("other"))
     )
-    asked = (
-        expanded.select(*_LARGER_SET)
-        .distinct()
-        .join(left_out, _SET)
-        .join(others, ["basket", "prefix", "other"], "left_semi")
-    )
-    return expanded.unionByName(asked)
+    questions = lookup(expanded.select(*_LARGER_SET).distinct(), left_out, _SET)
+    return expanded.unionByName(questions.join(others, ["basket", "prefix", "other"], "left_semi"))

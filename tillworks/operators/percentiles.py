@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.lookup import lookup
 from tillworks.operators.sequencing import Sequencer, running_sum
 from tillworks.sources.workspace import materialize_counted
 
@@ -21,9 +22,8 @@ def describe_exactly(
         rows.where(F.col(value).isNotNull()).groupBy(*key, value).agg(F.count("*").alias("_weight"))
     )
     number, weight, n = F.col(value).cast("double"), F.col("_weight"), F.col("n")
-    # Joining on a struct makes a null key equal to itself.
-    group = F.struct(*key).alias("_group")
-    totals = histogram.groupBy(group).agg(
+    counted = Sequencer(histogram, key, [value], n_bins).scan(histogram, {"_up_to": running_sum(weight)})
+    totals = histogram.groupBy(*key).agg(
         F.sum(weight).alias("n"), (F.sum(number * weight) / F.sum(weight)).alias("mean")
     )
 
@@ -37,10 +37,7 @@ def describe_exactly(
 
     variance = F.try_divide(F.sum(weight * (number - F.col("mean")) ** 2), n - 1)
     return (
-        Sequencer(histogram, key, [value], n_bins)
-        .scan(histogram, {"_up_to": running_sum(weight)})
-        .select("*", group)
-        .join(totals, "_group")
+        lookup(counted, totals, key)
         .groupBy(*key, "n", "mean")
         .agg(
             F.sqrt(variance).alias("stddev"),

@@ -4,15 +4,16 @@
 answers as a parallel prefix scan:
 
 1. A sample of bounded size finds the heavy keys and cut points along their order.
-2. Windows run per key and slice. Light keys have a single slice.
+2. Light keys get an ordinary window. Heavy keys get one window per slice.
 3. Each slice of a heavy key is reduced to one summary row. What the other slices contribute is
    worked out from these few rows, broadcast, and merged into the window's answer.
 
-The table is shuffled once. The sample only balances the work: any cut points give the same result.
+Each row is shuffled once. The sample only balances the work: any cut points give the same result.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -39,8 +40,8 @@ class Sequencer:
     """Evaluates scans per ``key`` in ascending ``order``; an empty key means the whole table.
 
     ``like`` is sampled once, here. It needs the key and order columns and roughly the right
-    distribution, so pass the cheapest such DataFrame: the raw table rather than the deduplicated
-    one, for example. Give ``n_rows`` if its size is already known.
+    distribution, so pass the cheapest such DataFrame: the raw table rather than an aggregate of
+    it, for example. Give ``n_rows`` if its size is already known.
     """
 
     def __init__(
@@ -50,14 +51,30 @@ class Sequencer:
         self._order = list(order)
         self._slicer = Slicer(like, key, order, n_rows)
 
-    def scan(self, rows: DataFrame, *stages: dict[str, Scan]) -> DataFrame:
-        """Add a column for each named scan. A stage may use the columns of earlier stages."""
-        evaluate = self._scan_slices if self._slicer.has_heavy_keys else self._scan_whole_keys
-        if self._slicer.has_heavy_keys:
-            rows = self._slicer.assign(rows)
-        for scans in stages:
-            rows = evaluate(rows, scans)
-        return rows.drop(SLICE)
+    def scan(
+        self,
+        rows: DataFrame,
+        *stages: dict[str, Scan],
+        distinct: bool = False,
+        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Add a column for each named scan. A stage may use the columns of earlier stages.
+
+        Two neighbouring steps can share the scan's shuffle, for all but the heavy keys:
+        ``distinct`` drops copies of rows first, and ``finish`` is applied to the result. The
+        latter must treat each key on its own, as an aggregation by the key and more does.
+        """
+        light, heavy = self._slicer.split(rows)
+        parts = []
+        if light is not None:
+            if distinct:
+                light = (light.repartition(*self._key) if self._key else light).distinct()
+            parts.append(reduce(self._scan_whole_keys, stages, light))
+        if heavy is not None:
+            # Here copies go in a shuffle of their own, because they may be what makes a key heavy.
+            sliced = self._slicer.assign(heavy.distinct() if distinct else heavy)
+            parts.append(reduce(self._scan_slices, stages, sliced).drop(SLICE))
+        return reduce(DataFrame.unionByName, map(finish, parts))
 
     def _scan_whole_keys(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         window = Window.partitionBy(*self._key).orderBy(*self._order)

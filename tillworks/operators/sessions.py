@@ -12,13 +12,31 @@ from tillworks.operators.sequencing import Sequencer, preceding, running_count,
 from tillworks.sources.workspace import materialize_counted
 
 
-def number_sessions(events: DataFrame, order: Sequencer, time: str, gap: timedelta) -> DataFrame:
-    """Add ``session_no`` and ``starts_session``. A pause longer than ``gap`` ends a session."""
+def summarize_sessions(
+    events: DataFrame,
+    key: Sequence[str],
+    order: tuple[str, str],
+    gap: timedelta,
+    aggregates: Sequence[Column],
+) -> DataFrame:
+    """One row per key and ``session_no``, where a pause longer than ``gap`` ends a session.
+
+    ``order`` names the events' time and id. Copies of an event count once. The aggregates may use
+    the column ``starts_session``, which is true for a session's first event.
+    """
+    time = order[0]
     starts = F.coalesce(F.col(time) - gap > F.col("_previous"), F.lit(True))
-    return (
-        order.scan(events, {"_previous": preceding(time)}, {"session_no": running_count(starts)})
-        .withColumn("starts_session", starts)
-        .drop("_previous")
+
+    def summarize(numbered: DataFrame) -> DataFrame:
+        flagged = numbered.withColumn("starts_session", starts)
+        return flagged.groupBy(*key, "session_no").agg(*aggregates)
+
+    return Sequencer(events, key, order).scan(
+        events,
+        {"_previous": preceding(time)},
+        {"session_no": running_count(starts)},
+        distinct=True,
+        finish=summarize,
     )
 
 

@@ -2,9 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillworks.functions import evaluated_once
+from tillworks.session import shuffle_partitions
+
 SLICE = "_slice"
 
 # Session setting: no slice is made smaller than this, as one task sorts that much at once.
@@ -19,7 +22,10 @@ SAMPLES_PER_SLICE = 20
 
 
 class Slicer:
-    """Cut points along ``order`` for the keys of ``rows`` that are too large for one task."""
+    """Cut points along ``order`` for the keys of ``rows`` that are too large for one task.
+
+    A null key is a key like any other. An empty ``key`` treats the whole table as one.
+    """
 
     def __init__(
         self, rows: DataFrame, key: Sequence[str], order: Sequence[str], n_rows: int | None = None
@@ -38,19 +44,26 @@ class Slicer:
         """Whether any key is cut."""
         return self._heavy_keys is not None
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
+        """The rows of light keys and those of heavy keys; None where there can be none."""
+        if not self.has_heavy_keys:
+            return rows, None
+        if not self._key:
+            return None, rows
+        return self._join(rows, "left_anti"), self._join(rows, "left_semi")
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE``: null for light keys, else unique to the slice and rising along its key."""
         if not self.has_heavy_keys:
             return rows.withColumn(SLICE, F.lit(None).cast("bigint"))
         # A binary search over the key's cuts, unrolled so that it stays in generated code.
+        passed = F.col("_passed")
         searching = self._with_cuts(rows).withColumn("_passed", F.lit(0))
         for bit in reversed(range(self._most_cuts.bit_length())):
-            further = F.col("_passed") + 2**bit
-            reached = F.get("_cuts", further - 1) < self._position
-            searching = searching.withColumn(
-                "_passed", F.when(reached, further).otherwise(F.col("_passed"))
-            )
-        return searching.select(*rows.columns, (F.col("_first") + F.col("_passed")).alias(SLICE))
+            further = passed + 2**bit
+            is_beyond = F.get("_cuts", further - 1) < self._position
+            searching = searching.withColumn("_passed", F.when(is_beyond, further).otherwise(passed))
+        return searching.select(*rows.columns, evaluated_once(F.col("_first") + passed).alias(SLICE))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every slice of its key, to be joined with assigned rows."""
@@ -61,10 +74,11 @@ class Slicer:
 
     def _find_cuts(self, rows: DataFrame, slice_rows: int) -> None:
         stride = min(SAMPLES_PER_SLICE, slice_rows)
-        sample = rows.select(*self._key, self._position.alias("_cut")).sample(stride / slice_rows, 0)
         place = F.row_number().over(Window.partitionBy(*self._key).orderBy("_cut"))
         heavy_keys = (
-            sample.withColumn("_place", place)
+            rows.sample(stride / slice_rows, seed=0)
+            .select(*self._key, self._position.alias("_cut"))
+            .withColumn("_place", place)
             .where(F.col("_place") % stride == 0)
             .groupBy(*(F.col(name).alias(f"_heavy_{name}") for name in self._key))
             .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
@@ -80,19 +94,17 @@ class Slicer:
             )
 
     def _with_cuts(self, rows: DataFrame) -> DataFrame:
-        if not self._key:
-            cuts = self._heavy_keys.select("_cuts").scalar()
-            return rows.withColumns({"_cuts": cuts, "_first": F.lit(0).cast("bigint")})
-        same_key: list[Column] = [
-            F.col(name).eqNullSafe(F.col(f"_heavy_{name}")) for name in self._key
-        ]
-        return rows.join(F.broadcast(self._heavy_keys), same_key, "left")
+        if self._key:
+            return self._join(rows, "left")
+        cuts = self._heavy_keys.select("_cuts").scalar()
+        return rows.withColumns({"_cuts": cuts, "_first": F.lit(0).cast("bigint")})
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        same_key = [F.col(name).eqNullSafe(F.col(f"_heavy_{name}")) for name in self._key]
+        return rows.join(F.broadcast(self._heavy_keys), same_key, how)
 
 
 def _slice_rows(spark: SparkSession, n_rows: int) -> int:
-    partitions = spark.conf.get(
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum", None
-    ) or spark.conf.get("spark.sql.shuffle.partitions")
-    n_slices = min(int(partitions) * SLICES_PER_PARTITION, MAX_CUTS)
+    n_slices = min(shuffle_partitions(spark) * SLICES_PER_PARTITION, MAX_CUTS)
     smallest = int(spark.conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS)))
     return max(n_rows // n_slices + 1, smallest)

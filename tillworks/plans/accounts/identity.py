@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.text import mailbox
 from tillworks.operators.components import connected_components
 from tillworks.operators.hierarchies import find_roots
+from tillworks.operators.lookup import lookup
 from tillworks.plans.views import shop_events
 from tillworks.sources.tables import read_table
 from tillworks.sources.workspace import materialize
@@ -26,7 +27,7 @@ def duplicate_email_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("group_size") > 1)
     )
-    return accounts.join(shared, "email_key").select(
+    return lookup(accounts, shared, ["email_key"]).select(
         "account_id", "email_key", "group_size", "survivor_id"
     )
 
@@ -41,22 +42,24 @@ def identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     signed_in = links.dropna()
     anchors = signed_in.groupBy("account_id").agg(F.min("device_id").alias("anchor"))
     components = connected_components(
-        signed_in.join(anchors, "account_id").select("device_id", "anchor").toDF("a", "b")
+        lookup(signed_in, anchors, ["account_id"]).select("device_id", "anchor").toDF("a", "b")
     )
+    # A device outside the graph is a group of its own.
+    group = F.struct("component", F.when(F.col("component").isNull(), F.col("device_id")))
     devices = (
         links.select("device_id", F.lit(0).alias("n_accounts"))
         .union(anchors.select("anchor", F.lit(1)))
         .groupBy("device_id")
         .agg(F.sum("n_accounts").alias("n_accounts"))
         .join(components.toDF("device_id", "component"), "device_id", "left")
-        .withColumn("component", F.coalesce("component", "device_id"))
+        .select("device_id", "n_accounts", group.alias("group"))
     )
-    groups = devices.groupBy("component").agg(
+    groups = devices.groupBy("group").agg(
         F.min("device_id").alias("group_id"),
         F.count("*").alias("group_devices"),
         F.sum("n_accounts").alias("group_accounts"),
     )
-    return devices.join(groups, "component").drop("component", "n_accounts")
+    return lookup(devices, groups, ["group"]).drop("group", "n_accounts")
 
 
 def referral_roots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +69,7 @@ def referral_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     links = read_table(spark, data_dir, "accounts").select("account_id", "referred_by")
     traced = find_roots(links.toDF("node", "parent")).toDF("account_id", "root_id", "depth")
-    trees = traced.groupBy("root_id").agg(F.count("*").alias("tree_size"))
-    return traced.join(trees, "root_id", "left").select(
+    trees = traced.dropna().groupBy("root_id").agg(F.count("*").alias("tree_size"))
+    return lookup(traced, trees, ["root_id"], "left").select(
         "account_id", "root_id", "depth", "tree_size", F.col("root_id").isNull().alias("is_looped")
     )

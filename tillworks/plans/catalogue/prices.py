@@ -5,6 +5,7 @@ one with the greatest id is the correction that counts. A null price means "not
 """
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 from tillworks.functions.numbers import int_div
 from tillworks.functions.times import day_of, micros_between, midnight
 from tillworks.operators.asof import asof_join
+from tillworks.operators.lookup import lookup
 from tillworks.operators.range_sums import Reach, range_sums
 from tillworks.operators.ranking import keep_last
 from tillworks.operators.sequencing import Sequencer, following, preceding
-from tillworks.plans.views import shop_events
+from tillworks.plans.views import EVENT_ORDER, shop_events
 from tillworks.sources.tables import read_table
 from tillworks.sources.workspace import materialize
 
@@ -25,46 +27,26 @@ _PRICE_ORDER = ("valid_from", "price_id")
 
 
 def with_list_price(
-    rows: DataFrame, prices: DataFrame, order: tuple[str, str], like: DataFrame | None = None
+    rows: DataFrame, prices: DataFrame, order: tuple[str, str], distinct: bool = False
 ) -> DataFrame:
     """Add the price in force for each row's product. ``order`` names the rows' time and id."""
-    return asof_join(rows, prices, ["product_id"], order, _PRICE_ORDER, like)
+    return asof_join(rows, prices, ["product_id"], order, _PRICE_ORDER, distinct)
 
 
 def price_at_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product view with the list price that the visitor saw."""
     views = shop_events(spark, data_dir, "product_view").select("event_id", "product_id", "event_time")
     prices = read_table(spark, data_dir, "price_changes")
-    return with_list_price(views.distinct(), prices, ("event_time", "event_id"), like=views)
+    return with_list_price(views, prices, EVENT_ORDER, distinct=True)
 
 
 def daily_price_series(
     spark: SparkSession, data_dir: str, period: tuple[date, date] = QUARTER
 ) -> DataFrame:
     """Each product's closing and time-weighted price for every day from its first price on."""
-    first_day, last_day = period
     prices = read_table(spark, data_dir, "price_changes")
-    start = F.greatest("valid_from", midnight(first_day))
-    end = F.least("valid_to", midnight(last_day + timedelta(days=1)))
-    # A corrected price ends where it starts, so the filter drops it with those outside the period.
-    days = (
-        Sequencer(prices, ["product_id"], _PRICE_ORDER)
-        .scan(prices, {"valid_to": following("valid_from")})
-        .withColumns({"start": start, "end": end})
-        .where(F.col("start") < F.col("end"))
-        .withColumn(
-            "price_day",
-            F.explode(F.sequence(day_of("start"), day_of(F.col("end") - timedelta(microseconds=1)))),
-        )
-    )
-    day_start, day_end = midnight("price_day"), midnight(F.date_add("price_day", 1))
-    price = F.col("price_cents")
-    duration = micros_between(F.greatest("start", day_start), F.least("end", day_end))
-    priced_time = F.when(price.isNotNull(), duration.cast("double"))
-    return days.groupBy("product_id", "price_day").agg(
-        F.max_by(price, "valid_from").alias("close_cents"),
-        (F.sum(price * priced_time) / F.sum(priced_time)).alias("mean_cents"),
-        F.count_if(F.col("valid_from") >= day_start).alias("n_changes"),
+    return Sequencer(prices, ["product_id"], _PRICE_ORDER).scan(
+        prices, {"valid_to": following("valid_from")}, finish=partial(_by_day, period=period)
     )
 
 
@@ -91,9 +73,32 @@ def cheaper_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
     dearer = Reach(price + 1, price + int_div(price, 4), {"n_alternatives": F.col("n_products")})
     answers = range_sums(with_closest, ["category_id"], "price_cents", "first_id", [dearer], levels)
     has_any = F.col("n_alternatives") > 0
-    return products.join(answers, ["category_id", "price_cents"]).select(
+    return lookup(products, answers, ["category_id", "price_cents"]).select(
         *products.columns,
         "n_alternatives",
         F.when(has_any, F.col("closest_id")).alias("closest_id"),
         F.when(has_any, F.col("closest_cents")).alias("closest_cents"),
     )
+
+
+def _by_day(prices: DataFrame, period: tuple[date, date]) -> DataFrame:
+    first_day, last_day = period
+    start = F.greatest("valid_from", midnight(first_day))
+    end = F.least("valid_to", midnight(last_day + timedelta(days=1)))
+    days = F.sequence(day_of(start), day_of(end - timedelta(microseconds=1)))
+
+    day_start, day_end = midnight("price_day"), midnight(F.date_add("price_day", 1))
+    price = F.col("price_cents")
+    duration = micros_between(F.greatest(start, day_start), F.least(end, day_end))
+    # A corrected price ends where it starts, so the filter drops it with those outside the period.
+    return (
+        prices.where(start < end)
+        .withColumn("price_day", F.explode(days))
+        .withColumn("priced_time", F.when(price.isNotNull(), duration.cast("double")))
+        .groupBy("product_id", "price_day")
+        .agg(
+            F.max_by(price, "valid_from").alias("close_cents"),
+            (F.sum(price * F.col("priced_time")) / F.sum("priced_time")).alias("mean_cents"),
+            F.count_if(F.col("valid_from") >= day_start).alias("n_changes"),
+        )
+    )

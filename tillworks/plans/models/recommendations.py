@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.times import midnight
+from tillworks.operators.lookup import lookup
 from tillworks.operators.ranking import top_k
 from tillworks.operators.sequencing import Sequencer, running_count
-from tillworks.plans.sales.baskets import basket_contents, pair_rules
+from tillworks.plans.sales.baskets import basket_contents, directed_pairs
 from tillworks.plans.views import sold_lines
 from tillworks.sources.tables import read_table
 from tillworks.sources.workspace import materialize, materialize_counted
@@ -49,17 +50,16 @@ def product_recommendations(
 
 
 def _bought_together(history: DataFrame) -> DataFrame:
-    seed_baskets = F.round(F.col("n_baskets") / F.col("confidence"))
-    return pair_rules(basket_contents(history), MIN_SHARED_BASKETS).select(
-        F.array("if_product").alias("seed"),
+    return directed_pairs(basket_contents(history), MIN_SHARED_BASKETS).select(
+        F.col("if_product").alias("seed"),
         F.col("then_product").alias("product_id"),
-        (F.col("n_baskets") / (seed_baskets + PRIOR_BASKETS)).alias("score"),
+        (F.col("n_baskets") / (F.col("n_if") + PRIOR_BASKETS)).alias("score"),
     )
 
 
 def _popular(owned: DataFrame) -> DataFrame:
     share = F.col("count") / owned.agg(F.count("*")).scalar()
-    return owned.groupBy("product_id").count().select(F.array(), "product_id", share)
+    return owned.groupBy("product_id").count().select(F.lit(None), "product_id", share)
 
 
 def _heads_of_lists(owned: DataFrame, lists: DataFrame, n_entries: int, n_wanted: int) -> DataFrame:
@@ -69,14 +69,14 @@ def _heads_of_lists(owned: DataFrame, lists: DataFrame, n_entries: int, n_wanted
     as many more as the account owns loses nothing.
     """
     accounts = owned.groupBy("account_id").agg((F.count("*") + n_wanted).alias("depth"))
-    readers = (
-        owned.join(accounts, "account_id")
-        .select("account_id", "depth", F.array("product_id").alias("seed"))
-        .union(accounts.withColumn("seed", F.array()))
-        .join(lists.groupBy("seed").agg(F.count("*").alias("length")), "seed")
-        .withColumn("rank", F.explode(F.sequence(F.lit(1), F.least("depth", "length"))))
+    readers = lookup(owned.toDF("account_id", "seed"), accounts, ["account_id"]).unionByName(
+        accounts, allowMissingColumns=True
+    )
+    lengths = lists.groupBy("seed").agg(F.count("*").alias("length"))
+    wanted = lookup(readers, lengths, ["seed"]).withColumn(
+        "rank", F.explode(F.sequence(F.lit(1), F.least("depth", "length")))
     )
     lists = lists.withColumn("best_first", -F.col("score"))
     by_list = Sequencer(lists, ["seed"], ["best_first", "product_id"], n_entries)
     ranked = by_list.scan(lists, {"rank": running_count()})
-    return readers.join(ranked, ["seed", "rank"]).select("account_id", "product_id", "score")
+    return lookup(wanted, ranked, ["seed", "rank"]).select("account_id", "product_id", "score")

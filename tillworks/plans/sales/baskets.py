@@ -4,13 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.itemsets import frequent_itemsets
+from tillworks.operators.lookup import lookup
 from tillworks.plans.views import sold_lines
 from tillworks.sources.workspace import materialize
 
 
 def basket_pair_rules(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> DataFrame:
     """Rules "who buys this also buys that", in both directions, with confidence and lift."""
-    return pair_rules(basket_contents(sold_lines(spark, data_dir)), min_baskets)
+    contents = basket_contents(sold_lines(spark, data_dir))
+    n_all = contents.agg(F.count_distinct("basket")).scalar()
+    holding = contents.groupBy("item").count().toDF("then_product", "n_then")
+    confidence = F.col("n_baskets") / F.col("n_if")
+    return lookup(directed_pairs(contents, min_baskets), holding, ["then_product"]).select(
+        "if_product",
+        "then_product",
+        "n_baskets",
+        confidence.alias("confidence"),
+        (confidence * n_all / F.col("n_then")).alias("lift"),
+    )
 
 
 def frequent_product_sets(
@@ -29,22 +40,13 @@ def basket_contents(lines: DataFrame) -> DataFrame:
     return materialize(contents.dropna().distinct())
 
 
-def pair_rules(contents: DataFrame, min_baskets: int) -> DataFrame:
-    """Association rules between the products that share at least ``min_baskets`` baskets."""
-    n_all = contents.agg(F.count_distinct("basket")).scalar()
-    holding = contents.groupBy("item").count()
-    confidence = F.col("n_baskets") / F.col("n_if")
-    return (
+def directed_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
+    """Each ``if_product``, in ``n_if`` baskets, with each ``then_product`` in ``n_baskets`` of them."""
+    pairs = (
         frequent_itemsets(contents, min_baskets, max_size=2)
         .select(F.explode(F.array("items", F.reverse("items"))).alias("pair"), "n_baskets")
-        .withColumns({"if_product": F.col("pair")[0], "then_product": F.col("pair")[1]})
-        .join(holding.toDF("if_product", "n_if"), "if_product")
-        .join(holding.toDF("then_product", "n_then"), "then_product")
-        .select(
-            "if_product",
-            "then_product",
-            "n_baskets",
-            confidence.alias("confidence"),
-            (confidence * n_all / F.col("n_then")).alias("lift"),
-        )
+        .select(F.col("pair")[0], F.col("pair")[1], "n_baskets")
+        .toDF("if_product", "then_product", "n_baskets")
     )
+    holding = contents.groupBy("item").count().toDF("if_product", "n_if")
+    return lookup(pairs, holding, ["if_product"])

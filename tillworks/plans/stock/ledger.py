@@ -29,9 +29,10 @@ def running_stock_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         Sequencer(moves, _SHELF, _MOVE_ORDER)
         .scan(
-            moves.distinct(),
+            moves,
             {"total": running_sum(flow)},
             {"correction": last_known(counted - F.col("total"), inclusive=False)},
+            distinct=True,
         )
         .select(
             "move_id",
@@ -54,9 +55,7 @@ def fifo_stock_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(*_SHELF, *_MOVE_ORDER, "is_receipt", "units", "unit_cost_cents")
     )
     detail = F.struct("move_id", "unit_cost_cents")
-    return allocate_fifo(
-        moves.distinct(), _SHELF, _MOVE_ORDER, "is_receipt", "units", detail, like=moves
-    ).select(
+    return allocate_fifo(moves, _SHELF, _MOVE_ORDER, "is_receipt", "units", detail).select(
         F.col("demand.move_id").alias("pick_id"),
         F.col("supply.move_id").alias("receipt_id"),
         "units",

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.numbers import sum_or_zero
 from tillworks.functions.times import day_of, month_of, week_of
+from tillworks.operators.cubes import distinct_cube
 from tillworks.operators.profiling import heavy_hitters
 from tillworks.operators.rolling import rolling_distinct
 from tillworks.plans.views import shop_events, unique_events
@@ -21,19 +23,21 @@ def audience_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     dimensions = ["platform", "country", "event_type"]
     events = shop_events(spark, data_dir).select("*", "client.platform", "client.country")
-    # Reduced to one row per visitor before the cube multiplies the rows.
-    return (
-        unique_events(events, *dimensions, "device_id", "account_id")
-        .groupBy(*dimensions, "device_id", "account_id")
+    # Events add up, so only the totals of the finest cells go through the cube.
+    n_events = (
+        unique_events(events, *dimensions)
+        .groupBy(*dimensions)
         .count()
         .cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("omitted"),
-            F.sum("count").alias("n_events"),
-            F.count_distinct("device_id").alias("n_devices"),
-            F.count_distinct("account_id").alias("n_accounts"),
-        )
-        .select("omitted", *dimensions, "n_events", "n_devices", "n_accounts")
+        .agg(F.grouping_id().cast("int").alias("omitted"), F.sum("count").alias("n_events"))
+    )
+    n_devices = distinct_cube(events, dimensions, "device_id", "n_devices")
+    n_accounts = distinct_cube(events, dimensions, "account_id", "n_accounts")
+    return (
+        n_events.unionByName(n_devices, allowMissingColumns=True)
+        .unionByName(n_accounts, allowMissingColumns=True)
+        .groupBy("omitted", *dimensions)
+        .agg(*(sum_or_zero(name).alias(name) for name in ["n_events", "n_devices", "n_accounts"]))
     )
 
 

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions import evaluated_once
 from tillworks.functions import strict_json as json
 from tillworks.functions.text import search_term
 from tillworks.functions.times import week_of
 from tillworks.operators.bags import count_sides
 from tillworks.operators.pagerank import pagerank
 from tillworks.operators.sequencing import preceding
-from tillworks.plans.views import SESSION_GAP, device_order, shop_events, sold_lines, unique_events
+from tillworks.plans.views import SESSION_GAP, along_devices, shop_events, sold_lines, unique_events
 
 
 def search_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +20,7 @@ def search_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
         searches.withColumn("members", json.parse_object("props"))
         .select(
             "device_id",
-            search_term(json.as_string(json.member("members", "q"))).alias("term"),
+            evaluated_once(search_term(json.as_string(json.member("members", "q")))).alias("term"),
             json.as_number(json.member("members", "hits")).alias("hits"),
         )
         .where(F.col("term").isNotNull())
@@ -61,11 +62,10 @@ def viewed_and_bought_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score products by how browsing flows into them: PageRank over moves from view to view."""
-    log = shop_events(spark, data_dir, "product_view").where(F.col("product_id").isNotNull())
-    views = unique_events(log, "device_id", "event_time", F.col("product_id").alias("target"))
+    views = shop_events(spark, data_dir, "product_view").where(F.col("product_id").isNotNull())
+    target = F.col("product_id").alias("target")
     edges = (
-        device_order(log)
-        .scan(views, {"source": preceding("target"), "left_at": preceding("event_time")})
+        along_devices(views, target, source=preceding("target"), left_at=preceding("event_time"))
         .where(F.col("source") != F.col("target"))
         .where(F.col("left_at") >= F.col("event_time") - SESSION_GAP)
         .groupBy("source", "target")

@@ -13,8 +13,8 @@ from tillworks.operators.sequencing import (
     preceding,
     running_count,
 )
-from tillworks.operators.sessions import daily_peak_concurrency, number_sessions
-from tillworks.plans.views import SESSION_GAP, device_order, shop_events, unique_events
+from tillworks.operators.sessions import daily_peak_concurrency, summarize_sessions
+from tillworks.plans.views import EVENT_ORDER, SESSION_GAP, along_devices, shop_events
 
 # The event types of the funnel in order, each with the name of its count.
 FUNNEL = {
@@ -28,44 +28,36 @@ FUNNEL_DEADLINE = timedelta(hours=24)
 
 def device_event_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's place in its device's history, its neighbours and the last account seen."""
-    log = shop_events(spark, data_dir)
-    events = unique_events(log, "device_id", "event_time", "event_type", "account_id")
-    scans = {
-        "seq_no": running_count(),
-        "prev_type": preceding("event_type"),
-        "next_type": following("event_type"),
-        "prev_time": preceding("event_time"),
-        "last_account_id": last_known("account_id"),
-    }
     gap = micros_between("prev_time", "event_time").alias("gap_micros")
-    return (
-        device_order(log)
-        .scan(events, scans)
-        .select("event_id", "device_id", "seq_no", "prev_type", "next_type", gap, "last_account_id")
-    )
+    return along_devices(
+        shop_events(spark, data_dir),
+        "event_type",
+        "account_id",
+        seq_no=running_count(),
+        prev_type=preceding("event_type"),
+        next_type=following("event_type"),
+        prev_time=preceding("event_time"),
+        last_account_id=last_known("account_id"),
+    ).select("event_id", "device_id", "seq_no", "prev_type", "next_type", gap, "last_account_id")
 
 
 def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per visit: when it was, what it looked at, where it began and whether it bought."""
-    log = shop_events(spark, data_dir)
     is_purchase = F.col("event_type").eqNullSafe("purchase").alias("is_purchase")
-    events = unique_events(
-        log, "device_id", "event_time", "account_id", "product_id", "url", is_purchase
-    )
-    signed_in_at = F.when(F.col("account_id").isNotNull(), F.struct("event_time", "event_id"))
-    return (
-        number_sessions(events, device_order(log), "event_time", SESSION_GAP)
-        .groupBy("device_id", "session_no")
-        .agg(
-            F.min("event_time").alias("started_at"),
-            F.max("event_time").alias("ended_at"),
-            F.count("*").alias("n_events"),
-            F.count_distinct("product_id").alias("n_products"),
-            F.max(F.when(F.col("starts_session"), F.col("url"))).alias("entry_url"),
-            F.max_by("account_id", signed_in_at).alias("account_id"),
-            F.bool_or("is_purchase").alias("has_purchase"),
-        )
+    events = shop_events(spark, data_dir).select(
+        "device_id", *EVENT_ORDER, "account_id", "product_id", "url", is_purchase
     )
+    signed_in_at = F.when(F.col("account_id").isNotNull(), F.struct(*EVENT_ORDER))
+    aggregates = [
+        F.min("event_time").alias("started_at"),
+        F.max("event_time").alias("ended_at"),
+        F.count("*").alias("n_events"),
+        F.count_distinct("product_id").alias("n_products"),
+        F.max(F.when(F.col("starts_session"), F.col("url"))).alias("entry_url"),
+        F.max_by("account_id", signed_in_at).alias("account_id"),
+        F.bool_or("is_purchase").alias("has_purchase"),
+    ]
+    return summarize_sessions(events, ["device_id"], EVENT_ORDER, SESSION_GAP, aggregates)
 
 
 def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,12 +69,10 @@ def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def common_event_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of three event types within a session, and how likely the third is after the others."""
-    log = shop_events(spark, data_dir).where(F.col("event_type").isNotNull())
-    events = unique_events(log, "device_id", "event_time", "event_type")
+    events = shop_events(spark, data_dir).where(F.col("event_type").isNotNull())
     step, time = F.struct("event_type", "event_time"), F.col("event_time")
     paths = (
-        device_order(log)
-        .scan(events, {"before": preceding(step), "after": following(step)})
+        along_devices(events, "event_type", before=preceding(step), after=following(step))
         .where(F.col("before.event_time") >= time - SESSION_GAP)
         .where(F.col("after.event_time") <= time + SESSION_GAP)
         .groupBy(

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tillworks.functions import ColumnOrName
 from tillworks.operators.ranking import keep_first, keep_last
-from tillworks.operators.sequencing import Sequencer
+from tillworks.operators.sequencing import Scan, Sequencer
 from tillworks.sources.tables import read_table
 
 # A visit is over when its device has been idle for longer than this.
 SESSION_GAP = timedelta(minutes=30)
+# The order in which things happened on a device.
+EVENT_ORDER = ("event_time", "event_id")
 
 
 def shop_events(spark: SparkSession, data_dir: str, *event_types: str) -> DataFrame:
@@ -28,9 +30,10 @@ def unique_events(events: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return events.select("event_id", *columns).distinct()
 
 
-def device_order(events: DataFrame) -> Sequencer:
-    """The order in which things happened on each device."""
-    return Sequencer(events, ["device_id"], ["event_time", "event_id"])
+def along_devices(events: DataFrame, *columns: ColumnOrName, **scans: Scan) -> DataFrame:
+    """Each event once, with the given columns and with scans along its device's history."""
+    events = events.select("device_id", *EVENT_ORDER, *columns)
+    return Sequencer(events, ["device_id"], EVENT_ORDER).scan(events, scans, distinct=True)
 
 
 def live_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,3 +23,9 @@ def build_session(
     """Start a session. Leave ``master`` unset under ``spark-submit``, which supplies it."""
     builder = SparkSession.builder.appName("tillworks").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many ways the session splits a shuffle: the owner's measure of the size of the work."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
