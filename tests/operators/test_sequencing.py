@@ -76,7 +76,7 @@ def test_a_key_with_a_third_of_the_rows_is_cut_even_if_its_times_all_tie(spark):
     )
     sliced = Slicer(rows, ["key"], ["time", "id"]).assign(rows)
     sizes = dict(rows_of(sliced.groupBy(SLICE).count()))
-    assert sizes.pop(None) == 2_000_000
+    assert sizes.pop(0) == 2_000_000
     assert max(sizes.values()) < 2.5 * DEFAULT_MIN_SLICE_ROWS
 
 

@@ -31,8 +31,9 @@ def parse_object(text: ColumnOrName) -> Column:
 
 def member(members: ColumnOrName, key: str) -> Column:
     """The value of a key; the last one if the key is repeated."""
-    matches = F.filter(F.map_entries(members), lambda entry: entry["key"] == _MARKER + key)
-    return F.try_element_at(matches, F.lit(-1))["value"]
+    # A missing key has the position 0, which points just past the last value.
+    from_end = F.array_position(F.reverse(F.map_keys(members)), _MARKER + key)
+    return F.get(F.map_values(members), F.size(members) - from_end.cast("int"))
 
 
 def member_types(members: ColumnOrName) -> Column:

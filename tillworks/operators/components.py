@@ -3,9 +3,11 @@
 See Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.chunks import map_chunks
 from tillworks.operators.lookup import lookup
 from tillworks.sources.workspace import materialize, materialize_counted
 
@@ -16,45 +18,89 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has the integer columns ``a`` and ``b``. Vertices without an edge to another vertex
     get no row.
 
-    In each pass every vertex takes the lowest hash among itself and its neighbours as its new id,
-    and vertices with the same id merge. The graph never grows and is expected to lose a fixed share
-    of its vertices, so even a long chain takes only logarithmically many passes. A hub is only ever
-    aggregated over or looked up, never expanded.
+    In each pass every vertex takes as its new id the lowest hash that it can reach over edges held
+    by one task, and vertices with the same id merge. The graph never grows and is expected to lose
+    a fixed share of its vertices, so even a long chain takes only logarithmically many passes. A
+    hub is only ever aggregated over or looked up, never expanded.
     """
-    edges, n_edges = materialize_counted(_simplify(edges))
-    merges = [_new_ids(edges)]
-    while n_edges:
+    edges, merges = materialize(_simplify(edges)), []
+    while True:
+        merges.append(materialize(_new_ids(edges)))
         edges, n_edges = materialize_counted(_contract(edges, merges[-1]))
-        if n_edges:
-            merges.append(_new_ids(edges))
+        if not n_edges:
+            break
 
     # A component is named after the pass in which it became one vertex, and that vertex's id.
     labels = None
     for number, merge in reversed(list(enumerate(merges))):
         label = F.struct(F.lit(number).alias("pass"), "new_id")
         if labels is not None:
-            merge = lookup(merge, labels.toDF("new_id", "component"), ["new_id"], "left")
+            merge = merge.join(labels.toDF("new_id", "component"), "new_id", "left")
             label = F.coalesce("component", label)
         labels = merge.select("vertex", label.alias("component"))
-    return materialize(labels)
+    return labels
+
+
+def group_by_shared(links: DataFrame, member: str, shared: str) -> DataFrame:
+    """Group the members that are connected through values they share, by chains of any length.
+
+    ``links`` pairs an integer ``member`` with a ``shared`` value, or with null. Each member gets a
+    row with its group's ``group_id`` (the smallest member), ``n_members`` and ``n_shared``.
+
+    Each value is stood in for by its smallest member, which halves the length of chains and leaves
+    the values that only one member has out of the graph.
+    """
+    links = materialize(links.select(member, shared).distinct())
+    linked = links.dropna()
+    anchors = linked.groupBy(shared).agg(F.min(member).alias("anchor"))
+    components = connected_components(
+        lookup(linked, anchors, [shared]).select(member, "anchor").toDF("a", "b")
+    )
+    # A member outside the graph is a group of its own.
+    alone = F.when(F.col("component").isNull(), F.col(member)).alias("alone")
+    members = materialize(
+        links.select(member, F.lit(0).alias("n_anchored"))
+        .union(anchors.select("anchor", F.lit(1)))
+        .groupBy(member)
+        .agg(F.sum("n_anchored").alias("n_anchored"))
+        .join(components.toDF(member, "component"), member, "left")
+        .select(member, "n_anchored", F.struct("component", alone).alias("group"))
+    )
+    groups = members.groupBy("group").agg(
+        F.min(member).alias("group_id"),
+        F.count("*").alias("n_members"),
+        F.sum("n_anchored").alias("n_shared"),
+    )
+    return lookup(members, groups, ["group"]).drop("group", "n_anchored")
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
     a, b = (F.col(end).cast("bigint") for end in ("a", "b"))
-    return edges.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+    return edges.where(a != b).select(F.least(a, b), F.greatest(a, b)).toDF("a", "b").distinct()
 
 
 def _new_ids(edges: DataFrame) -> DataFrame:
     # On a single 64-bit integer xxhash64 is a permutation, so different ids never collide.
-    return (
-        edges.withColumn("vertex", F.explode(F.array("a", "b")))
-        .groupBy("vertex")
-        .agg(F.min(F.least(F.xxhash64("a"), F.xxhash64("b"))).alias("new_id"))
-    )
+    hashed = edges.select("a", "b", F.xxhash64("a").alias("x"), F.xxhash64("b").alias("y"))
+    offers = map_chunks(hashed, _lowest_reachable_hashes, ["vertex", "new_id"])
+    return offers.groupBy("vertex").agg(F.min("new_id").alias("new_id"))
+
+
+def _lowest_reachable_hashes(edges: np.ndarray) -> np.ndarray:
+    """Union-find over rows of two vertices and their two hashes; the lowest hash is the root."""
+    hashes, first, ends = np.unique(edges[:, 2:].ravel(), return_index=True, return_inverse=True)
+    ends, root = ends.reshape(-1, 2), np.arange(len(hashes))
+    while len(ends):
+        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
+        while (root[root] != root).any():
+            root = root[root]
+        ends = root[ends]
+        ends = ends[ends[:, 0] != ends[:, 1]]
+    return np.column_stack([edges[:, :2].ravel()[first], hashes[root]])
 
 
 def _contract(edges: DataFrame, new_ids: DataFrame) -> DataFrame:
     for end in ("a", "b"):
-        renamed = lookup(edges.withColumnRenamed(end, "vertex"), new_ids, ["vertex"])
-        edges = renamed.drop("vertex").withColumnRenamed("new_id", end)
+        renamed = edges.join(new_ids.toDF(end, "new_id"), end)
+        edges = renamed.drop(end).withColumnRenamed("new_id", end)
     return _simplify(edges)

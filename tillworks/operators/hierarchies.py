@@ -1,4 +1,4 @@
-"""Walk parent links of any depth, loops included, by doubling the stride in every pass.
+"""Walk parent links of any depth, loops included, by multiplying the stride in every pass.
 
 ``links`` has one row per ``node`` with its ``parent``. A null or unknown parent ends a chain.
 """
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from tillworks.sources.workspace import materialize_measured
 
+# The strides of one pass all look into the same table, which is therefore shuffled only once.
+STRIDES_PER_PASS = 3
+
 
 def find_roots(links: DataFrame) -> DataFrame:
     """Each ``node`` with its ``root`` and ``depth``, both null if its chain runs into a loop."""
@@ -26,17 +29,9 @@ def find_roots(links: DataFrame) -> DataFrame:
         # Depths have no gaps, so after a pass in which nobody arrives only loops are left.
         if not counts["walking"] or not counts["arrived"]:
             break
-        ahead = arrived.union(walking).toDF("reached", "onward", "further", "arrived")
-        walk = (
-            walking.drop("arrived")
-            .join(ahead, "reached")
-            .select(
-                "node",
-                F.col("onward").alias("reached"),
-                (F.col("depth") + F.col("further")).alias("depth"),
-                "arrived",
-            )
-        )
+        walk, ahead = walking, arrived.union(walking)
+        for _ in range(STRIDES_PER_PASS):
+            walk = _stride(walk, ahead)
     return arrived.select("node", F.col("reached").alias("root"), "depth").unionByName(
         walking.select("node"), allowMissingColumns=True
     )
@@ -45,9 +40,8 @@ def find_roots(links: DataFrame) -> DataFrame:
 def ancestors(links: DataFrame) -> DataFrame:
     """Every ``node`` with each ``ancestor`` once and its ``distance``, starting with itself at 0."""
     known = _known_links(links)
-    pairs = known.select("node", F.col("node").alias("ancestor"), F.lit(0).alias("distance")).union(
-        known.dropna().withColumn("distance", F.lit(1))
-    )
+    selves = known.select("node", F.col("node").alias("ancestor"), F.lit(0).alias("distance"))
+    pairs = selves.union(known.dropna().withColumn("distance", F.lit(1)))
     stride = 1
     while True:
         farthest = F.col("distance") == stride
@@ -65,6 +59,20 @@ def ancestors(links: DataFrame) -> DataFrame:
         stride *= 2
 
 
+def _stride(walk: DataFrame, ahead: DataFrame) -> DataFrame:
+    """Move each node on to wherever the node that it has reached had got in ``ahead``."""
+    return (
+        walk.drop("arrived")
+        .join(ahead.toDF("reached", "onward", "further", "arrived"), "reached")
+        .select(
+            "node",
+            F.col("onward").alias("reached"),
+            (F.col("depth") + F.col("further")).alias("depth"),
+            "arrived",
+        )
+    )
+
+
 def _known_links(links: DataFrame) -> DataFrame:
     nodes = links.select(F.col("node").alias("known"))
     return links.join(nodes, F.col("parent") == F.col("known"), "left").select(

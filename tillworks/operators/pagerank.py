@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.slicing import SLICE, Slicer
+from tillworks.operators.slicing import Slicer
 from tillworks.sources.workspace import materialize_counted, materialize_measured
 
 # Iterations between two writes of the scores, at each of which convergence is tested.
@@ -34,12 +34,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     edges = edges.withColumnRenamed("source", "node")
     hubs = Slicer(edges, ["node"], ["target"], n_edges)
     # Partitioned once, with hubs spread over slices, so that steps shuffle only scores.
-    flows = hubs.assign(_flows(edges, nodes, damping)).repartition("node", SLICE).persist()
+    flows = hubs.assign(_flows(edges, nodes, damping)).repartition(*hubs.slice_key)
+    flows = flows.sortWithinPartitions(*hubs.slice_key).persist()
     base = 1 - damping
     try:
+        # Spark relies on the partitioning of a cached table only once that table is filled.
+        flows.count()
         while True:
             for _ in range(STEPS_PER_CHECK):
-                scores = _step(hubs.replicate(scores), flows, base)
+                scores = _step(scores, flows, hubs, base)
             scores, measured = materialize_measured(
                 scores,
                 total=F.sum("score"),
@@ -68,13 +71,11 @@ def _flows(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     return along_edges.unionByName(to_itself, allowMissingColumns=True)
 
 
-def _step(scores: DataFrame, flows: DataFrame, base: float) -> DataFrame:
-    senders = scores.select(F.col("node").alias("sender"), F.col(SLICE).alias("part"), "score")
-    same_slice = (F.col("node") == F.col("sender")) & F.col(SLICE).eqNullSafe(F.col("part"))
+def _step(scores: DataFrame, flows: DataFrame, hubs: Slicer, base: float) -> DataFrame:
     score = F.sum(F.col("score") * F.col("share")) + base
     previous = F.max(F.when(F.col("out_weight").isNotNull(), F.col("score")))
     return (
-        flows.join(senders, same_slice)
+        flows.join(hubs.replicate(scores.select("node", "score")), hubs.slice_key)
         .groupBy(F.col("target").alias("node"))
         .agg(
             F.max("out_weight").alias("out_weight"),

@@ -1,6 +1,10 @@
-"""Keep the first, last or best rows of each group. All of these reduce before they shuffle."""
+"""Keep the first, last or best rows of each group.
 
-from collections.abc import Callable, Sequence
+Spark applies such a limit before the shuffle as well as after it, so a hot key reaches its task
+with only the few rows that each input partition puts forward.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,29 +14,22 @@ from tillworks.functions import ColumnOrName
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """One row per key: the least by ``order``, nulls being least of all."""
-    return _keep(rows, key, order, F.min_by)
+    return top_k(rows, key, order, 1, place="_place").drop("_place")
 
 
 def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """One row per key: the greatest by ``order``, nulls being least of all."""
-    return _keep(rows, key, order, F.max_by)
+    return keep_first(rows, key, [F.desc(column) for column in order])
 
 
-def top_k(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], k: int) -> DataFrame:
-    """The first ``k`` rows of each key by ``order``, numbered from 1 in ``place``.
+def top_k(
+    rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], k: int, place: str = "place"
+) -> DataFrame:
+    """The first ``k`` rows of each key by ``order``, numbered from 1 in the column ``place``.
 
-    An empty key ranks the whole table. Spark applies the limit on the map side too, so a hot key
-    reaches its task with at most ``k`` rows from each input partition.
+    An empty key ranks the whole table.
     """
     if not key:
         rows = rows.orderBy(*order).limit(k)
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= k)
-
-
-def _keep(
-    rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], pick: Callable
-) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in key))
-    picked = rows.groupBy(*key).agg(pick(values, F.struct(*order)).alias("_kept"))
-    return picked.select(*key, "_kept.*").select(*rows.columns)
+    number = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn(place, number).where(F.col(place) <= k)

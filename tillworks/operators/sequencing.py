@@ -60,9 +60,9 @@ class Sequencer:
     ) -> DataFrame:
         """Add a column for each named scan. A stage may use the columns of earlier stages.
 
-        Two neighbouring steps can share the scan's shuffle, for all but the heavy keys:
-        ``distinct`` drops copies of rows first, and ``finish`` is applied to the result. The
-        latter must treat each key on its own, as an aggregation by the key and more does.
+        Two neighbouring steps can share the scan's shuffle: ``distinct`` drops copies of rows
+        first, and ``finish`` is applied to the result. The latter must treat each key on its own,
+        as an aggregation by the key and more does.
         """
         light, heavy = self._slicer.split(rows)
         parts = []
@@ -71,9 +71,9 @@ class Sequencer:
                 light = (light.repartition(*self._key) if self._key else light).distinct()
             parts.append(reduce(self._scan_whole_keys, stages, light))
         if heavy is not None:
-            # Here copies go in a shuffle of their own, because they may be what makes a key heavy.
-            sliced = self._slicer.assign(heavy.distinct() if distinct else heavy)
-            parts.append(reduce(self._scan_slices, stages, sliced).drop(SLICE))
+            if distinct:
+                heavy = self._slicer.gather(heavy, DataFrame.distinct)
+            parts.append(reduce(self._scan_slices, stages, heavy).drop(SLICE))
         return reduce(DataFrame.unionByName, map(finish, parts))
 
     def _scan_whole_keys(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
@@ -84,10 +84,8 @@ class Sequencer:
 
     def _scan_slices(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         position = F.struct(*self._order)
-        summaries = (
-            rows.where(F.col(SLICE).isNotNull())
-            .groupBy(*self._key, SLICE)
-            .agg(*(scan.summary(position).alias(name) for name, scan in scans.items()))
+        summaries = rows.groupBy(*self._key, SLICE).agg(
+            *(scan.summary(position).alias(name) for name, scan in scans.items())
         )
         across = Window.partitionBy(*self._key).orderBy(SLICE)
         carried = (scan.carry(F.col(name), across).alias(name) for name, scan in scans.items())
@@ -95,12 +93,12 @@ class Sequencer:
         carries = F.broadcast(summaries.select(SLICE, F.struct(*carried).alias("_carry")))
 
         window = Window.partitionBy(*self._key, SLICE).orderBy(*self._order)
+        carry = F.col("_carry")
+        merged = {name: scan.merge(F.col(name), carry[name]) for name, scan in scans.items()}
         return (
             rows.withColumns({name: scan.within(window) for name, scan in scans.items()})
             .join(carries, SLICE, "left")
-            .withColumns(
-                {name: scan.merge(F.col(name), F.col("_carry")[name]) for name, scan in scans.items()}
-            )
+            .withColumns(merged)
             .drop("_carry")
         )
 

@@ -67,7 +67,7 @@ def daily_peak_concurrency(
     )
     levels = Sequencer(steps, ["day"], ["at"], n_steps).scan(steps, {"peak": running_sum("change")})
     peaks = levels.select("day", "peak", F.col("at").alias("peak_at"))
-    return keep_first(peaks, ["day"], [-F.col("peak"), "peak_at"])
+    return keep_first(peaks, ["day"], [F.desc("peak"), "peak_at"])
 
 
 def _active_spans(events: DataFrame, key: Sequence[str], time: str, linger: timedelta) -> DataFrame:

@@ -1,11 +1,10 @@
 """Find a table's heavy keys and cut each of them into ordered slices of similar size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions import evaluated_once
 from tillworks.session import shuffle_partitions
 
 SLICE = "_slice"
@@ -34,6 +33,7 @@ class Slicer:
         self._position = F.struct(*order)
         self._heavy_keys: DataFrame | None = None
         self._most_cuts = 0
+        self._has_heavy_ties = False
         n_rows = rows.count() if n_rows is None else n_rows
         slice_rows = _slice_rows(rows.sparkSession, n_rows)
         if n_rows > slice_rows:
@@ -41,65 +41,80 @@ class Slicer:
 
     @property
     def has_heavy_keys(self) -> bool:
-        """Whether any key is cut."""
+        """Whether any key is cut. If none is, no method adds a ``SLICE`` column."""
         return self._heavy_keys is not None
 
+    @property
+    def slice_key(self) -> list[str]:
+        """The columns that identify a slice. A light key is a single slice."""
+        return [*self._key, SLICE] if self.has_heavy_keys else self._key
+
     def split(self, rows: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
-        """The rows of light keys and those of heavy keys; None where there can be none."""
+        """The rows of light keys, and the assigned rows of heavy keys; None if there are none."""
         if not self.has_heavy_keys:
             return rows, None
-        if not self._key:
-            return None, rows
-        return self._join(rows, "left_anti"), self._join(rows, "left_semi")
+        light = self._join_cuts(rows, "left_anti") if self._key else None
+        return light, self._locate(rows, "inner")
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``SLICE``: null for light keys, else unique to the slice and rising along its key."""
-        if not self.has_heavy_keys:
-            return rows.withColumn(SLICE, F.lit(None).cast("bigint"))
-        # A binary search over the key's cuts, unrolled so that it stays in generated code.
-        passed = F.col("_passed")
-        searching = self._with_cuts(rows).withColumn("_passed", F.lit(0))
-        for bit in reversed(range(self._most_cuts.bit_length())):
-            further = passed + 2**bit
-            is_beyond = F.get("_cuts", further - 1) < self._position
-            searching = searching.withColumn("_passed", F.when(is_beyond, further).otherwise(passed))
-        return searching.select(*rows.columns, evaluated_once(F.col("_first") + passed).alias(SLICE))
+        """Add ``SLICE``: 0 for light keys, else unique to the slice and rising along its key."""
+        return self._locate(rows, "left") if self.has_heavy_keys else rows
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every slice of its key, to be joined with assigned rows."""
         if not self.has_heavy_keys:
-            return self.assign(rows)
-        slices = F.sequence("_first", F.col("_first") + F.array_size("_cuts"))
-        return self._with_cuts(rows).select(*rows.columns, F.explode_outer(slices).alias(SLICE))
+            return rows
+        first = F.zeroifnull("_first")
+        slices = F.sequence(first, first + F.zeroifnull(F.array_size("_cuts")))
+        return self._join_cuts(rows, "left").select(*rows.columns, F.explode(slices).alias(SLICE))
+
+    def gather(self, assigned: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Bring each slice into one task, with copies of rows merged by the aggregation ``merge``.
+
+        Both normally take one shuffle together. No cut can part the copies of a row, though, so if
+        the sample shows a row with a slice's worth of them, they are merged before they move.
+        """
+        if self._has_heavy_ties:
+            return merge(assigned).repartition(*self.slice_key)
+        return merge(assigned.repartition(*self.slice_key))
 
     def _find_cuts(self, rows: DataFrame, slice_rows: int) -> None:
         stride = min(SAMPLES_PER_SLICE, slice_rows)
         place = F.row_number().over(Window.partitionBy(*self._key).orderBy("_cut"))
+        cuts = F.sort_array(F.collect_set("_cut"))
         heavy_keys = (
             rows.sample(stride / slice_rows, seed=0)
             .select(*self._key, self._position.alias("_cut"))
             .withColumn("_place", place)
             .where(F.col("_place") % stride == 0)
             .groupBy(*(F.col(name).alias(f"_heavy_{name}") for name in self._key))
-            .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
+            .agg(cuts.alias("_cuts"), (F.size(cuts) < F.count("*")).alias("_tied"))
             .where(F.size("_cuts") > 0)
         )
         # Fetched, so that every later stage and retry works with the very same cuts.
         found = heavy_keys.toArrow()
         if found.num_rows:
             self._most_cuts = max(len(cuts) for cuts in found["_cuts"])
-            firsts = [index * (self._most_cuts + 1) for index in range(found.num_rows)]
+            self._has_heavy_ties = any(found["_tied"].to_pylist())
+            firsts = [1 + index * (self._most_cuts + 1) for index in range(found.num_rows)]
             self._heavy_keys = rows.sparkSession.createDataFrame(
                 found.append_column("_first", [firsts]), heavy_keys.schema.add("_first", "long")
             )
 
-    def _with_cuts(self, rows: DataFrame) -> DataFrame:
-        if self._key:
-            return self._join(rows, "left")
-        cuts = self._heavy_keys.select("_cuts").scalar()
-        return rows.withColumns({"_cuts": cuts, "_first": F.lit(0).cast("bigint")})
+    def _locate(self, rows: DataFrame, how: str) -> DataFrame:
+        """A binary search over the key's cuts, unrolled so that it stays in generated code."""
+        passed = F.col("_passed")
+        search = self._join_cuts(rows, how).withColumn("_passed", F.lit(0))
+        for bit in reversed(range(self._most_cuts.bit_length())):
+            further = passed + 2**bit
+            is_beyond = F.get("_cuts", further - 1) < self._position
+            search = search.withColumn("_passed", F.when(is_beyond, further).otherwise(passed))
+        return search.select(*rows.columns, (F.zeroifnull("_first") + passed).alias(SLICE))
 
-    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+    def _join_cuts(self, rows: DataFrame, how: str) -> DataFrame:
+        if not self._key:
+            cuts = self._heavy_keys.select("_cuts").scalar()
+            return rows.withColumns({"_cuts": cuts, "_first": F.lit(1).cast("bigint")})
         same_key = [F.col(name).eqNullSafe(F.col(f"_heavy_{name}")) for name in self._key]
         return rows.join(F.broadcast(self._heavy_keys), same_key, how)
 

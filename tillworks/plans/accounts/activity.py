@@ -22,9 +22,8 @@ from tillworks.sources.workspace import materialize_counted
 def account_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's profile changes, payments and purchases, numbered in one sequence."""
     purchases = read_table(spark, data_dir, "purchases").where(F.col("account_id").isNotNull())
-    payments = first_deliveries(
-        read_table(spark, data_dir, "payments"), "purchase_id", "paid_at", "kind", "amount_cents"
-    ).join(purchases, "purchase_id")
+    notices = read_table(spark, data_dir, "payments")
+    payments = first_deliveries(notices).join(purchases, "purchase_id")
     updates = read_table(spark, data_dir, "account_updates")
     sources = [
         _entries(updates, "change", "change_id", "changed_at", "op", F.lit(None)).distinct(),

@@ -1,13 +1,14 @@
 """Carry account deletions through stored tables."""
 
 import logging
-from functools import reduce
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.plans.views import is_deletion, latest_updates
+from tillworks.session import side_by_side
 from tillworks.sources.store import StoredTable
 from tillworks.sources.tables import read_table
 from tillworks.sources.workspace import materialize, output_dir
@@ -44,25 +45,23 @@ def erase_deleted_accounts(
     adds to the counts.
     """
     out_dir = output_dir(spark, out_dir)
-    updates = read_table(spark, data_dir, "account_updates")
-    latest = latest_updates(updates.select("account_id", "changed_at", "change_id", "op"))
+    latest = latest_updates(read_table(spark, data_dir, "account_updates"))
     erased = materialize(latest.where(is_deletion()).select("account_id"))
 
-    reports = []
-    for name, policy in POLICIES.items():
+    def report(name: str) -> dict[str, str | int]:
         copy = StoredTable(spark, f"{out_dir}/erased/{name}")
         if not copy.exists:
             copy.replace(read_table(spark, data_dir, name), rows_deleted=0, rows_changed=0)
-        rows_after = erase(copy, erased, policy)
-        counts = {
+        rows_after = erase(copy, erased, POLICIES[name])
+        return {
+            "table_name": name,
             "rows_before": rows_after + copy.notes["rows_deleted"],
             "rows_deleted": copy.notes["rows_deleted"],
             "rows_changed": copy.notes["rows_changed"],
             "rows_after": rows_after,
         }
-        columns = (F.lit(count).cast("bigint").alias(label) for label, count in counts.items())
-        reports.append(spark.range(1).select(F.lit(name).alias("table_name"), *columns))
-    return reduce(DataFrame.union, reports)
+
+    return spark.createDataFrame(pa.Table.from_pylist(side_by_side(spark, report, POLICIES)))
 
 
 def erase(table: StoredTable, erased: DataFrame, policy: Policy) -> int:

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.text import mailbox
-from tillworks.operators.components import connected_components
+from tillworks.operators.components import group_by_shared
 from tillworks.operators.hierarchies import find_roots
 from tillworks.operators.lookup import lookup
 from tillworks.plans.views import shop_events
 from tillworks.sources.tables import read_table
-from tillworks.sources.workspace import materialize
 
 
 def duplicate_email_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,31 +34,11 @@ def duplicate_email_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the devices that are connected through shared accounts, by chains of any length.
 
-    A group is named after its smallest device. Each account is stood in for by its smallest device,
-    which halves the length of chains and leaves accounts with one device out of the graph.
+    A group approximates one person or household, so that it is not counted once per device. Every
+    device has a row, and a group is named after its smallest device.
     """
-    links = materialize(shop_events(spark, data_dir).select("device_id", "account_id").distinct())
-    signed_in = links.dropna()
-    anchors = signed_in.groupBy("account_id").agg(F.min("device_id").alias("anchor"))
-    components = connected_components(
-        lookup(signed_in, anchors, ["account_id"]).select("device_id", "anchor").toDF("a", "b")
-    )
-    # A device outside the graph is a group of its own.
-    group = F.struct("component", F.when(F.col("component").isNull(), F.col("device_id")))
-    devices = (
-        links.select("device_id", F.lit(0).alias("n_accounts"))
-        .union(anchors.select("anchor", F.lit(1)))
-        .groupBy("device_id")
-        .agg(F.sum("n_accounts").alias("n_accounts"))
-        .join(components.toDF("device_id", "component"), "device_id", "left")
-        .select("device_id", "n_accounts", group.alias("group"))
-    )
-    groups = devices.groupBy("group").agg(
-        F.min("device_id").alias("group_id"),
-        F.count("*").alias("group_devices"),
-        F.sum("n_accounts").alias("group_accounts"),
-    )
-    return lookup(devices, groups, ["group"]).drop("group", "n_accounts")
+    groups = group_by_shared(shop_events(spark, data_dir), "device_id", "account_id")
+    return groups.withColumnsRenamed({"n_members": "group_devices", "n_shared": "group_accounts"})
 
 
 def referral_roots(spark: SparkSession, data_dir: str) -> DataFrame:

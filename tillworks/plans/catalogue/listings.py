@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.text import clean_tags, slug
 from tillworks.functions.times import week_of
+from tillworks.session import side_by_side
 from tillworks.sources.formats import FORMAT_OPTIONS, export_table, read_export
 from tillworks.sources.tables import read_table
 from tillworks.sources.workspace import output_dir
@@ -44,13 +45,14 @@ def export_product_formats(
     """Export the catalogue in every supported format and return what each copy reads back as."""
     out_dir = output_dir(spark, out_dir)
     products = read_table(spark, data_dir, "products")
-    copies = []
-    for file_format in FORMAT_OPTIONS:
+
+    def round_trip(file_format: str) -> DataFrame:
         path = f"{out_dir}/product_export/{file_format}"
         export_table(products, path, file_format)
         copy = read_export(spark, path, file_format, products.schema)
-        copies.append(copy.withColumn("file_format", F.lit(file_format)))
-    return reduce(DataFrame.union, copies).select(
+        return copy.withColumn("file_format", F.lit(file_format))
+
+    return reduce(DataFrame.union, side_by_side(spark, round_trip, FORMAT_OPTIONS)).select(
         "file_format",
         "product_id",
         "title",

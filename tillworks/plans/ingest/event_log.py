@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.times import day_of
+from tillworks.operators.slicing import Slicer
 from tillworks.plans.views import shop_events
 from tillworks.sources.quarantine import store_with_quarantine
 from tillworks.sources.workspace import output_dir
@@ -19,22 +20,31 @@ MAX_BEHIND = timedelta(days=30)
 
 
 def load_event_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store each event once, by day or in quarantine; return its number of copies and outcome."""
-    log = shop_events(spark, data_dir)
-    events = (
-        log.groupBy(*log.columns)
-        .agg(F.count("*").alias("copies"))
-        .withColumns({"outcome": _outcome(), "event_day": day_of("event_time")})
-    )
-    path = f"{output_dir(spark, out_dir)}/event_log"
+    """Store each event once, by day or in quarantine; return its number of copies and outcome.
+
+    An event is quarantined for an unknown type (``bad_type``), a device clock too far from the
+    collector's (``bad_clock``) or a product event without its product (``no_product``).
+    """
+    log = shop_events(spark, data_dir).withColumn("event_day", day_of("event_time"))
+    # These are the widest rows there are, so one shuffle serves both copies and daily files.
+    days = Slicer(log, ["event_day"], ["event_id"])
+    events = days.gather(days.assign(log), _count_copies).select(*log.columns, "copies")
     accepted, quarantine = store_with_quarantine(
-        events, path, F.col("outcome") == "accepted", "event_day"
+        events.withColumn("outcome", _outcome()),
+        f"{output_dir(spark, out_dir)}/event_log",
+        accept=F.col("outcome") == "accepted",
+        day="event_day",
+        rebalance=False,
     )
     return accepted.union(quarantine.withColumn("event_day", day_of("event_time"))).select(
         "event_id", "event_day", "device_id", "event_type", "client.platform", "copies", "outcome"
     )
 
 
+def _count_copies(events: DataFrame) -> DataFrame:
+    return events.groupBy(*events.columns).agg(F.count("*").alias("copies"))
+
+
 def _outcome() -> Column:
     event_type, received_at = F.col("event_type"), F.col("received_at")
     plausible = F.col("event_time").between(received_at - MAX_BEHIND, received_at + MAX_AHEAD)

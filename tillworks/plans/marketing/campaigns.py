@@ -9,6 +9,7 @@ from tillworks.functions.times import day_of
 from tillworks.functions.urls import form_decode, query_parameter
 from tillworks.operators.asof import asof_join
 from tillworks.plans.views import live_purchases, shop_events, unique_events
+from tillworks.sources.workspace import materialize
 
 # How long after a campaign visit a purchase is still credited to it.
 LOOKBACK = timedelta(days=7)
@@ -32,16 +33,19 @@ def campaign_landings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each purchase to the last campaign visit of its device or account within a week."""
-    touches = _per_identity(
-        _campaign_visits(spark, data_dir),
-        F.col("event_time").alias("touched_at"),
-        F.col("event_id").alias("touch_event_id"),
-        F.lower("source").alias("source"),
+    # Stored, because finding them means reading every address in the log.
+    touches = materialize(
+        _campaign_visits(spark, data_dir).select(
+            "device_id",
+            "account_id",
+            F.col("event_time").alias("touched_at"),
+            F.col("event_id").alias("touch_event_id"),
+            F.lower("source").alias("source"),
+        )
     )
-    purchases = _per_identity(live_purchases(spark, data_dir), "purchase_id", "placed_at", "total_cents")
     touched = asof_join(
-        purchases,
-        touches,
+        _per_identity(live_purchases(spark, data_dir), "purchase_id", "placed_at", "total_cents"),
+        _per_identity(touches, "touched_at", "touch_event_id", "source"),
         key=["identity_kind", "identity"],
         left_order=("placed_at", "purchase_id"),
         right_order=("touched_at", "touch_event_id"),

@@ -63,8 +63,7 @@ def _features() -> dict[str, Column]:
 
 def _described_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     notices = read_table(spark, data_dir, "payments")
-    details = [name for name in notices.columns if name not in ("payment_id", "received_at")]
-    attempts = first_deliveries(notices, *details).where(is_attempt())
+    attempts = first_deliveries(notices).where(is_attempt())
     is_card_decline = (F.col("kind") == "decline") & F.col("card_ref").isNotNull()
     warning = Reach(
         F.col("paid_at") + timedelta(microseconds=1),

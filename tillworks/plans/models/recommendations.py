@@ -7,7 +7,7 @@ applies to everyone. A product's score for an account is its best on any of the
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.times import midnight
@@ -66,17 +66,27 @@ def _heads_of_lists(owned: DataFrame, lists: DataFrame, n_entries: int, n_wanted
     """The entries of each account's lists that can make its top ``n_wanted``.
 
     An entry is out of the running once ``n_wanted`` unowned products stand before it, so reading
-    as many more as the account owns loses nothing.
+    as many more as the account owns loses nothing. Lists are joined in pages that double in
+    length, so an account fetches at most twice what it reads, and asks for it in a few rows.
     """
     accounts = owned.groupBy("account_id").agg((F.count("*") + n_wanted).alias("depth"))
-    readers = lookup(owned.toDF("account_id", "seed"), accounts, ["account_id"]).unionByName(
-        accounts, allowMissingColumns=True
-    )
-    lengths = lists.groupBy("seed").agg(F.count("*").alias("length"))
-    wanted = lookup(readers, lengths, ["seed"]).withColumn(
-        "rank", F.explode(F.sequence(F.lit(1), F.least("depth", "length")))
+    requests = (
+        lookup(owned.toDF("account_id", "seed"), accounts, ["account_id"])
+        .unionByName(accounts, allowMissingColumns=True)
+        .withColumn("page", F.explode(F.sequence(F.lit(1), _page_of("depth"))))
     )
     lists = lists.withColumn("best_first", -F.col("score"))
-    by_list = Sequencer(lists, ["seed"], ["best_first", "product_id"], n_entries)
-    ranked = by_list.scan(lists, {"rank": running_count()})
-    return lookup(wanted, ranked, ["seed", "rank"]).select("account_id", "product_id", "score")
+    pages = (
+        Sequencer(lists, ["seed"], ["best_first", "product_id"], n_entries)
+        .scan(lists, {"rank": running_count()})
+        .withColumn("page", _page_of("rank"))
+    )
+    return (
+        lookup(requests, pages, ["seed", "page"])
+        .where(F.col("rank") <= F.col("depth"))
+        .select("account_id", "product_id", "score")
+    )
+
+
+def _page_of(rank: str) -> Column:
+    return F.length(F.bin(rank))

@@ -12,9 +12,8 @@ from tillworks.sources.tables import read_table
 def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each purchase owes against what was captured and refunded, unknown purchases included."""
     amount = F.col("amount_cents")
-    notices = read_table(spark, data_dir, "payments")
     paid = (
-        first_deliveries(notices, "purchase_id", "kind", "amount_cents")
+        first_deliveries(read_table(spark, data_dir, "payments"))
         .where(F.col("purchase_id").isNotNull() & F.col("kind").isin("capture", "refund"))
         .groupBy("purchase_id")
         .agg(
@@ -50,9 +49,8 @@ def payment_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("total")
     )
     is_capture = F.col("kind") == "capture"
-    notices = read_table(spark, data_dir, "payments")
     return (
-        first_deliveries(notices, "paid_at", "kind", "pay_method", "amount_cents", "card_country")
+        first_deliveries(read_table(spark, data_dir, "payments"))
         .where(is_attempt())
         .withColumn("week_start", week_of("paid_at"))
         .groupingSets([["week_start", "pay_method"], ["card_country"], []], *dimensions)

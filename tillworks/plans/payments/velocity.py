@@ -20,7 +20,7 @@ def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     notices = read_table(spark, data_dir, "payments")
     by_card = is_attempt() & F.col("card_ref").isNotNull()
-    attempts = first_deliveries(notices, "card_ref", "paid_at", "kind", "amount_cents").where(by_card)
+    attempts = first_deliveries(notices).where(by_card)
     paid_at, is_decline = F.col("paid_at"), F.col("kind") == "decline"
     counts = {"attempts_10m": F.lit(1), "declines_10m": is_decline.cast("int")}
     amounts = {"captured_24h_cents": F.when(~is_decline, F.col("amount_cents"))}

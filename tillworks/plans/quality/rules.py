@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.plans.views import line_revenue
+from tillworks.session import side_by_side
 from tillworks.sources.store import StoredTable
 from tillworks.sources.tables import check_schema, read_table
 from tillworks.sources.workspace import output_dir
@@ -94,8 +95,7 @@ def data_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None
     A broken rule is only reported. A table that departs from its declared schema stops the job,
     since no rule could be trusted on it.
     """
-    for name in ROW_KEYS:
-        check_schema(spark, data_dir, name)
+    side_by_side(spark, partial(check_schema, spark, data_dir), ROW_KEYS)
     table = partial(read_table, spark, data_dir)
     failures = StoredTable(spark, f"{output_dir(spark, out_dir)}/quality_failures")
     failures.replace(reduce(DataFrame.union, (_failing_keys(rule, table) for rule in RULES)))

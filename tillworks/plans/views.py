@@ -61,10 +61,9 @@ def sold_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def first_deliveries(notices: DataFrame, *columns: str) -> DataFrame:
-    """Each payment as the provider first reported it, with the given columns."""
-    narrowed = notices.select("payment_id", "received_at", *columns)
-    return keep_first(narrowed, ["payment_id"], ["received_at"])
+def first_deliveries(notices: DataFrame) -> DataFrame:
+    """Each payment as the provider first reported it."""
+    return keep_first(notices, ["payment_id"], ["received_at"])
 
 
 def is_attempt() -> Column:

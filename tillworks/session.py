@@ -3,8 +3,10 @@
 No result depends on these settings, so the jobs can also be called from any other session.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -29,3 +31,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session splits a shuffle: the owner's measure of the size of the work."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, work: Callable, items: Collection) -> list:
+    """Call ``work`` on all items at once, so that small independent jobs share the cluster."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [future.result() for future in futures]

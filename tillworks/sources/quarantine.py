@@ -15,7 +15,9 @@ class Load(NamedTuple):
     quarantine: DataFrame
 
 
-def store_with_quarantine(rows: DataFrame, path: str, accept: Column, day: str) -> Load:
+def store_with_quarantine(
+    rows: DataFrame, path: str, accept: Column, day: str, rebalance: bool = True
+) -> Load:
     """Replace the load at ``path`` with ``rows``, routed by ``accept``.
 
     Accepted rows go to ``zone=accepted/<day>=...`` and all others to ``zone=quarantine``. One write
@@ -29,7 +31,7 @@ def store_with_quarantine(rows: DataFrame, path: str, accept: Column, day: str)
             day: F.when(accept, F.col(day)),
         }
     )
-    table = StoredTable(rows.sparkSession, path, partition_by=["zone", day])
+    table = StoredTable(rows.sparkSession, path, partition_by=["zone", day], rebalance=rebalance)
     table.replace(routed)
     stored = table.read()
     return Load(*(stored.where(F.col("zone") == zone).drop("zone") for zone in Load._fields))

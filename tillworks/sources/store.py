@@ -42,6 +42,8 @@ class StoredTable:
 
     Keyword arguments of a write are kept as ``notes`` in the same commit. Jobs record their
     progress there, which makes "the data is stored" and "the step is done" one fact.
+
+    Turn ``rebalance`` off if the rows of each partition already lie together, to save a shuffle.
     """
 
     def __init__(
@@ -49,12 +51,14 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         partition_by: Sequence[str] = (),
+        rebalance: bool = True,
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
     ):
         self.path = path
         self._spark = spark
         self._partition_by = list(partition_by)
+        self._rebalance = rebalance
         self._file_format = file_format
         self._options = dict(options or {})
         self._data = Folder(spark, f"{path}/data")
@@ -103,7 +107,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, kept: Mapping[str, int], notes: Mapping[str, Any]) -> None:
         segment = f"segment=s{uuid4().hex}"
-        if self._partition_by:
+        if self._partition_by and self._rebalance:
             # Gathers each partition into few files, while a large one is still split over tasks.
             rows = rows.hint("rebalance", *self._partition_by)
         writer = rows.write.partitionBy(*self._partition_by).options(**self._options)

@@ -1,4 +1,4 @@
-"""The per-device state behind abandoned carts. This module runs in Python workers.
+"""The state behind abandoned carts. These functions run in Python workers.
 
 Cart events are rows of an integer matrix. A *visit* is a run of a device's events without a pause
 longer than the expiry. Late events can extend or join visits but never split one, so a visit can
@@ -6,12 +6,14 @@ be cut down at once to the events that still decide its cart: the last purchase,
 last event after it. ``since`` remembers where the visit began.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql.streaming.state import GroupState
 
+from tillworks.operators.chunks import to_chunks
+
 COLUMNS = ["device_id", "since", "at", "event_id", "product_id", "action"]
 DEVICE, SINCE, AT, EVENT, PRODUCT, ACTION = range(len(COLUMNS))
 ADD, REMOVE, PURCHASE = range(3)
@@ -19,39 +21,28 @@ ADD, REMOVE, PURCHASE = range(3)
 STATE_SCHEMA = "events BINARY"
 OUTPUT_SCHEMA = "device_id BIGINT, last_event_at BIGINT, product_ids ARRAY<BIGINT>"
 
-# Rows that a task gathers before it cuts them down.
-_BUFFER_ROWS = 1_000_000
-
-
-def compact_frames(frames: Iterator[pd.DataFrame], expiry: int) -> Iterator[pd.DataFrame]:
-    """Cut down a partition's events before they are shuffled by device."""
-    for events in _buffered(frames):
-        yield pd.DataFrame(compact(events, expiry), columns=COLUMNS)
-
 
-def update_cart(
-    key: tuple[int], frames: Iterator[pd.DataFrame], state: GroupState, expiry: int
+def update_shard(
+    shard: tuple[int], frames: Iterable[pd.DataFrame], state: GroupState, expiry: int
 ) -> Iterator[pd.DataFrame]:
-    """Take in a device's new events and emit the carts that the watermark shows to have expired."""
+    """Take in a shard's new events and emit the carts that the watermark shows to have expired."""
     events = np.frombuffer(state.get[0] if state.exists else b"", "<i8").reshape(-1, len(COLUMNS))
-    for arrived in _buffered(frames):
+    for arrived in to_chunks(frames, COLUMNS):
         events = compact(np.concatenate([events, arrived]), expiry)
 
-    abandoned, n_closed = [], 0
-    for visit in np.split(events, np.flatnonzero(np.diff(events[:, SINCE])) + 1):
-        expires_ms = int(visit[-1, AT] + expiry) // 1000
-        if expires_ms >= state.getCurrentWatermarkMs():
-            state.update((events[n_closed:].astype("<i8").tobytes(),))
-            state.setTimeoutTimestamp(expires_ms)
-            break
-        n_closed += len(visit)
-        products = visit[visit[:, ACTION] == ADD, PRODUCT]
-        if len(products):
-            abandoned.append((key[0], visit[-1, AT], np.sort(products)))
+    ends_visit = _ends_run(events[:, [DEVICE, SINCE]])
+    last_at = events[ends_visit, AT][np.cumsum(ends_visit) - ends_visit]
+    expires_ms = (last_at + expiry) // 1000
+    is_open = expires_ms >= state.getCurrentWatermarkMs()
+    if is_open.any():
+        state.update((events[is_open].astype("<i8").tobytes(),))
+        state.setTimeoutTimestamp(int(expires_ms[is_open].min()))
     else:
         state.remove()
-    if abandoned:
-        yield pd.DataFrame(abandoned, columns=["device_id", "last_event_at", "product_ids"])
+
+    is_left = ~is_open & (events[:, ACTION] == ADD)
+    if is_left.any():
+        yield _carts(np.column_stack([events[:, DEVICE], last_at, events[:, PRODUCT]])[is_left])
 
 
 def compact(events: np.ndarray, expiry: int) -> np.ndarray:
@@ -73,18 +64,23 @@ def compact(events: np.ndarray, expiry: int) -> np.ndarray:
     subject = np.column_stack([events[:, PRODUCT], is_purchase, visit])
     by_subject = np.lexsort(subject.T)
     is_last = np.empty(len(events), dtype=bool)
-    is_last[by_subject] = np.append(np.diff(subject[by_subject], axis=0).any(axis=1), True)
+    is_last[by_subject] = _ends_run(subject[by_subject])
     return events[is_last & (position >= last_purchase[visit])]
 
 
-def _buffered(frames: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
-    pending, n_rows = [], 0
-    for frame in frames:
-        if len(frame):
-            pending.append(np.column_stack([frame[name].to_numpy(np.int64) for name in COLUMNS]))
-            n_rows += len(frame)
-        if n_rows >= _BUFFER_ROWS:
-            yield np.concatenate(pending)
-            pending, n_rows = [], 0
-    if pending:
-        yield np.concatenate(pending)
+def _carts(items: np.ndarray) -> pd.DataFrame:
+    """Gather rows of device, time of the last event and product into one row per cart."""
+    items = items[np.lexsort(items.T[::-1])]
+    ends = np.flatnonzero(_ends_run(items[:, :2]))
+    return pd.DataFrame(
+        {
+            "device_id": items[ends, 0],
+            "last_event_at": items[ends, 1],
+            "product_ids": np.split(items[:, 2].copy(), ends[:-1] + 1),
+        }
+    )
+
+
+def _ends_run(rows: np.ndarray) -> np.ndarray:
+    """Whether each row is the last of a run of equal rows."""
+    return np.append((rows[1:] != rows[:-1]).any(axis=1), True)

@@ -1,14 +1,15 @@
-"""Carts that were filled and then left."""
+"""Carts that were filled and then left, so that their owners can be reminded."""
 
 from datetime import timedelta
 from functools import partial
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tillworks.functions.times import from_epoch_micros
+from tillworks.operators.chunks import map_chunks
+from tillworks.session import shuffle_partitions
 from tillworks.streaming import cart_state
 from tillworks.streaming.event_time import (
     EVENT_DISORDER,
@@ -17,12 +18,13 @@ from tillworks.streaming.event_time import (
     with_instant,
     with_watermark,
 )
-from tillworks.streaming.runner import catch_up_table
+from tillworks.streaming.runner import catch_up_table, pinned
 
 CART_EXPIRY = timedelta(hours=2)
 
-# The state logic travels with the tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(cart_state)
+# State is kept per shard of devices. A call into Python costs as much as updating a thousand
+# carts, so one call per device would take nearly all of the time.
+SHARDS_PER_PARTITION = 16
 
 
 def abandoned_carts(events: DataFrame, out_dir: str) -> DataFrame:
@@ -31,16 +33,19 @@ def abandoned_carts(events: DataFrame, out_dir: str) -> DataFrame:
     Additions and removals apply in event time, whatever order they arrive in, and a purchase
     empties the cart. Copies of an event change nothing, so they need no state of their own.
     """
+    spark, path = events.sparkSession, f"{out_dir}/abandoned_carts"
+    n_shards = pinned(spark, path, "n_shards", SHARDS_PER_PARTITION * shuffle_partitions(spark))
     expiry = CART_EXPIRY // timedelta(microseconds=1)
-    actions = _cart_actions(events)
-    compacted = actions.mapInPandas(
-        partial(cart_state.compact_frames, expiry=expiry), actions.schema
-    ).withColumn(INSTANT, F.timestamp_micros("at"))
+    # Cut down before the shuffle as well, so that a crawler cannot flood its shard.
+    compacted = map_chunks(
+        _cart_actions(events), partial(cart_state.compact, expiry=expiry), cart_state.COLUMNS
+    )
     carts = (
-        with_watermark(compacted, EVENT_DISORDER)
-        .groupBy("device_id")
+        with_watermark(compacted.withColumn(INSTANT, F.timestamp_micros("at")), EVENT_DISORDER)
+        .withColumn("shard", F.pmod(F.xxhash64("device_id"), n_shards))
+        .groupBy("shard")
         .applyInPandasWithState(
-            partial(cart_state.update_cart, expiry=expiry),
+            partial(cart_state.update_shard, expiry=expiry),
             cart_state.OUTPUT_SCHEMA,
             cart_state.STATE_SCHEMA,
             "append",
@@ -48,7 +53,7 @@ def abandoned_carts(events: DataFrame, out_dir: str) -> DataFrame:
         )
         .withColumn("last_event_at", from_epoch_micros("last_event_at"))
     )
-    return catch_up_table(carts, f"{out_dir}/abandoned_carts")
+    return catch_up_table(carts, path)
 
 
 def _cart_actions(events: DataFrame) -> DataFrame:
@@ -59,7 +64,6 @@ def _cart_actions(events: DataFrame) -> DataFrame:
         .when((event_type == "remove_from_cart") & has_product, cart_state.REMOVE)
     )
     micros = F.unix_micros(INSTANT)
-    # Without nulls, pandas keeps the ids as exact 64-bit integers.
     return (
         with_instant(events, "event_time", is_on_time() & action.isNotNull())
         .withColumns({"since": micros, "at": micros, "action": action.cast("bigint")})

@@ -6,6 +6,8 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillworks.sources.folders import Folder
+
 
 def to_table(rows: DataFrame, path: str) -> DataStreamWriter:
     """Append the rows to a Parquet table, each exactly once."""
@@ -38,6 +40,14 @@ def catch_up_table(rows: DataFrame, path: str, *side_outputs: DataStreamWriter)
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{path}/data")
 
 
+def pinned(spark: SparkSession, path: str, name: str, value: int) -> int:
+    """``value`` as the first run at ``path`` gave it, for a number that shapes the saved state."""
+    folder = Folder(spark, f"{path}/pinned")
+    if name not in folder.names():
+        folder.publish_text(name, str(value))
+    return int(folder.read_text(name))
+
+
 @contextmanager
 def query_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings to the queries started inside, and restore the session's afterwards."""
