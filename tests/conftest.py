@@ -7,7 +7,7 @@ import pytest
 from tests.support.odd_tables import odd_tables
 from tests.support.tables import write_tables
 from tillworks.operators.slicing import MIN_SLICE_ROWS
-from tillworks.session import build_session
+from tillworks.session import build_session, settings_applied
 from tillworks.sources.schemas import SCHEMAS
 
 
@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # Small queries are over before the optimizing compiler has paid for itself.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             # Not UTC on purpose: no result may depend on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
@@ -53,6 +55,5 @@ def empty_dir(spark, tmp_path_factory):
 @pytest.fixture
 def tiny_slices(spark):
     """Make keys of a few rows count as heavy, so that small inputs take the sliced path."""
-    spark.conf.set(MIN_SLICE_ROWS, "3")
-    yield
-    spark.conf.unset(MIN_SLICE_ROWS)
+    with settings_applied(spark, {MIN_SLICE_ROWS: "3"}):
+        yield

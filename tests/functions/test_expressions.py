@@ -48,7 +48,8 @@ def damaged(texts, count=20_000):
 def test_json_objects_are_judged_and_typed_like_pythons(spark):
     nested = json.dumps({"a": [[{"b": [1.5, None, {"c": "]}\\"}]}], {}], "d\n": -1e-7})
     texts = damaged([*odd_text.PROPS, nested, nested])
-    found = evaluate(spark, "STRING", texts, strict_json.member_types(strict_json.parse_object("value")))
+    members = strict_json.parse_object("value")
+    found = evaluate(spark, "STRING", texts, strict_json.member_types(members))
     for text, types in zip(texts, found):
         members = json_object(text)
         assert (types is None) == (members is None), text
@@ -68,7 +69,8 @@ def test_query_parameter(spark):
         return next((piece[2:] for piece in pieces if piece.startswith("a=")), "") or None
 
     urls = jumbles(["?", "?", "&", "#", "=", "a", "a=", "a=", "b", "\n"])
-    assert evaluate(spark, "STRING", urls, query_parameter("value", "a")) == list(map(first_value, urls))
+    found = evaluate(spark, "STRING", urls, query_parameter("value", "a"))
+    assert found == list(map(first_value, urls))
 
 
 def test_form_decode(spark):
@@ -79,12 +81,15 @@ def test_form_decode(spark):
         except UnicodeDecodeError:
             return value
 
-    values = jumbles(["%", "+", "-", "4", "é", "%C3", "%a9", "%ef%bf", "%BD", "%25", "\ufffd", "%F0%9F"])
+    values = jumbles(
+        ["%", "+", "-", "4", "é", "%C3", "%a9", "%ef%bf", "%BD", "%25", "�", "%F0%9F"]
+    )
     assert evaluate(spark, "STRING", values, form_decode("value")) == list(map(decode, values))
 
 
 def test_slug_keeps_letters_of_every_script(spark):
-    assert evaluate(spark, "STRING", [" Café—ΟΔΟΣ_ゾ 2½!", "?!"], slug("value")) == ["café-οδος-ゾ-2½", ""]
+    slugs = evaluate(spark, "STRING", [" Café—ΟΔΟΣ_ゾ 2½!", "?!"], slug("value"))
+    assert slugs == ["café-οδος-ゾ-2½", ""]
 
 
 def test_cents_take_halves_away_from_zero(spark):

@@ -6,18 +6,31 @@ import pytest
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.graphs import components_of, solve_pagerank
 from tests.support.tables import frame
+from tillworks.operators import chunks
 from tillworks.operators.components import connected_components
 from tillworks.operators.hierarchies import ancestors, find_roots
 from tillworks.operators.pagerank import pagerank
+from tillworks.session import settings_applied
 
 LINKS = "node BIGINT, parent BIGINT"
 
 
-def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark):
+@pytest.fixture(params=[1, 500, chunks.CHUNK_ROWS])
+def any_chunk_size(request, spark, monkeypatch):
+    """From single edges, as when a huge graph lies scattered over tasks, to the whole graph."""
+    monkeypatch.setattr(chunks, "CHUNK_ROWS", request.param)
+    batch_size = {"spark.sql.execution.arrow.maxRecordsPerBatch": str(min(request.param, 100))}
+    with settings_applied(spark, batch_size):
+        yield
+
+
+def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, any_chunk_size):
     dice = random.Random(2)
     chain = list(pairwise(dice.sample(range(-1000, 1000), 2000)))
     hub = [(5000, leaf) for leaf in range(4000, 6000)]
-    scattered = [(dice.randrange(10_000, 11_000), dice.randrange(11_000, 12_000)) for _ in range(900)]
+    scattered = [
+        (dice.randrange(10_000, 11_000), dice.randrange(11_000, 12_000)) for _ in range(900)
+    ]
     edges = chain + hub + scattered + scattered[:50]
 
     labels = rows_of(connected_components(frame(spark, "a BIGINT, b BIGINT", edges)))
@@ -29,7 +42,8 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark):
 
 def test_roots_of_a_deep_chain_and_of_loops(spark):
     chain = [(0, 999_999), *((node, node - 1) for node in range(1, 300))]
-    looped = [(-1, -1), (-2, -3), (-3, -4), (-4, -2), *((node, node + 1) for node in range(-80, -4))]
+    loops = [(-1, -1), (-2, -3), (-3, -4), (-4, -2)]
+    looped = loops + [(node, node + 1) for node in range(-80, -4)]
     result = find_roots(frame(spark, LINKS, [*chain, *looped, (500, None)]))
     expected = [(node, 0, node) for node, _ in chain] + [(node, None, None) for node, _ in looped]
     assert_same_rows(result, [*expected, (500, 500, 0)])

@@ -31,6 +31,7 @@ def test_a_basket_of_the_whole_range_is_counted_without_being_expanded(spark):
     """Its 100,000 items would make five billion pairs."""
     items = spark.range(100_000).toDF("item")
     partner = F.floor(F.col("item") / 2)
-    contents = items.withColumn("basket", F.explode(F.array(partner * 2, partner * 2 + 1, F.lit(-1))))
+    baskets = F.array(partner * 2, partner * 2 + 1, F.lit(-1))
+    contents = items.withColumn("basket", F.explode(baskets))
     found = frequent_itemsets(contents, min_baskets=3, max_size=3)
     assert_same_rows(found, [([item, item + 1], 3) for item in range(0, 100_000, 2)])

@@ -34,8 +34,9 @@ def test_asof_join(ticks):
 
 
 def test_interval_join(ticks):
-    length = F.when(F.col("id") == 1, timedelta(days=100)).when(F.col("id") > 1, timedelta(minutes=2))
-    periods = ticks.select("key", "id", "time", F.col("time") + length).toDF("key", "period", "a", "b")
+    number, time = F.col("id"), F.col("time")
+    length = F.when(number == 1, timedelta(days=100)).when(number > 1, timedelta(minutes=2))
+    periods = ticks.select("key", number, time, time + length).toDF("key", "period", "a", "b")
     joined = interval_join(ticks, periods, ["key"], "time", "a", "b")
     assert tally(joined, F.least("period", F.lit(2))) == {0: N_ROWS, 1: 144_000, 2: 2 * N_ROWS - 5}
 
@@ -58,5 +59,6 @@ def test_bags_with_more_copies_than_one_block(spark):
         return spark.range(n).select(F.lit(None).cast("int").alias("value"))
 
     surplus = 3 * COPIES_PER_BLOCK + 1
-    compared = compare_bags(copies(COPIES_PER_BLOCK), copies(COPIES_PER_BLOCK + surplus), "=", "<", ">")
+    left, right = copies(COPIES_PER_BLOCK), copies(COPIES_PER_BLOCK + surplus)
+    compared = compare_bags(left, right, "=", "<", ">")
     assert tally(compared, F.col("outcome")) == {"=": COPIES_PER_BLOCK, ">": surplus}

@@ -1,10 +1,11 @@
 import random
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.plans import plan_of
 from tests.support.tables import frame
 from tillworks.operators import slicing
 from tillworks.operators.sequencing import (
@@ -38,7 +39,11 @@ def rows(spark):
 @pytest.mark.parametrize("key", [["key"], []])
 @pytest.mark.parametrize("sampled", ["everything", "a misleading part", "nothing"])
 def test_scans_equal_window_functions_whatever_was_sampled(rows, tiny_slices, key, sampled):
-    like = {"everything": rows, "a misleading part": rows.where("time = 7"), "nothing": rows.limit(0)}
+    like = {
+        "everything": rows,
+        "a misleading part": rows.where("time = 7"),
+        "nothing": rows.limit(0),
+    }
     scanned = Sequencer(like[sampled], key, ["time", "id"]).scan(
         rows,
         {
@@ -80,14 +85,13 @@ def test_a_key_with_a_third_of_the_rows_is_cut_even_if_its_times_all_tie(spark):
     assert max(sizes.values()) < 2.5 * DEFAULT_MIN_SLICE_ROWS
 
 
-def test_thousands_of_cuts_keep_the_plan_small(spark, tiny_slices, monkeypatch, capsys):
+def test_thousands_of_cuts_keep_the_plan_small(spark, tiny_slices, monkeypatch):
     monkeypatch.setattr(slicing, "SLICES_PER_PARTITION", 4000)
     rows = spark.range(200_000).withColumn("key", F.col("id") % 2)
     scanned = Sequencer(rows, ["key"], ["id"]).scan(
         rows, {"before": preceding("id")}, {"steps": running_sum(F.col("id") - F.col("before"))}
     )
-    scanned.explain()
-    assert len(capsys.readouterr().out) < 200_000
+    assert len(plan_of(scanned)) < 200_000
     assert scanned.where("steps = id - key").count() == 200_000
 
 
@@ -95,11 +99,24 @@ def test_copies_are_dropped_for_light_and_heavy_keys(rows, tiny_slices):
     copies = rows.select("*", F.explode(F.sequence(F.lit(0), F.col("id") % 3))).drop("col")
     sequencer = Sequencer(rows, ["key"], ["id"])
     counts = sequencer.scan(
-        copies, {"n": running_count()}, distinct=True, finish=lambda rows: rows.groupBy("key").max("n")
+        copies,
+        {"n": running_count()},
+        distinct=True,
+        finish=lambda rows: rows.groupBy("key").max("n"),
     )
     assert_same_rows(counts, rows.groupBy("key").count())
 
 
+@pytest.mark.parametrize("n_copies, n_shuffles", [(2, 1), (300_000, 2)])
+def test_a_mass_of_copies_is_merged_before_it_moves(spark, n_copies, n_shuffles):
+    row_id = F.greatest("id", F.lit(n_copies - 1))
+    rows = spark.range(900_000).select((row_id % 2).alias("key"), row_id.alias("id"))
+    slicer = Slicer(rows, ["key"], ["id"])
+    gathered = slicer.gather(slicer.assign(rows), DataFrame.distinct)
+    assert plan_of(gathered).count("Exchange hashpartitioning") == n_shuffles
+    assert gathered.count() == 900_000 - n_copies + 1
+
+
 def test_a_table_without_heavy_keys_is_not_cut(spark):
     rows = spark.range(500_000).withColumn("key", F.col("id") % 1000)
     assert not Slicer(rows, ["key"], ["id"]).has_heavy_keys

@@ -2,19 +2,23 @@
 
 import re
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import pairwise
 from statistics import fmean
 
+import numpy as np
 import pytest
 
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.graphs import components_of, solve_pagerank
 from tests.support.plain_json import carrier_scan, json_object, json_type
-from tests.support.tables import once, table_rows
+from tests.support.tables import first_notices, once, table_rows, write_tables
 from tillworks.plans.accounts.identity import identity_groups
-from tillworks.plans.ingest.carrier_scans import load_carrier_json
+from tillworks.plans.expected import expected_sql
+from tillworks.plans.ingest.carrier_scans import load_carrier_csv, load_carrier_json
+from tillworks.plans.payments.rings import payment_rings
 from tillworks.plans.quality.profiles import event_property_census
+from tillworks.plans.shipping.transit import parcel_transit_times
 from tillworks.plans.traffic.interest import product_pagerank, search_term_report
 
 
@@ -53,8 +57,9 @@ def test_search_term_report(spark, any_dir, events):
             devices[term].append(event["device_id"])
             if json_type(members.get("hits")) == "number":
                 hits[term].append(members["hits"])
+    means = {term: fmean(numbers) for term, numbers in hits.items()}
     expected = [
-        (term, len(ids), len(set(ids)), hits[term].count(0), fmean(hits[term]) if hits[term] else None)
+        (term, len(ids), len(set(ids)), hits[term].count(0), means.get(term))
         for term, ids in devices.items()
         if term
     ]
@@ -75,6 +80,67 @@ def test_identity_groups(spark, any_dir, events):
     assert_same_rows(identity_groups(spark, any_dir), expected)
 
 
+def test_payment_rings(spark, any_dir):
+    purchases = {row["purchase_id"]: row for row in table_rows(any_dir, "purchases")}
+    links, declines, chargebacks = [], Counter(), Counter()
+    for payment in first_notices(table_rows(any_dir, "payments")):
+        attempt = purchases.get(payment["purchase_id"], {}) | payment
+        account = attempt.get("account_id")
+        if account is not None and attempt["kind"] in ("capture", "decline"):
+            ties = [(name, attempt[name]) for name in ("card_ref", "device_id")]
+            links += [(account, tie) for tie in ties if tie[1] is not None]
+            declines[account] += attempt["kind"] == "decline"
+            chargebacks[account] += attempt["chargeback"] == 1
+    expected = []
+    for ring in components_of(links):
+        accounts = [member for member in ring if isinstance(member, int)]
+        summary = (min(accounts), len(accounts), len(ring) - len(accounts))
+        if len(accounts) > 1:
+            expected += [(key, *summary, declines[key], chargebacks[key]) for key in accounts]
+    assert expected
+    assert_same_rows(payment_rings(spark, any_dir), expected)
+
+
+def test_parcel_transit_times(spark, any_dir):
+    scans = [row[1:4] for row in rows_of(run_sql(expected_sql(load_carrier_csv), any_dir))] + [
+        carrier_scan(line["raw_line"])[:3]
+        for line in table_rows(any_dir, "carrier_feed")
+        if line["file_name"].endswith(".jsonl")
+    ]
+    parcels = defaultdict(dict)
+    for tracking_no, time, status in sorted(scan for scan in scans if scan[0]):
+        parcels[tracking_no].setdefault(status, time)
+    weeks = defaultdict(list)
+    for parcel in parcels.values():
+        if start := parcel.get("collected"):
+            weeks[start.date() - timedelta(start.weekday())].append(parcel)
+    expected = []
+    for week, sent in weeks.items():
+        hours = [
+            int((parcel["delivered"] - parcel["collected"]).total_seconds()) / 3600
+            for parcel in sent
+            if "delivered" in parcel and parcel["delivered"] >= parcel["collected"]
+        ]
+        percentiles = np.percentile(hours, [50, 90]).tolist() if hours else [None, None]
+        n_failed = sum("failed" in parcel for parcel in sent)
+        expected.append((week, len(sent), len(hours), n_failed, *percentiles))
+    assert_same_rows(parcel_transit_times(spark, any_dir), expected)
+
+
+def test_a_parcel_is_followed_across_both_file_formats(spark, tmp_path):
+    lines = [
+        ("a.csv", "P1,2024-03-04 10:00:00,collected,,,"),
+        ("a.csv", "P1,2024-03-04 12:00:00,Failed,,,"),
+        ("a.jsonl", '{"tracking_no":"P1","status":"delivered","epoch_ms":1709632800000}'),
+        ("a.csv", "P2,2024-03-06 10:00:00,collected,,,"),
+        ("a.csv", "P2,2024-03-05 10:00:00,delivered,,,"),
+        ("a.csv", "P3,2024-03-05 10:00:00,delivered,,,"),
+    ]
+    feed = [{"file_name": name, "raw_line": line} for name, line in lines * 2]
+    result = parcel_transit_times(spark, write_tables(tmp_path, carrier_feed=feed))
+    assert_same_rows(result, [(date(2024, 3, 4), 2, 1, 1, 24.0, 24.0)])
+
+
 def test_product_pagerank(spark, any_dir, events):
     views = sorted(
         (event["device_id"], event["event_time"], event["event_id"], event["product_id"])

@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support.compare import assert_matches_sql
+from tests.support.plans import plan_of
 from tillworks.plans.expected import expected_sql
 from tillworks.plans.registry import batch_jobs
 
@@ -19,11 +20,10 @@ def test_on_the_sample_tables(spark, sample_dir, job):
 
 
 @pytest.mark.parametrize("job", STATED)
-def test_on_odd_rows_with_heavy_keys_sliced(spark, odd_dir, tiny_slices, job, capsys):
+def test_on_odd_rows_with_heavy_keys_sliced(spark, odd_dir, tiny_slices, job):
     result = job(spark, odd_dir)
     assert assert_matches_sql(result, expected_sql(job), odd_dir) > 0
-    result.explain()
-    plan = capsys.readouterr().out
+    plan = plan_of(result)
     assert not [name for name in UNWANTED_OPERATORS if name in plan]
 
 

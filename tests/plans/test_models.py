@@ -11,6 +11,7 @@ from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.tables import write_tables
 from tillworks.plans.models.chargebacks import chargeback_scores
 from tillworks.plans.models.demand import category_demand_forecast
+from tillworks.plans.models.elasticity import category_price_elasticity
 from tillworks.plans.models.recommendations import product_recommendations
 from tillworks.plans.models.segments import account_clusters
 
@@ -61,7 +62,8 @@ def test_chargeback_risk_ignores_later_labels(spark, odd_rows, odd_dir, tmp_path
 @pytest.mark.parametrize("label", [0, 1, None])
 def test_chargeback_risk_with_one_class_or_none(spark, odd_rows, tmp_path, label):
     payments = [payment | {"chargeback": label} for payment in odd_rows["payments"]]
-    scores = rows_of(chargeback_scores(spark, write_tables(tmp_path, payments=payments, purchases=[])))
+    data_dir = write_tables(tmp_path, payments=payments, purchases=[])
+    scores = rows_of(chargeback_scores(spark, data_dir))
     assert {risk for _, risk, _ in scores} == {0.5 if label is None else label}
 
 
@@ -151,10 +153,8 @@ def _checked_forecast(spark, data_dir, start):
     for _, _, category, day, quantity in rows_of(run_sql(SOLD, data_dir)):
         demand[category, (day - start).days] += quantity
     known = {category for category, day in demand if day < 0 and category is not None}
-    result = [
-        (category, (day - start).days, actual, forecast)
-        for category, day, actual, forecast in rows_of(category_demand_forecast(spark, data_dir, start))
-    ]
+    forecast = rows_of(category_demand_forecast(spark, data_dir, start))
+    result = [(category, (day - start).days, *units) for category, day, *units in forecast]
     expected = [(category, day, demand[category, day]) for category in known for day in range(14)]
     assert_same_rows([row[:3] for row in result], expected)
     assert all(0 <= row[3] < float("inf") for row in result)
@@ -176,8 +176,30 @@ def test_forecast_on_odd_rows(spark, odd_dir):
     assert _checked_forecast(spark, odd_dir, HELD_OUT_FROM)[0]
 
 
+def test_elasticity_comes_from_repricing_and_not_from_price_levels(spark, tmp_path):
+    """Both products sell a fifth less at a tenth more, though the dearer one sells far better."""
+    days = [datetime(2024, 1, 1), datetime(2024, 1, 2)]
+    sales = [(1, 0, 95, 11), (1, 1, 105, 9), (2, 0, 950, 110), (2, 1, 1050, 90)]
+    data_dir = write_tables(
+        tmp_path,
+        products=[{"product_id": product, "category_id": 7} for product in (1, 2)],
+        purchases=[{"purchase_id": n, "placed_at": days[n], "status": "open"} for n in (0, 1)],
+        price_changes=[
+            {"price_id": price, "product_id": product, "valid_from": days[n], "price_cents": price}
+            for product, n, price, _ in sales
+        ],
+        purchase_lines=[
+            {"purchase_id": n, "product_id": product, "quantity": units}
+            for product, n, _, units in sales
+        ],
+    )
+    result = category_price_elasticity(spark, data_dir, (days[0].date(), days[1].date()))
+    assert rows_of(result) == [(7, 2, 220, pytest.approx(-2, abs=0.01))]
+
+
 @pytest.mark.parametrize("job", [product_recommendations, category_demand_forecast])
 def test_later_purchases_do_not_leak(spark, odd_rows, odd_dir, tmp_path, job):
     earlier = [row for row in odd_rows["purchases"] if row["placed_at"].date() < HELD_OUT_FROM]
     data_dir = write_tables(tmp_path, **odd_rows | {"purchases": earlier})
-    assert_same_rows(job(spark, data_dir).drop("actual_units"), job(spark, odd_dir).drop("actual_units"))
+    blind, informed = (job(spark, folder).drop("actual_units") for folder in (data_dir, odd_dir))
+    assert_same_rows(blind, informed)

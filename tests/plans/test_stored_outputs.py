@@ -64,7 +64,8 @@ def test_a_restart_and_a_rerun_give_the_same_result(spark, odd_dir, tmp_path, jo
 
 
 def test_bad_scan_lines_are_quarantined_with_their_text(spark, odd_rows, odd_dir, tmp_path):
-    reasons = dict(rows_of(load_carrier_csv(spark, odd_dir, str(tmp_path))[["line_id", "reject_reason"]]))
+    loaded = load_carrier_csv(spark, odd_dir, str(tmp_path))
+    reasons = dict(rows_of(loaded.select("line_id", "reject_reason")))
     [folder] = tmp_path.glob("carrier_csv_scans/data/*/zone=quarantine")
     assert_same_rows(
         spark.read.parquet(str(folder)).select("file_name", "raw_line", "reject_reason"),
@@ -74,7 +75,7 @@ def test_bad_scan_lines_are_quarantined_with_their_text(spark, odd_rows, odd_dir
             if reasons.get(line["line_id"])
         ],
     )
-    assert list(tmp_path.glob("carrier_csv_scans/data/*/zone=accepted/scan_day=2024-03-10/*.parquet"))
+    assert list(folder.parent.glob("zone=accepted/scan_day=2024-03-10/*.parquet"))
 
 
 def test_events_are_stored_with_all_their_columns(spark, odd_dir, tmp_path):
@@ -107,8 +108,12 @@ def test_updates_can_be_merged_in_any_portions(spark, odd_rows, odd_dir, tmp_pat
 
 def test_an_increment_rewrites_only_the_days_it_touches(spark, tmp_path):
     def event(event_id, day, received_month):
-        times = {"event_time": datetime(2024, 2, day), "received_at": datetime(2024, received_month, 9)}
-        return {"event_id": event_id, "device_id": 1, **times}
+        return {
+            "event_id": event_id,
+            "device_id": 1,
+            "event_time": datetime(2024, 2, day),
+            "received_at": datetime(2024, received_month, 9),
+        }
 
     data_dir = write_tables(tmp_path, shop_events=[event(1, 1, 2), event(2, 2, 2), event(3, 2, 3)])
     refresh_daily_activity(spark, data_dir, f"{tmp_path}/out")
@@ -121,7 +126,8 @@ def test_an_increment_rewrites_only_the_days_it_touches(spark, tmp_path):
 
 def test_no_file_names_an_erased_account(spark, odd_rows, odd_dir, tmp_path):
     erase_deleted_accounts(spark, odd_dir, str(tmp_path))
-    in_order = sorted(odd_rows["account_updates"], key=lambda row: (row["changed_at"], row["change_id"]))
+    updates = odd_rows["account_updates"]
+    in_order = sorted(updates, key=lambda row: (row["changed_at"], row["change_id"]))
     erased = {row["account_id"] for row in once(in_order, "account_id") if row["op"] == "D"}
     assert erased
 
@@ -131,15 +137,16 @@ def test_no_file_names_an_erased_account(spark, odd_rows, odd_dir, tmp_path):
         ("purchases", None, "account_id"),
     ]:
         every_file = spark.read.parquet(f"{tmp_path}/erased/{name}/data", recursiveFileLookup=True)
-        expected = [
-            tuple(None if key == blanked and row[key] in erased else row[key] for key in every_file.columns)
+        kept = [
+            row | {blanked: None} if row.get(blanked) in erased else row
             for row in odd_rows[name]
             if row.get(deleted_by) not in erased
         ]
+        expected = [tuple(row[key] for key in every_file.columns) for row in kept]
         assert_same_rows(every_file, expected)
 
 
-def test_a_restarted_erasure_names_the_copies_left_by_the_earlier_run(spark, odd_dir, tmp_path, caplog):
+def test_a_restarted_erasure_names_the_copies_left_behind(spark, odd_dir, tmp_path, caplog):
     with stopped_before_commit(2):
         erase_deleted_accounts(spark, odd_dir, str(tmp_path))
     leftovers = list(tmp_path.glob("erased/accounts/data/segment=*"))
@@ -163,6 +170,7 @@ def test_the_quality_report_stores_failing_keys(spark, odd_rows, odd_dir, tmp_pa
 def test_the_quality_report_refuses_a_changed_schema(spark, odd_rows, tmp_path):
     others = {name: rows for name, rows in odd_rows.items() if name != "categories"}
     data_dir = write_tables(tmp_path, **others)
-    spark.sql("SELECT '1' AS category_id, 'a' AS name").write.parquet(f"{data_dir}/categories.parquet")
+    changed = spark.sql("SELECT '1' AS category_id, 'a' AS name")
+    changed.write.parquet(f"{data_dir}/categories.parquet")
     with pytest.raises(SchemaMismatch, match="category_id should be bigint.*parent_id .* missing"):
         data_quality_report(spark, data_dir)

@@ -7,7 +7,8 @@ import pytest
 
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plain_json import carrier_scan
-from tests.support.tables import frame, once
+from tests.support.tables import first_notices, frame, once
+from tillworks.session import settings_applied
 from tillworks.sources.feeds import Feed
 from tillworks.sources.store import StoredTable
 from tillworks.streaming.carts import abandoned_carts
@@ -23,7 +24,7 @@ CUTS = [datetime(2024, 3, 9, 17, 30), datetime(2024, 3, 10, 3), datetime.max]
 
 @pytest.fixture
 def replay(spark, tmp_path):
-    """Run a job after each delivery, and once more as if it had died just before its last commit."""
+    """Run a job after each delivery, as if the first run had died just before its last commit."""
 
     def run(job, *static, cuts=CUTS, close=True, **tables):
         feeds = {name: Feed.of_rows(spark, f"{tmp_path}/feeds/{name}", name) for name in tables}
@@ -65,16 +66,13 @@ def runs(events, gap):
     found = []
     for event in events:
         last = found[-1][-1] if found else {"device_id": None}
-        if last["device_id"] != event["device_id"] or event["event_time"] - last["event_time"] > gap:
+        is_new_device = last["device_id"] != event["device_id"]
+        if is_new_device or event["event_time"] - last["event_time"] > gap:
             found.append([])
         found[-1].append(event)
     return found
 
 
-def earliest(notices):
-    return once(sorted(notices, key=lambda row: row["received_at"], reverse=True), "payment_id")
-
-
 def state_rows(spark, checkpoint, **options):
     return spark.read.format("statestore").options(**options).load(str(checkpoint)).count()
 
@@ -148,10 +146,11 @@ def test_device_sessions(spark, replay, odd_rows, timely, tmp_path):
 def test_the_latest_allowed_event_still_bridges_two_sessions(replay):
     noon = datetime(2024, 1, 1, 12)
     bridge_arrives = noon + 2 * HOUR
+    just_before = bridge_arrives - timedelta.resolution
     rows = [
         (1, noon - 30 * MINUTE, noon),
         (1, noon + 30 * MINUTE, noon + HOUR),
-        (2, bridge_arrives + 10 * MINUTE - timedelta.resolution, bridge_arrives - timedelta.resolution),
+        (2, just_before + 10 * MINUTE, just_before),
         (1, noon, bridge_arrives),
     ]
     events = [
@@ -176,29 +175,49 @@ def test_abandoned_carts(spark, replay, odd_rows, timely, tmp_path):
         for event in visit:
             if event["event_type"] == "purchase":
                 cart.clear()
+            elif event["event_type"] == "add_to_cart":
+                cart.add(event["product_id"])
             else:
-                (cart.add if event["event_type"] == "add_to_cart" else cart.discard)(event["product_id"])
+                cart.discard(event["product_id"])
         if cart:
             expected.append((visit[0]["device_id"], visit[-1]["event_time"], sorted(cart)))
     assert_same_rows(replay(abandoned_carts, shop_events=odd_rows["shop_events"]), expected)
     assert state_rows(spark, tmp_path / "abandoned_carts/checkpoint") == 0
 
 
+def test_open_carts_survive_a_restart_on_a_resized_cluster(spark, tmp_path):
+    feed = Feed.of_rows(spark, f"{tmp_path}/feed", "shop_events")
+    for product, n_partitions in enumerate(["2", "3"]):
+        time = datetime(2024, 1, 1, hour=product)
+        addition = {"event_time": time, "received_at": time, "event_type": "add_to_cart"}
+        events = [
+            addition | {"event_id": 2 * n + product, "device_id": n, "product_id": product}
+            for n in range(50)
+        ]
+        feed.deliver(frame(spark, "shop_events", events))
+        if product:
+            feed.close()
+        with settings_applied(spark, {"spark.sql.shuffle.partitions": n_partitions}):
+            result = abandoned_carts(feed.stream(), str(tmp_path))
+    assert_same_rows(result, [(n, time, [0, 1]) for n in range(50)])
+
+
 def test_unique_payments(spark, replay, odd_rows, tmp_path):
     notices = odd_rows["payments"]
     overdue = [row for row in notices if row["received_at"] - row["paid_at"] > 72 * HOUR]
     result = replay(unique_payments, payments=notices)
-    expected = earliest(row for row in notices if row not in overdue)
+    expected = first_notices(row for row in notices if row not in overdue)
     assert_same_rows(result, [tuple(row[name] for name in result.columns) for row in expected])
     side_output = spark.read.parquet(f"{tmp_path}/overdue_payments/data")
     assert_same_rows(side_output, frame(spark, "payments", overdue))
 
 
 def test_purchase_payments(spark, replay, odd_rows, tmp_path):
-    captures = earliest(
+    captures = first_notices(
         row
         for row in odd_rows["payments"]
-        if row["kind"] == "capture" and timedelta(0) <= row["received_at"] - row["paid_at"] <= 2 * HOUR
+        if row["kind"] == "capture"
+        and timedelta(0) <= row["received_at"] - row["paid_at"] <= 2 * HOUR
     )
     expected = []
     for purchase in odd_rows["purchases"]:
@@ -210,7 +229,9 @@ def test_purchase_payments(spark, replay, odd_rows, tmp_path):
         ]
         for match in matches or [(None, None, None)]:
             expected.append((purchase["purchase_id"], purchase["placed_at"], *match))
-    result = replay(purchase_payments, purchases=odd_rows["purchases"], payments=odd_rows["payments"])
+    result = replay(
+        purchase_payments, purchases=odd_rows["purchases"], payments=odd_rows["payments"]
+    )
     assert_same_rows(result, expected)
     for side in ["left", "right"]:
         assert state_rows(spark, tmp_path / "purchase_payments/checkpoint", joinSide=side) == 0
@@ -220,7 +241,9 @@ def test_current_accounts(spark, replay, odd_rows):
     def profile(row):
         return row["email"], row["country"], row["tier"]
 
-    expected = {row["account_id"]: (*profile(row), False, None, None) for row in odd_rows["accounts"]}
+    expected = {
+        row["account_id"]: (*profile(row), False, None, None) for row in odd_rows["accounts"]
+    }
     updates = odd_rows["account_updates"]
     for row in sorted(updates, key=lambda row: (row["changed_at"], row["change_id"])):
         values = (None, None, None, True) if row["op"] == "D" else (*profile(row), False)
@@ -231,7 +254,7 @@ def test_current_accounts(spark, replay, odd_rows):
 
 
 def test_parcel_status(spark, odd_rows, tmp_path):
-    lines = [row["raw_line"] for row in odd_rows["carrier_feed"] if row["file_name"].endswith("jsonl")]
+    lines = [row["raw_line"] for row in odd_rows["carrier_feed"] if ".jsonl" in row["file_name"]]
     feed = Feed.of_lines(spark, f"{tmp_path}/inbox")
     assert parcel_status(feed.stream(), str(tmp_path)).isEmpty()
     for number in range(3):
@@ -249,6 +272,7 @@ def test_parcel_status(spark, odd_rows, tmp_path):
     expected = []
     for tracking_no, scans in parcels.items():
         first, last = min(scans)[0], max(scans)[0]
-        expected.append((tracking_no, first, last, min(text for time, text in scans if time == last)))
+        status = min(status for time, status in scans if time == last)
+        expected.append((tracking_no, first, last, status))
     assert_same_rows(result, expected)
     assert_same_rows(StoredTable(spark, f"{tmp_path}/parcel_quarantine").read(), rejected)

@@ -23,7 +23,9 @@ def components_of(edges: Iterable[tuple]) -> list[set]:
     return components
 
 
-def solve_pagerank(weights: Mapping[tuple[int, int], int], damping: float = 0.85) -> dict[int, float]:
+def solve_pagerank(
+    weights: Mapping[tuple[int, int], int], damping: float = 0.85
+) -> dict[int, float]:
     """The exact scores, from the linear system."""
     nodes = {node: index for index, node in enumerate({node for edge in weights for node in edge})}
     size = len(nodes)

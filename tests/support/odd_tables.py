@@ -77,9 +77,12 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
 
 
 def _event(dice: Dice, event_id: int) -> dict:
-    time = dice.time(days=dice.pick(2, 2, 2, 35), since=dice.pick(*[START] * 9, datetime(2024, 2, 29)))
+    time = dice.time(dice.pick(2, 2, 2, 35), since=dice.pick(*[START] * 9, datetime(2024, 2, 29)))
     arms = [
-        {"name": dice.pick("a", "A", None), "arm": dice.pick("control", "treatment", "Control", None)}
+        {
+            "name": dice.pick("a", "A", None),
+            "arm": dice.pick("control", "treatment", "Control", None),
+        }
         for _ in range(dice.pick(*[0] * 9, 1, 2))
     ]
     client = {
@@ -258,10 +261,15 @@ def _order_book(dice: Dice) -> dict[str, list[dict]]:
     return {
         "region": [{"r_regionkey": key, "r_name": f"region {key}"} for key in range(3)],
         "nation": [
-            {"n_nationkey": key, "n_name": f"nation {key}", "n_regionkey": key % 4} for key in range(6)
+            {"n_nationkey": key, "n_name": f"nation {key}", "n_regionkey": key % 4}
+            for key in range(6)
         ],
         "customer": [
-            {"c_custkey": key, "c_name": dice.pick("", None), "c_nationkey": dice.pick(None, *range(7))}
+            {
+                "c_custkey": key,
+                "c_name": dice.pick("", None),
+                "c_nationkey": dice.pick(None, *range(7)),
+            }
             for key in ids(30)
         ],
         "orders": [order(key) for key in ids(200)],

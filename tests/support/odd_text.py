@@ -151,7 +151,7 @@ JSON_LINES = [
     ),
     *(
         f'{{"tracking_no":"J2","status":"collected","scanned_at":1,"epoch_ms":{millis}}}'
-        for millis in ["1710037800123", "-1", "253402300800000", "9223372036854775807", "1.0", '"1"']
+        for millis in ["1710037800123", "-1", "253402300800000", str(2**63 - 1), "1.0", '"1"']
     ),
     *(
         f'{{"tracking_no":"J3","status":"{status}","epoch_ms":0,{rest}}}'

@@ -5,7 +5,14 @@ import re
 from datetime import datetime, timedelta
 
 _WRITTEN_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(Z|[+-]\d\d:[0-5]\d)"
-_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object"}
+_TYPES = {
+    str: "string",
+    int: "number",
+    float: "number",
+    bool: "boolean",
+    list: "array",
+    dict: "object",
+}
 
 
 def json_object(text: str | None) -> dict | None:

@@ -1,5 +1,6 @@
 """Build small source tables from rows given as dicts. Columns left out are null."""
 
+from collections.abc import Iterable
 from pathlib import Path
 
 import pyarrow as pa
@@ -34,6 +35,11 @@ def once(rows: list[dict], key: str) -> list[dict]:
     return list({row[key]: row for row in rows}.values())
 
 
+def first_notices(notices: Iterable[dict]) -> list[dict]:
+    """The earliest notice of each payment."""
+    return once(sorted(notices, key=lambda row: row["received_at"], reverse=True), "payment_id")
+
+
 def _struct(schema: str) -> StructType:
     return StructType.fromDDL(SCHEMAS.get(schema, schema))
 

@@ -1,8 +1,8 @@
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.tables import frame
 from tillworks.cli import STREAM_JOBS, main
 from tillworks.plans.accounts.master_data import build_account_history
@@ -24,6 +24,15 @@ def test_run_stores_and_saves(spark, odd_dir, tmp_path):
     assert (tmp_path / "out/account_history/commits").is_dir()
 
 
+def test_run_passes_parameters_on(spark, odd_dir, tmp_path):
+    command = ["run", "daily_price_series", "--data", odd_dir, "--save", f"{tmp_path}/result"]
+    main([*command, "--set", "period=2024-03-09,2024-03-10"])
+    days = spark.read.parquet(f"{tmp_path}/result").select("price_day").distinct()
+    assert_same_rows(days, [(date(2024, 3, 9),), (date(2024, 3, 10),)])
+    with pytest.raises(SystemExit, match="no parameter days"):
+        main([*command, "--set", "days=2"])
+
+
 def test_run_refuses_an_output_folder_that_would_stay_empty(spark, odd_dir, tmp_path):
     with pytest.raises(SystemExit, match="--save"):
         main(["run", "top_orders", "--data", odd_dir, "--out", str(tmp_path)])

@@ -3,7 +3,8 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from datetime import date
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,6 +64,13 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("job", choices=batch_jobs(), metavar="JOB")
     batch.add_argument("--data", required=True, help="folder of the source tables")
     batch.add_argument("--out", help="folder of the job's stored tables; reuse it to resume")
+    batch.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a parameter of the job; dates are written 2024-01-31, and several values with commas",
+    )
 
     stream = commands.add_parser("stream", help="work through what has arrived since the last run")
     stream.add_argument("job", choices=STREAM_JOBS, metavar="JOB")
@@ -71,7 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--out", required=True, help="folder of the job's tables and checkpoints")
 
     for command in (batch, stream):
-        command.add_argument("--save", help="write the result to this new folder instead of showing it")
+        command.add_argument("--save", help="new folder for the result, which is otherwise shown")
     return parser
 
 
@@ -84,11 +92,24 @@ def _list_jobs() -> None:
 
 def _run_batch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = batch_jobs()[options.job]
-    if not options.out:
-        return job(spark, options.data)
-    if "out_dir" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{options.job} keeps no stored table; use --save to write its result")
-    return job(spark, options.data, out_dir=options.out)
+    parameters = inspect.signature(job).parameters
+    arguments = {}
+    for name, _, text in (assignment.partition("=") for assignment in options.set):
+        if name not in parameters or parameters[name].default in (None, inspect.Parameter.empty):
+            raise SystemExit(f"{options.job} has no parameter {name} to set")
+        arguments[name] = _parse(text, like=parameters[name].default)
+    if options.out:
+        if "out_dir" not in parameters:
+            raise SystemExit(f"{options.job} keeps no stored table; use --save to write its result")
+        arguments["out_dir"] = options.out
+    return job(spark, options.data, **arguments)
+
+
+def _parse(text: str, like: Any) -> Any:
+    """Read a value of the same type as ``like``."""
+    if isinstance(like, tuple):
+        return tuple(_parse(part, like[0]) for part in text.split(","))
+    return date.fromisoformat(text) if isinstance(like, date) else type(like)(text)
 
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

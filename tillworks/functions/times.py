@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillworks.functions import ColumnOrName, as_column
 
 EPOCH = date(1970, 1, 1)
+MICROS_PER_DAY = 86_400_000_000
 
 
 def date_literal(day: date) -> Column:
@@ -50,9 +51,14 @@ def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     return (seconds * 1_000_000).cast("bigint")
 
 
+def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    """Whole seconds from one time to another, cut towards zero."""
+    return (as_column(later) - as_column(earlier)).cast("bigint")
+
+
 def epoch_seconds(time: ColumnOrName) -> Column:
     """Whole seconds since 1970."""
-    return (as_column(time) - midnight(EPOCH)).cast("bigint")
+    return seconds_between(midnight(EPOCH), time)
 
 
 def epoch_micros(time: ColumnOrName) -> Column:

@@ -13,7 +13,9 @@ def count_sides(left: DataFrame, right: DataFrame) -> DataFrame:
     Union, intersection and both differences follow from this, where ``intersect`` and ``except``
     would each shuffle the two tables again.
     """
-    both = left.withColumn("_left", F.lit(True)).unionByName(right.withColumn("_left", F.lit(False)))
+    both = left.withColumn("_left", F.lit(True)).unionByName(
+        right.withColumn("_left", F.lit(False))
+    )
     return both.groupBy(*left.columns).agg(
         F.count_if("_left").alias("n_left"), F.count_if(~F.col("_left")).alias("n_right")
     )
@@ -22,9 +24,10 @@ def count_sides(left: DataFrame, right: DataFrame) -> DataFrame:
 def compare_bags(
     left: DataFrame, right: DataFrame, both: str, left_only: str, right_only: str
 ) -> DataFrame:
-    """Pair off equal rows. Each pair and each row left over gives a row, labelled in ``outcome``."""
+    """Pair off equal rows. Each pair and each row left over gives a row with its ``outcome``."""
     n_left, n_right = F.col("n_left"), F.col("n_right")
-    copies = {both: F.least(n_left, n_right), left_only: n_left - n_right, right_only: n_right - n_left}
+    n_pairs = F.least(n_left, n_right)
+    copies = {both: n_pairs, left_only: n_left - n_pairs, right_only: n_right - n_pairs}
     outcomes = (
         F.struct(F.lit(label).alias("outcome"), n.alias("_copies")) for label, n in copies.items()
     )

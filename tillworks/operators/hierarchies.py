@@ -38,7 +38,7 @@ def find_roots(links: DataFrame) -> DataFrame:
 
 
 def ancestors(links: DataFrame) -> DataFrame:
-    """Every ``node`` with each ``ancestor`` once and its ``distance``, starting with itself at 0."""
+    """Every ``node`` with each ``ancestor`` once and its ``distance``, itself being at 0."""
     known = _known_links(links)
     selves = known.select("node", F.col("node").alias("ancestor"), F.lit(0).alias("distance"))
     pairs = selves.union(known.dropna().withColumn("distance", F.lit(1)))

@@ -63,7 +63,7 @@ def interval_join(
 def label_unbroken_periods(
     periods: DataFrame, key: Sequence[str], start: str, end: str, row_id: str
 ) -> DataFrame:
-    """Add ``period_start``, shared by all periods of a key that overlap or touch, even in chains."""
+    """Add ``period_start``, shared by a key's periods that overlap or touch, even in chains."""
     periods = _non_empty(periods, start, end)
     reach = F.struct(F.col(end).isNull().alias("forever"), F.col(end).alias("end"))
     connected = F.col("_reach.forever") | (F.col(start) <= F.col("_reach.end"))

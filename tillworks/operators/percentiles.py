@@ -22,7 +22,8 @@ def describe_exactly(
         rows.where(F.col(value).isNotNull()).groupBy(*key, value).agg(F.count("*").alias("_weight"))
     )
     number, weight, n = F.col(value).cast("double"), F.col("_weight"), F.col("n")
-    counted = Sequencer(histogram, key, [value], n_bins).scan(histogram, {"_up_to": running_sum(weight)})
+    by_value = Sequencer(histogram, key, [value], n_bins)
+    counted = by_value.scan(histogram, {"_up_to": running_sum(weight)})
     totals = histogram.groupBy(*key).agg(
         F.sum(weight).alias("n"), (F.sum(number * weight) / F.sum(weight)).alias("mean")
     )

@@ -6,6 +6,8 @@ back where they stop, and a running sum is read off at every row.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -50,12 +52,15 @@ def range_sums(
         steps.append(step(first, _ADD, added))
         steps.append(step(last, _TAKE_BACK, {name: -value for name, value in added.items()}))
 
+    is_read = F.col("_phase") == _READ
+    changes_something = reduce(or_, (F.col(f"_{name}") != 0 for name in names))
+
     def sweep(source: DataFrame) -> DataFrame:
-        return source.select("*", F.inline(F.array(*steps)))
+        return source.select("*", F.inline(F.array(*steps))).where(is_read | changes_something)
 
     return (
         Sequencer(sweep(rows if like is None else like), key, ["_at", "_phase", row_id])
         .scan(sweep(rows), {name: running_sum(f"_{name}") for name in names})
-        .where(F.col("_phase") == _READ)
+        .where(is_read)
         .select(*rows.columns, *names)
     )

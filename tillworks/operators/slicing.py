@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillworks.functions import evaluated_once
 from tillworks.session import shuffle_partitions
 
 SLICE = "_slice"
@@ -109,7 +110,9 @@ class Slicer:
             further = passed + 2**bit
             is_beyond = F.get("_cuts", further - 1) < self._position
             search = search.withColumn("_passed", F.when(is_beyond, further).otherwise(passed))
-        return search.select(*rows.columns, (F.zeroifnull("_first") + passed).alias(SLICE))
+        # A filter on the slice that was pushed through the search would triple with every step.
+        found = evaluated_once(F.zeroifnull("_first") + passed)
+        return search.select(*rows.columns, found.alias(SLICE))
 
     def _join_cuts(self, rows: DataFrame, how: str) -> DataFrame:
         if not self._key:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import tile_of
-from tillworks.functions.times import week_of
+from tillworks.functions.times import day_of, week_of
+from tillworks.operators.ranking import top_k
 from tillworks.operators.sequencing import (
     Sequencer,
     preceding,
@@ -20,7 +21,11 @@ from tillworks.sources.workspace import materialize_counted
 
 
 def account_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's profile changes, payments and purchases, numbered in one sequence."""
+    """Each account's profile changes, payments and purchases, numbered in one sequence.
+
+    This is what support staff read to see what happened to a customer. A payment belongs to the
+    account of its purchase, so those of guests and of unknown purchases are left out.
+    """
     purchases = read_table(spark, data_dir, "purchases").where(F.col("account_id").isNotNull())
     notices = read_table(spark, data_dir, "payments")
     payments = first_deliveries(notices).join(purchases, "purchase_id")
@@ -31,14 +36,19 @@ def account_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
         _entries(purchases, "purchase", "purchase_id", "placed_at", "status", F.col("total_cents")),
     ]
     entries, n_entries = materialize_counted(reduce(DataFrame.union, sources))
-    by_account = Sequencer(entries, ["account_id"], ["happened_at", "source", "source_id"], n_entries)
+    order = ["happened_at", "source", "source_id"]
+    by_account = Sequencer(entries, ["account_id"], order, n_entries)
     return by_account.scan(entries, {"entry_no": running_count()}).select(
         "source", "source_id", "account_id", "entry_no", "happened_at", "detail", "amount_cents"
     )
 
 
 def account_spend_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All buyers in one ranking by spend, with deciles and cumulative revenue."""
+    """All buyers in one ranking by spend, to show how much of the revenue rests on how few.
+
+    ``row_no`` breaks ties by account id, while equal spenders share both kinds of rank. Decile 1
+    holds the top spenders, and ``cumulative_cents`` is the spend of all rows down to this one.
+    """
     buyers, n_buyers = materialize_counted(
         account_purchases(spark, data_dir)
         .groupBy("account_id")
@@ -71,7 +81,11 @@ def account_spend_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each week's first-time buyers buy in each later week, and for how much."""
+    """How many of each week's first-time buyers buy in each later week, and for how much.
+
+    Comparing cohorts at the same age shows whether the shop is getting better at keeping its
+    buyers. A week in which no member buys has no row.
+    """
     # Both windows see at most one row per week of the calendar.
     cohort_week = F.min("week").over(Window.partitionBy("account_id"))
     cohort_size = F.max("n_buyers").over(Window.partitionBy("cohort_week"))
@@ -83,13 +97,43 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("cohort_week", cohort_week)
         .groupBy("cohort_week", weeks_later.alias("weeks_later"))
         .agg(F.count("*").alias("n_buyers"), F.sum("cents").alias("revenue_cents"))
-        .select(
-            "cohort_week", "weeks_later", cohort_size.alias("cohort_size"), "n_buyers", "revenue_cents"
-        )
+        .withColumn("cohort_size", cohort_size)
+        .select("cohort_week", "weeks_later", "cohort_size", "n_buyers", "revenue_cents")
         .withColumn("retention", F.col("n_buyers") / F.col("cohort_size"))
     )
 
 
+def repeat_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By first channel, the share of buyers who buy again within so many days (Kaplan-Meier).
+
+    A recent buyer counts in ``n_waiting`` only for the days observed so far, and so does not drag
+    the curve down as in a plain average. There is a row for each day on which somebody came back.
+    """
+    purchases = account_purchases(spark, data_dir).withColumn("day", day_of("placed_at"))
+    last_day = purchases.agg(F.max("day")).scalar()
+    is_first = F.col("place") == 1
+    days_later = F.datediff(F.coalesce("second_day", last_day), "first_day")
+    # A channel has at most one row per day of the calendar here.
+    channel = Window.partitionBy("first_channel")
+    still_away = F.product(1 - F.col("n_returned") / F.col("n_waiting"))
+    return (
+        top_k(purchases, ["account_id"], ["placed_at", "purchase_id"], 2)
+        .groupBy("account_id")
+        .agg(
+            F.max(F.when(is_first, F.col("channel"))).alias("first_channel"),
+            F.min("day").alias("first_day"),
+            F.max(F.when(~is_first, F.col("day"))).alias("second_day"),
+        )
+        .withColumn("days_later", days_later)
+        .groupBy("first_channel", "days_later")
+        .agg(F.count("*").alias("n_buyers"), F.count("second_day").alias("n_returned"))
+        .withColumn("n_waiting", F.sum("n_buyers").over(channel.orderBy(F.desc("days_later"))))
+        .where(F.col("n_returned") > 0)
+        .withColumn("returned_share", 1 - still_away.over(channel.orderBy("days_later")))
+        .select("first_channel", "days_later", "n_waiting", "n_returned", "returned_share")
+    )
+
+
 def _entries(
     rows: DataFrame, source: str, source_id: str, time: str, detail: str, amount: Column
 ) -> DataFrame:

@@ -7,6 +7,7 @@ WITH parts AS (
 )
 SELECT account_id, email_key,
        count(*) OVER (PARTITION BY email_key) AS group_size,
-       first_value(account_id) OVER (PARTITION BY email_key ORDER BY created_at, account_id) AS survivor_id
+       first_value(account_id) OVER (PARTITION BY email_key ORDER BY created_at, account_id)
+           AS survivor_id
 FROM keyed
 QUALIFY group_size > 1

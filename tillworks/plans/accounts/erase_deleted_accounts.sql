@@ -8,7 +8,8 @@ WITH erased AS (
            count(*) FILTER (account_id NOT IN (FROM erased) AND referred_by IN (FROM erased))
     FROM accounts
     UNION ALL
-    SELECT 'shop_events', count(*), count(*) FILTER (account_id IN (FROM erased)), 0 FROM shop_events
+    SELECT 'shop_events', count(*), count(*) FILTER (account_id IN (FROM erased)), 0
+    FROM shop_events
     UNION ALL
     SELECT 'purchases', count(*), 0, count(*) FILTER (account_id IN (FROM erased)) FROM purchases
 )

@@ -12,7 +12,10 @@ from tillworks.sources.tables import read_table
 
 
 def duplicate_email_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts that share a mailbox, each with the oldest of them as the one to keep."""
+    """Accounts that share a mailbox, each with the oldest of them as the one to merge into.
+
+    Case, outer spaces and a ``+tag`` do not change the mailbox. Junk addresses match nothing.
+    """
     accounts = (
         read_table(spark, data_dir, "accounts")
         .select("account_id", "created_at", mailbox("email").alias("email_key"))
@@ -44,7 +47,8 @@ def identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def referral_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each account's invitations back to the account that started the chain.
 
-    An account whose chain runs into a loop is marked and has no root, depth or tree size.
+    ``tree_size`` shows how much of the customer base goes back to that root. An account whose chain
+    runs into a loop, which honest invitations cannot form, is marked and has no root.
     """
     links = read_table(spark, data_dir, "accounts").select("account_id", "referred_by")
     traced = find_roots(links.toDF("node", "parent")).toDF("account_id", "root_id", "depth")

@@ -3,16 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.times import week_of
+from tillworks.operators.asof import asof_join
 from tillworks.operators.ranking import keep_last
 from tillworks.operators.sequencing import Sequencer
 from tillworks.operators.versions import to_versions
-from tillworks.plans.views import is_deletion, latest_updates
+from tillworks.plans.views import is_deletion, latest_updates, live_purchases
 from tillworks.sources.store import StoredTable
 from tillworks.sources.tables import read_table
 from tillworks.sources.workspace import output_dir
 
 # The values that the change feed carries.
 PROFILE = ["email", "country", "tier"]
+# The order in which an account's states follow each other.
+STATE_ORDER = ("last_changed_at", "last_change_id")
 
 
 def merge_account_updates(
@@ -20,7 +24,9 @@ def merge_account_updates(
 ) -> DataFrame:
     """Merge the change feed into the stored account table and return the accounts that remain.
 
-    The table starts as the snapshot. ``outcome`` tells how an account now compares with that.
+    The table starts as the snapshot, and ``outcome`` tells how an account now compares with that.
+    An account's latest change by its own time decides, so the feed can be merged in any portions,
+    in any order and more than once.
     """
     table = StoredTable(spark, f"{output_dir(spark, out_dir)}/merged_accounts")
     if not table.exists:
@@ -43,11 +49,10 @@ def build_account_history(
 ) -> DataFrame:
     """Store and return one row per version of each account, with its period of validity.
 
-    Changes that alter nothing make no version. A deletion ends one, and the account may return.
+    Reports join this to see an account as it was at the time. Changes that alter nothing make no
+    version. A deletion ends one, and the account may return. ``valid_to`` is exclusive.
     """
-    log = snapshot_states(read_table(spark, data_dir, "accounts"), "created_at").unionByName(
-        update_states(read_table(spark, data_dir, "account_updates"))
-    )
+    log = _state_log(spark, data_dir)
     states = keep_last(log, ["account_id", "last_changed_at"], ["last_change_id"])
     by_account = Sequencer(log, ["account_id"], ["last_changed_at"])
     versions = to_versions(states, by_account, "last_changed_at", PROFILE, absent="is_deleted")
@@ -60,6 +65,27 @@ def build_account_history(
     return history.read()
 
 
+def revenue_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly revenue by the tier that each buyer held at the moment of buying.
+
+    Today's tier would credit the upper tiers with the very purchases that earned the upgrade.
+    Guests, and accounts that did not exist at the time, count under a null tier.
+    """
+    purchases = live_purchases(spark, data_dir).select(
+        "purchase_id", "placed_at", "account_id", "total_cents"
+    )
+    tiers = _state_log(spark, data_dir).select("account_id", *STATE_ORDER, "tier")
+    return (
+        asof_join(purchases, tiers, ["account_id"], ("placed_at", "purchase_id"), STATE_ORDER)
+        .groupBy(week_of("placed_at").alias("week_start"), "tier")
+        .agg(
+            F.count("*").alias("n_purchases"),
+            F.count_distinct("account_id").alias("n_buyers"),
+            F.sum("total_cents").alias("revenue_cents"),
+        )
+    )
+
+
 def snapshot_states(accounts: DataFrame, since: str | None = None, *kept: str) -> DataFrame:
     """Snapshot rows in the shape of ``update_states``. Their null change id ranks below any."""
     return accounts.select(
@@ -83,6 +109,12 @@ def update_states(updates: DataFrame) -> DataFrame:
     )
 
 
+def _state_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state that an account has been in, starting with the snapshot's at its creation."""
+    snapshot = snapshot_states(read_table(spark, data_dir, "accounts"), "created_at")
+    return snapshot.unionByName(update_states(read_table(spark, data_dir, "account_updates")))
+
+
 def _from_snapshot(accounts: DataFrame) -> DataFrame:
     remembered = accounts.withColumn("snapshot", F.struct(*PROFILE))
     return snapshot_states(remembered, None, "time_zone", "snapshot")
@@ -92,11 +124,8 @@ def _merge(target: DataFrame, updates: DataFrame) -> DataFrame:
     """Deleted accounts stay as marked rows, so that an older change cannot bring them back."""
     changes = update_states(latest_updates(updates))
     state = [name for name in changes.columns if name != "account_id"]
-    order = ["last_changed_at", "last_change_id"]
+    changes = changes.select("account_id", F.struct(*state).alias("change"))
     change = F.col("change")
-    is_newer = F.struct(*(change[name].alias(name) for name in order)) > F.struct(*order)
-    return (
-        target.join(changes.select("account_id", F.struct(*state).alias("change")), "account_id", "full")
-        .withColumns({name: F.when(is_newer, change[name]).otherwise(F.col(name)) for name in state})
-        .drop("change")
-    )
+    is_newer = F.struct(*(f"change.{name}" for name in STATE_ORDER)) > F.struct(*STATE_ORDER)
+    merged = {name: F.when(is_newer, change[name]).otherwise(F.col(name)) for name in state}
+    return target.join(changes, "account_id", "full").withColumns(merged).drop("change")

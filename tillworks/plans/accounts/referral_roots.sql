@@ -3,7 +3,8 @@ WITH RECURSIVE tree (account_id, root_id, depth) AS (
     FROM accounts a
     WHERE NOT EXISTS (SELECT 1 FROM accounts inviter WHERE inviter.account_id = a.referred_by)
     UNION ALL
-    SELECT a.account_id, root_id, depth + 1 FROM accounts a JOIN tree ON a.referred_by = tree.account_id
+    SELECT a.account_id, root_id, depth + 1
+    FROM accounts a JOIN tree ON a.referred_by = tree.account_id
 ), sized AS (
     SELECT *, count(*) OVER (PARTITION BY root_id) AS tree_size FROM tree
 )

@@ -18,11 +18,15 @@ BILLING_STEP_G = 500
 
 
 def product_listing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's slug, tags, volume, billable shipping weight and week of listing."""
-    sides = ["box.length_mm", "box.width_mm", "box.height_mm"]
+    """What a product page needs: its slug, tags, volume, billable weight and week of listing.
+
+    The billable weight is the greater of the real and the volumetric weight, rounded up to the
+    carriers' step. A measure that is missing or not positive makes whatever depends on it null.
+    """
+    measures = map(F.col, ["box.length_mm", "box.width_mm", "box.height_mm", "box.weight_g"])
     # Decimals, because the product of three 32-bit sides may not fit 64 bits.
     length, width, height, weight = (
-        F.when(F.col(name) > 0, F.col(name)).cast("decimal(10,0)") for name in [*sides, "box.weight_g"]
+        F.when(measure > 0, measure).cast("decimal(10,0)") for measure in measures
     )
     volume_mm3 = length * width * height
     mm3_per_step = MM3_PER_BILLED_GRAM * BILLING_STEP_G
@@ -42,7 +46,11 @@ def product_listing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_product_formats(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Export the catalogue in every supported format and return what each copy reads back as."""
+    """Export the catalogue for partners as Parquet, ORC, CSV and JSON lines.
+
+    The result is what each copy reads back as, which should be the catalogue exactly. A rerun
+    replaces the earlier export.
+    """
     out_dir = output_dir(spark, out_dir)
     products = read_table(spark, data_dir, "products")
 

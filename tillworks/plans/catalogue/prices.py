@@ -34,8 +34,13 @@ def with_list_price(
 
 
 def price_at_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product view with the list price that the visitor saw."""
-    views = shop_events(spark, data_dir, "product_view").select("event_id", "product_id", "event_time")
+    """Every product view with the list price that the visitor saw, to relate price to interest.
+
+    The price columns are null for a product that had not been priced yet.
+    """
+    views = shop_events(spark, data_dir, "product_view").select(
+        "event_id", "product_id", "event_time"
+    )
     prices = read_table(spark, data_dir, "price_changes")
     return with_list_price(views, prices, EVENT_ORDER, distinct=True)
 
@@ -43,7 +48,11 @@ def price_at_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_price_series(
     spark: SparkSession, data_dir: str, period: tuple[date, date] = QUARTER
 ) -> DataFrame:
-    """Each product's closing and time-weighted price for every day from its first price on."""
+    """Each product's closing and time-weighted price for every day from its first price on.
+
+    Prices change at irregular times, and this puts them on the same daily grid as sales. Time
+    without a price counts for nothing in ``mean_cents``. ``period`` includes both of its days.
+    """
     prices = read_table(spark, data_dir, "price_changes")
     return Sequencer(prices, ["product_id"], _PRICE_ORDER).scan(
         prices, {"valid_to": following("valid_from")}, finish=partial(_by_day, period=period)
@@ -53,6 +62,7 @@ def daily_price_series(
 def cheaper_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product on sale, how many of its category cost up to a fifth less, and the closest.
 
+    The site suggests these to hesitant shoppers. Of equally close ones the lowest id is named.
     Products are never paired up: the answer is worked out once per category and price.
     """
     current = keep_last(read_table(spark, data_dir, "price_changes"), ["product_id"], _PRICE_ORDER)

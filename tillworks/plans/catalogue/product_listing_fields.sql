@@ -11,7 +11,8 @@ SELECT product_id,
        )) AS clean_tags,
        mm3 / 1000 AS volume_cm3,
        CASE WHEN mm3 > 0 AND box.weight_g > 0
-            THEN try_cast((greatest(box.weight_g::HUGEINT * 5000, mm3) + 2499999) // 2500000 * 500 AS BIGINT)
+            THEN try_cast(
+                (greatest(box.weight_g::HUGEINT * 5000, mm3) + 2499999) // 2500000 * 500 AS BIGINT)
        END AS billable_g,
        date_trunc('week', listed_at)::DATE AS listed_week
 FROM sized

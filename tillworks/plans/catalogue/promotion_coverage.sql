@@ -14,5 +14,6 @@ SELECT valid.product_id, period_start,
        nullif(max(until), 'infinity') AS period_end,
        count(*) AS n_promotions,
        max(percent_off) AS max_percent_off
-FROM valid ASOF JOIN openings ON valid.product_id = openings.product_id AND starts_at >= period_start
+FROM valid
+ASOF JOIN openings ON valid.product_id = openings.product_id AND starts_at >= period_start
 GROUP BY ALL

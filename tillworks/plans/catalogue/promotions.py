@@ -1,25 +1,42 @@
-"""When products are discounted, and who sees it."""
+"""When products are discounted, who sees it and what it brings.
+
+A promotion runs from ``starts_at`` up to, but not including, ``ends_at``; with a null end it runs
+for good. One that ends no later than it starts is ignored.
+"""
+
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillworks.functions.times import MICROS_PER_DAY, micros_between, midnight
 from tillworks.operators.intervals import interval_join, label_unbroken_periods
-from tillworks.plans.views import shop_events, unique_events
+from tillworks.plans.catalogue.prices import QUARTER
+from tillworks.plans.views import shop_events, sold_lines, unique_events
 from tillworks.sources.tables import read_table
+from tillworks.sources.workspace import materialize
 
 
 def promotion_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product view with every promotion running at that moment, the deepest one marked."""
+    """Each product view with every promotion running at that moment, to measure their exposure.
+
+    ``is_best`` marks the deepest discount of each view, ties going to the lower promotion id.
+    """
     views = unique_events(shop_events(spark, data_dir, "product_view"), "product_id", "event_time")
     promotions = read_table(spark, data_dir, "promotions")
-    matches = interval_join(views, promotions, ["product_id"], "event_time", "starts_at", "ends_at")
     deepest_first = Window.partitionBy("event_id").orderBy(F.desc("percent_off"), "promo_id")
-    is_best = F.row_number().over(deepest_first) == 1
-    return matches.select("event_id", "promo_id", "product_id", "percent_off", is_best.alias("is_best"))
+    return (
+        interval_join(views, promotions, ["product_id"], "event_time", "starts_at", "ends_at")
+        .select("event_id", "promo_id", "product_id", "percent_off")
+        .withColumn("is_best", F.row_number().over(deepest_first) == 1)
+    )
 
 
 def promotion_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's unbroken periods of discount; ``period_end`` is null if one never ends."""
+    """Each product's unbroken periods of discount, which show what is always on offer.
+
+    Promotions that overlap or touch form one period. ``period_end`` is null if it never ends.
+    """
     promotions = read_table(spark, data_dir, "promotions")
     all_end = F.every(F.col("ends_at").isNotNull())
     return (
@@ -31,3 +48,48 @@ def promotion_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("percent_off").alias("max_percent_off"),
         )
     )
+
+
+def promotion_uplift(
+    spark: SparkSession, data_dir: str, period: tuple[date, date] = QUARTER
+) -> DataFrame:
+    """How much faster each promoted product sold while it was on offer than while it was not.
+
+    ``uplift`` is the ratio of the two rates, and null for a product that sold only on offer. It
+    compares times, not like with like, so it points at promotions to look into and proves nothing.
+    """
+    first_day, end_day = period[0], period[1] + timedelta(days=1)
+    start, end = midnight(first_day), midnight(end_day)
+    offers = materialize(
+        promotion_coverage(spark, data_dir)
+        .select("product_id", F.greatest("period_start", start), F.least("period_end", end))
+        .toDF("product_id", "since", "until")
+        .where(F.col("since") < F.col("until"))
+    )
+    lines = (
+        sold_lines(spark, data_dir)
+        .where((F.col("placed_at") >= start) & (F.col("placed_at") < end))
+        .select("product_id", "placed_at", "quantity")
+    )
+    on_offer = interval_join(lines, offers, ["product_id"], "placed_at", "since", "until")
+
+    promoted_days, promoted_units = F.col("promoted_days"), F.zeroifnull("promoted_units")
+    other_days = (end_day - first_day).days - promoted_days
+    other_units = F.zeroifnull("all_units") - promoted_units
+    return (
+        offers.groupBy("product_id")
+        .agg((F.sum(micros_between("since", "until")) / MICROS_PER_DAY).alias("promoted_days"))
+        .join(_units(on_offer, "promoted_units"), "product_id", "left")
+        .join(_units(lines, "all_units"), "product_id", "left")
+        .select(
+            "product_id",
+            "promoted_days",
+            promoted_units.alias("promoted_units"),
+            other_units.alias("other_units"),
+            F.try_divide(promoted_units * other_days, other_units * promoted_days).alias("uplift"),
+        )
+    )
+
+
+def _units(lines: DataFrame, name: str) -> DataFrame:
+    return lines.groupBy("product_id").agg(F.sum("quantity").alias(name))

@@ -6,27 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.times import day_of
+from tillworks.plans.views import carrier_lines
 from tillworks.sources.carrier import CSV_SCHEMA, JSON_SCHEMA, parse_csv_scans, parse_json_scans
 from tillworks.sources.quarantine import store_with_quarantine
-from tillworks.sources.tables import read_table
 from tillworks.sources.workspace import output_dir
 
 
 def load_carrier_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the CSV scans by day and quarantine the bad lines; return every line as stored."""
+    """Store the carriers' CSV scans by day and quarantine the bad lines with their text.
+
+    Returns every line as stored: its typed fields, or its ``reject_reason``. None stops the load.
+    """
     path = f"{output_dir(spark, out_dir)}/carrier_csv_scans"
-    return _load(_lines(spark, data_dir, ".csv"), parse_csv_scans, CSV_SCHEMA, path)
+    return _load(carrier_lines(spark, data_dir, ".csv"), parse_csv_scans, CSV_SCHEMA, path)
 
 
 def load_carrier_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the JSON scans by day and quarantine the bad lines; return every line as stored."""
-    path = f"{output_dir(spark, out_dir)}/carrier_json_scans"
-    return _load(_lines(spark, data_dir, ".jsonl"), parse_json_scans, JSON_SCHEMA, path)
+    """Store the carriers' JSON scans of both layouts by day and quarantine the bad lines.
 
-
-def _lines(spark: SparkSession, data_dir: str, suffix: str) -> DataFrame:
-    feed = read_table(spark, data_dir, "carrier_feed")
-    return feed.where(F.col("file_name").endswith(suffix)).select("line_id", "file_name", "raw_line")
+    Returns every line as stored: its typed fields, or its ``reject_reason``. None stops the load.
+    """
+    path = f"{output_dir(spark, out_dir)}/carrier_json_scans"
+    return _load(carrier_lines(spark, data_dir, ".jsonl"), parse_json_scans, JSON_SCHEMA, path)
 
 
 def _load(

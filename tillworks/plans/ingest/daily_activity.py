@@ -27,7 +27,11 @@ def refresh_daily_activity(
     out_dir: str | None = None,
     increment_starts: Sequence[date] = INCREMENT_STARTS,
 ) -> DataFrame:
-    """Load the log in increments by arrival, skipping finished ones, and return the daily table."""
+    """Load the log in increments by arrival, skipping finished ones, and return the daily table.
+
+    A late event corrects the day on which it happened, so the counts always equal those of one pass
+    over everything loaded so far.
+    """
     activity = DailyActivity(spark, output_dir(spark, out_dir))
     bounds = [None, *increment_starts, None]
     for increment, (start, end) in enumerate(zip(bounds, bounds[1:]), start=1):
@@ -60,14 +64,14 @@ class DailyActivity:
         if self._visitors.notes.get("increment", 0) < increment:
             self._visitors.append(_visitors(events, increment), increment=increment)
         if self._days.notes.get("increment", 0) < increment:
-            self._days.upsert(self._recount(increment), increment=increment)
+            self._days.upsert(self._recount(events), increment=increment)
 
-    def _recount(self, increment: int) -> DataFrame:
-        visitors = self._visitors.read()
+    def _recount(self, events: DataFrame) -> DataFrame:
         # At most one row per day of the calendar. Spark prunes the other partitions with it.
-        touched = visitors.where(F.col("increment") == increment).select("event_day").distinct()
+        touched = events.select(day_of("event_time").alias("event_day")).distinct()
         return (
-            visitors.join(F.broadcast(touched), "event_day")
+            self._visitors.read()
+            .join(F.broadcast(touched), "event_day")
             .groupBy("event_day")
             .agg(
                 F.sum("n_events").alias("n_events"),

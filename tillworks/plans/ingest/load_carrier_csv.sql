@@ -1,6 +1,7 @@
 WITH lines AS (
     SELECT line_id,
-           regexp_full_match(raw_line, '("([^"]|"")*"|[^",\r\n]*)(,("([^"]|"")*"|[^",\r\n]*)){5}') AS well_formed,
+           regexp_full_match(raw_line, '("([^"]|"")*"|[^",\r\n]*)(,("([^"]|"")*"|[^",\r\n]*)){5}')
+               AS well_formed,
            [
                nullif(trim(if(piece[1] = '"', replace(piece[2:-2], '""', '"'), piece), ' '), '')
                FOR piece IN regexp_extract_all(raw_line || ',', '("(?:[^"]|"")*"|[^",]*),', 1)
@@ -19,6 +20,7 @@ WITH lines AS (
            END AS reject_reason
     FROM lines
 )
-SELECT line_id, field[1] AS tracking_no, field[2]::TIMESTAMP AS scanned_at, lower(field[3]) AS status,
+SELECT line_id, field[1] AS tracking_no, field[2]::TIMESTAMP AS scanned_at,
+       lower(field[3]) AS status,
        field[4] AS depot, field[5]::DECIMAL(9, 3) AS weight_kg, field[6] AS note, reject_reason
 FROM (SELECT line_id, reject_reason, if(reject_reason IS NULL, field, NULL) AS field FROM judged)

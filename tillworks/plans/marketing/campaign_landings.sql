@@ -5,7 +5,8 @@ WITH queries AS (
 ), raw AS (
     SELECT *,
            [[piece[12:] FOR piece IN pieces IF starts_with(piece, 'utm_source=')][1],
-            [piece[14:] FOR piece IN pieces IF starts_with(piece, 'utm_campaign=')][1]] AS parameters
+            [piece[14:] FOR piece IN pieces IF starts_with(piece, 'utm_campaign=')][1]]
+                AS parameters
     FROM queries
 ), decoded AS (
     SELECT *,

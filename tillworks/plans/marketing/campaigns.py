@@ -1,24 +1,34 @@
-"""The traffic that campaigns bring and the purchases they lead to."""
+"""The traffic that campaigns bring and the purchases they lead to.
+
+A *touch* is an event whose page address carries a ``utm_source``.
+"""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.times import day_of
+from tillworks.functions.numbers import int_div
+from tillworks.functions.times import day_of, week_of
 from tillworks.functions.urls import form_decode, query_parameter
 from tillworks.operators.asof import asof_join
+from tillworks.operators.range_sums import Reach, range_sums
 from tillworks.plans.views import live_purchases, shop_events, unique_events
 from tillworks.sources.workspace import materialize
 
-# How long after a campaign visit a purchase is still credited to it.
+# How long after a touch a purchase is still credited to it.
 LOOKBACK = timedelta(days=7)
+# Credit is shared out in whole parts of a cent, so that its sums are exact.
+PARTS_PER_CENT = 1000
 
 
 def campaign_landings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily events and devices by the decoded, lower-cased source and campaign of the address."""
+    """Daily events and devices per source and campaign, to compare what campaigns bring in.
+
+    Both names are decoded and lower-cased, so that different spellings of a link count together.
+    """
     landings = unique_events(
-        _campaign_visits(spark, data_dir),
+        _tagged_events(spark, data_dir),
         "device_id",
         day_of("event_time").alias("event_day"),
         "source",
@@ -32,20 +42,13 @@ def campaign_landings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit each purchase to the last campaign visit of its device or account within a week."""
-    # Stored, because finding them means reading every address in the log.
-    touches = materialize(
-        _campaign_visits(spark, data_dir).select(
-            "device_id",
-            "account_id",
-            F.col("event_time").alias("touched_at"),
-            F.col("event_id").alias("touch_event_id"),
-            F.lower("source").alias("source"),
-        )
-    )
+    """Credit each purchase to the last touch of its device or account in the week before it.
+
+    A purchase without such a touch keeps its row, with nulls.
+    """
     touched = asof_join(
         _per_identity(live_purchases(spark, data_dir), "purchase_id", "placed_at", "total_cents"),
-        _per_identity(touches, "touched_at", "touch_event_id", "source"),
+        _per_identity(_touches(spark, data_dir), "touched_at", "touch_event_id", "source"),
         key=["identity_kind", "identity"],
         left_order=("placed_at", "purchase_id"),
         right_order=("touched_at", "touch_event_id"),
@@ -57,7 +60,41 @@ def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _campaign_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share each purchase equally among its device's touches of the week before it.
+
+    Unlike the last touch, this also rewards the sources that start a journey. The credit is
+    totalled by the source and week of the touch. Touches and purchases are never paired up: one
+    sweep counts each purchase's touches, and a second one collects each touch's shares.
+    """
+    touches = _touches(spark, data_dir).withColumnsRenamed(
+        {"touched_at": "at", "touch_event_id": "id"}
+    )
+    purchases = (
+        live_purchases(spark, data_dir)
+        .where(F.col("device_id").isNotNull())
+        .select("device_id", "placed_at", "purchase_id", "total_cents")
+        .toDF("device_id", "at", "id", "total_cents")
+    )
+    steps = touches.drop("account_id").unionByName(purchases, allowMissingColumns=True)
+
+    at, is_touch, n_touches = F.col("at"), F.col("source").isNotNull(), F.col("n_touches")
+    forwards = Reach(at, at + LOOKBACK, {"n_touches": is_touch.cast("int")})
+    share = F.when(n_touches > 0, int_div(F.col("total_cents") * PARTS_PER_CENT, n_touches))
+    backwards = Reach(at - LOOKBACK, at, {"parts": share})
+    counted = materialize(range_sums(steps, ["device_id"], "at", "id", [forwards]))
+    return (
+        range_sums(counted, ["device_id"], "at", "id", [backwards])
+        .where(is_touch)
+        .groupBy(week_of(at).alias("week_start"), "source")
+        .agg(
+            F.count("*").alias("n_touches"),
+            (F.sum("parts") / PARTS_PER_CENT).alias("credited_cents"),
+        )
+    )
+
+
+def _tagged_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events whose address names a ``source``, which is left undecoded."""
     return (
         shop_events(spark, data_dir)
@@ -67,7 +104,19 @@ def _campaign_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _per_identity(rows: DataFrame, *columns) -> DataFrame:
+def _touches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each touch once. They are stored, because finding them means reading every address."""
+    touches = _tagged_events(spark, data_dir).select(
+        "device_id",
+        "account_id",
+        F.col("event_time").alias("touched_at"),
+        F.col("event_id").alias("touch_event_id"),
+        F.lower("source").alias("source"),
+    )
+    return materialize(touches.distinct())
+
+
+def _per_identity(rows: DataFrame, *columns: str) -> DataFrame:
     """Each row twice: once under its device and once under its account."""
     identities = F.posexplode(F.array("device_id", "account_id"))
     return rows.select(identities.alias("identity_kind", "identity"), *columns)

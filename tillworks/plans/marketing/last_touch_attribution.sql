@@ -6,9 +6,11 @@ WITH queries AS (
            lower([piece[12:] FOR piece IN pieces IF starts_with(piece, 'utm_source=')][1]) AS source
     FROM queries
 ), candidates AS (
-    SELECT purchase_id, placed_at, event_id, event_time, source FROM purchases JOIN sourced USING (device_id)
+    SELECT purchase_id, placed_at, event_id, event_time, source
+    FROM purchases JOIN sourced USING (device_id)
     UNION ALL
-    SELECT purchase_id, placed_at, event_id, event_time, source FROM purchases JOIN sourced USING (account_id)
+    SELECT purchase_id, placed_at, event_id, event_time, source
+    FROM purchases JOIN sourced USING (account_id)
 ), winners AS (
     SELECT * FROM candidates
     WHERE source <> '' AND event_time BETWEEN placed_at - INTERVAL 7 DAY AND placed_at

@@ -45,7 +45,8 @@ def chargeback_scores(
     path = f"{output_dir(spark, out_dir)}/chargeback_models/{start}-{uuid4().hex}"
     Pipeline(stages=stages).fit(captures.where(is_example)).save(path)
     scored = PipelineModel.load(path).transform(captures.where(~is_past))
-    return scored.select("payment_id", vector_to_array("probability")[1].alias("risk"), "chargeback")
+    risk = vector_to_array("probability")[1]
+    return scored.select("payment_id", risk.alias("risk"), "chargeback")
 
 
 def _features() -> dict[str, Column]:

@@ -79,8 +79,9 @@ def category_demand_forecast(
 def _shop_history(demand: DataFrame) -> np.ndarray:
     """The shop's units as weeks by weekdays, oldest first, from its first full week on."""
     days = np.zeros(7 * HISTORY_WEEKS)
+    history = demand.where(F.col("day").between(-len(days), -1))
     # At most one row for each of those days.
-    totals = demand.where(F.col("day").between(-len(days), -1)).groupBy("day").sum("units").toArrow()
+    totals = history.groupBy("day").sum("units").toArrow()
     days[totals[0].to_numpy()] = totals[1].to_numpy()
     n_weeks = max(len(np.trim_zeros(days, "f")) // 7, 1)
     return days.reshape(-1, 7)[-n_weeks:]

@@ -1,6 +1,6 @@
 SELECT c_custkey, n_name,
        count(o_orderkey) AS n_open_orders,
-       sum(CASE WHEN isfinite(o_totalprice) THEN round(o_totalprice * 100)::BIGINT ELSE 0 END)::BIGINT
+       sum(if(isfinite(o_totalprice), round(o_totalprice * 100)::BIGINT, 0))::BIGINT
            AS open_cents,
        min(o_orderdate) AS oldest_open_at
 FROM customer

@@ -8,7 +8,7 @@ from tillworks.sources.tables import read_table
 
 
 def orders_without_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders that have no line at all."""
+    """Orders that have no line at all, which points to an entry that was broken off."""
     return (
         read_table(spark, data_dir, "orders")
         .join(_order_keys(read_table(spark, data_dir, "lineitem")), "o_orderkey", "left_anti")
@@ -17,7 +17,7 @@ def orders_without_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customers_with_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers who sent back part of an urgent order."""
+    """Customers who sent back part of an urgent order, each once, for sales staff to call."""
     returned = read_table(spark, data_dir, "lineitem").where(F.col("l_returnflag") == "R")
     returners = (
         read_table(spark, data_dir, "orders")
@@ -34,7 +34,10 @@ def customers_with_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number, value and age of every customer's open orders, with zeros for none."""
+    """The number, value and age of every customer's open orders: what is still to be delivered.
+
+    Customers without open orders have zeros. An order without a finite price adds no value.
+    """
     open_orders = (
         read_table(spark, data_dir, "orders")
         .where(F.col("o_orderstatus") == "O")

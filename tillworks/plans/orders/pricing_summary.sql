@@ -8,5 +8,6 @@ SELECT l_returnflag, l_linestatus,
        sum(l_extendedprice * (1 - l_discount) * (1 + l_tax)) AS charged,
        avg(l_discount) AS mean_discount
 FROM lineitem
-WHERE isfinite(l_quantity) AND isfinite(l_extendedprice) AND isfinite(l_discount) AND isfinite(l_tax)
+WHERE isfinite(l_quantity) AND isfinite(l_extendedprice) AND isfinite(l_discount)
+  AND isfinite(l_tax)
 GROUP BY ALL

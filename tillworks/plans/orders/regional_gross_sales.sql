@@ -1,6 +1,6 @@
 SELECT r_name,
        count(*) AS n_lines,
-       sum(CASE WHEN isfinite(l_extendedprice) THEN round(l_extendedprice * 100)::BIGINT END)::BIGINT
+       sum(if(isfinite(l_extendedprice), round(l_extendedprice * 100)::BIGINT, NULL))::BIGINT
            AS gross_cents
 FROM lineitem
 JOIN orders ON l_orderkey = o_orderkey

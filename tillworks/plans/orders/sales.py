@@ -32,7 +32,7 @@ def regional_gross_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_orders(spark: SparkSession, data_dir: str, n_orders: int = 100) -> DataFrame:
-    """The orders whose priced lines are worth the most, ties going to the lower order key."""
+    """The largest deals: orders by the value of their priced lines, ties going to the lower key."""
     priced = read_table(spark, data_dir, "lineitem").where(is_finite("l_extendedprice"))
     orders = _order_totals(priced).join(read_table(spark, data_dir, "orders"), "o_orderkey")
     best = top_k(orders, [], [F.desc("gross_cents"), "o_orderkey"], n_orders)
@@ -42,7 +42,8 @@ def top_orders(spark: SparkSession, data_dir: str, n_orders: int = 100) -> DataF
 def pricing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volumes, amounts and distinct orders and parts by return flag and line status.
 
-    Only lines whose quantity, price, discount and tax are all finite take part.
+    ``gross`` is before discount, ``net`` after it and ``charged`` after tax as well, which shows
+    what discounts and returns cost. Only lines whose four amounts are all finite take part.
     """
     amounts = ["l_quantity", "l_extendedprice", "l_discount", "l_tax"]
     net = F.col("l_extendedprice") * (1 - F.col("l_discount"))

@@ -10,7 +10,11 @@ from tillworks.sources.tables import read_table
 
 
 def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each purchase owes against what was captured and refunded, unknown purchases included."""
+    """What each purchase owes against what was captured and refunded, to find money gone astray.
+
+    Cancelled and returned purchases owe nothing. ``outcome`` is settled, unpaid, underpaid or
+    overpaid, or ``unknown_purchase`` for payments towards a purchase that the shop does not have.
+    """
     amount = F.col("amount_cents")
     paid = (
         first_deliveries(read_table(spark, data_dir, "payments"))
@@ -41,7 +45,10 @@ def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approval rates by week and method, by card country and in total, from one pass."""
+    """Approval rates by week and method, by card country and in total, to spot a failing route.
+
+    ``breakdown`` says which of the three a row belongs to; the columns it does not use are null.
+    """
     dimensions = ["week_start", "pay_method", "card_country"]
     breakdown = (
         F.when(F.grouping("pay_method") == 0, "week_method")

@@ -1,4 +1,4 @@
-"""How hard each card is being used. A run of declines suggests that a stolen card is being tried."""
+"""How hard each card is being used. A run of declines suggests that a stolen card is tried out."""
 
 from datetime import timedelta
 

@@ -11,7 +11,8 @@ WITH rules (rule_name, n_checked, n_failed) AS (
     UNION ALL
     SELECT 'purchase_total_mismatch', count(*), count(*) FILTER (total_cents <> coalesce(cents, 0))
     FROM purchases
-    LEFT JOIN (SELECT purchase_id, sum(quantity * unit_cents) AS cents FROM purchase_lines GROUP BY 1)
+    LEFT JOIN (SELECT purchase_id, sum(quantity * unit_cents) AS cents
+          FROM purchase_lines GROUP BY 1)
         USING (purchase_id)
     UNION ALL
     SELECT 'product_unknown_category', count(*), count(*) - count(c.category_id)

@@ -4,11 +4,13 @@ WITH names AS (
                   'url', 'props', 'client.platform', 'client.version', 'client.country'] AS list)
 ), cells AS (
     SELECT unnest(list) AS cell, generate_subscripts(list, 1) AS place
-    FROM (SELECT [event_id::TEXT, device_id::TEXT, account_id::TEXT, product_id::TEXT, load_ms::TEXT,
-                  event_type, url, props, client.platform, client.version, client.country] AS list
+    FROM (SELECT [event_id::TEXT, device_id::TEXT, account_id::TEXT, product_id::TEXT,
+                  load_ms::TEXT, event_type, url, props,
+                  client.platform, client.version, client.country] AS list
           FROM shop_events)
 ), counts AS (
-    SELECT place, cell, count(*) AS n, if(place <= 5, try_cast(cell AS BIGINT), length(cell)) AS measure
+    SELECT place, cell, count(*) AS n,
+           if(place <= 5, try_cast(cell AS BIGINT), length(cell)) AS measure
     FROM cells
     GROUP BY place, cell
 )

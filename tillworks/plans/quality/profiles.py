@@ -9,7 +9,11 @@ from tillworks.plans.views import shop_events, unique_events
 
 
 def profile_event_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, exact cardinality, range and most frequent value of the raw log's columns."""
+    """Nulls, exact cardinality, range and most frequent value of the raw log's columns.
+
+    This is the first look at a log before relying on it, so copies count too. The range of a text
+    column is that of its lengths.
+    """
     return profile_columns(
         shop_events(spark, data_dir),
         integers=["event_id", "device_id", "account_id", "product_id", "load_ms"],

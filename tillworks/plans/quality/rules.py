@@ -89,7 +89,9 @@ RULES = [
 ]
 
 
-def data_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def data_quality_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store the keys of the rows that break each rule, and count rows checked and failed per rule.
 
     A broken rule is only reported. A table that departs from its declared schema stops the job,

@@ -10,7 +10,11 @@ from tillworks.sources.workspace import materialize
 
 
 def basket_pair_rules(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> DataFrame:
-    """Rules "who buys this also buys that", in both directions, with confidence and lift."""
+    """Rules "who buys this also buys that" for cross-selling, in both directions.
+
+    ``confidence`` is the share of the first product's baskets that hold the second, and ``lift`` is
+    how many times likelier than in any basket that is. Pairs need ``min_baskets`` in common.
+    """
     contents = basket_contents(sold_lines(spark, data_dir))
     n_all = contents.agg(F.count_distinct("basket")).scalar()
     holding = contents.groupBy("item").count().toDF("then_product", "n_then")
@@ -27,7 +31,7 @@ def basket_pair_rules(spark: SparkSession, data_dir: str, min_baskets: int = 3)
 def frequent_product_sets(
     spark: SparkSession, data_dir: str, min_baskets: int = 5, max_size: int = 4
 ) -> DataFrame:
-    """Bundles of two or more products that many baskets contain, with exact counts."""
+    """Sets of products that many baskets contain, as candidates for bundles, with exact counts."""
     contents = basket_contents(sold_lines(spark, data_dir))
     return frequent_itemsets(contents, min_baskets, max_size).select(
         F.col("items").alias("product_ids"), F.size("items").alias("set_size"), "n_baskets"
@@ -41,7 +45,7 @@ def basket_contents(lines: DataFrame) -> DataFrame:
 
 
 def directed_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
-    """Each ``if_product``, in ``n_if`` baskets, with each ``then_product`` in ``n_baskets`` of them."""
+    """Each ``if_product``, in ``n_if`` baskets, and each ``then_product`` sharing ``n_baskets``."""
     pairs = (
         frequent_itemsets(contents, min_baskets, max_size=2)
         .select(F.explode(F.array("items", F.reverse("items"))).alias("pair"), "n_baskets")

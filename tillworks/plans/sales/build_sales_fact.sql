@@ -7,4 +7,5 @@ LEFT JOIN products p ON l.product_id = p.product_id
 LEFT JOIN categories c ON p.category_id = c.category_id
 LEFT JOIN price_changes price ON l.product_id = price.product_id AND valid_from <= placed_at
 WHERE quantity > 0 AND status <> 'cancelled'
-QUALIFY row_number() OVER (PARTITION BY purchase_id, line_no ORDER BY valid_from DESC, price_id DESC) = 1
+QUALIFY row_number()
+    OVER (PARTITION BY purchase_id, line_no ORDER BY valid_from DESC, price_id DESC) = 1

@@ -44,7 +44,9 @@ def build_sales_fact(spark: SparkSession, data_dir: str, out_dir: str | None = N
         .withColumn("reject_reason", reject_reason)
         .where(~accept | (F.col("status") != "cancelled"))
     )
-    categories = read_table(spark, data_dir, "categories").withColumnRenamed("name", "category_name")
+    categories = read_table(spark, data_dir, "categories").select(
+        "category_id", F.col("name").alias("category_name")
+    )
     products = read_table(spark, data_dir, "products").join(categories, "category_id", "left")
     prices = read_table(spark, data_dir, "price_changes")
     facts = (

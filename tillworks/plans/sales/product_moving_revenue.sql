@@ -1,5 +1,6 @@
 WITH daily AS (
-    SELECT product_id, placed_at::DATE AS sale_day, sum(quantity * unit_cents)::BIGINT AS revenue_cents
+    SELECT product_id, placed_at::DATE AS sale_day,
+           sum(quantity * unit_cents)::BIGINT AS revenue_cents
     FROM purchase_lines JOIN purchases USING (purchase_id)
     WHERE product_id IS NOT NULL AND quantity > 0 AND status <> 'cancelled'
     GROUP BY ALL

@@ -7,8 +7,14 @@ from tillworks.functions.numbers import sum_or_zero
 from tillworks.functions.times import day_of, month_of, region_zones, week_of
 from tillworks.operators.hierarchies import ancestors
 from tillworks.operators.ranking import top_k
+from tillworks.operators.sequencing import Sequencer, running_count, running_sum
 from tillworks.plans.views import live_purchases, sold_lines
 from tillworks.sources.tables import read_table
+from tillworks.sources.workspace import materialize_measured
+
+# The percentages of all revenue that class A, and classes A and B together, have to cover.
+CLASS_A_PERCENT = 80
+CLASS_B_PERCENT = 95
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +38,10 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchases_by_local_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchases by the weekday (1 is Monday) and hour on the buyer's own clock.
+    """Purchases by the weekday (1 is Monday) and hour on the buyer's own clock, to time mailings.
 
-    Guests, unknown accounts and accounts without a valid zone count as UTC.
+    Daylight saving is applied as of each purchase. Guests, unknown accounts and accounts without a
+    valid zone count as UTC.
     """
     zones = (
         read_table(spark, data_dir, "accounts")
@@ -56,7 +63,11 @@ def purchases_by_local_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_moving_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's revenue per day: that day's, of the last seven days, to date and a week ago."""
+    """Each product's daily revenue beside the figures that show its trend.
+
+    These are the total of the last seven calendar days, the total to date and the revenue of the
+    same weekday a week before. Days without sales count as zero and have no row.
+    """
     # A product has at most one row per day of the calendar here.
     days = Window.partitionBy("product_id").orderBy(F.unix_date("sale_day"))
     frames = {
@@ -64,14 +75,14 @@ def product_moving_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         "revenue_to_date_cents": days.rangeBetween(Window.unboundedPreceding, 0),
         "week_earlier_cents": days.rangeBetween(-7, -7),
     }
+    totals = {name: F.sum("revenue_cents").over(frame) for name, frame in frames.items()}
     return (
         sold_lines(spark, data_dir)
         .where(F.col("product_id").isNotNull())
         .groupBy("product_id", day_of("placed_at").alias("sale_day"))
         .agg(F.sum("revenue_cents").alias("revenue_cents"))
-        .withColumns(
-            {name: F.zeroifnull(F.sum("revenue_cents").over(frame)) for name, frame in frames.items()}
-        )
+        .withColumns(totals)
+        .fillna(0, list(totals))
     )
 
 
@@ -88,16 +99,39 @@ def top_products_per_category(spark: SparkSession, data_dir: str, n_products: in
     return best.select(*group, "place", "product_id", "units", "revenue_cents")
 
 
-def category_tree_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The categories, products and revenue in each category's subtree, at any depth."""
-    revenue = (
-        sold_lines(spark, data_dir).groupBy("product_id").agg(F.sum("revenue_cents").alias("cents"))
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all sold products by revenue and class them A, B or C, to show which must not run out.
+
+    Class A is the shortest head of the ranking that earns 80% of revenue; B extends it to 95%.
+    """
+    products, totals = materialize_measured(
+        _product_revenue(spark, data_dir), n_rows=F.count("*"), cents=sum_or_zero("revenue_cents")
     )
+    products = products.withColumn("highest_first", F.bitwise_not("revenue_cents"))
+    ahead = F.col("cumulative_cents") - F.col("revenue_cents")
+    abc_class = (
+        F.when(100 * ahead < CLASS_A_PERCENT * totals["cents"], "A")
+        .when(100 * ahead < CLASS_B_PERCENT * totals["cents"], "B")
+        .otherwise("C")
+    )
+    scans = {"place": running_count(), "cumulative_cents": running_sum("revenue_cents")}
+    return (
+        Sequencer(products, [], ["highest_first", "product_id"], totals["n_rows"])
+        .scan(products, scans)
+        .select("product_id", "revenue_cents", *scans, abc_class.alias("abc_class"))
+    )
+
+
+def category_tree_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The categories, products and revenue in each category's subtree, to compare departments.
+
+    The tree may have any depth. If parents form a loop, each of its categories still counts once.
+    """
     own = (
         read_table(spark, data_dir, "products")
-        .join(revenue, "product_id", "left")
+        .join(_product_revenue(spark, data_dir), "product_id", "left")
         .groupBy(F.col("category_id").alias("node"))
-        .agg(F.count("*").alias("n_products"), F.sum("cents").alias("cents"))
+        .agg(F.count("*").alias("n_products"), F.sum("revenue_cents").alias("cents"))
     )
     links = read_table(spark, data_dir, "categories").select("category_id", "parent_id")
     return (
@@ -110,3 +144,8 @@ def category_tree_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
             sum_or_zero("cents").alias("revenue_cents"),
         )
     )
+
+
+def _product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = sold_lines(spark, data_dir).where(F.col("product_id").isNotNull())
+    return lines.groupBy("product_id").agg(F.sum("revenue_cents").alias("revenue_cents"))

@@ -6,7 +6,8 @@ WITH weekly AS (
     GROUP BY ALL
 )
 SELECT week_start, category_id,
-       (row_number() OVER (PARTITION BY week_start, category_id ORDER BY revenue_cents DESC, product_id))::INT
+       (row_number() OVER (PARTITION BY week_start, category_id
+                           ORDER BY revenue_cents DESC, product_id))::INT
            AS place,
        product_id, units, revenue_cents
 FROM weekly

@@ -1,10 +1,12 @@
 WITH numbered AS (
     SELECT *,
-           sum(units) OVER (PARTITION BY warehouse, product_id, kind ORDER BY moved_at, move_id) AS last_unit
+           sum(units) OVER (PARTITION BY warehouse, product_id, kind ORDER BY moved_at, move_id)
+               AS last_unit
     FROM (SELECT DISTINCT * FROM stock_moves WHERE units > 0)
 ), shared AS (
     SELECT p.move_id AS pick_id, r.move_id AS receipt_id, r.unit_cost_cents,
-           (least(p.last_unit, r.last_unit) - greatest(p.last_unit - p.units, r.last_unit - r.units))::BIGINT
+           (least(p.last_unit, r.last_unit)
+            - greatest(p.last_unit - p.units, r.last_unit - r.units))::BIGINT
                AS n_shared
     FROM numbered p JOIN numbered r USING (warehouse, product_id)
     WHERE p.kind = 'pick' AND r.kind = 'receipt' AND n_shared > 0

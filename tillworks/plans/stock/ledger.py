@@ -1,61 +1,64 @@
-"""Stock levels, cost of goods and picking errors. Copies of a move count once."""
+"""Stock levels, cost of goods and picking errors. Copies of a move count once.
+
+A shelf is one product in one warehouse. Its moves apply in order of time, then of id, whatever
+order they were reported in.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.numbers import sum_or_zero
+from tillworks.functions.times import week_of
 from tillworks.operators.bags import compare_bags
 from tillworks.operators.fifo import allocate_fifo
-from tillworks.operators.sequencing import Sequencer, last_known, running_sum
+from tillworks.operators.sequencing import Sequencer, following, last_known, running_sum
 from tillworks.plans.views import live_purchases
 from tillworks.sources.tables import read_table
+from tillworks.sources.workspace import materialize_counted
 
 _SHELF = ["warehouse", "product_id"]
 _MOVE_ORDER = ["moved_at", "move_id"]
 
 
 def running_stock_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stock level after every move. A shelf count resets it, and ``count_gap`` says by how much.
+    """The stock level after every move, and how far off the books were at every shelf count.
 
-    The level is the plain running total of receipts and picks, plus the correction that the latest
-    count found that total to need.
+    A shelf starts empty and may go below zero. A count sets the level to what was found, and its
+    ``count_gap`` is negative where stock has gone missing.
     """
-    moves = _moves(spark, data_dir, "receipt", "pick", "count").select(
-        *_SHELF, *_MOVE_ORDER, "kind", "units"
+    count_gap = F.when(F.col("kind") == "count", F.col("balance") - F.col("balance_before"))
+    levels = _levels(spark, data_dir)
+    return levels.select("move_id", *_SHELF, "balance", count_gap.alias("count_gap"))
+
+
+def stock_out_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each time a shelf ran empty and when it had stock again, to show where sales were lost.
+
+    ``move_id`` is the move that emptied it. ``restocked_at`` is null if it is still empty.
+    """
+    in_stock = F.col("balance") > 0
+    turns, n_turns = materialize_counted(
+        _levels(spark, data_dir)
+        .where(in_stock != (F.col("balance_before") > 0))
+        .select(*_SHELF, *_MOVE_ORDER, "balance")
     )
-    kind, units = F.col("kind"), F.col("units")
-    flow = F.when(kind == "receipt", units).when(kind == "pick", -units.cast("bigint"))
-    counted = F.when(kind == "count", units)
-    expected = F.col("total") + F.zeroifnull("correction")
     return (
-        Sequencer(moves, _SHELF, _MOVE_ORDER)
-        .scan(
-            moves,
-            {"total": running_sum(flow)},
-            {"correction": last_known(counted - F.col("total"), inclusive=False)},
-            distinct=True,
-        )
-        .select(
-            "move_id",
-            *_SHELF,
-            F.coalesce(counted, expected).alias("balance"),
-            (counted - expected).alias("count_gap"),
-        )
+        Sequencer(turns, _SHELF, _MOVE_ORDER, n_turns)
+        .scan(turns, {"restocked_at": following("moved_at")})
+        .where(~in_stock)
+        .select("move_id", *_SHELF, F.col("moved_at").alias("ran_out_at"), "restocked_at")
     )
 
 
 def fifo_stock_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which received lots each pick drew on, oldest first, and at what cost.
+    """Which received lots each pick drew on, oldest first, and so the cost of the goods sold.
 
-    Units picked beyond everything received have no receipt and no cost.
+    A pick may draw on a lot that was booked after it. Units picked beyond everything received have
+    no receipt and no cost.
     """
-    moves = (
-        _moves(spark, data_dir, "receipt", "pick")
-        .where(F.col("units") > 0)
-        .withColumn("is_receipt", F.col("kind") == "receipt")
-        .select(*_SHELF, *_MOVE_ORDER, "is_receipt", "units", "unit_cost_cents")
-    )
     detail = F.struct("move_id", "unit_cost_cents")
-    return allocate_fifo(moves, _SHELF, _MOVE_ORDER, "is_receipt", "units", detail).select(
+    flows = _receipts_and_picks(spark, data_dir)
+    return allocate_fifo(flows, _SHELF, _MOVE_ORDER, "is_receipt", "units", detail).select(
         F.col("demand.move_id").alias("pick_id"),
         F.col("supply.move_id").alias("receipt_id"),
         "units",
@@ -63,8 +66,36 @@ def fifo_stock_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stock_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units that no pick has drawn on, by warehouse and week of receipt, and what they cost.
+
+    This is the other side of ``fifo_stock_allocation``: the money tied up in stock, and how long
+    it has been lying there. Units of lots without a cost are counted in ``uncosted_units``.
+    """
+    flows = _receipts_and_picks(spark, data_dir)
+    units, cost = F.col("units"), F.col("unit_cost_cents")
+    # With all picks sorted first, the running total turns positive at the first unit left over.
+    surplus = running_sum(F.when(F.col("is_receipt"), units).otherwise(-units))
+    left_over = F.least(units, F.col("surplus"))
+    return (
+        Sequencer(flows, _SHELF, ["is_receipt", *_MOVE_ORDER])
+        .scan(flows, {"surplus": surplus}, distinct=True)
+        .where(F.col("surplus") > 0)
+        .groupBy("warehouse", week_of("moved_at").alias("received_week"))
+        .agg(
+            F.count("*").alias("n_lots"),
+            F.sum(left_over).alias("units"),
+            sum_or_zero(left_over * cost).alias("cost_cents"),
+            sum_or_zero(F.when(cost.isNull(), left_over)).alias("uncosted_units"),
+        )
+    )
+
+
 def sold_and_picked_bags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair sold lines with picks one to one, so that a doubled or missing pick is left over."""
+    """Pair sold lines with picks one to one, so that a doubled or missing pick is left over.
+
+    A line and a pick match if they agree in purchase, product and units.
+    """
     sold = (
         read_table(spark, data_dir, "purchase_lines")
         .join(live_purchases(spark, data_dir), "purchase_id", "left_semi")
@@ -78,3 +109,38 @@ def sold_and_picked_bags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _moves(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
     return read_table(spark, data_dir, "stock_moves").where(F.col("kind").isin(*kinds))
+
+
+def _receipts_and_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return (
+        _moves(spark, data_dir, "receipt", "pick")
+        .where(F.col("units") > 0)
+        .withColumn("is_receipt", F.col("kind") == "receipt")
+        .select(*_SHELF, *_MOVE_ORDER, "is_receipt", "units", "unit_cost_cents")
+    )
+
+
+def _levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each move with the shelf's ``balance_before`` it and ``balance`` after it.
+
+    The level is the plain running total of receipts and picks, plus the correction that the latest
+    count found that total to need.
+    """
+    moves = _moves(spark, data_dir, "receipt", "pick", "count").select(
+        *_SHELF, *_MOVE_ORDER, "kind", "units"
+    )
+    kind, units = F.col("kind"), F.col("units")
+    flow = F.when(kind == "receipt", units).when(kind == "pick", -units.cast("bigint"))
+    counted = F.when(kind == "count", units)
+    booked = F.col("total") + F.zeroifnull("correction")
+    return (
+        Sequencer(moves, _SHELF, _MOVE_ORDER)
+        .scan(
+            moves,
+            {"total": running_sum(flow)},
+            {"correction": last_known(counted - F.col("total"), inclusive=False)},
+            distinct=True,
+        )
+        .withColumn("balance_before", booked - F.zeroifnull(flow))
+        .withColumn("balance", F.coalesce(counted, booked))
+    )

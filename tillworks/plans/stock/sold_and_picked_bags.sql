@@ -3,7 +3,8 @@ WITH sold AS (
     FROM purchase_lines JOIN purchases USING (purchase_id)
     WHERE status <> 'cancelled'
 ), picked AS (
-    SELECT purchase_id, product_id, units FROM (SELECT DISTINCT * FROM stock_moves WHERE kind = 'pick')
+    SELECT purchase_id, product_id, units
+    FROM (SELECT DISTINCT * FROM stock_moves WHERE kind = 'pick')
 )
 SELECT 'matched' AS outcome, * FROM (FROM sold INTERSECT ALL FROM picked)
 UNION ALL

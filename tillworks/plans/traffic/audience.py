@@ -14,11 +14,14 @@ from tillworks.sources.workspace import output_dir
 
 # A HyperLogLog sketch with 2**14 registers takes at most 16 KB and has a standard error of 0.8%.
 SKETCH_BITS = 14
+# People sleep: a device that is active in this many hours of one day is taken for a program.
+CRAWLER_HOURS = 18
 
 
 def audience_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and exact distinct devices and accounts by every mix of platform, country and type.
 
+    Distinct counts cannot be added up, so a dashboard needs every subtotal worked out beforehand.
     ``omitted`` adds 4 where the platform is left out, 2 for the country and 1 for the type.
     """
     dimensions = ["platform", "country", "event_type"]
@@ -42,15 +45,23 @@ def audience_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every day, the exact number of devices active in 1, 7 and 28 days, and of new ones."""
+    """For every day, the exact number of devices active in 1, 7 and 28 days, and of new ones.
+
+    Their ratios show how much of the audience comes back. Days without events have no row.
+    """
     activity = shop_events(spark, data_dir).withColumn("event_day", day_of("event_time"))
     spans = {"active_1d": 1, "active_7d": 7, "active_28d": 28}
     counts = rolling_distinct(activity, "device_id", "event_day", spans)
     return counts.withColumnRenamed("n_new", "new_devices")
 
 
-def approx_device_reach(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store a sketch of the devices of each day and country, and estimate reach from those alone."""
+def approx_device_reach(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Estimated distinct devices per country by day, week and month, from stored daily sketches.
+
+    Sketches merge, so the reach of any other period can later be had without reading the log.
+    """
     sketches = StoredTable(spark, f"{output_dir(spark, out_dir)}/device_sketches")
     sketches.replace(
         shop_events(spark, data_dir)
@@ -62,7 +73,8 @@ def approx_device_reach(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def reach_from_sketches(sketches: DataFrame) -> DataFrame:
     """Estimated distinct devices per country and day, week and month."""
-    starts = {"day": F.col("event_day"), "week": week_of("event_day"), "month": month_of("event_day")}
+    day = F.col("event_day")
+    starts = {"day": day, "week": week_of(day), "month": month_of(day)}
     periods = (
         F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
         for grain, start in starts.items()
@@ -78,7 +90,38 @@ def reach_from_sketches(sketches: DataFrame) -> DataFrame:
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
-    """The devices, accounts and products that dominate raw traffic, such as crawlers."""
+    """The devices, accounts and products that dominate raw traffic, such as crawlers.
+
+    A value is listed if it makes up ``min_share`` of its column's non-null values, copies included.
+    A sketch only proposes the candidates, so their counts come out exact.
+    """
     columns = ["device_id", "account_id", "product_id"]
     found = heavy_hitters(shop_events(spark, data_dir), columns, min_share)
     return found.withColumnsRenamed({"value": "id_value", "n_rows": "approx_count"})
+
+
+def crawler_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices that browse round the clock, so that traffic reports can leave them out.
+
+    ``n_events`` and ``n_purchases`` cover a device's whole history; a flagged device that buys is
+    more likely a reseller's tool than a crawler.
+    """
+    events = unique_events(shop_events(spark, data_dir), "device_id", "event_time", "event_type")
+    hour_bit = F.call_function("shiftleft", F.lit(1), F.hour("event_time"))
+    is_flagged = F.bit_count("hours") >= CRAWLER_HOURS
+    return (
+        events.groupBy("device_id", day_of("event_time").alias("event_day"))
+        .agg(
+            F.bit_or(hour_bit).alias("hours"),
+            F.count("*").alias("n_events"),
+            F.count_if(F.col("event_type") == "purchase").alias("n_purchases"),
+        )
+        .groupBy("device_id")
+        .agg(
+            F.min(F.when(is_flagged, F.col("event_day"))).alias("first_flagged_day"),
+            F.count_if(is_flagged).alias("n_flagged_days"),
+            F.sum("n_events").alias("n_events"),
+            F.sum("n_purchases").alias("n_purchases"),
+        )
+        .where(F.col("n_flagged_days") > 0)
+    )

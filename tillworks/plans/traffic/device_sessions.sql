@@ -1,6 +1,7 @@
 WITH flagged AS (
     SELECT *,
-           coalesce(event_time > lag(event_time) OVER history + INTERVAL 30 MINUTE, true) AS is_start
+           coalesce(event_time > lag(event_time) OVER history + INTERVAL 30 MINUTE, true)
+               AS is_start
     FROM (SELECT DISTINCT * EXCLUDE (client, experiments, props) FROM shop_events)
     WINDOW history AS (PARTITION BY device_id ORDER BY event_time, event_id)
 ), numbered AS (

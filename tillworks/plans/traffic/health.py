@@ -20,7 +20,10 @@ ANOMALY_DEVIATIONS = 6
 
 
 def load_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact percentiles, mean and spread of page load time per day and platform."""
+    """Exact percentiles, mean and spread of page load time per day and platform.
+
+    Speed targets are reported against these. A negative load time means "not measured".
+    """
     event_day = day_of("event_time").alias("event_day")
     loads = unique_events(_timed_loads(spark, data_dir), event_day, "client.platform", "load_ms")
     percentiles = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
@@ -35,7 +38,10 @@ def load_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_load_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated load time quantiles per client release, from one pass over the raw log."""
+    """Estimated load time quantiles per platform and client version, to catch a slow release.
+
+    This takes one pass over the raw log, copies included, and is cheap enough to run often.
+    """
     shares = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
     quantiles = F.percentile_approx("load_ms", list(shares.values()), QUANTILE_ACCURACY)
     return (
@@ -92,6 +98,5 @@ def _with_quiet_hours(counts: DataFrame) -> DataFrame:
         .withColumn("offset", F.explode(offsets))
         .select("country", first_hour + F.col("offset") * timedelta(hours=1), F.lit(0))
     )
-    return (
-        counts.union(quiet).groupBy("country", "hour_start").agg(F.sum("n_events").alias("n_events"))
-    )
+    every_hour = counts.union(quiet).groupBy("country", "hour_start")
+    return every_hour.agg(F.sum("n_events").alias("n_events"))

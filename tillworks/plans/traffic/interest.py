@@ -14,7 +14,11 @@ from tillworks.plans.views import SESSION_GAP, along_devices, shop_events, sold_
 
 
 def search_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What shoppers search for, whatever the case and spacing, and how often they find nothing."""
+    """What shoppers search for, whatever the case and spacing, and how often they find nothing.
+
+    A frequent term without hits is a gap in the range. Searches whose properties are not a JSON
+    object with a text ``q`` are left out.
+    """
     searches = unique_events(shop_events(spark, data_dir, "search"), "device_id", "props")
     return (
         searches.withColumn("members", json.parse_object("props"))
@@ -35,10 +39,14 @@ def search_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_event_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Views, cart additions and removals side by side, per product and week."""
+    """Views, cart additions and removals side by side, per product and week.
+
+    A low ``add_rate`` marks a page that draws visitors but does not convince them.
+    """
     columns = {"product_view": "n_views", "add_to_cart": "n_adds", "remove_from_cart": "n_removes"}
     events = shop_events(spark, data_dir, *columns).where(F.col("product_id").isNotNull())
-    counts = (F.count_if(F.col("event_type") == value).alias(name) for value, name in columns.items())
+    event_type = F.col("event_type")
+    counts = (F.count_if(event_type == value).alias(name) for value, name in columns.items())
     return (
         unique_events(events, "product_id", week_of("event_time").alias("week_start"), "event_type")
         .groupBy("product_id", "week_start")
@@ -48,7 +56,10 @@ def product_event_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def viewed_and_bought_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product that an account viewed or bought, and which of the two it did."""
+    """Every product that an account viewed or bought, and which of the two it did.
+
+    Those viewed only are the ones worth a reminder.
+    """
     pair = ["account_id", "product_id"]
     viewed = shop_events(spark, data_dir, "product_view").select(*pair).dropna()
     bought = sold_lines(spark, data_dir).select(*pair).dropna()
@@ -61,7 +72,11 @@ def viewed_and_bought_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score products by how browsing flows into them: PageRank over moves from view to view."""
+    """Score products by how browsing flows into them: PageRank over moves from view to view.
+
+    A move is two views of different products that follow each other on a device within the session
+    gap. Products on no move have no score.
+    """
     views = shop_events(spark, data_dir, "product_view").where(F.col("product_id").isNotNull())
     target = F.col("product_id").alias("target")
     edges = (

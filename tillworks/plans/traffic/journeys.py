@@ -27,7 +27,11 @@ FUNNEL_DEADLINE = timedelta(hours=24)
 
 
 def device_event_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event's place in its device's history, its neighbours and the last account seen."""
+    """Each event's place in its device's history, its neighbours and the last account seen.
+
+    With these columns, questions about what led to an event need no further sorting, and events
+    after a sign-out can still be put down to an account.
+    """
     gap = micros_between("prev_time", "event_time").alias("gap_micros")
     return along_devices(
         shop_events(spark, data_dir),
@@ -42,7 +46,11 @@ def device_event_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per visit: when it was, what it looked at, where it began and whether it bought."""
+    """One row per visit: when it was, what it looked at, where it began and whether it bought.
+
+    A visit ends only when its device is idle for more than the session gap, so it can last for
+    days. Its ``account_id`` is the last one signed in.
+    """
     is_purchase = F.col("event_type").eqNullSafe("purchase").alias("is_purchase")
     events = shop_events(spark, data_dir).select(
         "device_id", *EVENT_ORDER, "account_id", "product_id", "url", is_purchase
@@ -61,14 +69,22 @@ def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's highest number of sessions open at once, and when it was first reached."""
+    """Each day's highest number of sessions open at once, which the site has to be sized for.
+
+    A session stays open for the session gap after its last event. ``peak_at`` is the first instant
+    of the day with that many.
+    """
     events = shop_events(spark, data_dir)
     peaks = daily_peak_concurrency(events, ["device_id"], "event_time", SESSION_GAP)
     return peaks.withColumnsRenamed({"day": "active_day", "peak": "peak_sessions"})
 
 
 def common_event_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of three event types within a session, and how likely the third is after the others."""
+    """Runs of three event types within a session, which show how visitors move through the site.
+
+    ``next_share`` is the chance of the third step once the first two have been taken. Events
+    without a type are skipped.
+    """
     events = shop_events(spark, data_dir).where(F.col("event_type").isNotNull())
     step, time = F.struct("event_type", "event_time"), F.col("event_time")
     paths = (

@@ -1,5 +1,6 @@
 WITH windowed AS (
-    SELECT *, time_bucket(INTERVAL 15 MINUTE, ts) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
+    SELECT *,
+           time_bucket(INTERVAL 15 MINUTE, ts) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
     FROM events
     WHERE ts IS NOT NULL
 )

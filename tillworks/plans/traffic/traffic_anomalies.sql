@@ -5,7 +5,8 @@ WITH counts AS (
     GROUP BY ALL
 ), grid AS (
     SELECT country,
-           unnest((SELECT generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR) FROM counts))
+           unnest((SELECT generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)
+                 FROM counts))
                AS hour_start
     FROM (SELECT DISTINCT country FROM counts)
 ), filled AS (
@@ -20,6 +21,7 @@ SELECT *,
        abs(n_events - median_events) > 6 * greatest(median_deviation, 1) AS is_anomaly
 FROM filled
 WINDOW history AS (
-    PARTITION BY country, hour(hour_start) ORDER BY hour_start ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING
+    PARTITION BY country, hour(hour_start) ORDER BY hour_start
+    ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING
 )
 QUALIFY hour_start >= min(hour_start) OVER () + INTERVAL 14 DAY

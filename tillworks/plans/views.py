@@ -79,3 +79,9 @@ def latest_updates(updates: DataFrame) -> DataFrame:
 def is_deletion() -> Column:
     """Whether an account update deletes the account."""
     return F.col("op") == "D"
+
+
+def carrier_lines(spark: SparkSession, data_dir: str, suffix: str) -> DataFrame:
+    """The unparsed lines of the carriers' files of one format."""
+    lines = read_table(spark, data_dir, "carrier_feed").select("line_id", "file_name", "raw_line")
+    return lines.where(F.col("file_name").endswith(suffix))

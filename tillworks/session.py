@@ -3,8 +3,11 @@
 No result depends on these settings, so the jobs can also be called from any other session.
 """
 
-from collections.abc import Callable, Collection, Mapping
+import re
+import sys
+from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -16,6 +19,18 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next operator has to shuffle again because of it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Otherwise every streaming query compiles anew the code that earlier ones generated.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# Without Hadoop's native library, each local file operation starts a process. These settings
+# start fewer of them, and more cheaply.
+LOCAL_SETTINGS = {
+    "spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -23,8 +38,17 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Leave ``master`` unset under ``spark-submit``, which supplies it."""
-    builder = SparkSession.builder.appName("tillworks").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tillworks").config(map=SETTINGS)
+    if master:
+        builder = builder.master(master)
+    if master and is_local(master) and sys.platform == "linux":
+        builder = builder.config(map=LOCAL_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether a master URL means a single process, which can use the machine's own disk."""
+    return re.fullmatch(r"local(\[.*\])?", master) is not None
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -33,6 +57,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to the queries started inside, and restore the session's afterwards."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def side_by_side(spark: SparkSession, work: Callable, items: Collection) -> list:
     """Call ``work`` on all items at once, so that small independent jobs share the cluster."""
     with ThreadPoolExecutor(len(items)) as pool:

@@ -56,7 +56,8 @@ def parse_csv_scans(lines: DataFrame) -> DataFrame:
         .withColumn("_fields", fields)
         .withColumns({**text, "scanned_at": scanned_at.try_cast("timestamp_ntz")})
     )
-    reason = _reject_reason(F.col("_fields")).when(~F.col("weight_kg").rlike(_WEIGHT_KG), "bad_weight")
+    is_bad_weight = ~F.col("weight_kg").rlike(_WEIGHT_KG)
+    reason = _reject_reason(F.col("_fields")).when(is_bad_weight, "bad_weight")
     return _conform(scans, lines.columns, CSV_SCHEMA, reason)
 
 
@@ -117,7 +118,10 @@ def _conform(
     scans: DataFrame, kept: list[str], schema: Mapping[str, str], reason: Column
 ) -> DataFrame:
     accepted = F.col("reject_reason").isNull()
-    fields = (F.when(accepted, F.col(name)).cast(type_).alias(name) for name, type_ in schema.items())
+    fields = (
+        F.when(accepted, F.col(name)).cast(data_type).alias(name)
+        for name, data_type in schema.items()
+    )
     return scans.withColumns({"status": F.lower("status"), "reject_reason": reason}).select(
         *kept, *fields, "reject_reason"
     )

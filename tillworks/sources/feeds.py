@@ -29,7 +29,7 @@ class Feed:
 
     @classmethod
     def of_rows(cls, spark: SparkSession, path: str, schema: str) -> "Feed":
-        """A feed of Parquet files that can be closed. ``schema`` is DDL or a source table's name."""
+        """A feed of Parquet files that can be closed. ``schema`` is DDL or a table's name."""
         return cls(spark, path, f"{SCHEMAS.get(schema, schema)}, {END_OF_FEED} BOOLEAN")
 
     @classmethod
@@ -39,7 +39,8 @@ class Feed:
 
     def stream(self) -> DataFrame:
         """The feed as a stream, which reads each file once."""
-        return self._spark.readStream.load(self._path, self._file_format, self._schema, **self._options)
+        reader = self._spark.readStream.options(**self._options)
+        return reader.load(self._path, self._file_format, self._schema)
 
     def read(self) -> DataFrame:
         """Everything delivered so far."""

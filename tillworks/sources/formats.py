@@ -36,7 +36,9 @@ def read_export(spark: SparkSession, path: str, file_format: str, schema: Struct
     if file_format != "csv":
         return export.read(schema)
     encoded = _json_cells(schema)
-    cells = [StructField(field.name, StringType()) if field in encoded else field for field in schema]
+    cells = [
+        StructField(field.name, StringType()) if field in encoded else field for field in schema
+    ]
     decoded = {field.name: _from_cell(field) for field in encoded}
     return export.read(StructType(cells)).withColumns(decoded)
 

@@ -4,7 +4,6 @@ Both live below ``spark.checkpoint.dir``, which every executor can reach and whi
 loss of any of them.
 """
 
-import re
 import tempfile
 from functools import cache
 from typing import Any
@@ -13,6 +12,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.session import is_local
 from tillworks.sources.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -24,7 +24,7 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(context.master):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillworks-"))
     return context.getCheckpointDir()

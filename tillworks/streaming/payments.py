@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillworks.functions.numbers import int_div
-from tillworks.operators.ranking import keep_first
+from tillworks.plans.views import first_deliveries
 from tillworks.sources.feeds import END_OF_FEED, Feed, is_end_of_feed
 from tillworks.streaming.event_time import INSTANT, with_instant, with_watermark
 from tillworks.streaming.runner import catch_up, catch_up_table, to_function, to_table
@@ -25,7 +25,8 @@ def unique_payments(notices: DataFrame, out_dir: str) -> DataFrame:
     """Each payment once, as first delivered. Overdue notices go to ``overdue_payments``."""
     is_overdue = F.col("received_at") > F.col("paid_at") + MAX_NOTICE_DELAY
     payments, sink = _first_deliveries(notices, ~is_overdue, f"{out_dir}/unique_payments")
-    catch_up(sink, to_table(notices.where(is_overdue).drop(END_OF_FEED), f"{out_dir}/overdue_payments"))
+    overdue = notices.where(is_overdue).drop(END_OF_FEED)
+    catch_up(sink, to_table(overdue, f"{out_dir}/overdue_payments"))
     return payments.read()
 
 
@@ -50,8 +51,9 @@ def purchase_payments(purchases: DataFrame, notices: DataFrame, out_dir: str) ->
         .withColumn("key", F.struct("purchase_id", "hour"))
         .select("key", "payment_id", "paid_at", "amount_cents", INSTANT)
     )
-    since, until = F.col(f"placed.{INSTANT}"), F.col(f"placed.{INSTANT}") + PAYMENT_WINDOW
-    pays = (F.col("placed.key") == F.col("paid.key")) & F.col(f"paid.{INSTANT}").between(since, until)
+    placed_at = F.col(f"placed.{INSTANT}")
+    is_in_time = F.col(f"paid.{INSTANT}").between(placed_at, placed_at + PAYMENT_WINDOW)
+    pays = (F.col("placed.key") == F.col("paid.key")) & is_in_time
     joined = (
         with_watermark(placed, timedelta(0))
         .alias("placed")
@@ -68,7 +70,8 @@ def _first_deliveries(notices: DataFrame, keep: Column, path: str) -> tuple[Feed
     arbitrary notice of a batch rather than the earliest, and would either grow without end or
     forget. This also makes a replayed batch harmless.
     """
-    feed = Feed.of_rows(notices.sparkSession, f"{path}/data", notices.select(_PAYMENT).schema.toDDL())
+    schema = notices.select(_PAYMENT).schema.toDDL()
+    feed = Feed.of_rows(notices.sparkSession, f"{path}/data", schema)
 
     def pass_on(batch: DataFrame, batch_no: int) -> None:
         is_end = is_end_of_feed(batch)
@@ -78,7 +81,7 @@ def _first_deliveries(notices: DataFrame, keep: Column, path: str) -> tuple[Feed
         if lowest is not None:
             # Ids mostly rise with time, so the range lets Parquet skip nearly all older files.
             known = feed.read().where(F.col("payment_id").between(lowest, highest))
-            firsts = keep_first(batch.where(~is_end).select(_PAYMENT), ["payment_id"], ["received_at"])
+            firsts = first_deliveries(batch.where(~is_end).select(_PAYMENT))
             feed.deliver(firsts.join(known, "payment_id", "left_anti"))
         if ended:
             feed.close()

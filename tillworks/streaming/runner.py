@@ -1,7 +1,7 @@
 """Sinks for streaming jobs, and running them until they have caught up."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -46,16 +46,3 @@ def pinned(spark: SparkSession, path: str, name: str, value: int) -> int:
     if name not in folder.names():
         folder.publish_text(name, str(value))
     return int(folder.read_text(name))
-
-
-@contextmanager
-def query_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings to the queries started inside, and restore the session's afterwards."""
-    previous = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in previous.items():
-            spark.conf.set(name, value)

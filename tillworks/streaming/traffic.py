@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.times import from_instant
 from tillworks.plans.views import SESSION_GAP
+from tillworks.session import settings_applied
 from tillworks.sources.feeds import END_OF_FEED
 from tillworks.streaming.event_time import INSTANT, is_on_time, timely_events
-from tillworks.streaming.runner import catch_up_table, query_settings, to_table
+from tillworks.streaming.runner import catch_up_table, to_table
 
 # Merges events into partial sessions before the shuffle, so a crawler cannot flood one task.
-_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_MERGE_BEFORE_SHUFFLE = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
+}
 
 
 def hourly_counts(events: DataFrame, out_dir: str) -> DataFrame:
@@ -60,7 +63,7 @@ def device_sessions(events: DataFrame, out_dir: str) -> DataFrame:
         )
         .drop("session_window")
     )
-    with query_settings(events.sparkSession, _MERGE_BEFORE_SHUFFLE):
+    with settings_applied(events.sparkSession, _MERGE_BEFORE_SHUFFLE):
         return catch_up_table(sessions, f"{out_dir}/device_sessions")
 
 

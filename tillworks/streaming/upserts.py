@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.times import epoch_micros
 from tillworks.operators.ranking import keep_last
-from tillworks.plans.accounts.master_data import snapshot_states, update_states
+from tillworks.plans.accounts.master_data import STATE_ORDER, snapshot_states, update_states
 from tillworks.sources.carrier import parse_json_scans
 from tillworks.sources.feeds import is_end_of_feed
 from tillworks.sources.store import StoredTable, UpsertTable
@@ -21,7 +21,7 @@ def current_accounts(updates: DataFrame, snapshot: DataFrame, out_dir: str) -> D
     table = UpsertTable(
         updates.sparkSession,
         f"{out_dir}/current_accounts",
-        combine=lambda states: keep_last(states, ["account_id"], ["last_changed_at", "last_change_id"]),
+        combine=lambda states: keep_last(states, ["account_id"], STATE_ORDER),
     )
     if not table.exists:
         table.replace(snapshot_states(snapshot))
@@ -50,7 +50,8 @@ def parcel_status(lines: DataFrame, out_dir: str) -> DataFrame:
         batch.persist()
         try:
             if _is_new(quarantine, batch_no):
-                quarantine.append(batch.select("raw_line", "reject_reason").dropna(), batch_no=batch_no)
+                rejected = batch.select("raw_line", "reject_reason").dropna()
+                quarantine.append(rejected, batch_no=batch_no)
             if _is_new(table, batch_no):
                 table.upsert(_parcels(batch), batch_no=batch_no)
         finally:
