@@ -1,36 +1,58 @@
 """Every job that has a SQL statement of its result returns exactly that."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support.compare import assert_matches_sql
 from tests.support.plans import plan_of
+from tillworks.operators.slicing import MIN_SLICE_ROWS
 from tillworks.plans.expected import expected_sql
 from tillworks.plans.registry import batch_jobs
 
-STATED = [pytest.param(job, id=name) for name, job in batch_jobs().items() if expected_sql(job)]
-ALL = [pytest.param(job, id=name) for name, job in batch_jobs().items()]
+JOBS = batch_jobs()
+STATED = [name for name, job in JOBS.items() if expected_sql(job)]
 
 UNWANTED_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
+JOBS_AT_ONCE = 5
+
+
+@pytest.fixture(scope="module")
+def folders(sample_dir, odd_dir, empty_dir):
+    return {"sample": sample_dir("sf0.01"), "odd": odd_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def outcome(request, spark, folders):
+    """A job's rows and plan. One small job leaves most cores idle, so several are run ahead."""
 
+    def run(name, tables):
+        session = spark.newSession()
+        if tables == "odd":
+            # Keys of a few rows then count as heavy, and take the sliced path.
+            session.conf.set(MIN_SLICE_ROWS, "3")
+        result = JOBS[name](session, folders[tables])
+        return result.toArrow(), plan_of(result)
 
-@pytest.mark.parametrize("job", STATED)
-def test_on_the_sample_tables(spark, sample_dir, job):
-    data_dir = sample_dir("sf0.01")
-    assert assert_matches_sql(job(spark, data_dir), expected_sql(job), data_dir) > 0
+    selected = [test.callspec.params for test in request.session.items if test.path == request.path]
+    cases = [(params["name"], params["tables"]) for params in selected]
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+    futures = {case: pool.submit(run, *case) for case in cases}
+    yield lambda *case: futures[case].result()
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("job", STATED)
-def test_on_odd_rows_with_heavy_keys_sliced(spark, odd_dir, tiny_slices, job):
-    result = job(spark, odd_dir)
-    assert assert_matches_sql(result, expected_sql(job), odd_dir) > 0
-    plan = plan_of(result)
-    assert not [name for name in UNWANTED_OPERATORS if name in plan]
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("name", STATED)
+def test_a_job_matches_its_sql(outcome, folders, name, tables):
+    rows, plan = outcome(name, tables)
+    n_rows = assert_matches_sql(rows, expected_sql(JOBS[name]), folders[tables])
+    assert n_rows > 0 or tables == "empty"
+    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
 
 
-@pytest.mark.parametrize("job", ALL)
-def test_on_empty_tables(spark, empty_dir, job):
-    result = job(spark, empty_dir)
-    if sql := expected_sql(job):
-        assert_matches_sql(result, sql, empty_dir)
-    else:
-        assert result.isEmpty()
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
+def test_any_other_job_makes_nothing_of_nothing(outcome, name, tables):
+    rows, _ = outcome(name, tables)
+    assert rows.num_rows == 0

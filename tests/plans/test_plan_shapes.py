@@ -74,4 +74,4 @@ def test_the_best_rows_of_a_group_are_picked_before_the_shuffle(plan, name):
 
 @pytest.mark.parametrize("name", ["event_property_census", "search_term_report"])
 def test_json_is_parsed_in_one_step_of_the_plan(plan, name):
-    assert sum("from_json" in line for line in plan(name).splitlines()) == 1
+    assert sum("from_json" in line for line in plan(name, "formatted").splitlines()) == 1

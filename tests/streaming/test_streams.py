@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.plain_json import carrier_scan
+from tests.support.plain_json import carrier_scan, parcel_states
 from tests.support.tables import first_notices, frame, once
 from tillworks.session import settings_applied
 from tillworks.sources.feeds import Feed
@@ -262,17 +262,6 @@ def test_parcel_status(spark, odd_rows, tmp_path):
         result = parcel_status(feed.stream(), str(tmp_path))
         forget_last_commits(tmp_path)
 
-    parcels, rejected = defaultdict(list), []
-    for line in filter(None, lines):
-        tracking_no, time, status, *_, reason = carrier_scan(line)
-        if reason:
-            rejected.append((line, reason))
-        else:
-            parcels[tracking_no].append((time, status))
-    expected = []
-    for tracking_no, scans in parcels.items():
-        first, last = min(scans)[0], max(scans)[0]
-        status = min(status for time, status in scans if time == last)
-        expected.append((tracking_no, first, last, status))
-    assert_same_rows(result, expected)
+    assert_same_rows(result, parcel_states(lines))
+    rejected = [(line, reason) for line in lines if line and (reason := carrier_scan(line)[-1])]
     assert_same_rows(StoredTable(spark, f"{tmp_path}/parcel_quarantine").read(), rejected)

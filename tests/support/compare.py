@@ -19,8 +19,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result as plain Python tuples."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _fetched(result).columns)))
 
 
 def assert_same_rows(actual: DataFrame | list[tuple], expected: DataFrame | list[tuple]) -> None:
@@ -34,14 +33,18 @@ def assert_same_rows(actual: DataFrame | list[tuple], expected: DataFrame | list
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> int:
     """The result has the columns, types and rows that the SQL gives. Returns the row count."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    actual, expected = _fetched(result), run_sql(sql, data_dir)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_same_rows(rows_of(actual), rows_of(expected))
     return actual.num_rows
 
 
+def _fetched(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _columns(table: pa.Table) -> list[tuple]:
     return [
         (field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type)

@@ -2,6 +2,8 @@
 
 import json
 import re
+from collections import defaultdict
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 
 _WRITTEN_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(Z|[+-]\d\d:[0-5]\d)"
@@ -50,6 +52,20 @@ def carrier_scan(line: str) -> tuple:
     return tracking_no, time, status, depot, _typed(scan, "weight_g", int), flags, None
 
 
+def parcel_states(lines: Iterable[str]) -> list[tuple]:
+    """Each parcel's first and last scan time and its latest status."""
+    parcels = defaultdict(list)
+    for tracking_no, time, status, *_ in map(carrier_scan, lines):
+        if tracking_no:
+            parcels[tracking_no].append((time, status))
+    states = []
+    for tracking_no, scans in parcels.items():
+        first, last = min(scans)[0], max(scans)[0]
+        status = min(status for time, status in scans if time == last)
+        states.append((tracking_no, first, last, status))
+    return states
+
+
 def _typed(members: dict, key: str, kind: type):
     value = members.get(key)
     if type(value) is not kind or kind is int and not -(2**63) <= value < 2**63:

@@ -60,15 +60,15 @@ class Sequencer:
     ) -> DataFrame:
         """Add a column for each named scan. A stage may use the columns of earlier stages.
 
-        Two neighbouring steps can share the scan's shuffle: ``distinct`` drops copies of rows
-        first, and ``finish`` is applied to the result. The latter must treat each key on its own,
-        as an aggregation by the key and more does.
+        Two neighbouring steps can share the scan's shuffle. ``distinct`` drops copies of rows
+        first; only copies may then agree in key and order. ``finish`` is applied to the result,
+        and must treat each key on its own, as an aggregation by the key and more does.
         """
         light, heavy = self._slicer.split(rows)
         parts = []
         if light is not None:
             if distinct:
-                light = (light.repartition(*self._key) if self._key else light).distinct()
+                light = self._drop_adjacent_copies(light)
             parts.append(reduce(self._scan_whole_keys, stages, light))
         if heavy is not None:
             if distinct:
@@ -76,6 +76,12 @@ class Sequencer:
             parts.append(reduce(self._scan_slices, stages, heavy).drop(SLICE))
         return reduce(DataFrame.unionByName, map(finish, parts))
 
+    def _drop_adjacent_copies(self, rows: DataFrame) -> DataFrame:
+        """The scan's own sort puts copies side by side, so no hash table is needed to find them."""
+        position = F.struct(*self._order)
+        marked = self._scan_whole_keys(rows, {"_before": preceding(position)})
+        return marked.where(~position.eqNullSafe(F.col("_before"))).drop("_before")
+
     def _scan_whole_keys(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         window = Window.partitionBy(*self._key).orderBy(*self._order)
         return rows.withColumns(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions import evaluated_once
 from tillworks.functions.text import mailbox
 from tillworks.operators.components import group_by_shared
 from tillworks.operators.hierarchies import find_roots
@@ -18,7 +19,7 @@ def duplicate_email_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     accounts = (
         read_table(spark, data_dir, "accounts")
-        .select("account_id", "created_at", mailbox("email").alias("email_key"))
+        .select("account_id", "created_at", evaluated_once(mailbox("email")).alias("email_key"))
         .where(F.col("email_key").isNotNull())
     )
     shared = (

@@ -83,5 +83,4 @@ def is_deletion() -> Column:
 
 def carrier_lines(spark: SparkSession, data_dir: str, suffix: str) -> DataFrame:
     """The unparsed lines of the carriers' files of one format."""
-    lines = read_table(spark, data_dir, "carrier_feed").select("line_id", "file_name", "raw_line")
-    return lines.where(F.col("file_name").endswith(suffix))
+    return read_table(spark, data_dir, "carrier_feed").where(F.col("file_name").endswith(suffix))

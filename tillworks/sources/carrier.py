@@ -67,29 +67,26 @@ def parse_json_scans(lines: DataFrame) -> DataFrame:
     The newer layout gives ``scanned_at`` with a UTC offset, the older one ``epoch_ms``. A value of
     the wrong JSON type counts as absent.
     """
-
-    def value(key: str) -> Column:
-        return json.member("_members", key)
-
-    written, epoch_ms = F.col("_written"), F.col("_epoch_ms")
-    scanned_at = F.when(written.isNotNull(), _utc_time(written)).when(
+    written, epoch_ms = json.as_string("scanned_at"), json.as_integer("epoch_ms")
+    time = F.when(written.isNotNull(), _utc_time(written)).when(
         epoch_ms.between(*_EPOCH_MS_RANGE), from_epoch_micros(epoch_ms * 1000)
     )
+    # Each step has columns of its own, so that the next can use a value twice at no cost.
     scans = (
         lines.where(F.col("raw_line") != "")
         .withColumn("_members", json.parse_object("raw_line"))
+        .withColumns({key: json.member("_members", key) for key in [*JSON_SCHEMA, "epoch_ms"]})
+        .withColumns({"_time": time, "_depot": json.as_object("depot")})
         .withColumns(
             {
-                "tracking_no": trimmed(json.as_string(value("tracking_no"))),
-                "status": trimmed(json.as_string(value("status"))),
-                "depot": json.as_string(json.member(json.as_object(value("depot")), "code")),
-                "weight_g": json.as_integer(value("weight_g")),
-                "flags": json.as_string_array(value("flags")),
-                "_written": json.as_string(value("scanned_at")),
-                "_epoch_ms": json.as_integer(value("epoch_ms")),
+                "tracking_no": trimmed(json.as_string("tracking_no")),
+                "scanned_at": F.when(F.year("_time").between(1, 9999), F.col("_time")),
+                "status": trimmed(json.as_string("status")),
+                "depot": json.as_string(json.member("_depot", "code")),
+                "weight_g": json.as_integer("weight_g"),
+                "flags": json.as_string_array("flags"),
             }
         )
-        .withColumn("scanned_at", scanned_at)
     )
     return _conform(scans, lines.columns, JSON_SCHEMA, _reject_reason(F.col("_members")))
 
@@ -103,7 +100,7 @@ def _utc_time(written: Column) -> Column:
     local = written.substr(1, 19).try_cast("timestamp_ntz")
     offset = F.replace(written.substr(20, 6), F.lit("Z"), F.lit("+00:00"))
     utc = local - offset.try_cast("interval hour to minute")
-    return F.when(written.rlike(_JSON_TIME) & F.year(utc).between(1, 9999), utc)
+    return F.when(written.rlike(_JSON_TIME), utc)
 
 
 def _reject_reason(parsed: Column) -> Column:

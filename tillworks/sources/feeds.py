@@ -4,12 +4,16 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillworks.sources.folders import Folder
 from tillworks.sources.schemas import SCHEMAS
 
 END_OF_FEED = "end_of_feed"
 
+# Readers do not see entries whose names start with an underscore.
+_BACKLOG = "_backlog"
+
 
 class Feed:
     """A folder of files with a declared schema, which grows by deliveries.
@@ -53,6 +57,29 @@ class Feed:
         rows.write.save(f"{self._path}/_{name}", self._file_format)
         self._folder.rename(f"_{name}", name)
 
+    @property
+    def has_backlog(self) -> bool:
+        """Whether a backlog was set, even if all of it has been delivered since."""
+        return self._folder.holds(_BACKLOG)
+
+    def set_backlog(self, rows: DataFrame, portion: Column) -> None:
+        """Store rows out of the readers' sight, to be delivered in the order of ``portion``."""
+        declared = StructType.fromDDL(self._schema).names
+        columns = (name for name in rows.columns if name in declared)
+        draft = f"_draft-{uuid4().hex}"
+        writer = rows.select(*columns, portion.alias("portion")).write.partitionBy("portion")
+        writer.save(f"{self._path}/{draft}", self._file_format)
+        self._folder.rename(draft, _BACKLOG)
+
+    def deliver_next_portion(self) -> int:
+        """Deliver the backlog's first remaining portion, if any, and return how many are left."""
+        waiting = Folder(self._spark, f"{self._path}/{_BACKLOG}").names()
+        if not waiting:
+            return 0
+        first = min(waiting, key=lambda name: int(name.removeprefix("portion=")))
+        self._folder.rename(f"{_BACKLOG}/{first}", f"delivery-{uuid4().hex}")
+        return len(waiting) - 1
+
     def close(self) -> None:
         """Declare that nothing more will come, as at the end of a backfill.
 

@@ -31,6 +31,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._root))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def holds(self, name: str) -> bool:
+        """Whether there is an entry of that name, hidden or not."""
+        return self._fs.exists(self._entry(name))
+
     def size(self, name: str) -> int:
         """Bytes held by an entry and everything below it."""
         return self._fs.getContentSummary(self._entry(name)).getLength()

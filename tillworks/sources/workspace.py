@@ -42,7 +42,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     and a true size, so Spark broadcasts it in a later join only if it really is small.
     """
     spark = rows.sparkSession
-    path = f"{_scratch_dir(spark)}/{uuid4().hex}"
+    path = f"{_scratch_dir(spark, shared_dir(spark))}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -61,7 +61,7 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 @cache
-def _scratch_dir(spark: SparkSession) -> str:
-    path = f"{shared_dir(spark)}/scratch-{uuid4().hex}"
+def _scratch_dir(spark: SparkSession, parent: str) -> str:
+    path = f"{parent}/scratch-{uuid4().hex}"
     Folder(spark, path).create_temporary()
     return path

@@ -43,6 +43,6 @@ def catch_up_table(rows: DataFrame, path: str, *side_outputs: DataStreamWriter)
 def pinned(spark: SparkSession, path: str, name: str, value: int) -> int:
     """``value`` as the first run at ``path`` gave it, for a number that shapes the saved state."""
     folder = Folder(spark, f"{path}/pinned")
-    if name not in folder.names():
+    if not folder.holds(name):
         folder.publish_text(name, str(value))
     return int(folder.read_text(name))
