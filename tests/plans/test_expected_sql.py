@@ -24,7 +24,7 @@ def folders(sample_dir, odd_dir, empty_dir):
 
 @pytest.fixture(scope="module")
 def outcome(request, spark, folders):
-    """A job's rows and plan. One small job leaves most cores idle, so several are run ahead."""
+    """A job's result and its rows. One small job leaves most cores idle, so several run ahead."""
 
     def run(name, tables):
         session = spark.newSession()
@@ -32,7 +32,7 @@ def outcome(request, spark, folders):
             # Keys of a few rows then count as heavy, and take the sliced path.
             session.conf.set(MIN_SLICE_ROWS, "3")
         result = JOBS[name](session, folders[tables])
-        return result.toArrow(), plan_of(result)
+        return result, result.toArrow()
 
     selected = [test.callspec.params for test in request.session.items if test.path == request.path]
     cases = [(params["name"], params["tables"]) for params in selected]
@@ -45,14 +45,15 @@ def outcome(request, spark, folders):
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", STATED)
 def test_a_job_matches_its_sql(outcome, folders, name, tables):
-    rows, plan = outcome(name, tables)
+    result, rows = outcome(name, tables)
     n_rows = assert_matches_sql(rows, expected_sql(JOBS[name]), folders[tables])
     assert n_rows > 0 or tables == "empty"
+    plan = plan_of(result)
     assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
 
 
 @pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
 def test_any_other_job_makes_nothing_of_nothing(outcome, name, tables):
-    rows, _ = outcome(name, tables)
+    _, rows = outcome(name, tables)
     assert rows.num_rows == 0

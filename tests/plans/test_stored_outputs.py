@@ -1,5 +1,6 @@
 """Jobs that store tables can be stopped, restarted and run again."""
 
+from collections import defaultdict
 from contextlib import contextmanager
 from datetime import datetime
 from itertools import count
@@ -28,14 +29,14 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopped_before_commit(number: int):
+def stopped_before_commit(number: int, of_each_table: bool = False):
     """Stop the job inside after it has written its n-th batch of files, but not committed them."""
-    publish, commits = Folder.publish_text, count(1)
+    publish, commits = Folder.publish_text, defaultdict(lambda: count(1))
 
-    def publish_or_stop(*arguments):
-        if next(commits) == number:
+    def publish_or_stop(folder, *arguments):
+        if next(commits[folder if of_each_table else None]) == number:
             raise Stopped
-        publish(*arguments)
+        publish(folder, *arguments)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Folder, "publish_text", publish_or_stop)
@@ -147,11 +148,12 @@ def test_no_file_names_an_erased_account(spark, odd_rows, odd_dir, tmp_path):
 
 
 def test_a_restarted_erasure_names_the_copies_left_behind(spark, odd_dir, tmp_path, caplog):
-    with stopped_before_commit(2):
+    with stopped_before_commit(2, of_each_table=True):
         erase_deleted_accounts(spark, odd_dir, str(tmp_path))
-    leftovers = list(tmp_path.glob("erased/accounts/data/segment=*"))
+    leftovers = list(tmp_path.glob("erased/*/data/segment=*"))
+    assert len(leftovers) == 6
     erase_deleted_accounts(spark, odd_dir, str(tmp_path))
-    assert leftovers and all(path.exists() and str(path) in caplog.text for path in leftovers)
+    assert all(path.exists() and str(path) in caplog.text for path in leftovers)
 
 
 def test_the_quality_report_stores_failing_keys(spark, odd_rows, odd_dir, tmp_path):

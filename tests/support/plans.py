@@ -10,4 +10,5 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     """The text of the physical plan."""
     with redirect_stdout(StringIO()) as text:
         rows.explain(mode=mode)
+    assert "Physical Plan" in text.getvalue()
     return text.getvalue()

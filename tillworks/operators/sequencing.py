@@ -14,6 +14,7 @@ Each row is shuffled once. The sample only balances the work: any cut points giv
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -78,9 +79,10 @@ class Sequencer:
 
     def _drop_adjacent_copies(self, rows: DataFrame) -> DataFrame:
         """The scan's own sort puts copies side by side, so no hash table is needed to find them."""
-        position = F.struct(*self._order)
-        marked = self._scan_whole_keys(rows, {"_before": preceding(position)})
-        return marked.where(~position.eqNullSafe(F.col("_before"))).drop("_before")
+        window = Window.partitionBy(*self._key).orderBy(*self._order)
+        agree = (F.lag(name).over(window).eqNullSafe(F.col(name)) for name in self._order)
+        is_copy = reduce(and_, agree, F.lag(F.lit(True), default=False).over(window))
+        return rows.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")
 
     def _scan_whole_keys(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         window = Window.partitionBy(*self._key).orderBy(*self._order)
@@ -156,13 +158,16 @@ def following(value: ColumnOrName) -> Scan:
 
 
 def _neighbour(value: ColumnOrName, shift: Callable, edge: Callable) -> Scan:
-    # The struct tells a neighbour that holds null from a neighbour in another slice.
-    boxed = F.struct(as_column(value).alias("value"))
+    def within(window: WindowSpec) -> Column:
+        # This tells a neighbour that holds null from a neighbour in another slice.
+        is_here = shift(F.lit(True)).over(window)
+        return F.struct(is_here.alias("is_here"), shift(value).over(window).alias("value"))
+
     return Scan(
-        within=lambda window: shift(boxed).over(window),
-        summary=lambda position: edge(boxed, position),
+        within=within,
+        summary=lambda position: edge(value, position),
         carry=lambda summary, window: shift(summary).over(window),
-        merge=lambda within, carry: F.coalesce(within, carry)["value"],
+        merge=lambda within, carry: F.when(within["is_here"], within["value"]).otherwise(carry),
     )
 
 

@@ -21,6 +21,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Otherwise every streaming query compiles anew the code that earlier ones generated.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Plans are rendered again after every stage, which is costly for iterative jobs.
+    "spark.sql.ui.explainMode": "simple",
+    # Noting the Python line of every column expression doubles the calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # Without Hadoop's native library, each local file operation starts a process. These settings
