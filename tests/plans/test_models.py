@@ -172,6 +172,27 @@ def test_forecast_beats_both_baselines(spark, sample_dir, weeks_earlier):
     assert errors[0] < errors[1:].min()
 
 
+def test_forecast_ignores_bulk_orders(spark, tmp_path):
+    """Forty categories sell two units a day, apart from a deep spike and a wide one."""
+    quantities = {(age, product): 2 for age in range(1, 57) for product in range(40)}
+    quantities |= {(50, 0): 100_000} | {(5, product): 20 for product in range(40)}
+    start = datetime.combine(HELD_OUT_FROM, datetime.min.time())
+    data_dir = write_tables(
+        tmp_path,
+        products=[{"product_id": product, "category_id": product} for product in range(40)],
+        purchases=[
+            {"purchase_id": age, "placed_at": start - timedelta(age), "status": "open"}
+            for age in range(1, 57)
+        ],
+        purchase_lines=[
+            {"purchase_id": age, "product_id": product, "quantity": quantity}
+            for (age, product), quantity in quantities.items()
+        ],
+    )
+    forecast = [row[3] for row in rows_of(category_demand_forecast(spark, data_dir))]
+    assert forecast == pytest.approx([2] * 40 * 14, rel=0.05)
+
+
 def test_forecast_on_odd_rows(spark, odd_dir):
     assert _checked_forecast(spark, odd_dir, HELD_OUT_FROM)[0]
 

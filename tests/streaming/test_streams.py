@@ -108,7 +108,8 @@ def test_finished_hours_come_out_while_the_feed_is_open(spark, replay, tmp_path)
     ]
     result = replay(hourly_counts, cuts=[datetime.max], close=False, shop_events=events)
     assert rows_of(result) == [(datetime(2024, 1, 1, 1), None, 1, 0, None)]
-    assert state_rows(spark, tmp_path / "hourly_counts/checkpoint") == 2
+    checkpoint = tmp_path / "hourly_counts/checkpoint"
+    assert sum(state_rows(spark, checkpoint, operatorId=operator) for operator in range(2)) == 2
 
 
 def test_sliding_category_views(spark, replay, odd_rows, timely):

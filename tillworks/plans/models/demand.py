@@ -1,4 +1,4 @@
-"""A two-week forecast of each category's daily demand.
+"""A two-week forecast of each category's daily demand, to plan purchasing by.
 
 Most categories sell too little to show their own trend or weekly rhythm, so the forecast is made
 from the top down:
@@ -6,16 +6,16 @@ from the top down:
     the shop's weekly units  x  the category's share  x  the weekday's share
 
 Both shares start from a steady estimate and move towards the category's own evidence as far as
-its volume justifies.
+its volume justifies. Throughout, ``day`` counts from the first day of the forecast.
 """
 
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.numbers import sum_or_zero
+from tillworks.functions.numbers import array_median, sum_or_zero
 from tillworks.functions.times import date_literal, day_of
 from tillworks.plans.views import sold_lines
 from tillworks.sources.tables import read_table
@@ -28,65 +28,100 @@ RECENT_WEEKS = 2
 # The volumes at which a category's own recent level and own weekday pattern get half the say.
 LEVEL_PRIOR_UNITS = 400
 WEEKDAY_PRIOR_UNITS = 10_000
+# A day with so many times the usual units, and so many more, is a one-off such as a bulk order.
+SPIKE_FACTOR = 3
+SPIKE_MARGIN_UNITS = 20
 
 
 def category_demand_forecast(
     spark: SparkSession, data_dir: str, start: date = FORECAST_START
 ) -> DataFrame:
-    """Forecast the days from ``start`` on, from earlier demand only, beside what really sold."""
-    day, units = F.col("day"), F.col("units")
-    demand = materialize(
+    """Each category's forecast units for two weeks from ``start``, beside what really sold.
+
+    Only demand before ``start`` is learned from, so the two columns make a fair test.
+    """
+    demand = materialize(_daily_demand(spark, data_dir, start))
+    history = _without_spikes(demand.where(F.col("day") < 0))
+    shop = _shop_history(history)
+    return (
+        _category_evidence(history, shop)
+        .withColumn("day", F.explode(F.lit(list(range(7 * HORIZON_WEEKS)))))
+        .join(demand, ["category_id", "day"], "left")
+        .select(
+            "category_id",
+            F.date_add(date_literal(start), F.col("day")).alias("forecast_day"),
+            F.zeroifnull("units").alias("actual_units"),
+            _forecast(shop).alias("forecast_units"),
+        )
+    )
+
+
+def _daily_demand(spark: SparkSession, data_dir: str, start: date) -> DataFrame:
+    return (
         sold_lines(spark, data_dir)
         .groupBy("product_id", F.datediff(day_of("placed_at"), date_literal(start)).alias("day"))
         .agg(F.sum("quantity").alias("units"))
         .join(read_table(spark, data_dir, "products").dropna(subset="category_id"), "product_id")
         .groupBy("category_id", "day")
-        .agg(F.sum(units).alias("units"))
-    )
-    shop = _shop_history(demand)
-    in_history, is_recent = day >= -shop.size, day >= -shop[-RECENT_WEEKS:].size
-    by_weekday = (sum_or_zero(F.when(in_history & (F.pmod(day, 7) == n), units)) for n in range(7))
-    categories = (
-        demand.where(day < 0)
-        .groupBy("category_id")
-        .agg(
-            sum_or_zero(F.when(in_history, units)).alias("total"),
-            sum_or_zero(F.when(is_recent, units)).alias("recent"),
-            F.array(*by_weekday).alias("by_weekday"),
-        )
+        .agg(F.sum("units").alias("units"))
     )
 
-    total, shop_total = F.col("total"), max(float(shop.sum()), 1.0)
-    expected_recent = total * (float(shop[-RECENT_WEEKS:].sum()) / shop_total)
-    drift = (F.col("recent") + LEVEL_PRIOR_UNITS) / (expected_recent + LEVEL_PRIOR_UNITS)
-    shop_weekday = F.lit((shop.sum(axis=0) / shop_total).tolist())[day % 7]
-    weekday = (F.col("by_weekday")[day % 7] + WEEKDAY_PRIOR_UNITS * shop_weekday) / (
-        total + WEEKDAY_PRIOR_UNITS
-    )
-    shop_week = F.lit(np.repeat(_coming_weeks(shop.sum(axis=1)), 7).tolist())[day]
-    return (
-        categories.withColumn("day", F.explode(F.lit(list(range(7 * HORIZON_WEEKS)))))
-        .join(demand, ["category_id", "day"], "left")
-        .select(
-            "category_id",
-            F.date_add(date_literal(start), day).alias("forecast_day"),
-            F.zeroifnull(units).alias("actual_units"),
-            (shop_week * (total / shop_total * drift) * weekday).alias("forecast_units"),
-        )
+
+def _without_spikes(history: DataFrame) -> DataFrame:
+    """Put the median of the days around it in place of a spike. A lasting rise is kept."""
+    # A category has at most one row per day of the calendar here.
+    around = Window.partitionBy("category_id").orderBy("day").rowsBetween(-3, 3)
+    units, usual = F.col("units"), array_median("nearby")
+    return history.withColumn("nearby", F.collect_list(units).over(around)).withColumn(
+        "units", F.when(_is_spike(units, usual), usual).otherwise(units)
     )
 
 
-def _shop_history(demand: DataFrame) -> np.ndarray:
+def _is_spike(units: Column | np.ndarray, usual: Column | np.ndarray) -> Column | np.ndarray:
+    return units > SPIKE_FACTOR * usual + SPIKE_MARGIN_UNITS
+
+
+def _shop_history(history: DataFrame) -> np.ndarray:
     """The shop's units as weeks by weekdays, oldest first, from its first full week on."""
     days = np.zeros(7 * HISTORY_WEEKS)
-    history = demand.where(F.col("day").between(-len(days), -1))
     # At most one row for each of those days.
-    totals = history.groupBy("day").sum("units").toArrow()
+    totals = history.where(F.col("day") >= -len(days)).groupBy("day").sum("units").toArrow()
     days[totals[0].to_numpy()] = totals[1].to_numpy()
     n_weeks = max(len(np.trim_zeros(days, "f")) // 7, 1)
     return days.reshape(-1, 7)[-n_weeks:]
 
 
+def _category_evidence(history: DataFrame, shop: np.ndarray) -> DataFrame:
+    """Each category's units in the shop's weeks: in ``total``, ``recent`` and ``by_weekday``."""
+    day = F.col("day")
+
+    def units_if(condition: Column) -> Column:
+        return sum_or_zero(F.when(condition & (day >= -shop.size), F.col("units")))
+
+    return history.groupBy("category_id").agg(
+        units_if(F.lit(True)).alias("total"),
+        units_if(day >= -7 * RECENT_WEEKS).alias("recent"),
+        F.array(*(units_if(F.pmod(day, 7) == n) for n in range(7))).alias("by_weekday"),
+    )
+
+
+def _forecast(shop: np.ndarray) -> Column:
+    """The units expected on ``day``, given a category's evidence."""
+    day, total, shop_total = F.col("day"), F.col("total"), max(float(shop.sum()), 1.0)
+    expected_recent = total * (float(shop[-RECENT_WEEKS:].sum()) / shop_total)
+    drift = (F.col("recent") + LEVEL_PRIOR_UNITS) / (expected_recent + LEVEL_PRIOR_UNITS)
+
+    # A spike that is spread thinly over many categories shows only in their sum.
+    usual = np.median(shop, axis=1, keepdims=True)
+    steady = np.where(_is_spike(shop, usual), usual, shop)
+    shop_week = F.lit(np.repeat(_coming_weeks(steady.sum(axis=1)), 7).tolist())[day]
+    shop_weekday = F.lit((steady.sum(axis=0) / max(steady.sum(), 1)).tolist())[day % 7]
+    weekday = (F.col("by_weekday")[day % 7] + WEEKDAY_PRIOR_UNITS * shop_weekday) / (
+        total + WEEKDAY_PRIOR_UNITS
+    )
+    return shop_week * (total / shop_total * drift) * weekday
+
+
 def _coming_weeks(weekly: np.ndarray) -> np.ndarray:
     """Continue a straight line through the weekly totals, if there are enough to fit one."""
     if len(weekly) < 4:

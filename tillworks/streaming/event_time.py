@@ -46,10 +46,14 @@ def with_watermark(rows: DataFrame, disorder: timedelta) -> DataFrame:
 
 
 def timely_events(events: DataFrame, *columns: str, keep: Column | bool = True) -> DataFrame:
-    """Each on-time shop event once, watermarked, with ``INSTANT`` and the given columns."""
+    """Each on-time shop event once, watermarked, with ``INSTANT`` and the given columns.
+
+    An event is passed on when the watermark reaches it, which is before any window holding it ends.
+    """
     timely = with_instant(events, "event_time", is_on_time() & keep)
     watermarked = with_watermark(timely.select("event_id", INSTANT, *columns), EVENT_DISORDER)
-    return watermarked.dropDuplicates(["event_id", INSTANT])
+    # Unlike dropDuplicates, this merges copies before the shuffle, so they cannot flood one task.
+    return watermarked.groupBy(*watermarked.columns).count().drop("count")
 
 
 def _end_of_time() -> Column:
