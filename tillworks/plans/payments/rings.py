@@ -14,7 +14,7 @@ def payment_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only purchases that somebody tried to pay for make a tie. A ring is named after its smallest
     account, and ``ring_ties`` counts its cards and devices. Each account comes with its own
-    declines and chargebacks, so that one bad account can put its whole ring under review.
+    declines and chargebacks, so that one bad account can put its whole ring under suspicion.
     """
     usage = materialize(
         first_deliveries(read_table(spark, data_dir, "payments"))

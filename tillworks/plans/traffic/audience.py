@@ -101,7 +101,7 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str, min_share: float =
 
 
 def crawler_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Devices that browse round the clock, so that traffic reports can leave them out.
+    """Devices that browse day and night, so that traffic reports can leave them out.
 
     ``n_events`` and ``n_purchases`` cover a device's whole history; a flagged device that buys is
     more likely a reseller's tool than a crawler.

@@ -19,8 +19,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next operator has to shuffle again because of it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Otherwise every streaming query compiles anew the code that earlier ones generated.
+    # These two let later passes and streaming runs reuse the code that earlier ones compiled.
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Plans are rendered again after every stage, which is costly for iterative jobs.
     "spark.sql.ui.explainMode": "simple",
     # Noting the Python line of every column expression doubles the calls into the JVM.
