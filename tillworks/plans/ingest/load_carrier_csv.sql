@@ -9,7 +9,7 @@ WITH lines AS (
     FROM carrier_feed
     WHERE ends_with(file_name, '.csv')
       AND raw_line NOT IN ('', 'tracking_no,scanned_at,status,depot,weight_kg,note')
-), judged AS (
+), checked AS (
     SELECT *,
            CASE
                WHEN NOT well_formed THEN 'malformed'
@@ -23,4 +23,4 @@ WITH lines AS (
 SELECT line_id, field[1] AS tracking_no, field[2]::TIMESTAMP AS scanned_at,
        lower(field[3]) AS status,
        field[4] AS depot, field[5]::DECIMAL(9, 3) AS weight_kg, field[6] AS note, reject_reason
-FROM (SELECT line_id, reject_reason, if(reject_reason IS NULL, field, NULL) AS field FROM judged)
+FROM (SELECT line_id, reject_reason, if(reject_reason IS NULL, field, NULL) AS field FROM checked)

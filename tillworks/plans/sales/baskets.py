@@ -41,7 +41,8 @@ def frequent_product_sets(
 def basket_contents(lines: DataFrame) -> DataFrame:
     """One row per purchase (``basket``) and product in it (``item``), computed once."""
     contents = lines.select(F.col("purchase_id").alias("basket"), F.col("product_id").alias("item"))
-    return materialize(contents.dropna().distinct())
+    # Keeping the partitioning by purchase would stop Spark from splitting a huge one's join.
+    return materialize(contents.dropna().repartition("basket", "item").distinct())
 
 
 def directed_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:

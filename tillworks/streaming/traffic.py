@@ -40,12 +40,17 @@ def sliding_category_views(events: DataFrame, products: DataFrame, out_dir: str)
     ``products`` is a static table. Events of unknown products count under a null category.
     """
     is_view, is_add = (F.col("event_type") == name for name in ["product_view", "add_to_cart"])
-    counts = (
+    # A stream's joins are never split for skew, so a best seller is totalled before it is joined.
+    quarters = (
         timely_events(events, "event_type", "product_id", keep=is_view | is_add)
-        .join(products.select("product_id", "category_id"), "product_id", "left")
-        .groupBy(F.window(INSTANT, "1 hour", "15 minutes"), "category_id")
+        .groupBy(F.window(INSTANT, "15 minutes"), "product_id")
         .agg(F.count_if(is_view).alias("n_views"), F.count_if(is_add).alias("n_adds"))
     )
+    counts = (
+        quarters.join(products.select("product_id", "category_id"), "product_id", "left")
+        .groupBy(F.window("window", "1 hour", "15 minutes"), "category_id")
+        .agg(F.sum("n_views").alias("n_views"), F.sum("n_adds").alias("n_adds"))
+    )
     return catch_up_table(_by_start(counts, "window_start"), f"{out_dir}/category_views")
 
 
