@@ -31,7 +31,7 @@ def test_batches_are_bounded_and_in_order_of_arrival(spark, sample_dir, monkeypa
         batches.extend(rows_of(rows.agg(F.count("*"), F.min("received_at"), F.max("received_at"))))
 
     def job(events, out_dir):
-        catch_up(to_function(events, out_dir, measure))
+        catch_up(events.sparkSession, to_function(events, out_dir, measure))
 
     events = shop_events(spark, sample_dir("sf0.01"))
     backfill(job, [Archive(events.repartition(3))])

@@ -8,6 +8,7 @@ import tempfile
 from functools import cache
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from tillworks.sources.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# The folder and name of each scratch table that this process wrote.
+_written: WeakKeyDictionary[DataFrame, tuple[str, str]] = WeakKeyDictionary()
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a local session may fall back on a temporary one."""
@@ -42,9 +46,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     and a true size, so Spark broadcasts it in a later join only if it really is small.
     """
     spark = rows.sparkSession
-    path = f"{_scratch_dir(spark, shared_dir(spark))}/{uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder, name = _scratch_dir(spark, shared_dir(spark)), uuid4().hex
+    rows.write.parquet(f"{folder}/{name}")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+    _written[table] = folder, name
+    return table
+
+
+def scratch_path(table: DataFrame) -> str:
+    """Where a table that ``materialize`` returned is stored."""
+    return "/".join(_written[table])
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        folder, name = _written.pop(table)
+        Folder(table.sparkSession, folder).remove(name)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

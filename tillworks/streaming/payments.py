@@ -26,7 +26,7 @@ def unique_payments(notices: DataFrame, out_dir: str) -> DataFrame:
     is_overdue = F.col("received_at") > F.col("paid_at") + MAX_NOTICE_DELAY
     payments, sink = _first_deliveries(notices, ~is_overdue, f"{out_dir}/unique_payments")
     overdue = notices.where(is_overdue).drop(END_OF_FEED)
-    catch_up(sink, to_table(overdue, f"{out_dir}/overdue_payments"))
+    catch_up(notices.sparkSession, sink, to_table(overdue, f"{out_dir}/overdue_payments"))
     return payments.read()
 
 
@@ -37,7 +37,7 @@ def purchase_payments(purchases: DataFrame, notices: DataFrame, out_dir: str) ->
     captures, sink = _first_deliveries(
         notices, (F.col("kind") == "capture") & is_prompt, f"{out_dir}/prompt_captures"
     )
-    catch_up(sink)
+    catch_up(notices.sparkSession, sink)
 
     # The hour of purchase joins the key, so one purchase id cannot draw all captures to one task.
     # A capture can only belong to a purchase of its own hour or the one before.

@@ -6,8 +6,19 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillworks.session import settings_applied
 from tillworks.sources.folders import Folder
 
+# State lives on the executors' disks, behind a cache of fixed size, and each batch saves only its
+# changes. Whatever the session sets itself takes precedence.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
 
 def to_table(rows: DataFrame, path: str) -> DataStreamWriter:
     """Append the rows to a Parquet table, each exactly once."""
@@ -23,9 +34,10 @@ def to_function(
     return rows.writeStream.foreachBatch(apply).option("checkpointLocation", f"{path}/checkpoint")
 
 
-def catch_up(*sinks: DataStreamWriter) -> None:
+def catch_up(spark: SparkSession, *sinks: DataStreamWriter) -> None:
     """Run the sinks side by side over all input available now. If one fails, all are stopped."""
-    with ExitStack() as cleanup:
+    settings = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+    with settings_applied(spark, settings), ExitStack() as cleanup:
         queries = []
         for sink in sinks:
             queries.append(sink.trigger(availableNow=True).start())
@@ -36,7 +48,7 @@ def catch_up(*sinks: DataStreamWriter) -> None:
 
 def catch_up_table(rows: DataFrame, path: str, *side_outputs: DataStreamWriter) -> DataFrame:
     """Bring the table at ``path`` and any side outputs up to date, and return the table."""
-    catch_up(to_table(rows, path), *side_outputs)
+    catch_up(rows.sparkSession, to_table(rows, path), *side_outputs)
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{path}/data")
 
 

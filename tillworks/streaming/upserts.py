@@ -30,7 +30,8 @@ def current_accounts(updates: DataFrame, snapshot: DataFrame, out_dir: str) -> D
         if _is_new(table, batch_no):
             table.upsert(batch, batch_no=batch_no)
 
-    catch_up(to_function(update_states(updates.where(~is_end_of_feed(updates))), table.path, apply))
+    states = update_states(updates.where(~is_end_of_feed(updates)))
+    catch_up(updates.sparkSession, to_function(states, table.path, apply))
     return table.read()
 
 
@@ -57,7 +58,7 @@ def parcel_status(lines: DataFrame, out_dir: str) -> DataFrame:
         finally:
             batch.unpersist()
 
-    catch_up(to_function(scans, table.path, apply))
+    catch_up(spark, to_function(scans, table.path, apply))
     return table.read() if table.exists else spark.createDataFrame([], _parcels(scans).schema)
 
 
