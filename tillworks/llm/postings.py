@@ -45,19 +45,24 @@ def count_terms(texts: pa.Array) -> pa.Table:
 
 
 def invert(doc_ids: np.ndarray, texts: pa.Array) -> pa.RecordBatch:
-    """One shard. Its documents are placed by size, which keeps the scores within a block alike."""
-    by_size = np.argsort(pc.binary_length(texts).fill_null(0).to_numpy(), kind="stable")
-    texts = texts.take(by_size)
+    """One shard. Like documents are placed together, which keeps the scores of a block alike."""
     portions = {rows.start: count_terms(texts[rows]) for rows in slices(texts)}
     places = np.concatenate([first + part["row"].to_numpy() for first, part in portions.items()])
     counted = pa.concat_tables(portions.values()).unify_dictionaries()
     terms, frequencies = counted["term"].combine_chunks(), counted["frequency"].to_numpy()
 
     numbers = terms.indices.to_numpy()
+    lengths = np.bincount(places, frequencies, len(texts)).astype(np.int64)
+    # A document's commonest term stands for its language.
+    commonest = np.zeros(len(texts), np.int64)
+    np.maximum.at(commonest, places, frequencies.astype(np.int64) << 32 | numbers)
+    order = np.lexsort([lengths, commonest.astype(np.int32)])
+    places = np.argsort(order).astype(np.int32)[places]
+
     by_term = np.sort(numbers.astype(np.int64) << 32 | np.arange(len(numbers))).astype(np.int32)
     lists = [
-        doc_ids[by_size],
-        np.bincount(places, frequencies, len(texts)).astype(np.int64),
+        doc_ids[order],
+        lengths[order],
         terms.dictionary,
         np.bincount(numbers).astype(np.int32),
     ]

@@ -139,8 +139,7 @@ def _invert_batches(
     shard_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        n_shards = ceil(batch["text"].nbytes / shard_bytes)
-        for rows in slices(batch["text"], batch["text"].nbytes // max(n_shards, 1) + 1):
+        for rows in slices(batch["text"], shard_bytes):
             yield invert(batch["doc_id"][rows].to_numpy(), batch["text"][rows])
 
 

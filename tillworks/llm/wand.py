@@ -2,22 +2,25 @@
 
 See Ding and Suel, "Faster top-k document retrieval using block-max indexes", SIGIR 2011.
 
-A document is scored only if it is a pivot: if the bounds of the lists that may hold it add up to
+A document is scored only if it is a pivot: if the block maxima of the lists that hold it add up to
 the threshold, the score of the k-th best so far. The cursors move an array at a time instead of a
-posting at a time. Those of short lists run ahead over their few postings. Those of long lists,
-which hold most postings, move only shallowly, from one block's maximum to the next, and are read at
-pivots alone. Blocks whose bound stays below the threshold are skipped whole.
+posting at a time. Those of short lists run ahead over their few postings, whose gains are their own
+bounds. Those of long lists, which hold most postings, move shallowly: they give the maximum of each
+block, and their frequencies are read at pivots alone. Blocks before the first and after the last
+that could reach the threshold are not entered.
 """
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_DOCS = 32
-# A list is long if at least this share of the shard's documents is on it.
-LONG_SHARE = 1 / 16
+BLOCK_DOCS = 16
+# A list is long if this share of the shard's documents is on it, and it is among the longest.
+LONG_SHARE = 1 / 12
+MAX_LONG_LISTS = 1024
 # Each term's contribution is rounded to a multiple of 1 / SCALE. Sums are then exact, so equal
 # documents tie in whichever shard and order they are scored.
 SCALE = 2.0**30
@@ -54,58 +57,57 @@ class ShardSearcher:
             np.frombuffer(shard[name][0].as_buffer(), "<i4") for name in ("places", "frequencies")
         )
         n_blocks = -(-len(lengths) // BLOCK_DOCS)
+        self._blocks = np.arange(n_blocks) * BLOCK_DOCS
         self._damping = bm25.damping(np.resize(lengths, n_blocks * BLOCK_DOCS))
 
         terms = pc.index_in(shard["terms"][0].values, vocabulary).fill_null(-1).to_numpy()
-        is_long = (terms >= 0) & (counts >= LONG_SHARE * len(lengths))
+        longest = np.sort(counts)[:-MAX_LONG_LISTS].max(initial=0)
+        is_long = (terms >= 0) & (counts >= LONG_SHARE * len(lengths)) & (counts > longest)
         is_short = (terms >= 0) & ~is_long
-        self._long_list, self._short_list = np.full((2, len(vocabulary)), -1, np.int32)
-        self._long_list[terms[is_long]] = np.arange(is_long.sum())
-        self._short_list[terms[is_short]] = np.arange(is_short.sum())
 
         short = np.repeat(is_short, counts)
         weights = np.repeat(idf[terms[is_short]], counts[is_short])
         gains = bm25.gains(weights, frequencies[short], self._damping[places[short]])
-        self._short_places = _as_lists(places[short], counts[is_short])
-        self._short_gains = _as_lists(gains, counts[is_short])
+        self._short_places, self._short_gains = np.full((2, len(vocabulary)), b"", object)
+        self._short_places[terms[is_short]] = _cut(places[short].astype(int), counts[is_short])
+        self._short_gains[terms[is_short]] = _cut(gains, counts[is_short])
 
         # Long lists are spread out, so that a cursor reaches any document in one step.
         long, n_long = np.repeat(is_long, counts), is_long.sum()
+        self._long_list = np.full(len(vocabulary), -1, np.int16)
+        self._long_list[terms[is_long]] = np.arange(n_long)
         self._long_idf = idf[terms[is_long]]
         lists, at = np.repeat(np.arange(n_long), counts[is_long]), places[long]
         smallest_type = np.min_scalar_type(frequencies.max(initial=0))
         self._long_frequencies = np.zeros((len(self._damping), n_long), smallest_type)
         self._long_frequencies[at, lists] = frequencies[long]
-        maxima = np.zeros(n_long * n_blocks)
+
+        # Maxima are rounded up to a unit in which any sum of them fits 16 bits.
+        maxima = np.zeros((n_long, n_blocks))
         gains = bm25.gains(self._long_idf[lists], frequencies[long], self._damping[at])
-        np.maximum.at(maxima, lists * n_blocks + at // BLOCK_DOCS, gains)
-        self._block_maxima = maxima.reshape(n_long, n_blocks)
+        np.maximum.at(maxima.ravel(), lists * n_blocks + at // BLOCK_DOCS, gains)
+        self._unit = maxima.sum(axis=0).max() // (2**16 - 1 - MAX_LONG_LISTS) + 1
+        self._block_maxima = np.ceil(maxima / self._unit).astype(np.uint16)
+        self._maxima_at_postings = np.zeros((n_long, len(self._damping)), np.uint16)
+        self._maxima_at_postings[lists, at] = self._block_maxima[lists, at // BLOCK_DOCS]
 
     def top(self, terms: np.ndarray, k: int, floor: float = 0) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best matches that reach ``floor``. Small ids win ties."""
-        long, short = (lists[terms] for lists in (self._long_list, self._short_list))
-        long, short = long[long >= 0], pa.array(short[short >= 0])
+        long = self._long_list[terms]
+        long, threshold = long[long >= 0].astype(int), max(floor * SCALE, 1)
         known = np.bincount(
-            _gather(self._short_places, short, "<i4"),
-            _gather(self._short_gains, short, float),
+            np.frombuffer(b"".join(self._short_places[terms].tolist()), int),
+            np.frombuffer(b"".join(self._short_gains[terms].tolist()), float),
             len(self._damping),
         )
-        unknown = self._block_maxima[long].sum(axis=0)
-        threshold = max(floor * SCALE, 1)
-
-        by_block = known.reshape(-1, BLOCK_DOCS)
-        blocks = np.flatnonzero(by_block.max(axis=1) + unknown >= threshold)
-        bounds = (by_block[blocks] + unknown[blocks, None]).ravel()
-        reaching = np.flatnonzero(bounds >= threshold)
-        pivots = blocks[reaching // BLOCK_DOCS] * BLOCK_DOCS + (reaching & (BLOCK_DOCS - 1))
-        bounds = bounds[reaching]
+        pivots, bounds = self._pivots(known, long, threshold)
 
         # The most promising pivots go first, since they raise the threshold fastest.
-        best, scores, stride = pivots[:0], bounds[:0], 3 * k
+        best, scores, stride = pivots[:0], bounds[:0], (12 if floor else 4) * k
         while len(pivots):
             cut = np.partition(bounds, -stride)[-stride] if len(pivots) > stride else 0
             batch = pivots[bounds >= cut]
-            frequencies = self._long_frequencies[batch][:, long]
+            frequencies = self._long_frequencies.take(batch, axis=0).take(long, axis=1)
             gains = self._bm25.gains(self._long_idf[long], frequencies, self._damping[batch, None])
             self.n_scored += len(batch)
             best = np.concatenate([best, batch])
@@ -119,13 +121,22 @@ class ShardSearcher:
             pivots, bounds, stride = pivots[waiting], bounds[waiting], 8 * stride
         return self._doc_ids[best], scores / SCALE
 
-
-def _as_lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
-    """Consecutive lists as binary values, which Arrow gathers with one copy each."""
-    offsets = np.append(0, np.cumsum(counts, dtype=np.int64)) * values.itemsize
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.large_binary(), len(counts), buffers)
+    def _pivots(
+        self, known: np.ndarray, long: np.ndarray, threshold: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The places and bounds of the documents that may reach the threshold."""
+        by_block = self._block_maxima[long].sum(axis=0, dtype=np.uint16) * self._unit
+        live = np.flatnonzero(by_block + np.maximum.reduceat(known, self._blocks) >= threshold)
+        first, end = (live[0] * BLOCK_DOCS, (live[-1] + 1) * BLOCK_DOCS) if len(live) else (0, 0)
+        bounds, cursors = np.zeros(end - first, np.uint16), self._maxima_at_postings[:, first:end]
+        for number in long.tolist():
+            bounds += cursors[number]
+        bounds = bounds * self._unit + known[first:end]
+        reaching = np.flatnonzero(bounds >= threshold)
+        return first + reaching, bounds[reaching]
 
 
-def _gather(lists: pa.Array, chosen: pa.Array, dtype: str | type) -> np.ndarray:
-    return np.frombuffer(lists.take(chosen).buffers()[2], dtype)
+def _cut(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Consecutive lists as bytes, which is the cheapest form to put a few of them together from."""
+    data, offsets = values.tobytes(), np.append(0, np.cumsum(counts)) * values.itemsize
+    return np.fromiter((data[start:end] for start, end in pairwise(offsets.tolist())), object)
