@@ -8,7 +8,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.numbers import int_div
 from tillworks.functions.times import day_of, week_of
 from tillworks.functions.urls import form_decode, query_parameter
 from tillworks.operators.asof import asof_join
@@ -18,8 +17,8 @@ from tillworks.sources.workspace import materialize
 
 # How long after a touch a purchase is still credited to it.
 LOOKBACK = timedelta(days=7)
-# Credit is shared out in whole parts of a cent, so that its sums are exact.
-PARTS_PER_CENT = 1000
+# Shares are decimals, which a sweep can take back exactly, and finer than a double can tell.
+SHARE_TYPE = "decimal(38,18)"
 
 
 def campaign_landings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +79,8 @@ def linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
     at, is_touch, n_touches = F.col("at"), F.col("source").isNotNull(), F.col("n_touches")
     forwards = Reach(at, at + LOOKBACK, {"n_touches": is_touch.cast("int")})
-    share = F.when(n_touches > 0, int_div(F.col("total_cents") * PARTS_PER_CENT, n_touches))
-    backwards = Reach(at - LOOKBACK, at, {"parts": share})
+    share = F.try_divide(F.col("total_cents").cast("decimal(19,0)"), n_touches).cast(SHARE_TYPE)
+    backwards = Reach(at - LOOKBACK, at, {"credit": share})
     counted = materialize(range_sums(steps, ["device_id"], "at", "id", [forwards]))
     return (
         range_sums(counted, ["device_id"], "at", "id", [backwards])
@@ -89,7 +88,7 @@ def linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(week_of(at).alias("week_start"), "source")
         .agg(
             F.count("*").alias("n_touches"),
-            (F.sum("parts") / PARTS_PER_CENT).alias("credited_cents"),
+            F.sum("credit").cast("double").alias("credited_cents"),
         )
     )
 

@@ -6,11 +6,11 @@ WITH touches AS (
     FROM shop_events
     WHERE source <> ''
 ), shares AS (
-    SELECT event_id, total_cents * 1000 // count(*) OVER (PARTITION BY purchase_id) AS parts
+    SELECT event_id, total_cents / count(*) OVER (PARTITION BY purchase_id) AS credit
     FROM purchases JOIN touches USING (device_id)
     WHERE status <> 'cancelled' AND event_time BETWEEN placed_at - INTERVAL 7 DAY AND placed_at
 )
 SELECT date_trunc('week', event_time)::DATE AS week_start, source,
-       count(DISTINCT event_id) AS n_touches, coalesce(sum(parts), 0) / 1000 AS credited_cents
+       count(DISTINCT event_id) AS n_touches, coalesce(sum(credit), 0) AS credited_cents
 FROM touches LEFT JOIN shares USING (event_id)
 GROUP BY ALL
