@@ -3,15 +3,17 @@
 Most categories sell too little to show their own trend or weekly rhythm, so the forecast is made
 from the top down:
 
-    the shop's weekly units  x  the category's share  x  the weekday's share
+    the shop's units that day  x  the category's share  x  its leaning to that weekday
 
-Both shares start from a steady estimate and move towards the category's own evidence as far as
-its volume justifies. Throughout, ``day`` counts from the first day of the forecast.
+All history counts, each day weighted by its age. The trend, the share and the leaning each start
+from a steady estimate and move away from it as far as the evidence justifies. Throughout, ``day``
+counts from the first day of the forecast.
 """
 
 from datetime import date
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,11 +25,14 @@ from tillworks.sources.workspace import materialize
 
 FORECAST_START = date(2024, 3, 18)
 HORIZON_WEEKS = 2
-HISTORY_WEEKS = 12
+HALF_LIFE_DAYS = 84
 RECENT_WEEKS = 2
 # The volumes at which a category's own recent level and own weekday pattern get half the say.
 LEVEL_PRIOR_UNITS = 400
 WEEKDAY_PRIOR_UNITS = 10_000
+# The sum of squared days at which the trend gets half the say: about three weeks of history.
+SLOPE_PRIOR = 800
+FIT_STEPS = 3
 # A day with so many times the usual units, and so many more, is a one-off such as a bulk order.
 SPIKE_FACTOR = 3
 SPIKE_MARGIN_UNITS = 20
@@ -44,7 +49,7 @@ def category_demand_forecast(
     history = _without_spikes(demand.where(F.col("day") < 0))
     shop = _shop_history(history)
     return (
-        _category_evidence(history, shop)
+        _category_evidence(history)
         .withColumn("day", F.explode(F.lit(list(range(7 * HORIZON_WEEKS)))))
         .join(demand, ["category_id", "day"], "left")
         .select(
@@ -81,22 +86,25 @@ def _is_spike(units: Column | np.ndarray, usual: Column | np.ndarray) -> Column
     return units > SPIKE_FACTOR * usual + SPIKE_MARGIN_UNITS
 
 
+def _age_weight(day: Column | np.ndarray) -> Column | np.ndarray:
+    return 2 ** (day / HALF_LIFE_DAYS)
+
+
 def _shop_history(history: DataFrame) -> np.ndarray:
-    """The shop's units as weeks by weekdays, oldest first, from its first full week on."""
-    days = np.zeros(7 * HISTORY_WEEKS)
-    # At most one row for each of those days.
-    totals = history.where(F.col("day") >= -len(days)).groupBy("day").sum("units").toArrow()
-    days[totals[0].to_numpy()] = totals[1].to_numpy()
-    n_weeks = max(len(np.trim_zeros(days, "f")) // 7, 1)
-    return days.reshape(-1, 7)[-n_weeks:]
+    """The shop's units on every day since its first sale, oldest first."""
+    # At most one row per day of the calendar.
+    days, units = (c.to_numpy() for c in history.groupBy("day").sum("units").toArrow().columns)
+    shop = np.zeros(-days.min(initial=-1))
+    shop[days] = units
+    return shop
 
 
-def _category_evidence(history: DataFrame, shop: np.ndarray) -> DataFrame:
-    """Each category's units in the shop's weeks: in ``total``, ``recent`` and ``by_weekday``."""
+def _category_evidence(history: DataFrame) -> DataFrame:
+    """Each category's units, weighted by age: in ``total``, ``recent`` and ``by_weekday``."""
     day = F.col("day")
 
     def units_if(condition: Column) -> Column:
-        return sum_or_zero(F.when(condition & (day >= -shop.size), F.col("units")))
+        return sum_or_zero(F.when(condition, F.col("units") * _age_weight(day)))
 
     return history.groupBy("category_id").agg(
         units_if(F.lit(True)).alias("total"),
@@ -107,24 +115,32 @@ def _category_evidence(history: DataFrame, shop: np.ndarray) -> DataFrame:
 
 def _forecast(shop: np.ndarray) -> Column:
     """The units expected on ``day``, given a category's evidence."""
-    day, total, shop_total = F.col("day"), F.col("total"), max(float(shop.sum()), 1.0)
-    expected_recent = total * (float(shop[-RECENT_WEEKS:].sum()) / shop_total)
+    days = np.arange(-len(shop), 0)
+    weighted = shop * _age_weight(days)
+    day, total, shop_total = F.col("day"), F.col("total"), float(weighted.sum()) or 1.0
+    expected_recent = total * (float(weighted[-7 * RECENT_WEEKS :].sum()) / shop_total)
     drift = (F.col("recent") + LEVEL_PRIOR_UNITS) / (expected_recent + LEVEL_PRIOR_UNITS)
 
-    # A spike that is spread thinly over many categories shows only in their sum.
-    usual = np.median(shop, axis=1, keepdims=True)
-    steady = np.where(_is_spike(shop, usual), usual, shop)
-    shop_week = F.lit(np.repeat(_coming_weeks(steady.sum(axis=1)), 7).tolist())[day]
-    shop_weekday = F.lit((steady.sum(axis=0) / max(steady.sum(), 1)).tolist())[day % 7]
-    weekday = (F.col("by_weekday")[day % 7] + WEEKDAY_PRIOR_UNITS * shop_weekday) / (
-        total + WEEKDAY_PRIOR_UNITS
-    )
-    return shop_week * (total / shop_total * drift) * weekday
+    usual = F.lit((np.bincount(days % 7, weighted, 7) / shop_total).tolist())[day % 7]
+    own = F.col("by_weekday")[day % 7] + WEEKDAY_PRIOR_UNITS * usual
+    leaning = F.coalesce(F.try_divide(own, (total + WEEKDAY_PRIOR_UNITS) * usual), F.lit(1.0))
+    return F.lit(_coming_days(shop).tolist())[day] * (total / shop_total * drift) * leaning
 
 
-def _coming_weeks(weekly: np.ndarray) -> np.ndarray:
-    """Continue a straight line through the weekly totals, if there are enough to fit one."""
-    if len(weekly) < 4:
-        return np.full(HORIZON_WEEKS, weekly.mean())
-    slope, next_week = np.polyfit(np.arange(-len(weekly), 0), weekly, deg=1)
-    return np.maximum(next_week + slope * np.arange(HORIZON_WEEKS), 0)
+def _coming_days(shop: np.ndarray) -> np.ndarray:
+    """Continue a straight line times a weekly rhythm, fitting the two in turn."""
+    # A spike that is spread thinly over many categories shows only in their sum.
+    usual = np.median(sliding_window_view(np.pad(shop, 3, "reflect"), 7), axis=1)
+    shop, days = np.where(_is_spike(shop, usual), usual, shop), np.arange(-len(shop), 0)
+    # The idle days after a stray early sale say little: the shop was not trading yet.
+    trading = np.minimum((np.cumsum(shop) + 1) / (shop.max() + 1), 1)
+    weights, rhythm = _age_weight(days) * trading, np.ones(7)
+    for _ in range(FIT_STEPS):
+        terms = rhythm[days % 7] * np.stack([np.ones(len(days)), days])
+        spread = terms * weights @ terms.T + np.diag([0, SLOPE_PRIOR])
+        level, slope = np.linalg.solve(spread, terms * weights @ shop)
+        line = np.maximum(level + slope * days, 0)
+        sold, expected = (np.bincount(days % 7, weights * units, 7) + 1 for units in (shop, line))
+        rhythm = sold / expected
+    coming = np.arange(7 * HORIZON_WEEKS)
+    return np.maximum(level + slope * coming, 0) * rhythm[coming % 7]
