@@ -9,6 +9,7 @@ import pytest
 
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.tables import write_tables
+from tillworks.plans.catalogue.promotions import promotion_uplift
 from tillworks.plans.models.chargebacks import chargeback_scores
 from tillworks.plans.models.demand import category_demand_forecast
 from tillworks.plans.models.elasticity import category_price_elasticity
@@ -224,3 +225,49 @@ def test_later_purchases_do_not_leak(spark, odd_rows, odd_dir, tmp_path, job):
     data_dir = write_tables(tmp_path, **odd_rows | {"purchases": earlier})
     blind, informed = (job(spark, folder).drop("actual_units") for folder in (data_dir, odd_dir))
     assert_same_rows(blind, informed)
+
+
+def forecast_total(spark, folder, daily_units):
+    """The two-week forecast for one category that sold so much on each day up to the start."""
+    start, ages = datetime(2024, 3, 18), range(len(daily_units), 0, -1)
+    data_dir = write_tables(
+        folder,
+        products=[{"product_id": 1, "category_id": 1}],
+        purchases=[
+            {"purchase_id": age, "placed_at": start - timedelta(age), "status": "open"}
+            for age in ages
+        ],
+        purchase_lines=[
+            {"purchase_id": age, "product_id": 1, "quantity": units}
+            for age, units in zip(ages, daily_units)
+        ],
+    )
+    return sum(row[3] for row in rows_of(category_demand_forecast(spark, data_dir)))
+
+
+def test_old_demand_moves_the_forecast_but_a_stray_sale_does_not(spark, tmp_path):
+    assert forecast_total(spark, tmp_path, [10] * 365) == pytest.approx(140)
+    assert abs(forecast_total(spark, tmp_path, [25] * 275 + [10] * 90) - 140) > 5
+    assert forecast_total(
+        spark, tmp_path, [1] + [0] * 900 + [1000] * 60
+    ) == pytest.approx(14_000, 0.05)
+
+
+def test_one_more_day_of_history_changes_the_forecast_little(spark, tmp_path):
+    rising = list(range(10, 122, 4))
+    shorter, longer = (forecast_total(spark, tmp_path, rising[-n:]) for n in (27, 28))
+    assert shorter == pytest.approx(longer, rel=0.03) and longer > 14 * 100
+
+
+@pytest.mark.parametrize("job", [promotion_uplift, category_price_elasticity])
+def test_the_figures_do_not_depend_on_the_year(spark, odd_rows, odd_dir, tmp_path, job):
+    def later(value):
+        return value + timedelta(weeks=52) if isinstance(value, datetime) else value
+
+    shifted = {
+        name: [{column: later(value) for column, value in row.items()} for row in rows]
+        for name, rows in odd_rows.items()
+    }
+    expected = rows_of(job(spark, odd_dir))
+    assert expected
+    assert_same_rows(job(spark, write_tables(tmp_path, **shifted)), expected)

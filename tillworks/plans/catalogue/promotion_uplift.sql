@@ -1,7 +1,12 @@
-WITH offers AS (
-    SELECT product_id, greatest(starts_at, '2024-01-01') AS since,
-           least(ends_at, '2024-04-01') AS until
-    FROM promotions
+WITH span AS (
+    SELECT coalesce(min(placed_at)::DATE, '1970-01-01') AS first_day,
+           coalesce(max(placed_at)::DATE, '1970-01-01') + 1 AS end_day
+    FROM purchases
+    WHERE status <> 'cancelled'
+), offers AS (
+    SELECT product_id, greatest(starts_at, first_day) AS since,
+           least(ends_at, end_day) AS until
+    FROM promotions, span
     WHERE since < until
 ), pieces AS (
     -- Between two neighbouring edges a product is either on offer throughout or not at all.
@@ -18,11 +23,12 @@ WITH offers AS (
                                  AND since <= placed_at AND placed_at < until) AS on_offer
     FROM purchase_lines JOIN purchases USING (purchase_id)
     WHERE quantity > 0 AND status <> 'cancelled'
-      AND placed_at >= '2024-01-01' AND placed_at < '2024-04-01'
 )
 SELECT product_id, promoted_days,
        sum(if(on_offer, quantity, 0))::BIGINT AS promoted_units,
        sum(if(NOT on_offer, quantity, 0))::BIGINT AS other_units,
-       (promoted_units / promoted_days) / (nullif(other_units, 0) / (91 - promoted_days)) AS uplift
+       (promoted_units / promoted_days)
+           * ((SELECT end_day - first_day FROM span) - promoted_days)
+           / nullif(other_units, 0) AS uplift
 FROM promoted LEFT JOIN sold USING (product_id)
 GROUP BY product_id, promoted_days

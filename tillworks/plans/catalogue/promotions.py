@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.times import MICROS_PER_DAY, micros_between, midnight
 from tillworks.operators.intervals import interval_join, label_unbroken_periods
-from tillworks.plans.catalogue.prices import QUARTER
-from tillworks.plans.views import shop_events, sold_lines, unique_events
+from tillworks.plans.views import sales_period, shop_events, sold_lines, unique_events
 from tillworks.sources.tables import read_table
 from tillworks.sources.workspace import materialize
 
@@ -51,13 +50,15 @@ def promotion_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promotion_uplift(
-    spark: SparkSession, data_dir: str, period: tuple[date, date] = QUARTER
+    spark: SparkSession, data_dir: str, period: tuple[date, date] | None = None
 ) -> DataFrame:
     """How much faster each promoted product sold while it was on offer than while it was not.
 
     ``uplift`` is the ratio of the two rates, and null for a product that sold only on offer. It
     compares times, not like with like, so it points at promotions to look into and proves nothing.
+    It covers all days from the first sale to the last, unless ``period`` names two others.
     """
+    period = period or sales_period(spark, data_dir)
     first_day, end_day = period[0], period[1] + timedelta(days=1)
     start, end = midnight(first_day), midnight(end_day)
     offers = materialize(

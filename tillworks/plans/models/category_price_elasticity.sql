@@ -1,7 +1,12 @@
-WITH closes AS (
+WITH span AS (
+    SELECT coalesce(min(placed_at)::DATE, '1970-01-01') AS first_day,
+           coalesce(max(placed_at)::DATE, '1970-01-01') + 1 AS end_day
+    FROM purchases
+    WHERE status <> 'cancelled'
+), closes AS (
     SELECT product_id, price_day::DATE AS price_day, price_cents
     FROM price_changes
-    JOIN range(DATE '2024-01-01', DATE '2024-04-01', INTERVAL 1 DAY) days(price_day)
+    JOIN (SELECT unnest(range(first_day, end_day, INTERVAL 1 DAY)) FROM span) days(price_day)
       ON valid_from < price_day + INTERVAL 1 DAY
     QUALIFY row_number()
         OVER (PARTITION BY product_id, price_day ORDER BY valid_from DESC, price_id DESC) = 1

@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.times import day_of
-from tillworks.plans.catalogue.prices import QUARTER, daily_price_series
-from tillworks.plans.views import sold_lines
+from tillworks.plans.catalogue.prices import daily_price_series
+from tillworks.plans.views import sales_period, sold_lines
 from tillworks.sources.tables import read_table
 
 
 def category_price_elasticity(
-    spark: SparkSession, data_dir: str, period: tuple[date, date] = QUARTER
+    spark: SparkSession, data_dir: str, period: tuple[date, date] | None = None
 ) -> DataFrame:
     """By how many percent a category's daily units move when list prices rise by one percent.
 
     Each product is compared only with itself, on days with different closing prices, so cheap best
     sellers do not pass for an effect of price. The slopes of units on log price are pooled over the
     category, relative to each product's mean units. Products whose price never moved tell nothing
-    and are left out; ``elasticity`` is null if none of the others sold.
+    and are left out; ``elasticity`` is null if none of the others sold. All days from the first
+    sale to the last are used, unless ``period`` names two others.
     """
     price = F.col("close_cents")
     units, log_price = F.zeroifnull("units"), F.log(price)
@@ -29,7 +30,7 @@ def category_price_elasticity(
         .agg(F.sum("quantity").alias("units"))
     )
     return (
-        daily_price_series(spark, data_dir, period)
+        daily_price_series(spark, data_dir, period or sales_period(spark, data_dir))
         .where(price > 0)
         .join(sold, ["product_id", "price_day"], "left")
         .groupBy("product_id")

@@ -1,11 +1,12 @@
 """Business definitions that several jobs share."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions import ColumnOrName
+from tillworks.functions.times import EPOCH, day_of
 from tillworks.operators.ranking import keep_first, keep_last
 from tillworks.operators.sequencing import Scan, Sequencer
 from tillworks.sources.tables import read_table
@@ -41,6 +42,13 @@ def live_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "purchases").where(F.col("status") != "cancelled")
 
 
+def sales_period(spark: SparkSession, data_dir: str) -> tuple[date, date]:
+    """The first and the last day with a live purchase; some single day if there is none."""
+    day = day_of("placed_at")
+    first, last = live_purchases(spark, data_dir).agg(F.min(day), F.max(day)).first()
+    return first or EPOCH, last or EPOCH
+
+
 def account_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live purchases, without those of guests."""
     return live_purchases(spark, data_dir).where(F.col("account_id").isNotNull())
