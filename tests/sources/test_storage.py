@@ -66,14 +66,15 @@ def test_upserts_are_compacted_without_changing_the_table(spark, tmp_path, monke
     table.upsert(pairs(spark, (2, 3)), step=3)
     assert_same_rows(StoredTable(spark, str(tmp_path)).read(), [(1, 5), (2, 3)])
     assert table.notes == {"step": 3}
+    assert len(table.folders()) == 1
 
 
 @pytest.mark.parametrize("file_format", FORMAT_OPTIONS)
 @pytest.mark.parametrize("name", ["products", "shop_events"])
 def test_exports_keep_every_column_exactly(spark, odd_dir, tmp_path, name, file_format):
     rows = read_table(spark, odd_dir, name)
-    export_table(rows, str(tmp_path), file_format)
-    assert_same_rows(read_export(spark, str(tmp_path), file_format, rows.schema), rows)
+    export_table(rows, f"{tmp_path}/export", file_format)
+    assert_same_rows(read_export(spark, f"{tmp_path}/export", file_format, rows.schema), rows)
 
 
 def test_scratch_tables_go_to_the_shared_folder(spark):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.chunks import map_chunks
 from tillworks.operators.lookup import lookup
-from tillworks.sources.workspace import materialize, materialize_counted
+from tillworks.sources.workspace import materialize, materialize_counted, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,7 +26,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, merges = materialize(_simplify(edges)), []
     while True:
         merges.append(materialize(_new_ids(edges)))
-        edges, n_edges = materialize_counted(_contract(edges, merges[-1]))
+        contracted, n_edges = materialize_counted(_contract(edges, merges[-1]))
+        release(edges)
+        edges = contracted
         if not n_edges:
             break
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.slicing import Slicer
-from tillworks.sources.workspace import materialize_counted, materialize_measured
+from tillworks.sources.workspace import materialize_counted, materialize_measured, release
 
 # Iterations between two writes of the scores, at each of which convergence is tested.
 STEPS_PER_CHECK = 6
@@ -36,7 +36,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     # Partitioned once, with hubs spread over slices, so that steps shuffle only scores.
     flows = hubs.assign(_flows(edges, nodes, damping)).repartition(*hubs.slice_key)
     flows = flows.sortWithinPartitions(*hubs.slice_key).persist()
-    base = 1 - damping
+    base, stored = 1 - damping, []
     try:
         # Spark relies on the partitioning of a cached table only once that table is filled.
         flows.count()
@@ -49,6 +49,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
                 passed_on=F.sum(F.when(F.col("out_weight") > 0, F.col("score") * damping)),
                 moved=F.max("moved"),
             )
+            release(*stored)
+            stored = [scores]
             # Scaling the scores to a sum of 1 can double their error.
             if measured["moved"] <= base * tolerance / (2 + tolerance):
                 share = F.col("score") / measured["total"]

@@ -32,6 +32,7 @@ def merge_account_updates(
     if not table.exists:
         table.replace(_from_snapshot(read_table(spark, data_dir, "accounts")))
     table.replace(_merge(table.read(), read_table(spark, data_dir, "account_updates")))
+    table.purge()
     outcome = (
         F.when(F.col("snapshot").isNull(), "inserted")
         .when(F.col("snapshot") != F.struct(*PROFILE), "updated")

@@ -1,10 +1,15 @@
 """Export a table as Parquet, ORC, CSV or JSON lines so that it reads back without loss."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
-from tillworks.sources.store import StoredTable
+from tillworks.sources.folders import Folder
+
+# Earlier exports are kept in this folder, beside the current one and hidden from Spark's readers.
+SUPERSEDED = "_superseded"
 
 # Spark's default for text formats stops at milliseconds.
 _MICROSECONDS = {
@@ -20,31 +25,35 @@ FORMAT_OPTIONS = {
 
 
 def export_table(rows: DataFrame, path: str, file_format: str) -> None:
-    """Replace the export at ``path`` with ``rows``.
+    """Make ``path`` a plain folder of files that holds ``rows`` and nothing else.
+
+    The files appear together once all are written. An earlier export is kept under ``SUPERSEDED``.
 
     In CSV, a cell that holds text or a nested value holds its JSON. That keeps null apart from
     empty text, and keeps line breaks out of the file, so large files can be split when read.
     """
     if file_format == "csv":
         rows = rows.withColumns({field.name: _to_cell(field) for field in _json_cells(rows.schema)})
-    _export(rows.sparkSession, path, file_format).replace(rows)
+    parent, _, name = path.rstrip("/").rpartition("/")
+    folder, version = Folder(rows.sparkSession, parent), f"{name}-{uuid4().hex}"
+    rows.write.save(f"{parent}/_draft-{version}", file_format, **FORMAT_OPTIONS[file_format])
+    if folder.holds(name):
+        Folder(rows.sparkSession, f"{parent}/{SUPERSEDED}").create()
+        folder.rename(name, f"{SUPERSEDED}/{version}")
+    folder.rename(f"_draft-{version}", name)
 
 
 def read_export(spark: SparkSession, path: str, file_format: str, schema: StructType) -> DataFrame:
     """Read what ``export_table`` wrote, as the declared ``schema``."""
-    export = _export(spark, path, file_format)
+    reader = spark.read.options(**FORMAT_OPTIONS[file_format])
     if file_format != "csv":
-        return export.read(schema)
+        return reader.load(path, file_format, schema)
     encoded = _json_cells(schema)
     cells = [
         StructField(field.name, StringType()) if field in encoded else field for field in schema
     ]
     decoded = {field.name: _from_cell(field) for field in encoded}
-    return export.read(StructType(cells)).withColumns(decoded)
-
-
-def _export(spark: SparkSession, path: str, file_format: str) -> StoredTable:
-    return StoredTable(spark, path, file_format=file_format, options=FORMAT_OPTIONS[file_format])
+    return reader.load(path, file_format, StructType(cells)).withColumns(decoded)
 
 
 def _json_cells(schema: StructType) -> list[StructField]:

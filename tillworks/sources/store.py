@@ -12,7 +12,7 @@ twice. A table has one writer at a time.
 
 import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
@@ -52,15 +52,11 @@ class StoredTable:
         path: str,
         partition_by: Sequence[str] = (),
         rebalance: bool = True,
-        file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
     ):
         self.path = path
         self._spark = spark
         self._partition_by = list(partition_by)
         self._rebalance = rebalance
-        self._file_format = file_format
-        self._options = dict(options or {})
         self._data = Folder(spark, f"{path}/data")
         self._commits = Folder(spark, f"{path}/commits")
         self._written: set[str] = set()
@@ -69,22 +65,29 @@ class StoredTable:
 
     @property
     def exists(self) -> bool:
-        """Whether any write has been committed."""
-        return self._head.version > 0
+        """Whether any rows have been committed."""
+        return self._head.schema is not None
 
     @property
     def notes(self) -> Mapping[str, Any]:
         """The latest value of every note committed so far."""
         return self._head.notes
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """The current version, with the schema it was written with unless one is given."""
-        if not self.exists:
-            raise FileNotFoundError(f"no table has been committed at {self.path}")
-        schema = schema or StructType.fromJson(self._head.schema)
-        folders = [f"{self.path}/data/{segment}" for segment in self._head.segments]
-        reader = self._spark.read.options(basePath=f"{self.path}/data", **self._options)
-        return reader.load(folders, self._file_format, schema).select(*schema.names)
+    def read(self) -> DataFrame:
+        """The current version."""
+        return self._read(list(self._head.segments))
+
+    def read_newest(self) -> DataFrame:
+        """The rows of the latest write alone."""
+        return self._read(list(self._head.segments)[-1:])
+
+    def folders(self) -> list[str]:
+        """The path of every segment on disk, whether current, outdated or never committed."""
+        return [f"{self.path}/data/{segment}" for segment in self._data.names()]
+
+    def annotate(self, **notes: Any) -> None:
+        """Commit notes without changing the rows."""
+        self._commit(self._head, notes)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table. They may be computed from its current version."""
@@ -105,20 +108,25 @@ class StoredTable:
             self._data.remove(segment)
         return [f"{self.path}/data/{segment}" for segment in sorted(outdated - self._written)]
 
+    def _read(self, segments: Sequence[str]) -> DataFrame:
+        if not self.exists:
+            raise FileNotFoundError(f"no table has been committed at {self.path}")
+        schema, data = StructType.fromJson(self._head.schema), f"{self.path}/data"
+        reader = self._spark.read.schema(schema).option("basePath", data)
+        return reader.parquet(*(f"{data}/{segment}" for segment in segments)).select(*schema.names)
+
     def _write(self, rows: DataFrame, kept: Mapping[str, int], notes: Mapping[str, Any]) -> None:
         segment = f"segment=s{uuid4().hex}"
         if self._partition_by and self._rebalance:
             # Gathers each partition into few files, while a large one is still split over tasks.
             rows = rows.hint("rebalance", *self._partition_by)
-        writer = rows.write.partitionBy(*self._partition_by).options(**self._options)
-        writer.save(f"{self.path}/data/{segment}", self._file_format)
+        rows.write.partitionBy(*self._partition_by).parquet(f"{self.path}/data/{segment}")
         self._written.add(segment)
-        head = Commit(
-            version=self._head.version + 1,
-            segments={**kept, segment: self._data.size(segment)},
-            schema=rows.schema.jsonValue(),
-            notes={**self.notes, **notes},
-        )
+        segments = {**kept, segment: self._data.size(segment)}
+        self._commit(Commit(segments=segments, schema=rows.schema.jsonValue()), notes)
+
+    def _commit(self, content: Commit, notes: Mapping[str, Any]) -> None:
+        head = replace(content, version=self._head.version + 1, notes={**self.notes, **notes})
         self._commits.publish_text(f"{head.version:010d}.json", json.dumps(asdict(head)))
         self._head = head
 
@@ -135,9 +143,9 @@ class UpsertTable(StoredTable):
         super().__init__(spark, path)
         self._combine = combine
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The current version, with one row per key."""
-        rows = super().read(schema)
+        rows = super().read()
         return self._combine(rows) if len(self._head.segments) > 1 else rows
 
     def upsert(self, rows: DataFrame, **notes: Any) -> None:
@@ -146,3 +154,4 @@ class UpsertTable(StoredTable):
         base, *changes = self._head.segments.values()
         if len(changes) >= MAX_SEGMENTS or sum(changes) >= max(base, MIN_COMPACTION_BYTES):
             self.replace(self.read())
+            self.purge()
