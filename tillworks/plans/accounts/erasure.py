@@ -1,6 +1,5 @@
 """Carry account deletions through stored tables."""
 
-import logging
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -11,9 +10,7 @@ from tillworks.plans.views import is_deletion, latest_updates
 from tillworks.session import side_by_side
 from tillworks.sources.store import StoredTable
 from tillworks.sources.tables import read_table
-from tillworks.sources.workspace import materialize, output_dir
-
-log = logging.getLogger(__name__)
+from tillworks.sources.workspace import materialize_measured, output_dir
 
 
 class Policy(NamedTuple):
@@ -32,7 +29,7 @@ POLICIES = {
 
 
 class ErasureIncomplete(RuntimeError):
-    """A stored table still names an erased account, or has lost a row that should have stayed."""
+    """Stored files may still name an erased account, or a row that should stay is lost."""
 
 
 def erase_deleted_accounts(
@@ -40,19 +37,30 @@ def erase_deleted_accounts(
 ) -> DataFrame:
     """Erase deleted accounts from stored copies of the tables, and count what that did to each.
 
-    The sources are left alone. Each table is rewritten in one commit together with its counts, so
-    a restart carries on where the job stopped. A later run erases the accounts deleted since and
-    adds to the counts.
+    The sources are left alone. A first copy is erased as it is written, so wherever the job stops,
+    no file names an erased account, and a restart finishes the work. A later run erases the
+    accounts deleted since and adds to the counts.
+
+    A run removes no files of another. If such files are outdated and may name erased accounts, the
+    job records them in the table's ``unfinished`` note and raises ``ErasureIncomplete`` with their
+    paths, on every run until their owner has removed them.
     """
     out_dir = output_dir(spark, out_dir)
     latest = latest_updates(read_table(spark, data_dir, "account_updates"))
-    erased = materialize(latest.where(is_deletion()).select("account_id"))
+    erased, measured = materialize_measured(
+        latest.where(is_deletion()).select("account_id"), digest=F.bit_xor(F.xxhash64("account_id"))
+    )
+    copies = {name: StoredTable(spark, f"{out_dir}/erased/{name}") for name in POLICIES}
 
     def report(name: str) -> dict[str, str | int]:
-        copy = StoredTable(spark, f"{out_dir}/erased/{name}")
-        if not copy.exists:
-            copy.replace(read_table(spark, data_dir, name), rows_deleted=0, rows_changed=0)
-        rows_after = erase(copy, erased, POLICIES[name])
+        copy = copies[name]
+        if copy.notes.get("erased_digest", "none yet") != measured["digest"]:
+            copy.annotate(erased_digest=measured["digest"], written_before=copy.folders())
+        rows = copy.read() if copy.exists else read_table(spark, data_dir, name)
+        rows_after = _store_erased(copy, rows, erased, POLICIES[name])
+        unfinished = [path for path in copy.purge() if path in copy.notes["written_before"]]
+        if unfinished != copy.notes.get("unfinished", []):
+            copy.annotate(unfinished=unfinished)
         return {
             "table_name": name,
             "rows_before": rows_after + copy.notes["rows_deleted"],
@@ -61,33 +69,39 @@ def erase_deleted_accounts(
             "rows_after": rows_after,
         }
 
-    return spark.createDataFrame(pa.Table.from_pylist(side_by_side(spark, report, POLICIES)))
+    reports = side_by_side(spark, report, POLICIES)
+    if paths := [path for copy in copies.values() for path in copy.notes.get("unfinished", [])]:
+        raise ErasureIncomplete(f"remove these outdated folders and run again: {' '.join(paths)}")
+    return spark.createDataFrame(pa.Table.from_pylist(reports))
 
 
-def erase(table: StoredTable, erased: DataFrame, policy: Policy) -> int:
-    """Apply ``policy`` for the accounts in ``erased``, verify it, and return the rows left."""
-    n_rows, n_deleted, n_changed = _tally(table.read(), erased, policy)
-    if n_deleted or n_changed:
+def _store_erased(table: StoredTable, rows: DataFrame, erased: DataFrame, policy: Policy) -> int:
+    """Make ``table`` hold ``rows`` with the policy applied, verify it, and count the rows left."""
+    n_rows, n_deleted, n_changed = _tally(rows, erased, policy)
+    if n_deleted or n_changed or not table.exists:
         table.replace(
-            _without(table.read(), erased, policy),
+            _without(rows, erased, policy),
             rows_deleted=table.notes.get("rows_deleted", 0) + n_deleted,
             rows_changed=table.notes.get("rows_changed", 0) + n_changed,
         )
         if _tally(table.read(), erased, policy) != (n_rows - n_deleted, 0, 0):
             raise ErasureIncomplete(table.path)
-    for leftover in table.purge():
-        log.warning("%s is from an earlier run and may name erased accounts: remove it", leftover)
     return n_rows - n_deleted
 
 
 def _flag(rows: DataFrame, erased: DataFrame, policy: Policy) -> DataFrame:
-    """Add the booleans ``_delete`` and ``_blank``."""
+    """Add the booleans ``_delete`` and ``_blank``. Rows without an account go round the join."""
     for flag, column in {"_delete": policy.delete, "_blank": policy.blank}.items():
-        if column:
-            matched = rows.join(erased.toDF(flag), F.col(column) == F.col(flag), "left")
-            rows = matched.withColumn(flag, F.col(flag).isNotNull())
-        else:
-            rows = rows.withColumn(flag, F.lit(False))
+        unflagged = rows.withColumn(flag, F.lit(False))
+        if not column:
+            rows = unflagged
+            continue
+        rows = (
+            rows.dropna(subset=column)
+            .join(erased.toDF(flag), F.col(column) == F.col(flag), "left")
+            .withColumn(flag, F.col(flag).isNotNull())
+            .union(unflagged.where(F.col(column).isNull()))
+        )
     return rows
 
 
