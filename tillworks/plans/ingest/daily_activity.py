@@ -11,7 +11,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.times import day_of, midnight
+from tillworks.functions.times import (
+    EPOCH,
+    MICROS_PER_DAY,
+    day_of,
+    epoch_micros,
+    from_epoch_micros,
+    midnight,
+)
 from tillworks.operators.ranking import keep_last
 from tillworks.plans.views import shop_events, unique_events
 from tillworks.sources.store import StoredTable, UpsertTable
@@ -27,20 +34,15 @@ def refresh_daily_activity(
     out_dir: str | None = None,
     increment_starts: Sequence[date] = INCREMENT_STARTS,
 ) -> DataFrame:
-    """Load the log in increments by arrival, skipping finished ones, and return the daily table.
+    """Load what has arrived since the last run, increment by increment, and return the daily table.
 
     A late event corrects the day on which it happened, so the counts always equal those of one pass
-    over everything loaded so far.
+    over everything loaded so far. Progress is the latest arrival time loaded, so the log may grow,
+    in order of arrival, and increments may be added between runs.
     """
     activity = DailyActivity(spark, output_dir(spark, out_dir))
-    bounds = [None, *increment_starts, None]
-    for increment, (start, end) in enumerate(zip(bounds, bounds[1:]), start=1):
-        events = shop_events(spark, data_dir)
-        if start:
-            events = events.where(F.col("received_at") >= midnight(start))
-        if end:
-            events = events.where(F.col("received_at") < midnight(end))
-        activity.apply(increment, events)
+    for increment, end in enumerate([*sorted(increment_starts), None], start=1):
+        activity.load(shop_events(spark, data_dir), increment, end)
     return activity.read()
 
 
@@ -52,26 +54,42 @@ class DailyActivity:
         self._days = UpsertTable(
             spark,
             f"{out_dir}/daily_activity",
-            combine=lambda days: keep_last(days, ["event_day"], ["last_increment"]),
+            # A day is recounted only when it gains events.
+            combine=lambda days: keep_last(days, ["event_day"], ["n_events"]),
         )
 
     def read(self) -> DataFrame:
         """The table as it stands."""
         return self._days.read()
 
-    def apply(self, increment: int, events: DataFrame) -> None:
-        """Take in one increment. Numbers must rise; one that was applied before changes nothing."""
-        if self._visitors.notes.get("increment", 0) < increment:
-            self._visitors.append(_visitors(events, increment), increment=increment)
-        if self._days.notes.get("increment", 0) < increment:
-            self._days.upsert(self._recount(events), increment=increment)
-
-    def _recount(self, events: DataFrame) -> DataFrame:
-        # At most one row per day of the calendar. Spark prunes the other partitions with it.
-        touched = events.select(day_of("event_time").alias("event_day")).distinct()
+    def load(self, events: DataFrame, increment: int, end: date | None) -> None:
+        """Take in the events that arrived after all loaded so far, and before ``end`` if given."""
+        self._finish_load()
+        if (loaded := self._days.notes.get("latest_arrival")) is not None:
+            if end and (end - EPOCH).days * MICROS_PER_DAY <= loaded:
+                return
+            events = events.where(F.col("received_at") > from_epoch_micros(F.lit(loaded)))
+        if end:
+            events = events.where(F.col("received_at") < midnight(end))
+        n_loads = self._visitors.notes.get("n_loads", 0) + 1
+        self._visitors.append(_visitors(events, increment), n_loads=n_loads)
+        self._finish_load()
+
+    def _finish_load(self) -> None:
+        """Recount the days of the newest visitors, unless that has been done."""
+        n_loads = self._visitors.notes.get("n_loads", 0)
+        if self._days.notes.get("n_loads", 0) == n_loads:
+            return
+        # At most one number per day of the calendar.
+        touched = F.collect_set(F.unix_date("event_day"))
+        days, latest = self._visitors.read_newest().agg(touched, F.max("latest_arrival")).first()
+        progress = {} if latest is None else {"latest_arrival": latest}
+        self._days.upsert(self._recount(days), n_loads=n_loads, **progress)
+
+    def _recount(self, days: list[int]) -> DataFrame:
         return (
             self._visitors.read()
-            .join(F.broadcast(touched), "event_day")
+            .where(F.unix_date("event_day").isin(days))
             .groupBy("event_day")
             .agg(
                 F.sum("n_events").alias("n_events"),
@@ -84,12 +102,16 @@ class DailyActivity:
 
 
 def _visitors(events: DataFrame, increment: int) -> DataFrame:
-    # Copies share their arrival time, so they never straddle two increments.
+    # Copies share their arrival time, so they never straddle two loads.
     is_purchase = (F.col("event_type") == "purchase").alias("is_purchase")
     event_day = day_of("event_time").alias("event_day")
     return (
-        unique_events(events, event_day, "device_id", "account_id", is_purchase)
+        unique_events(events, event_day, "device_id", "account_id", "received_at", is_purchase)
         .groupBy("event_day", "device_id", "account_id")
-        .agg(F.count("*").alias("n_events"), F.count_if("is_purchase").alias("n_purchases"))
+        .agg(
+            F.count("*").alias("n_events"),
+            F.count_if("is_purchase").alias("n_purchases"),
+            epoch_micros(F.max("received_at")).alias("latest_arrival"),
+        )
         .withColumn("increment", F.lit(increment))
     )
