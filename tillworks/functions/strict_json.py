@@ -38,13 +38,20 @@ def member(members: ColumnOrName, key: str) -> Column:
 
 def member_types(members: ColumnOrName) -> Column:
     """An array of ``(key, type)`` with each key once, typed by its last value."""
-    keys, values = F.reverse(F.map_keys(members)), F.reverse(F.map_values(members))
 
-    def describe(key: Column) -> Column:
-        value = F.element_at(values, F.array_position(keys, key).cast("int"))
-        return F.struct(as_string(key).alias("key"), type_of(value).alias("type"))
+    def describe(entry: Column, place: Column) -> Column:
+        key, kind = as_string(entry["key"]), type_of(entry["value"])
+        return F.struct(key.alias("key"), place.alias("place"), kind.alias("type"))
 
-    return F.transform(F.array_distinct(keys), describe)
+    def last_of_each_key(ordered: Column) -> Column:
+        def is_last(entry: Column, at: Column) -> Column:
+            return ~entry["key"].eqNullSafe(F.get(ordered, at + 1)["key"])
+
+        return F.transform(F.filter(ordered, is_last), lambda entry: entry.dropFields("place"))
+
+    # Passing the sorted entries through a lambda has them computed once.
+    ordered = F.sort_array(F.transform(F.map_entries(members), describe))
+    return F.transform(F.array(ordered), last_of_each_key)[0]
 
 
 def type_of(value: ColumnOrName) -> Column:

@@ -30,21 +30,16 @@ def event_property_census(spark: SparkSession, data_dir: str) -> DataFrame:
     events = shop_events(spark, data_dir).where(F.col("props").isNotNull())
     invalid = F.array(F.struct(F.lit(None).alias("key"), F.lit("invalid").alias("type")))
     properties = F.coalesce(json.member_types("members"), invalid)
-    # Parsing is the costly part and most texts recur, so each distinct one is parsed only once.
+    # The texts are reduced to their keys and types before anything is shuffled.
+    parsed = events.withColumn("members", json.parse_object("props"))
     return (
-        unique_events(events, "event_type", "received_at", "props")
-        .groupBy("event_type", "props")
+        unique_events(parsed, "event_type", "received_at", properties.alias("properties"))
+        .select("*", F.inline_outer("properties").alias("prop_key", "json_type"))
+        .where(F.col("json_type").isNotNull())
+        .groupBy("event_type", "prop_key", "json_type")
         .agg(
             F.count("*").alias("n_events"),
             F.min("received_at").alias("first_seen"),
             F.max("received_at").alias("last_seen"),
         )
-        .withColumn("members", json.parse_object("props"))
-        .select("*", F.inline(properties).alias("prop_key", "json_type"))
-        .groupBy("event_type", "prop_key", "json_type")
-        .agg(
-            F.sum("n_events").alias("n_events"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
     )
