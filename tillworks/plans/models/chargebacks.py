@@ -65,15 +65,17 @@ def _features() -> dict[str, Column]:
 def _described_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     notices = read_table(spark, data_dir, "payments")
     attempts = first_deliveries(notices).where(is_attempt())
-    is_card_decline = (F.col("kind") == "decline") & F.col("card_ref").isNotNull()
+    by_card = F.col("card_ref").isNotNull()
     warning = Reach(
         F.col("paid_at") + timedelta(microseconds=1),
         F.col("paid_at") + DECLINE_MEMORY,
-        {"recent_declines": is_card_decline.cast("int")},
+        {"recent_declines": (F.col("kind") == "decline").cast("int")},
     )
     features = (feature.alias(name) for name, feature in _features().items())
+    cards, sample = attempts.where(by_card), notices.where(by_card)
     return (
-        range_sums(attempts, ["card_ref"], "paid_at", "payment_id", [warning], like=notices)
+        range_sums(cards, ["card_ref"], "paid_at", "payment_id", [warning], like=sample)
+        .unionByName(attempts.where(~by_card).withColumn("recent_declines", F.lit(0)))
         .where(F.col("kind") == "capture")
         .join(read_table(spark, data_dir, "purchases"), "purchase_id", "left")
         .select("payment_id", "paid_at", "chargeback", *features)

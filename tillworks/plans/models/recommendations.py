@@ -16,6 +16,7 @@ from tillworks.operators.ranking import top_k
 from tillworks.operators.sequencing import Sequencer, running_count
 from tillworks.plans.sales.baskets import basket_contents, directed_pairs
 from tillworks.plans.views import sold_lines
+from tillworks.session import shuffle_partitions
 from tillworks.sources.tables import read_table
 from tillworks.sources.workspace import materialize, materialize_counted
 
@@ -81,8 +82,14 @@ def _heads_of_lists(owned: DataFrame, lists: DataFrame, n_entries: int, n_wanted
         .scan(lists, {"rank": running_count()})
         .withColumn("page", _page_of("rank"))
     )
+    # Everyone reads the list without a seed, so it is dealt into lanes: more for its short pages.
+    page_size = F.pow(2, F.col("page") - 1)
+    n_lanes = F.ceil(shuffle_partitions(owned.sparkSession) * n_wanted / page_size)
+    n_lanes = F.when(F.col("seed").isNull(), n_lanes).otherwise(1)
+    requests = requests.withColumn("lane", F.pmod(F.xxhash64("account_id"), n_lanes))
+    pages = pages.withColumn("lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
     return (
-        lookup(requests, pages, ["seed", "page"])
+        lookup(requests, pages, ["seed", "page", "lane"])
         .where(F.col("rank") <= F.col("depth"))
         .select("account_id", "product_id", "score")
     )
