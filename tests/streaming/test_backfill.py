@@ -1,7 +1,9 @@
 """A backfill delivers every row once, in portions of bounded size, and can be resumed."""
 
+from datetime import timedelta
 from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,10 +14,13 @@ from tillworks.plans.backfills.streams import stream_hourly_counts, stream_parce
 from tillworks.plans.expected import expected_sql
 from tillworks.plans.views import shop_events
 from tillworks.sources.feeds import END_OF_FEED, Feed
+from tillworks.sources.tables import read_table
 from tillworks.streaming import backfill as backfills
+from tillworks.streaming import live
 from tillworks.streaming.backfill import Archive, backfill
 from tillworks.streaming.event_time import is_on_time
 from tillworks.streaming.runner import catch_up, to_function
+from tillworks.streaming.traffic import hourly_counts
 
 
 class Stopped(Exception):
@@ -40,7 +45,39 @@ def test_batches_are_bounded_and_in_order_of_arrival(spark, sample_dir, monkeypa
     assert all(end < start for (_, _, end), (_, start, _) in pairwise(batches))
 
 
-def test_a_stopped_backfill_carries_on_and_repeats_nothing(spark, odd_dir, tmp_path):
+def test_unequal_archives_advance_in_step(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(backfills, "ROWS_PER_PARTITION", 20)
+    purchases = read_table(spark, sample_dir("sf0.01"), "purchases").where("purchase_id % 4 = 0")
+    notices = read_table(spark, sample_dir("sf0.01"), "payments")
+    reached = []
+
+    def job(*streams, out_dir):
+        feeds = (f"{out_dir}/backfill/job/feed-{number}" for number in range(2))
+        times = (
+            pq.read_table(feed)[name] for feed, name in zip(feeds, ["placed_at", "received_at"])
+        )
+        reached.append([max(column.drop_null().to_pylist()) for column in times])
+
+    backfill(job, [Archive(purchases, "placed_at"), Archive(notices)], str(tmp_path))
+    assert len(reached) >= 10
+    assert all(placed - paid < timedelta(days=1) for placed, paid in reached)
+
+
+def test_a_live_backlog_is_worked_off_in_whole_deliveries(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(live, "BYTES_PER_PARTITION", 1)
+    events = shop_events(spark, sample_dir("sf0.001"))
+    feed = Feed.of_rows(spark, f"{tmp_path}/feed", "shop_events")
+    for months in ["<= 1", "= 2", ">= 3"]:
+        feed.deliver(events.where(f"month(received_at) {months}").repartition(3))
+    feed.close()
+    result = live.work_off(spark, hourly_counts, [feed], str(tmp_path))
+    assert_matches_sql(result, expected_sql(stream_hourly_counts), sample_dir("sf0.001"))
+    assert len(list(tmp_path.glob("hourly_counts/checkpoint/sources/0/[0-9]"))) == 4
+
+
+def test_a_stopped_backfill_carries_on_and_repeats_nothing(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(backfills, "ROWS_PER_PARTITION", 150)
+
     def stop(feed):
         raise Stopped
 

@@ -1,5 +1,6 @@
 """Each stream, restarted between deliveries of odd rows, ends with the brute-force answer."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
@@ -7,11 +8,13 @@ import pytest
 
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plain_json import carrier_scan, parcel_states
-from tests.support.tables import first_notices, frame, once
+from tests.support.tables import first_notices, frame, once, write_tables
+from tillworks.plans.payments.velocity import card_velocity
 from tillworks.session import settings_applied
 from tillworks.sources.feeds import Feed
 from tillworks.sources.store import StoredTable
 from tillworks.streaming.carts import abandoned_carts
+from tillworks.streaming.declines import decline_bursts
 from tillworks.streaming.payments import purchase_payments, unique_payments
 from tillworks.streaming.traffic import device_sessions, hourly_counts, sliding_category_views
 from tillworks.streaming.upserts import current_accounts, parcel_status
@@ -238,6 +241,33 @@ def test_purchase_payments(spark, replay, odd_rows, tmp_path):
         assert state_rows(spark, tmp_path / "purchase_payments/checkpoint", joinSide=side) == 0
 
 
+def test_decline_bursts_are_those_of_card_velocity(spark, replay, tmp_path):
+    dice, declines = random.Random(1), []
+    for payment_id in range(60):
+        paid_at = datetime(2024, 3, 9, 16) + dice.randrange(60) * MINUTE
+        times = {"paid_at": paid_at, "received_at": paid_at + dice.choice([0, 0, 5, 70]) * HOUR}
+        card = dice.choice(["a", "a", "A", None])
+        declines.append({"payment_id": payment_id, "kind": "decline", "card_ref": card, **times})
+    notices = declines + [row | {"received_at": row["received_at"] + 9 * HOUR} for row in declines]
+
+    expected = []
+    for own in declines:
+        window = sorted(
+            row["received_at"]
+            for row in declines
+            if row["card_ref"] == own["card_ref"] is not None
+            and own["paid_at"] - 10 * MINUTE <= row["paid_at"] <= own["paid_at"]
+        )
+        if len(window) >= 5:
+            raised_at = max(own["received_at"], window[4])
+            expected.append((own["payment_id"], own["card_ref"], own["paid_at"], raised_at))
+    assert_same_rows(replay(decline_bursts, payments=notices), expected)
+    assert state_rows(spark, tmp_path / "decline_bursts/checkpoint") == 0
+    bursts = card_velocity(spark, write_tables(tmp_path, payments=notices)).where("is_burst")
+    assert expected
+    assert_same_rows(bursts.select("payment_id"), [row[:1] for row in expected])
+
+
 def test_current_accounts(spark, replay, odd_rows):
     def profile(row):
         return row["email"], row["country"], row["tier"]

@@ -4,7 +4,8 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
-from typing import Any, NamedTuple
+from types import UnionType
+from typing import Any, NamedTuple, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,8 @@ from tillworks.plans.registry import batch_jobs
 from tillworks.session import build_session
 from tillworks.sources.feeds import Feed
 from tillworks.sources.tables import read_table
-from tillworks.streaming import carts, payments, traffic, upserts
+from tillworks.streaming import carts, declines, payments, traffic, upserts
+from tillworks.streaming.live import work_off
 
 # The one feed that consists of text files. The others hold rows of the table they are named after.
 CARRIER_LINES = "carrier_lines"
@@ -35,6 +37,7 @@ STREAM_JOBS = {
         StreamJob(carts.abandoned_carts, ["shop_events"]),
         StreamJob(payments.unique_payments, ["payments"]),
         StreamJob(payments.purchase_payments, ["purchases", "payments"]),
+        StreamJob(declines.decline_bursts, ["payments"]),
         StreamJob(upserts.current_accounts, ["account_updates"], ["accounts"]),
         StreamJob(upserts.parcel_status, [CARRIER_LINES]),
     ]
@@ -95,9 +98,9 @@ def _run_batch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     parameters = inspect.signature(job).parameters
     arguments = {}
     for name, _, text in (assignment.partition("=") for assignment in options.set):
-        if name not in parameters or parameters[name].default in (None, inspect.Parameter.empty):
+        if name not in parameters or parameters[name].default is inspect.Parameter.empty:
             raise SystemExit(f"{options.job} has no parameter {name} to set")
-        arguments[name] = _parse(text, like=parameters[name].default)
+        arguments[name] = _parse(text, parameters[name].annotation)
     if options.out:
         if "out_dir" not in parameters:
             raise SystemExit(f"{options.job} keeps no stored table; use --save to write its result")
@@ -105,20 +108,22 @@ def _run_batch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return job(spark, options.data, **arguments)
 
 
-def _parse(text: str, like: Any) -> Any:
-    """Read a value of the same type as ``like``."""
-    if isinstance(like, tuple):
-        return tuple(_parse(part, like[0]) for part in text.split(","))
-    return date.fromisoformat(text) if isinstance(like, date) else type(like)(text)
+def _parse(text: str, kind: Any) -> Any:
+    """Read a value of an annotated type."""
+    if isinstance(kind, UnionType):
+        return _parse(text, get_args(kind)[0])
+    if get_args(kind):
+        return tuple(_parse(part, get_args(kind)[0]) for part in text.split(","))
+    return date.fromisoformat(text) if kind is date else kind(text)
 
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = STREAM_JOBS[options.job]
     if job.tables and not options.data:
         raise SystemExit(f"{options.job} reads {', '.join(job.tables)}, so it needs --data")
-    streams = (_feed(spark, f"{options.feeds}/{name}", name).stream() for name in job.feeds)
+    feeds = [_feed(spark, f"{options.feeds}/{name}", name) for name in job.feeds]
     tables = (read_table(spark, options.data, name) for name in job.tables)
-    return job.run(*streams, *tables, options.out)
+    return work_off(spark, job.run, feeds, options.out, *tables)
 
 
 def _feed(spark: SparkSession, path: str, name: str) -> Feed:

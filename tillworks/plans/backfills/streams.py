@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillworks.plans.views import carrier_lines, shop_events
 from tillworks.sources.tables import read_table
-from tillworks.streaming import carts, payments, traffic, upserts
+from tillworks.streaming import carts, declines, payments, traffic, upserts
 from tillworks.streaming.backfill import Archive, backfill
 
 # The log without its bulky columns, for the jobs that store no whole events.
@@ -66,6 +66,14 @@ def stream_purchase_payments(
     return backfill(payments.purchase_payments, [purchases, notices], out_dir)
 
 
+def stream_decline_bursts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Stream the provider's notices into an alert for each decline in a burst on one card."""
+    notices = Archive(read_table(spark, data_dir, "payments"))
+    return backfill(declines.decline_bursts, [notices], out_dir)
+
+
 def stream_account_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -9,8 +9,9 @@ from tillworks.operators.range_sums import Reach, range_sums
 from tillworks.plans.views import first_deliveries, is_attempt
 from tillworks.sources.tables import read_table
 
-# So many declines within ten minutes are a burst.
+# So many declines within this time are a burst.
 BURST_DECLINES = 5
+BURST_WINDOW = timedelta(minutes=10)
 
 
 def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +26,7 @@ def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = {"attempts_10m": F.lit(1), "declines_10m": is_decline.cast("int")}
     amounts = {"captured_24h_cents": F.when(~is_decline, F.col("amount_cents"))}
     reaches = [
-        Reach(paid_at, paid_at + timedelta(minutes=10), counts),
+        Reach(paid_at, paid_at + BURST_WINDOW, counts),
         Reach(paid_at, paid_at + timedelta(hours=24), amounts),
     ]
     return range_sums(

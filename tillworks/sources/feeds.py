@@ -1,5 +1,7 @@
 """Landing folders that producers deliver files to and streaming jobs read."""
 
+import re
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,21 +43,31 @@ class Feed:
         """A feed of text files, read into the column ``raw_line``."""
         return cls(spark, path, "raw_line STRING", "text")
 
-    def stream(self) -> DataFrame:
-        """The feed as a stream, which reads each file once."""
+    def stream(self, only: Sequence[str] | None = None) -> DataFrame:
+        """The feed as a stream, which reads each file once. ``only`` names deliveries to see."""
+        path = self._path
+        if only is not None:
+            names = (re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", name) for name in only or ["_none"])
+            path += f"/{{{','.join(names)}}}"
         reader = self._spark.readStream.options(**self._options)
-        return reader.load(self._path, self._file_format, self._schema)
+        return reader.load(path, self._file_format, self._schema)
+
+    def deliveries(self, since: int) -> list[tuple[int, int, str]]:
+        """The time in milliseconds, the bytes and the name of each delivery from ``since`` on."""
+        timed = ((self._folder.modified(name), name) for name in self._folder.names())
+        return [(time, self._folder.size(name), name) for time, name in timed if time >= since]
 
     def read(self) -> DataFrame:
         """Everything delivered so far."""
         rows = self._spark.read.load(self._path, self._file_format, self._schema, **self._options)
         return rows.where(~is_end_of_feed(rows)).drop(END_OF_FEED)
 
-    def deliver(self, rows: DataFrame) -> None:
-        """Add rows so that readers see all of them or none."""
-        name = f"delivery-{uuid4().hex}"
-        rows.write.save(f"{self._path}/_{name}", self._file_format)
-        self._folder.rename(f"_{name}", name)
+    def deliver(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add rows so that readers see all or none. Under one ``label`` that happens only once."""
+        draft, name = f"_draft-{uuid4().hex}", f"delivery-{label or uuid4().hex}"
+        if not self._folder.holds(name):
+            rows.write.save(f"{self._path}/{draft}", self._file_format)
+            self._folder.rename(draft, name)
 
     @property
     def has_backlog(self) -> bool:
@@ -71,21 +83,23 @@ class Feed:
         writer.save(f"{self._path}/{draft}", self._file_format)
         self._folder.rename(draft, _BACKLOG)
 
-    def deliver_next_portion(self) -> int:
-        """Deliver the backlog's first remaining portion, if any, and return how many are left."""
-        waiting = Folder(self._spark, f"{self._path}/{_BACKLOG}").names()
-        if not waiting:
-            return 0
-        first = min(waiting, key=lambda name: int(name.removeprefix("portion=")))
-        self._folder.rename(f"{_BACKLOG}/{first}", f"delivery-{uuid4().hex}")
-        return len(waiting) - 1
+    def waiting_portions(self) -> set[int]:
+        """The numbers of the backlog's portions that have not been delivered."""
+        names = Folder(self._spark, f"{self._path}/{_BACKLOG}").names()
+        return {int(name.removeprefix("portion=")) for name in names}
+
+    def deliver_portion(self, number: int) -> None:
+        """Deliver a portion of the backlog, if it is waiting."""
+        if self._folder.holds(f"{_BACKLOG}/portion={number}"):
+            self._folder.rename(f"{_BACKLOG}/portion={number}", f"delivery-{uuid4().hex}")
 
     def close(self) -> None:
         """Declare that nothing more will come, as at the end of a backfill.
 
         A watermark moves only with new rows, so without this the last windows stay open forever.
         """
-        self.deliver(self._spark.range(1, numPartitions=1).select(F.lit(True).alias(END_OF_FEED)))
+        marker = self._spark.range(1, numPartitions=1).select(F.lit(True).alias(END_OF_FEED))
+        self.deliver(marker, "end")
 
 
 def is_end_of_feed(rows: DataFrame) -> Column:

@@ -39,6 +39,10 @@ class Folder:
         """Bytes held by an entry and everything below it."""
         return self._fs.getContentSummary(self._entry(name)).getLength()
 
+    def modified(self, name: str) -> int:
+        """When an entry was last written, in milliseconds since 1970."""
+        return self._fs.getFileStatus(self._entry(name)).getModificationTime()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._entry(name))

@@ -2,14 +2,16 @@
 
 A stream holds state for every row of a batch until the batch is over, so an archive cannot be one
 batch. It is cut by arrival time into portions of bounded size, in a single pass, and the job
-catches up after each of them.
+catches up after each of them. All archives of a job are cut at the same times, so none runs ahead
+and piles up in the state of a join.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.times import epoch_seconds
@@ -19,8 +21,6 @@ from tillworks.sources.workspace import output_dir
 
 # A portion brings each partition of the state about this many rows.
 ROWS_PER_PARTITION = 250_000
-# Even a trial on a small archive should show that the job's state survives a restart.
-MIN_PORTIONS = 2
 
 
 class Archive(NamedTuple):
@@ -47,12 +47,22 @@ def backfill(
         _feed(archive, f"{out_dir}/backfill/{job.__name__}/feed-{number}")
         for number, archive in enumerate(archives)
     ]
+    if unfilled := [pair for pair in zip(feeds, archives) if not pair[0].has_backlog]:
+        ends = _portion_ends(archives)
+        for feed, archive in unfilled:
+            second = epoch_seconds(archive.arrival)
+            earlier = (F.when(second <= end, number) for number, end in enumerate(ends))
+            feed.set_backlog(archive.rows, F.coalesce(*earlier, F.lit(len(ends))))
 
     def catch_up() -> DataFrame:
         return job(*(feed.stream() for feed in feeds), **tables, out_dir=out_dir)
 
-    while sum(feed.deliver_next_portion() for feed in feeds):
-        catch_up()
+    waiting = sorted(set().union(*(feed.waiting_portions() for feed in feeds)))
+    for number in waiting:
+        for feed in feeds:
+            feed.deliver_portion(number)
+        if number != waiting[-1]:
+            catch_up()
     for feed, archive in zip(feeds, archives):
         if not archive.as_text:
             feed.close()
@@ -60,22 +70,16 @@ def backfill(
 
 
 def _feed(archive: Archive, path: str) -> Feed:
-    rows, spark = archive.rows, archive.rows.sparkSession
     if archive.as_text:
-        feed = Feed.of_lines(spark, path)
-    else:
-        feed = Feed.of_rows(spark, path, rows.schema.toDDL())
-    if not feed.has_backlog:
-        feed.set_backlog(rows, _portion(rows, archive.arrival))
-    return feed
-
-
-def _portion(rows: DataFrame, arrival: str) -> Column:
-    """A row's portion. It never falls as arrival time rises."""
-    portion_rows = ROWS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    n_portions = max(ceil(rows.count() / portion_rows), MIN_PORTIONS)
-    second = epoch_seconds(arrival)
+        return Feed.of_lines(archive.rows.sparkSession, path)
+    return Feed.of_rows(archive.rows.sparkSession, path, archive.rows.schema.toDDL())
+
+
+def _portion_ends(archives: Sequence[Archive]) -> list[float]:
+    """The last second of every portion but the final one."""
+    seconds = (rows.select(epoch_seconds(arrival).alias("second")) for rows, arrival, _ in archives)
+    seconds = reduce(DataFrame.union, seconds)
+    portion_rows = ROWS_PER_PARTITION * shuffle_partitions(seconds.sparkSession)
+    n_portions = ceil(seconds.count() / portion_rows)
     shares = [number / n_portions for number in range(1, n_portions)]
-    ends = rows.select(second.alias("second")).approxQuantile("second", shares, 0.05 / n_portions)
-    earlier = (F.when(second <= end, number) for number, end in enumerate(ends))
-    return F.coalesce(*earlier, F.lit(len(ends)))
+    return seconds.approxQuantile("second", shares, 0.05 / n_portions) if shares else []

@@ -9,7 +9,6 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tillworks.functions.times import from_epoch_micros
 from tillworks.operators.chunks import map_chunks
-from tillworks.session import shuffle_partitions
 from tillworks.streaming import cart_state
 from tillworks.streaming.event_time import (
     EVENT_DISORDER,
@@ -18,13 +17,13 @@ from tillworks.streaming.event_time import (
     with_instant,
     with_watermark,
 )
-from tillworks.streaming.runner import catch_up_table, pinned
+from tillworks.streaming.runner import catch_up_table
 
 CART_EXPIRY = timedelta(hours=2)
 
-# State is kept per shard of devices. A call into Python costs as much as updating a thousand
-# carts, so one call per device would take nearly all of the time.
-SHARDS_PER_PARTITION = 16
+# State is kept per shard of 2^8 neighbouring device ids. More devices make more shards, never a
+# larger one, while a call into Python, which costs as much as many carts, is still shared.
+SHARD_BITS = 8
 
 
 def abandoned_carts(events: DataFrame, out_dir: str) -> DataFrame:
@@ -33,8 +32,6 @@ def abandoned_carts(events: DataFrame, out_dir: str) -> DataFrame:
     Additions and removals apply in event time, whatever order they arrive in, and a purchase
     empties the cart. Copies of an event change nothing, so they need no state of their own.
     """
-    spark, path = events.sparkSession, f"{out_dir}/abandoned_carts"
-    n_shards = pinned(spark, path, "n_shards", SHARDS_PER_PARTITION * shuffle_partitions(spark))
     expiry = CART_EXPIRY // timedelta(microseconds=1)
     # Cut down before the shuffle as well, so that a crawler cannot flood its shard.
     compacted = map_chunks(
@@ -42,7 +39,7 @@ def abandoned_carts(events: DataFrame, out_dir: str) -> DataFrame:
     )
     carts = (
         with_watermark(compacted.withColumn(INSTANT, F.timestamp_micros("at")), EVENT_DISORDER)
-        .withColumn("shard", F.pmod(F.xxhash64("device_id"), n_shards))
+        .withColumn("shard", F.shiftright("device_id", SHARD_BITS))
         .groupBy("shard")
         .applyInPandasWithState(
             partial(cart_state.update_shard, expiry=expiry),
@@ -53,7 +50,7 @@ def abandoned_carts(events: DataFrame, out_dir: str) -> DataFrame:
         )
         .withColumn("last_event_at", from_epoch_micros("last_event_at"))
     )
-    return catch_up_table(carts, path)
+    return catch_up_table(carts, f"{out_dir}/abandoned_carts")
 
 
 def _cart_actions(events: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The stream of payment notices, freed of redeliveries and matched with purchases."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -7,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillworks.functions.numbers import int_div
-from tillworks.plans.views import first_deliveries
 from tillworks.sources.feeds import END_OF_FEED, Feed, is_end_of_feed
+from tillworks.sources.workspace import materialize_measured, release
 from tillworks.streaming.event_time import INSTANT, with_instant, with_watermark
 from tillworks.streaming.runner import catch_up, catch_up_table, to_function, to_table
 
@@ -21,11 +22,15 @@ MAX_CAPTURE_DELAY = timedelta(hours=2)
 _PAYMENT = ["payment_id", "purchase_id", "paid_at", "received_at", "kind", "amount_cents"]
 
 
+def is_overdue() -> Column:
+    """Whether a notice took too long to be used."""
+    return F.col("received_at") > F.col("paid_at") + MAX_NOTICE_DELAY
+
+
 def unique_payments(notices: DataFrame, out_dir: str) -> DataFrame:
     """Each payment once, as first delivered. Overdue notices go to ``overdue_payments``."""
-    is_overdue = F.col("received_at") > F.col("paid_at") + MAX_NOTICE_DELAY
-    payments, sink = _first_deliveries(notices, ~is_overdue, f"{out_dir}/unique_payments")
-    overdue = notices.where(is_overdue).drop(END_OF_FEED)
+    payments, sink = first_notices(notices, ~is_overdue(), f"{out_dir}/unique_payments")
+    overdue = notices.where(is_overdue()).drop(END_OF_FEED)
     catch_up(notices.sparkSession, sink, to_table(overdue, f"{out_dir}/overdue_payments"))
     return payments.read()
 
@@ -34,7 +39,7 @@ def purchase_payments(purchases: DataFrame, notices: DataFrame, out_dir: str) ->
     """Each purchase with every capture made within the hour, or with nulls once none can come."""
     paid_at = F.col("paid_at")
     is_prompt = F.col("received_at").between(paid_at, paid_at + MAX_CAPTURE_DELAY)
-    captures, sink = _first_deliveries(
+    captures, sink = first_notices(
         notices, (F.col("kind") == "capture") & is_prompt, f"{out_dir}/prompt_captures"
     )
     catch_up(notices.sparkSession, sink)
@@ -63,27 +68,37 @@ def purchase_payments(purchases: DataFrame, notices: DataFrame, out_dir: str) ->
     return catch_up_table(joined, f"{out_dir}/purchase_payments")
 
 
-def _first_deliveries(notices: DataFrame, keep: Column, path: str) -> tuple[Feed, DataStreamWriter]:
+def first_notices(
+    notices: DataFrame, keep: Column, path: str, columns: Sequence[str] = _PAYMENT
+) -> tuple[Feed, DataStreamWriter]:
     """A feed of the earliest kept notice of each payment, and the sink that fills it.
 
-    The stored payments are the memory of what was passed on. Streaming deduplication would keep an
-    arbitrary notice of a batch rather than the earliest, and would either grow without end or
-    forget. This also makes a replayed batch harmless.
+    Keyed state on disk counts every payment's notices and forgets none, so a batch looks up its own
+    ids and reads nothing else of the past. A payment is new if all its notices so far are in the
+    batch. Streaming deduplication would keep any notice of a batch rather than the earliest.
     """
-    schema = notices.select(_PAYMENT).schema.toDDL()
+    schema = notices.select(*columns).schema.toDDL()
     feed = Feed.of_rows(notices.sparkSession, f"{path}/data", schema)
+    ranked = F.struct("received_at", F.struct(*columns).alias("notice")).alias("ranked")
+    is_end = is_end_of_feed(notices)
+    arrivals = notices.where(is_end | keep).select("payment_id", is_end.alias("is_end"), ranked)
+    counts = arrivals.groupBy("payment_id").agg(F.count("*").alias("n_ever"))
 
     def pass_on(batch: DataFrame, batch_no: int) -> None:
-        is_end = is_end_of_feed(batch)
-        lowest, highest, ended = batch.agg(
-            F.min("payment_id"), F.max("payment_id"), F.bool_or(is_end)
-        ).first()
-        if lowest is not None:
-            # Ids mostly rise with time, so the range lets Parquet skip nearly all older files.
-            known = feed.read().where(F.col("payment_id").between(lowest, highest))
-            firsts = first_deliveries(batch.where(~is_end).select(_PAYMENT))
-            feed.deliver(firsts.join(known, "payment_id", "left_anti"))
-        if ended:
+        payments, found = materialize_measured(
+            batch.groupBy("payment_id").agg(
+                F.min("ranked").alias("first"),
+                (F.count("ranked") == F.max("n_ever")).alias("is_new"),
+                F.bool_or("is_end").alias("is_end"),
+            ),
+            ended=F.bool_or("is_end"),
+        )
+        feed.deliver(
+            payments.where("is_new AND NOT is_end").select("first.notice.*"), str(batch_no)
+        )
+        if found["ended"]:
             feed.close()
+        release(payments)
 
-    return feed, to_function(notices.where(is_end_of_feed(notices) | keep), path, pass_on)
+    both = arrivals.unionByName(counts, allowMissingColumns=True)
+    return feed, to_function(both, path, pass_on).outputMode("update")
