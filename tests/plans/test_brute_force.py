@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import pairwise
+from math import log
 from statistics import fmean
 
 import numpy as np
@@ -14,11 +15,12 @@ from tests.support.graphs import components_of, solve_pagerank
 from tests.support.plain_json import carrier_scan, json_object, json_type
 from tests.support.tables import first_notices, once, table_rows, write_tables
 from tillworks.plans.accounts.identity import identity_groups
+from tillworks.plans.catalogue.search import search_catalogue
 from tillworks.plans.expected import expected_sql
 from tillworks.plans.ingest.carrier_scans import load_carrier_csv, load_carrier_json
 from tillworks.plans.payments.rings import payment_rings
 from tillworks.plans.quality.profiles import event_property_census
-from tillworks.plans.shipping.transit import parcel_transit_times
+from tillworks.plans.shipping.transit import order_to_door_times, parcel_transit_times
 from tillworks.plans.traffic.interest import product_pagerank, search_term_report
 
 
@@ -101,7 +103,9 @@ def test_payment_rings(spark, any_dir):
     assert_same_rows(payment_rings(spark, any_dir), expected)
 
 
-def test_parcel_transit_times(spark, any_dir):
+@pytest.fixture
+def parcels(any_dir):
+    """The time of each parcel's first scan with each status."""
     scans = [row[1:4] for row in rows_of(run_sql(expected_sql(load_carrier_csv), any_dir))] + [
         carrier_scan(line["raw_line"])[:3]
         for line in table_rows(any_dir, "carrier_feed")
@@ -110,6 +114,59 @@ def test_parcel_transit_times(spark, any_dir):
     parcels = defaultdict(dict)
     for tracking_no, time, status in sorted(scan for scan in scans if scan[0]):
         parcels[tracking_no].setdefault(status, time)
+    return parcels
+
+
+def test_order_to_door_times(spark, any_dir, parcels):
+    picks, labels, expected = defaultdict(list), defaultdict(set), []
+    for move in table_rows(any_dir, "stock_moves"):
+        if move["kind"] == "pick" and move["units"] > 0:
+            picks[move["purchase_id"]].append(move["moved_at"])
+    for label in table_rows(any_dir, "shipments"):
+        labels[label["purchase_id"]] |= {(label["tracking_no"] or "").strip(" ")} - {""}
+    for purchase in table_rows(any_dir, "purchases"):
+        key, placed = purchase["purchase_id"], purchase["placed_at"]
+        arrivals = [parcels[number].get("delivered") for number in labels[key]]
+        picked = max(picks[key], default=None)
+        delivered = max(arrivals, default=None) if all(arrivals) else None
+        spans = [(placed, picked), (picked, delivered), (placed, delivered)]
+        hours = [a and b and (b - a) / timedelta(hours=1) for a, b in spans]
+        counts = len(arrivals), sum(map(bool, arrivals))
+        if purchase["status"] != "cancelled":
+            expected.append((key, placed, picked, delivered, *counts, *hours))
+    assert any(row[3] for row in expected)
+    assert_same_rows(order_to_door_times(spark, any_dir), expected)
+
+
+def test_search_catalogue(spark, any_dir, events):
+    def words(*texts):
+        return Counter(re.findall(r"[^\W_]+", " ".join(filter(None, texts)).lower()))
+
+    products = {
+        row["product_id"]: words(row["title"], row["brand"], *row["tags"] or [])
+        for row in table_rows(any_dir, "products")
+    }
+    holders = Counter(word for held in products.values() for word in held)
+    mean_length = fmean(held.total() for held in products.values())
+
+    def gain(word, held):
+        idf = log(1 + (len(products) - holders[word] + 0.5) / (holders[word] + 0.5))
+        return idf * 2.2 * held[word] / (held[word] + 0.3 + 0.9 * held.total() / mean_length)
+
+    searches = (json_object(e["props"]) or {} for e in events if e["event_type"] == "search")
+    expected = []
+    for asked in {frozenset(words(s["q"])) for s in searches if isinstance(s.get("q"), str)}:
+        scores = {
+            product: sum(gain(word, held) for word in asked)
+            for product, held in products.items()
+            if asked and asked <= held.keys()
+        }
+        best = sorted(scores, key=lambda product: (-round(scores[product], 6), product))[:10]
+        expected += [(" ".join(sorted(asked)), n, p, scores[p]) for n, p in enumerate(best, 1)]
+    assert_same_rows(search_catalogue(spark, any_dir), expected)
+
+
+def test_parcel_transit_times(spark, any_dir, parcels):
     weeks = defaultdict(list)
     for parcel in parcels.values():
         if start := parcel.get("collected"):

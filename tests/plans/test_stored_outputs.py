@@ -1,24 +1,28 @@
 """Jobs that store tables can be stopped, restarted and run again."""
 
+import json
+import shutil
 from collections import defaultdict
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import date, datetime
 from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
-from tests.support.tables import once, write_tables
-from tillworks.plans.accounts.erasure import erase_deleted_accounts
+from tests.support.tables import once, table_rows, write_tables
+from tillworks.plans.accounts.buyers import build_buyer_profiles
+from tillworks.plans.accounts.erasure import ErasureIncomplete, erase_deleted_accounts
 from tillworks.plans.accounts.master_data import build_account_history, merge_account_updates
 from tillworks.plans.catalogue.listings import export_product_formats
 from tillworks.plans.expected import expected_sql
-from tillworks.plans.ingest.carrier_scans import load_carrier_csv
+from tillworks.plans.ingest.carrier_scans import load_carrier_csv, load_carrier_json
 from tillworks.plans.ingest.daily_activity import refresh_daily_activity
 from tillworks.plans.ingest.event_log import load_event_log
 from tillworks.plans.quality.rules import data_quality_report
 from tillworks.plans.sales.fact import build_sales_fact
+from tillworks.plans.sales.release import publish_coarsened_purchases
 from tillworks.sources.folders import Folder
 from tillworks.sources.store import StoredTable
 from tillworks.sources.tables import SchemaMismatch, read_table
@@ -48,10 +52,10 @@ def stopped_before_commit(number: int, of_each_table: bool = False):
     [
         (load_carrier_csv, 1),
         (load_event_log, 1),
-        (export_product_formats, 3),
         (merge_account_updates, 2),
         (build_account_history, 1),
         (build_sales_fact, 1),
+        (build_buyer_profiles, 1),
         (refresh_daily_activity, 4),
         (erase_deleted_accounts, 4),
         (data_quality_report, 1),
@@ -64,6 +68,47 @@ def test_a_restart_and_a_rerun_give_the_same_result(spark, odd_dir, tmp_path, jo
         assert_matches_sql(job(spark, odd_dir, str(tmp_path)), expected_sql(job), odd_dir)
 
 
+def test_json_scans_are_stored_once_after_a_restart_and_a_rerun(spark, odd_dir, tmp_path):
+    expected = rows_of(load_carrier_json(spark, odd_dir))
+    with stopped_before_commit(1):
+        load_carrier_json(spark, odd_dir, str(tmp_path))
+    for _ in range(2):
+        assert_same_rows(load_carrier_json(spark, odd_dir, str(tmp_path)), expected)
+
+
+def test_a_plain_reader_sees_only_the_latest_finished_export(spark, tmp_path):
+    def export(*ids):
+        products = [{"product_id": product_id, "title": "t"} for product_id in ids]
+        export_product_formats(spark, write_tables(tmp_path, products=products), f"{tmp_path}/out")
+
+    def exported(kind):
+        rows = spark.read.load(f"{tmp_path}/out/product_export/{kind}", kind, header=True)
+        return sorted(int(product_id) for (product_id,) in rows_of(rows.select("product_id")))
+
+    export(1, 2)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "rename", lambda *_: 1 / 0)
+        export(9)
+    assert exported("csv") == [1, 2]
+    export(2, 3)
+    assert [exported(kind) for kind in ("parquet", "orc", "csv", "json")] == [[2, 3]] * 4
+
+
+def test_a_release_replaces_the_last_and_reports_what_it_withheld(spark, tmp_path):
+    def publish(accounts):
+        common = {"placed_at": datetime(2024, 1, 3), "status": "open", "total_cents": -1}
+        purchases = [
+            common | {"account_id": account, "channel": str(account)} for account in accounts
+        ]
+        data_dir = write_tables(tmp_path, purchases=purchases)
+        rows = rows_of(publish_coarsened_purchases(spark, data_dir, f"{tmp_path}/out"))
+        return rows, json.loads((tmp_path / "out/coarsened_purchases/_report.json").read_text())
+
+    by_week = ("week", date(2024, 1, 1), -5000, None, None)
+    assert publish([1, 2, 3, 4, None, None]) == ([by_week] * 6, {"n_withheld": 0})
+    assert publish([1, 2, 3, 3, None, None]) == ([], {"n_withheld": 6})
+
+
 def test_bad_scan_lines_are_quarantined_with_their_text(spark, odd_rows, odd_dir, tmp_path):
     loaded = load_carrier_csv(spark, odd_dir, str(tmp_path))
     reasons = dict(rows_of(loaded.select("line_id", "reject_reason")))
@@ -116,8 +161,12 @@ def test_an_increment_rewrites_only_the_days_it_touches(spark, tmp_path):
             "received_at": datetime(2024, received_month, 9),
         }
 
-    data_dir = write_tables(tmp_path, shop_events=[event(1, 1, 2), event(2, 2, 2), event(3, 2, 3)])
-    refresh_daily_activity(spark, data_dir, f"{tmp_path}/out")
+    events = [event(1, 1, 2), event(2, 2, 2), event(3, 2, 3)]
+    refresh_daily_activity(spark, write_tables(tmp_path, shop_events=events[:2]), f"{tmp_path}/out")
+    # Corrupted on purpose, so that reading the untouched day would fail.
+    [untouched] = tmp_path.glob("out/daily_visitors/data/*/event_day=2024-02-01/*.parquet")
+    untouched.write_bytes(b"not Parquet")
+    refresh_daily_activity(spark, write_tables(tmp_path, shop_events=events), f"{tmp_path}/out")
     written = StoredTable(spark, f"{tmp_path}/out/daily_activity").read()
     assert_same_rows(
         written.select("last_increment", F.day("event_day"), "n_events", "n_devices"),
@@ -125,8 +174,19 @@ def test_an_increment_rewrites_only_the_days_it_touches(spark, tmp_path):
     )
 
 
-def test_no_file_names_an_erased_account(spark, odd_rows, odd_dir, tmp_path):
-    erase_deleted_accounts(spark, odd_dir, str(tmp_path))
+def test_later_rows_and_a_new_increment_give_the_counts_of_one_pass(spark, sample_dir, tmp_path):
+    whole, out_dir = sample_dir("sf0.001"), f"{tmp_path}/out"
+    early = [
+        e for e in table_rows(whole, "shop_events") if e["received_at"] < datetime(2024, 3, 30)
+    ]
+    refresh_daily_activity(spark, write_tables(tmp_path, shop_events=early), out_dir)
+    starts = [date(2024, 3, day) for day in (1, 25, 28)]
+    expected = run_sql(expected_sql(refresh_daily_activity), whole).drop_columns("last_increment")
+    result = refresh_daily_activity(spark, whole, out_dir, starts)
+    assert_same_rows(result.drop("last_increment"), expected)
+
+
+def assert_no_file_names_an_erased_account(spark, odd_rows, tmp_path):
     updates = odd_rows["account_updates"]
     in_order = sorted(updates, key=lambda row: (row["changed_at"], row["change_id"]))
     erased = {row["account_id"] for row in once(in_order, "account_id") if row["op"] == "D"}
@@ -144,16 +204,33 @@ def test_no_file_names_an_erased_account(spark, odd_rows, odd_dir, tmp_path):
             if row.get(deleted_by) not in erased
         ]
         expected = [tuple(row[key] for key in every_file.columns) for row in kept]
-        assert_same_rows(every_file, expected)
+        assert set(map(repr, rows_of(every_file))) == set(map(repr, expected))
+        assert_same_rows(StoredTable(spark, f"{tmp_path}/erased/{name}").read(), expected)
 
 
-def test_a_restarted_erasure_names_the_copies_left_behind(spark, odd_dir, tmp_path, caplog):
-    with stopped_before_commit(2, of_each_table=True):
+@pytest.mark.parametrize("commit", [1, 2])
+def test_a_restarted_erasure_leaves_no_trace(spark, odd_rows, odd_dir, tmp_path, commit):
+    with stopped_before_commit(commit, of_each_table=True):
         erase_deleted_accounts(spark, odd_dir, str(tmp_path))
-    leftovers = list(tmp_path.glob("erased/*/data/segment=*"))
-    assert len(leftovers) == 6
     erase_deleted_accounts(spark, odd_dir, str(tmp_path))
-    assert all(path.exists() and str(path) in caplog.text for path in leftovers)
+    assert_no_file_names_an_erased_account(spark, odd_rows, tmp_path)
+
+
+def test_an_erasure_is_unfinished_while_older_copies_remain(spark, odd_rows, odd_dir, tmp_path):
+    before_deletions = write_tables(tmp_path / "early", **odd_rows | {"account_updates": []})
+    erase_deleted_accounts(spark, before_deletions, str(tmp_path))
+    older = sorted(map(str, tmp_path.glob("erased/*/data/segment=*")))
+    for _ in range(2):
+        with pytest.raises(ErasureIncomplete) as raised:
+            erase_deleted_accounts(spark, odd_dir, str(tmp_path))
+        assert len(older) == 3 and all(path in str(raised.value) for path in older)
+    assert StoredTable(spark, f"{tmp_path}/erased/accounts").notes["unfinished"] == older[:1]
+
+    for path in older:
+        shutil.rmtree(path)
+    result = erase_deleted_accounts(spark, odd_dir, str(tmp_path))
+    assert_matches_sql(result, expected_sql(erase_deleted_accounts), odd_dir)
+    assert_no_file_names_an_erased_account(spark, odd_rows, tmp_path)
 
 
 def test_the_quality_report_stores_failing_keys(spark, odd_rows, odd_dir, tmp_path):

@@ -73,6 +73,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         ],
         "events": dice.with_copies([_telemetry(dice) for _ in range(300)]),
         **_order_book(dice),
+        "shipments": dice.with_copies([_label(dice, shipment_id) for shipment_id in ids(200)]),
     }
 
 
@@ -227,6 +228,15 @@ def _move(dice: Dice, move_id: int) -> dict:
     }
 
 
+def _label(dice: Dice, shipment_id: int) -> dict:
+    return {
+        "shipment_id": shipment_id,
+        "purchase_id": dice.key(160, 0.1),
+        "tracking_no": dice.pick("J3", " J3 ", "J3", "j3", "J1", "J2", "", " ", None),
+        "labelled_at": dice.time(),
+    }
+
+
 def _telemetry(dice: Dice) -> dict:
     return {
         "event_id": dice.key(200),

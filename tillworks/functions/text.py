@@ -21,6 +21,11 @@ def slug(text: ColumnOrName) -> Column:
     return F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", "-"), F.lit("-"))
 
 
+def words(text: ColumnOrName) -> Column:
+    """The runs of letters and numbers of any script in the lower-cased text, in order."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
 def search_term(text: ColumnOrName) -> Column:
     """Lower-cased text with single spaces between its words, or null if it has none."""
     return F.lower(trimmed(F.regexp_replace(text, r"[ \t\r\n]+", " ")))

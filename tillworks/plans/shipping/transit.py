@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.times import seconds_between, week_of
+from tillworks.functions.text import trimmed
+from tillworks.functions.times import micros_between, seconds_between, week_of
+from tillworks.operators.lookup import lookup
 from tillworks.operators.percentiles import describe_exactly
-from tillworks.plans.views import carrier_lines
+from tillworks.plans.views import carrier_lines, live_purchases
 from tillworks.sources.carrier import parse_csv_scans, parse_json_scans
+from tillworks.sources.tables import read_table
 from tillworks.sources.workspace import materialize
 
 
@@ -31,15 +34,57 @@ def parcel_transit_times(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _parcels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per collected parcel. Rejected lines have no status, and so drop out here too."""
-    scans = parse_csv_scans(carrier_lines(spark, data_dir, ".csv")).unionByName(
+def order_to_door_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purchase's hours from placement to its last pick and on to the door.
+
+    A parcel arrives with its first ``delivered`` scan, and a purchase is delivered when it has
+    parcels and all have arrived. Warehouse and carrier clocks disagree, so hours can be negative.
+    """
+
+    def hours(since: str, until: str) -> Column:
+        return micros_between(since, until) / 3_600_000_000
+
+    arrivals = _scans(spark, data_dir).groupBy("tracking_no").agg(_first_scan("delivered"))
+    labels = read_table(spark, data_dir, "shipments")
+    parcels = labels.select("purchase_id", trimmed("tracking_no").alias("tracking_no")).dropna()
+    n_parcels, n_delivered = F.count("*"), F.count("delivered_at")
+    deliveries = (
+        lookup(parcels.distinct(), arrivals, ["tracking_no"], "left")
+        .groupBy("purchase_id")
+        .agg(
+            F.when(n_parcels == n_delivered, F.max("delivered_at")).alias("delivered_at"),
+            n_parcels.alias("n_parcels"),
+            n_delivered.alias("n_delivered"),
+        )
+    )
+    picks = read_table(spark, data_dir, "stock_moves").where("kind = 'pick' AND units > 0")
+    picks = picks.groupBy("purchase_id").agg(F.max("moved_at").alias("picked_at"))
+    return (
+        live_purchases(spark, data_dir)
+        .select("purchase_id", "placed_at")
+        .join(picks, "purchase_id", "left")
+        .join(deliveries, "purchase_id", "left")
+        .fillna({"n_parcels": 0, "n_delivered": 0})
+        .withColumn("hours_to_pick", hours("placed_at", "picked_at"))
+        .withColumn("hours_after_pick", hours("picked_at", "delivered_at"))
+        .withColumn("hours_to_door", hours("placed_at", "delivered_at"))
+    )
+
+
+def _scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of both formats. Rejected lines have no status."""
+    return parse_csv_scans(carrier_lines(spark, data_dir, ".csv")).unionByName(
         parse_json_scans(carrier_lines(spark, data_dir, ".jsonl")), allowMissingColumns=True
     )
+
+
+def _parcels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per collected parcel."""
     arrived = F.col("delivered_at") >= F.col("collected_at")
     hours = F.when(arrived, seconds_between("collected_at", "delivered_at") / 3600)
     return (
-        scans.groupBy("tracking_no")
+        _scans(spark, data_dir)
+        .groupBy("tracking_no")
         .agg(*map(_first_scan, ["collected", "delivered", "failed"]))
         .where(F.col("collected_at").isNotNull())
         .select(week_of("collected_at").alias("week_start"), hours.alias("hours"), "failed_at")

@@ -12,7 +12,7 @@ from tillworks.functions.times import week_of
 from tillworks.operators.bags import compare_bags
 from tillworks.operators.fifo import allocate_fifo
 from tillworks.operators.sequencing import Sequencer, following, last_known, running_sum
-from tillworks.plans.views import live_purchases
+from tillworks.plans.views import live_purchases, sold_lines
 from tillworks.sources.tables import read_table
 from tillworks.sources.workspace import materialize_counted
 
@@ -66,6 +66,32 @@ def fifo_stock_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def product_gross_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's revenue against the first-in, first-out cost of its picks.
+
+    Picked units without a lot, or from a lot without a cost, are ``uncosted_units`` and cost
+    nothing here, so they flatter the margin. ``margin_rate`` is null without revenue.
+    """
+    detail = F.struct("product_id", "unit_cost_cents")
+    flows = _receipts_and_picks(spark, data_dir)
+    units, cost = F.col("units"), F.col("supply.unit_cost_cents")
+    picked = allocate_fifo(flows, _SHELF, _MOVE_ORDER, "is_receipt", "units", detail).select(
+        "demand.product_id",
+        units.alias("picked_units"),
+        F.when(cost.isNull(), units).alias("uncosted_units"),
+        (units * cost).alias("cost_cents"),
+    )
+    sold = sold_lines(spark, data_dir).dropna(subset="product_id")
+    sold = sold.select("product_id", F.col("quantity").alias("sold_units"), "revenue_cents")
+    both = sold.unionByName(picked, allowMissingColumns=True)
+    return (
+        both.groupBy("product_id")
+        .agg(*(sum_or_zero(name).alias(name) for name in both.columns[1:]))
+        .withColumn("margin_cents", F.col("revenue_cents") - F.col("cost_cents"))
+        .withColumn("margin_rate", F.try_divide("margin_cents", "revenue_cents"))
+    )
+
+
 def stock_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units that no pick has drawn on, by warehouse and week of receipt, and what they cost.
 

@@ -44,6 +44,9 @@ SCHEMAS = {
         move_id BIGINT, moved_at TIMESTAMP_NTZ, warehouse STRING, product_id BIGINT, kind STRING,
         units INT, unit_cost_cents BIGINT, purchase_id BIGINT""",
     "carrier_feed": "line_id BIGINT, file_name STRING, received_at TIMESTAMP_NTZ, raw_line STRING",
+    # Parcel labels, which tie purchases to the carriers' tracking numbers, many to many.
+    "shipments": """
+        shipment_id BIGINT, purchase_id BIGINT, tracking_no STRING, labelled_at TIMESTAMP_NTZ""",
     # The wholesale order book.
     "region": "r_regionkey INT, r_name STRING",
     "nation": "n_nationkey INT, n_name STRING, n_regionkey INT",
