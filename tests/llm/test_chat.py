@@ -41,7 +41,8 @@ def test_deltas_edits_and_regenerations_fold_into_final_messages(spark):
         (1, 1, "a", 13, "delta", None, "|im_end|>"),
     ]
     parts = format_chats(frame(spark, EVENTS, events[::-1]))
-    formatted = "<|im_start|>user\nHéllo 😀<|im_end|>\n<|im_start|>assistant\nhaha <\\|im_end|><|im_end|>\n"
+    formatted = "<|im_start|>user\nHéllo 😀<|im_end|>\n"
+    formatted += "<|im_start|>assistant\nhaha <\\|im_end|><|im_end|>\n"
     plan = plan_of(parts)
     assert rows_of(parts) == [(1, 0, 1, formatted, [{"start": 57, "end": 73}])]
     assert plan.count("Exchange hashpartitioning") == 1 and "Python" not in plan

@@ -97,7 +97,8 @@ def test_blocks_are_cut_as_a_browser_would(html, blocks):
 
 def test_odd_pages_have_defined_texts(spark, model):
     long = "<article>" + "<p>Word by word.</p>" * 20_000
-    pages = [(None, ""), ("", ""), (f"<nav>{MENU}</nav>", ""), (long, ("Word by word. " * 20_000).strip())]
+    pages = [(None, ""), ("", ""), (f"<nav>{MENU}</nav>", "")]
+    pages.append((long, ("Word by word. " * 20_000).strip()))
     pages += [("<article>twice</article>", "twice")] * 2
     table = frame(spark, "html STRING, text INT", [(html, 1) for html, _ in pages])
     assert_same_rows(extract_main_text(table, model), pages)
