@@ -16,6 +16,7 @@ such a way that equal windows (stretches of the shortest length that counts) alw
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,14 +40,15 @@ INDEX_BYTES = 2**18
 SEGMENT_WINDOWS = 2**12
 # A long text is searched for anchors this many windows at a time.
 SWEEP_WINDOWS = 2**16
+# Each new deal leaves a window this many times fewer bytes outside its anchor.
+REFINEMENT = 20
 
 # A piece is a stretch of one document, which its id and a hash of its text identify.
 PIECE = [("doc_id", pa.int64()), ("text_hash", pa.int64()), ("origin", pa.int32())]
 PIECE_KEY = [name for name, _ in PIECE]
 STRETCH = [("start", pa.int32()), ("end", pa.int32())]
-SEGMENTS = pa.schema(
-    [*PIECE, *STRETCH, ("bucket", pa.int64()), ("digest", pa.binary()), ("anchors", pa.int32())]
-)
+COUNTS = [("copies", pa.int32()), ("anchors", pa.int32())]
+SEGMENTS = pa.schema([*PIECE, *STRETCH, ("bucket", pa.int64()), ("digest", pa.binary()), *COUNTS])
 EXCERPTS = pa.schema([*PIECE, ("data", pa.binary()), ("bucket", pa.int64()), ("open", pa.bool_())])
 SPANS = pa.schema([*PIECE[:2], *STRETCH])
 REMAINS = pa.struct([("removed", pa.list_(pa.struct(STRETCH))), ("kept", pa.binary())])
@@ -89,13 +91,14 @@ def _repeated_spans(pieces: DataFrame, window: int, max_bucket_bytes: int) -> It
     while True:
         segments = _shared_segments(pieces, window, anchor)
         variants = materialize(
-            segments.groupBy("bucket", "digest").agg(
-                F.count("*").alias("copies"),
+            segments.dropna().groupBy("bucket", "digest").agg(
+                F.sum("copies").alias("copies"),
                 F.min(F.struct(*PIECE_KEY, "start", "end")).alias("at"),
             )
         )
         copied = sized_for_join(variants.where("copies > 1").select("digest"))
-        yield materialize(segments.join(copied, "digest", "left_semi").select(*SPANS.names))
+        copies = segments.join(copied, "digest", "left_semi")
+        yield materialize(copies.unionByName(segments.where("digest IS NULL")).select(*SPANS.names))
 
         # When the anchor is the whole window, only a collision of hashes leaves a bucket open.
         crowded = (F.col("n_bytes") > max_bucket_bytes) & F.lit(anchor < window)
@@ -108,15 +111,16 @@ def _repeated_spans(pieces: DataFrame, window: int, max_bucket_bytes: int) -> It
         release(segments, variants, undecided)
         if is_done:
             return
-        anchor = window - (window - anchor) // 12
+        anchor = window - (window - anchor) // REFINEMENT
 
 
 def _shared_segments(pieces: DataFrame, window: int, anchor: int) -> DataFrame:
-    """The segments whose anchor occurs more than once."""
+    """The segments whose anchor occurs more than once, and the runs of copies already found."""
     cut = partial(_cut_segments, window, anchor)
     segments = materialize(pieces.mapInArrow(cut, from_arrow_schema(SEGMENTS)))
     shared = segments.groupBy("bucket").agg(F.sum("anchors").alias("n")).where("n > 1").drop("n")
-    kept = materialize(segments.join(sized_for_join(shared), "bucket", "left_semi"))
+    kept = segments.join(sized_for_join(shared), "bucket", "left_semi")
+    kept = materialize(kept.unionByName(segments.where("digest IS NULL")))
     release(segments)
     return kept
 
@@ -186,13 +190,21 @@ def _pick_anchors(data: bytes, window: int, anchor: int) -> np.ndarray:
 def _cut_segments(
     window: int, anchor: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Each portion's distinct segments, counted; and the runs of their copies, without digest."""
     for pieces in _portions(batches):
-        rows = [
-            (*key, at, at + start, at + end, bucket, sha256(data[start:end]).digest()[:16], anchors)
-            for *key, at, data in pieces
-            for start, end, bucket, anchors in segments_of(data, window, anchor)
-        ]
-        yield _batch(rows, SEGMENTS)
+        distinct, runs = {}, []
+        for *key, origin, data in pieces:
+            copies = []
+            for start, end, bucket, anchors in segments_of(data, window, anchor):
+                digest = sha256(data[start:end]).digest()[:16]
+                stretch = origin + start, origin + end
+                if first := distinct.get(digest):
+                    first[-2:] = first[-2] + 1, first[-1] + anchors
+                    copies.append(stretch)
+                else:
+                    distinct[digest] = [*key, origin, *stretch, bucket, digest, 1, anchors]
+            runs += [(*key, origin, *run, None, None, None, None) for run in _merged(copies)]
+        yield _batch([*map(tuple, distinct.values()), *runs], SEGMENTS)
 
 
 def _excerpts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,16 +245,20 @@ def _cut_out(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
 
 
 def _remains(data: bytes, spans: list[int] | None) -> tuple[list[tuple[int, int]], bytes]:
-    runs, kept, reached = [], [], 0
-    for span in sorted(spans or ()):
-        start, end = divmod(span, 2**32)
-        if runs and start <= reached:
-            start = runs.pop()[0]
+    runs = _merged(divmod(span, 2**32) for span in sorted(spans or ()))
+    cuts = [0, *chain.from_iterable(runs), len(data)]
+    return runs, b"".join(data[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
+
+
+def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The maximal runs that sorted spans cover."""
+    runs = []
+    for start, end in spans:
+        if runs and start <= runs[-1][1]:
+            runs[-1] = runs[-1][0], max(runs[-1][1], end)
         else:
-            kept.append(data[reached:start])
-        reached = max(reached, end)
-        runs.append((start, reached))
-    return runs, b"".join([*kept, data[reached:]])
+            runs.append((start, end))
+    return runs
 
 
 def _portions(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterable[tuple]]:
