@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillworks.session import settings_applied
-from tillworks.sources.folders import Folder
 
 # State lives on the executors' disks, behind a cache of fixed size, and each batch saves only its
 # changes. Whatever the session sets itself takes precedence.
@@ -17,6 +16,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Else every partition of the state reserves megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
@@ -50,11 +51,3 @@ def catch_up_table(rows: DataFrame, path: str, *side_outputs: DataStreamWriter)
     """Bring the table at ``path`` and any side outputs up to date, and return the table."""
     catch_up(rows.sparkSession, to_table(rows, path), *side_outputs)
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{path}/data")
-
-
-def pinned(spark: SparkSession, path: str, name: str, value: int) -> int:
-    """``value`` as the first run at ``path`` gave it, for a number that shapes the saved state."""
-    folder = Folder(spark, f"{path}/pinned")
-    if not folder.holds(name):
-        folder.publish_text(name, str(value))
-    return int(folder.read_text(name))
