@@ -29,8 +29,10 @@ BLOCKS = "ARRAY<STRUCT<features: ARRAY<STRING>, main: BOOLEAN>>"
 
 
 def training_sample(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> DataFrame:
-    """At most ``max_pages`` pages, chosen by a hash of their ``html``."""
-    return pages.where("html IS NOT NULL").orderBy(F.xxhash64("html")).limit(max_pages)
+    """The ``html`` of the ``max_pages`` pages with the lowest hashes. Only those are moved."""
+    pages, lot = pages.select("html").dropna(), F.xxhash64("html")
+    lowest = pages.select(lot.alias("lot")).distinct().orderBy("lot").limit(max_pages)
+    return pages.where(lot <= F.lit(lowest.agg(F.max("lot")).first()[0])).distinct()
 
 
 def label_by_markup(pages: DataFrame) -> DataFrame:
