@@ -9,6 +9,7 @@ import json
 import re
 import struct
 from collections.abc import Callable
+from functools import partial
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
@@ -166,14 +167,16 @@ def _steps(stage: dict | None) -> list[dict]:
 def _word_splitter(spec: dict) -> Callable[[str], list[str]]:
     """Normalise and split a text of settled characters, which is in composed form already."""
     split = _steps(spec["pre_tokenizer"])[0]
-    words = regex.compile(split["pattern"]["Regex"] if "pattern" in split else BYTE_LEVEL_WORDS)
+    words = _for_settled(split["pattern"]["Regex"] if "pattern" in split else BYTE_LEVEL_WORDS)
+    drops_space = not any(map(str.isspace, "".join(words.findall("a a\t1 \n. "))))
     edits = []
     for step in _steps(spec["normalizer"]):
         if step["type"] == "Lowercase":
             edits.append(str.lower)
         elif step["type"] == "Replace":
-            pattern = regex.compile(step["pattern"]["Regex"])
-            edits.append(lambda text, old=pattern, new=step["content"]: new.join(old.split(text)))
+            old, new = step["pattern"]["Regex"], step["content"]
+            if not (drops_space and (old, new) == (r"\s+", " ")):
+                edits.append(partial(_for_settled(old).sub, new.replace("\\", r"\\")))
 
     def split_words(text: str) -> list[str]:
         for edit in edits:
@@ -183,6 +186,17 @@ def _word_splitter(spec: dict) -> Callable[[str], list[str]]:
     return split_words
 
 
+def _for_settled(pattern: str) -> re.Pattern:
+    """The pattern with its classes spelt out for settled characters, which matches far faster."""
+    settled = UNSETTLED.sub("", "".join(map(chr, range(0x2100))))
+
+    def spell_out(found: re.Match) -> str:
+        members = "".join(regex.findall(found[0], settled))
+        return f"[{re.escape(members)}]" if members else r"[^\s\S]"
+
+    return re.compile(re.sub(r"\[(?:\\.|[^\]])+\]|\\[pP]\{\w+\}|\\\W", spell_out, pattern))
+
+
 def _check_supported(spec: dict) -> None:
     model, splits = spec["model"], _steps(spec["pre_tokenizer"])
     kinds = [step["type"] for step in splits]
