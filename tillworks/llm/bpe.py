@@ -22,7 +22,8 @@ from tokenizers import Tokenizer
 from tillworks.llm.batches import Memo, PerWorker, per_text
 from tillworks.llm.columns import spare_name
 
-REMEMBERED_WORDS = 650_000
+# About 60 MB in each Python worker.
+REMEMBERED_WORDS = 340_000
 
 # The split pattern that a byte-level pre-tokenizer implies.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
