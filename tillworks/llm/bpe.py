@@ -192,7 +192,7 @@ def _for_settled(pattern: str) -> re.Pattern:
     settled = UNSETTLED.sub("", "".join(map(chr, range(0x2100))))
 
     def spell_out(found: re.Match) -> str:
-        members = "".join(regex.findall(found[0], settled))
+        members = "".join(regex.findall(found[0], settled + settled.lower()))
         return f"[{re.escape(members)}]" if members else r"[^\s\S]"
 
     return re.compile(re.sub(r"\[(?:\\.|[^\]])+\]|\\[pP]\{\w+\}|\\\W", spell_out, pattern))
