@@ -7,7 +7,7 @@ import corpus_pipeline
 from tests.llm.corpus import SYLLABLES, prose, write_corpus
 from tests.llm.test_simhash import plain_fingerprint
 from tests.support.compare import assert_same_rows, rows_of
-from tillworks.llm import queries
+from tillworks.llm.__main__ import QUERIES, main
 from tillworks.llm.tables import read_corpus
 from tillworks.sources.workspace import materialize
 
@@ -41,20 +41,15 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert all(len(ids) == 4 * n_tokens > 0 for _, n_tokens, _, _, ids in encoded)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.near_duplicates,
-        queries.secret_findings,
-        queries.toxicity_scores,
-        queries.token_digests,
-        queries.repeated_passages,
-        queries.exact_duplicates,
-        queries.source_mix,
-        queries.page_texts,
-        queries.similar_documents,
-        corpus_pipeline.run,
-    ],
-)
+@pytest.mark.parametrize("query", [*QUERIES.values(), corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, tmp_path, query):
     assert rows_of(query(spark, write_corpus(spark, tmp_path))) == []
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_the_command_line_reports_on_rows_of_nulls(spark, tmp_path, name):
+    ids_only = [(1,), (20,)]
+    folder = write_corpus(spark, tmp_path, documents=ids_only, labels=ids_only, pages=ids_only)
+    main([name, "--data", folder, "--save", f"{folder}/result"])
+    reported = sorted(row[:1] for row in rows_of(spark.read.parquet(f"{folder}/result")))
+    assert reported == ([] if name == "similar_documents" else ids_only)
