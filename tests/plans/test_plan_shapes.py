@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.support.plans import plan_of
+from tillworks.operators.slicing import MIN_SLICE_ROWS, SLICE
 from tillworks.plans.registry import batch_jobs
 from tillworks.session import settings_applied
 
@@ -75,3 +76,17 @@ def test_the_best_rows_of_a_group_are_picked_before_the_shuffle(plan, name):
 @pytest.mark.parametrize("name", ["event_property_census", "search_term_report"])
 def test_json_is_parsed_in_one_step_of_the_plan(plan, name):
     assert sum("from_json" in line for line in plan(name, "formatted").splitlines()) == 1
+
+
+@pytest.mark.parametrize(
+    "name, n_shuffles", [("device_event_sequence", 3), ("price_at_view", 3), ("device_sessions", 6)]
+)
+def test_heavy_keys_cost_one_more_scan_and_few_shuffles(spark, sample_dir, name, n_shuffles):
+    with settings_applied(spark, {MIN_SLICE_ROWS: "50"}):
+        result = JOBS[name](spark, sample_dir("sf0.01"))
+    result.toArrow()
+    executed = plan_of(result).partition("\n+- == Initial Plan ==")[0]
+    steps = [line for line in executed.splitlines() if "ReusedExchange" not in line]
+    assert SLICE in executed
+    assert sum("FileScan parquet [event_id" in step for step in steps) == 2
+    assert sum("Exchange hashpartitioning" in step for step in steps) == n_shuffles
