@@ -71,7 +71,7 @@ def test_most_documents_are_never_scored():
     dice = random.Random(2)
     shard = invert(np.arange(5000), pa.array([prose(dice, 60) for _ in range(5000)]))
     vocabulary, holders = shard["terms"][0].values, shard["doc_counts"][0].values.to_numpy()
-    searcher = ShardSearcher(shard, vocabulary, np.log(5001 / holders), Bm25(1.2, 0.75, 60))
+    searcher = ShardSearcher([shard], vocabulary, np.log(5001 / holders), Bm25(1.2, 0.75, 60))
     for first in range(0, 400, 20):
         searcher.top(np.arange(first, first + 20), 10)
     assert searcher.n_scored < 0.1 * 20 * 5000

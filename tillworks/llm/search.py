@@ -31,6 +31,10 @@ SHARD_BYTES = 32 * 2**20
 BLOCK_BYTES = 64 * 2**20
 # The first wave searches this many of the index's files, and each next one this many times more.
 WAVE_GROWTH = 8
+# Every visit of a query has a fixed cost, so a task searches shards of this many bytes together.
+GROUP_BYTES = 64 * 2**20
+# Larger values would overflow the integer in which a gain is kept.
+MAX_K1 = 50
 
 MATCHES = "query_id BIGINT, doc_id BIGINT, score DOUBLE"
 
@@ -62,8 +66,8 @@ def search(
     without any of the terms are not listed. Query rows with one id are one query; a null id is
     none.
     """
-    if k < 1 or k1 <= 0 or not 0 <= b <= 1:
-        raise ValueError("k and k1 must be positive, and b between 0 and 1")
+    if k < 1 or not 0 < k1 <= MAX_K1 or not 0 <= b <= 1:
+        raise ValueError(f"k and k1 must be positive, k1 at most {MAX_K1}, and b between 0 and 1")
     spark = index.sparkSession
     lengths = index.select(F.explode("lengths").alias("length"))
     n_docs, mean_length = lengths.agg(F.count("*"), F.avg("length")).first()
@@ -115,7 +119,8 @@ def _answer(index: DataFrame, idf: DataFrame, block: DataFrame, bm25: Bm25, k: i
 
     best, floors, n_files = None, np.zeros(len(queries)), WAVE_GROWTH
     while True:
-        wave, files = spark.read.schema(index.schema).parquet(*files[:n_files]), files[n_files:]
+        due, files = files[:n_files], files[n_files:]
+        wave = spark.read.schema(index.schema).parquet(*due).coalesce(ceil(len(due) / 2))
         matches = wave.mapInArrow(partial(_search_shards, shared, floors, bm25, k), MATCHES)
         earlier = [] if best is None else [best]
         matches = reduce(DataFrame.union, (table.drop("rank") for table in earlier), matches)
@@ -157,10 +162,19 @@ def _search_shards(
 ) -> Iterator[pa.RecordBatch]:
     vocabulary, idf, query_ids, numbers, ends = shared.value
     queries = [terms[terms >= 0] for terms in np.split(numbers, ends[:-1])]
-    for batch in batches:
-        for at in range(len(batch)):
-            searcher = ShardSearcher(batch[at : at + 1], vocabulary, idf, bm25)
-            doc_ids, scores = zip(*map(searcher.top, queries, [k] * len(queries), floors))
-            owners = np.repeat(query_ids, list(map(len, doc_ids)))
-            columns = [owners, np.concatenate(doc_ids), np.concatenate(scores)]
-            yield pa.record_batch(columns, ["query_id", "doc_id", "score"])
+
+    def search_all(shards: list[pa.RecordBatch]) -> pa.RecordBatch:
+        searcher = ShardSearcher(shards, vocabulary, idf, bm25)
+        doc_ids, scores = zip(*map(searcher.top, queries, [k] * len(queries), floors))
+        owners = np.repeat(query_ids, list(map(len, doc_ids)))
+        columns = [owners, np.concatenate(doc_ids), np.concatenate(scores)]
+        return pa.record_batch(columns, ["query_id", "doc_id", "score"])
+
+    group = []
+    for shard in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
+        if group and sum(member.nbytes for member in [*group, shard]) > GROUP_BYTES:
+            yield search_all(group)
+            group = []
+        group.append(shard)
+    if group:
+        yield search_all(group)

@@ -10,7 +10,8 @@ block, and their frequencies are read at pivots alone. Blocks before the first a
 that could reach the threshold are not entered.
 """
 
-from itertools import pairwise
+from collections.abc import Sequence
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,8 @@ MAX_LONG_LISTS = 1024
 # Each term's contribution is rounded to a multiple of 1 / SCALE. Sums are then exact, so equal
 # documents tie in whichever shard and order they are scored.
 SCALE = 2.0**30
+# A posting of a short list is one integer: its gain, and below that its document's place.
+PLACE_BITS = 22
 
 
 class Bm25(NamedTuple):
@@ -43,63 +46,54 @@ class Bm25(NamedTuple):
 
 
 class ShardSearcher:
-    """Searches one shard for terms of a ``vocabulary``, whose ``idf`` is that of the whole corpus.
+    """Searches a few shards, as one, for terms of a ``vocabulary`` with the whole corpus's ``idf``.
 
     ``n_scored`` counts the documents that have been scored in full.
     """
 
-    def __init__(self, shard: pa.RecordBatch, vocabulary: pa.Array, idf: np.ndarray, bm25: Bm25):
-        self.n_scored, self._bm25 = 0, bm25
-        self._doc_ids, lengths, counts = (
-            shard[name][0].values.to_numpy() for name in ("doc_ids", "lengths", "doc_counts")
+    def __init__(
+        self, shards: Sequence[pa.RecordBatch], vocabulary: pa.Array, idf: np.ndarray, bm25: Bm25
+    ):
+        self.n_scored, self._bm25, self._idf = 0, bm25, idf
+        doc_ids, lengths, counts = (
+            [shard[name][0].values.to_numpy() for shard in shards]
+            for name in ("doc_ids", "lengths", "doc_counts")
         )
-        places, frequencies = (
-            np.frombuffer(shard[name][0].as_buffer(), "<i4") for name in ("places", "frequencies")
-        )
-        n_blocks = -(-len(lengths) // BLOCK_DOCS)
-        self._blocks = np.arange(n_blocks) * BLOCK_DOCS
-        self._damping = bm25.damping(np.resize(lengths, n_blocks * BLOCK_DOCS))
-
-        terms = pc.index_in(shard["terms"][0].values, vocabulary).fill_null(-1).to_numpy()
-        longest = np.sort(counts)[:-MAX_LONG_LISTS].max(initial=0)
-        is_long = (terms >= 0) & (counts >= LONG_SHARE * len(lengths)) & (counts > longest)
-        is_short = (terms >= 0) & ~is_long
-
-        short = np.repeat(is_short, counts)
-        weights = np.repeat(idf[terms[is_short]], counts[is_short])
-        gains = bm25.gains(weights, frequencies[short], self._damping[places[short]])
-        self._short_places, self._short_gains = np.full((2, len(vocabulary)), b"", object)
-        self._short_places[terms[is_short]] = _cut(places[short].astype(int), counts[is_short])
-        self._short_gains[terms[is_short]] = _cut(gains, counts[is_short])
+        self._doc_ids = np.concatenate(doc_ids)
+        if len(self._doc_ids) > 2**PLACE_BITS:
+            raise ValueError(f"more than {2**PLACE_BITS} documents: make the shards smaller")
+        self._blocks = np.arange(0, len(self._doc_ids), BLOCK_DOCS)
+        n_places = len(self._blocks) * BLOCK_DOCS
+        self._damping = bm25.damping(np.resize(np.concatenate(lengths), n_places))
+
+        terms = [pc.index_in(shard["terms"][0].values, vocabulary) for shard in shards]
+        terms = [numbers.fill_null(-1).to_numpy() for numbers in terms]
+        holders = np.bincount(np.concatenate(terms) + 1, np.concatenate(counts), len(idf) + 1)[1:]
+        long = np.flatnonzero(holders >= LONG_SHARE * len(self._doc_ids))
+        long = long[np.argsort(-holders[long])[:MAX_LONG_LISTS]]
+        self._long_list, self._long_idf = np.full(len(idf), -1, np.int16), idf[long]
+        self._long_list[long] = np.arange(len(long))
 
         # Long lists are spread out, so that a cursor reaches any document in one step.
-        long, n_long = np.repeat(is_long, counts), is_long.sum()
-        self._long_list = np.full(len(vocabulary), -1, np.int16)
-        self._long_list[terms[is_long]] = np.arange(n_long)
-        self._long_idf = idf[terms[is_long]]
-        lists, at = np.repeat(np.arange(n_long), counts[is_long]), places[long]
-        smallest_type = np.min_scalar_type(frequencies.max(initial=0))
-        self._long_frequencies = np.zeros((len(self._damping), n_long), smallest_type)
-        self._long_frequencies[at, lists] = frequencies[long]
+        smallest_type = np.min_scalar_type(max(map(max, lengths)))
+        self._long_frequencies = np.zeros((n_places, len(long)), smallest_type)
+        self._short_lists = np.full(len(idf), b"", object)
+        maxima = np.zeros((len(long), len(self._blocks)))
+        for postings in zip(shards, terms, counts, accumulate(map(len, doc_ids), initial=0)):
+            self._load(*postings, maxima)
 
         # Maxima are rounded up to a unit in which any sum of them fits 16 bits.
-        maxima = np.zeros((n_long, n_blocks))
-        gains = bm25.gains(self._long_idf[lists], frequencies[long], self._damping[at])
-        np.maximum.at(maxima.ravel(), lists * n_blocks + at // BLOCK_DOCS, gains)
         self._unit = maxima.sum(axis=0).max() // (2**16 - 1 - MAX_LONG_LISTS) + 1
         self._block_maxima = np.ceil(maxima / self._unit).astype(np.uint16)
-        self._maxima_at_postings = np.zeros((n_long, len(self._damping)), np.uint16)
-        self._maxima_at_postings[lists, at] = self._block_maxima[lists, at // BLOCK_DOCS]
+        self._maxima_at_postings = self._block_maxima.repeat(BLOCK_DOCS, axis=1)
+        self._maxima_at_postings *= self._long_frequencies.T > 0
 
     def top(self, terms: np.ndarray, k: int, floor: float = 0) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best matches that reach ``floor``. Small ids win ties."""
         long = self._long_list[terms]
         long, threshold = long[long >= 0].astype(int), max(floor * SCALE, 1)
-        known = np.bincount(
-            np.frombuffer(b"".join(self._short_places[terms].tolist()), int),
-            np.frombuffer(b"".join(self._short_gains[terms].tolist()), float),
-            len(self._damping),
-        )
+        short = np.frombuffer(b"".join(self._short_lists[terms].tolist()), np.int64)
+        known = np.bincount(short & (2**PLACE_BITS - 1), short >> PLACE_BITS, len(self._damping))
         pivots, bounds = self._pivots(known, long, threshold)
 
         # The most promising pivots go first, since they raise the threshold fastest.
@@ -121,6 +115,36 @@ class ShardSearcher:
             pivots, bounds, stride = pivots[waiting], bounds[waiting], 8 * stride
         return self._doc_ids[best], scores / SCALE
 
+    def _load(
+        self,
+        shard: pa.RecordBatch,
+        terms: np.ndarray,
+        counts: np.ndarray,
+        first_place: int,
+        maxima: np.ndarray,
+    ) -> None:
+        """Add a shard's postings to the lists, and raise the block ``maxima`` to their gains."""
+        places, frequencies = (
+            np.frombuffer(shard[name][0].as_buffer(), "<i4") for name in ("places", "frequencies")
+        )
+
+        def postings(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            rows, idf = np.repeat(chosen, counts), self._idf[terms[chosen]].repeat(counts[chosen])
+            at, n_uses = places[rows] + first_place, frequencies[rows]
+            return at, n_uses, self._bm25.gains(idf, n_uses, self._damping[at])
+
+        # The last entry serves the terms that no query has.
+        lists = np.append(self._long_list, -2)[terms]
+        is_short, is_long = lists == -1, lists >= 0
+        at, _, gains = postings(is_short)
+        packed = gains.astype(np.int64) << PLACE_BITS | at
+        self._short_lists[terms[is_short]] += _cut(packed, counts[is_short])
+
+        at, n_uses, gains = postings(is_long)
+        lists = lists[is_long].repeat(counts[is_long])
+        self._long_frequencies[at, lists] = n_uses
+        np.maximum.at(maxima.ravel(), lists * len(self._blocks) + at // BLOCK_DOCS, gains)
+
     def _pivots(
         self, known: np.ndarray, long: np.ndarray, threshold: float
     ) -> tuple[np.ndarray, np.ndarray]:
