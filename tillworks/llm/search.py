@@ -22,20 +22,27 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillworks.llm.batches import slices
 from tillworks.llm.postings import SHARD, count_terms, invert
 from tillworks.llm.wand import Bm25, ShardSearcher
+from tillworks.session import settings_applied
 from tillworks.sources.workspace import materialize, materialize_measured, release
 
 K1, B = 1.2, 0.75
-SHARD_BYTES = 32 * 2**20
+# A shard indexes this much text. It is one row, so it has to stay small.
+SHARD_BYTES = 12 * 2**20
 # The terms of a block of queries, which is broadcast, take at most this many bytes. Only a single
 # query can be larger.
 BLOCK_BYTES = 64 * 2**20
 # The first wave searches this many of the index's files, and each next one this many times more.
 WAVE_GROWTH = 8
-# Every visit of a query has a fixed cost, so a task searches shards of this many bytes together.
-GROUP_BYTES = 64 * 2**20
+# Every visit of a query has a fixed cost, so a task searches up to this many postings together.
+GROUP_POSTINGS = 7_000_000
 # Larger values would overflow the integer in which a gain is kept.
 MAX_K1 = 50
 
+ONE_SHARD_AT_A_TIME = {
+    "spark.sql.parquet.columnarReaderBatchSize": "1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
+}
+
 MATCHES = "query_id BIGINT, doc_id BIGINT, score DOUBLE"
 
 
@@ -124,7 +131,8 @@ def _answer(index: DataFrame, idf: DataFrame, block: DataFrame, bm25: Bm25, k: i
         matches = wave.mapInArrow(partial(_search_shards, shared, floors, bm25, k), MATCHES)
         earlier = [] if best is None else [best]
         matches = reduce(DataFrame.union, (table.drop("rank") for table in earlier), matches)
-        best = materialize(_best(matches, k))
+        with settings_applied(spark, ONE_SHARD_AT_A_TIME):
+            best = materialize(_best(matches, k))
         release(*earlier)
         if not files:
             shared.destroy()
@@ -146,6 +154,7 @@ def _invert_batches(
     for batch in batches:
         for rows in slices(batch["text"], shard_bytes):
             yield invert(batch["doc_id"][rows].to_numpy(), batch["text"][rows])
+    pa.default_memory_pool().release_unused()
 
 
 def _distinct_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -172,7 +181,7 @@ def _search_shards(
 
     group = []
     for shard in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
-        if group and sum(member.nbytes for member in [*group, shard]) > GROUP_BYTES:
+        if group and sum(row["places"].nbytes // 4 for row in [*group, shard]) > GROUP_POSTINGS:
             yield search_all(group)
             group = []
         group.append(shard)
