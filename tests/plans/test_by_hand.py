@@ -128,3 +128,16 @@ def test_allocations_add_up_to_the_picks_and_to_the_margins(spark, odd_rows, odd
     assert units == {pick: row["units"] for pick, row in picks.items()}
     margins = JOBS["product_gross_margin"](spark, odd_dir).select("product_id", "cost_cents")
     assert Counter(dict(rows_of(margins))) == costs
+
+
+def test_every_level_of_the_rollup_has_the_same_totals(spark, odd_rows, odd_dir):
+    billed = [row["total_cents"] for row in odd_rows["purchases"] if row["status"] != "cancelled"]
+    levels = JOBS["revenue_rollup"](spark, odd_dir).groupBy("detail")
+    expected = [(detail, len(billed), sum(billed)) for detail in range(4)]
+    assert_same_rows(levels.sum("n_purchases", "revenue_cents"), expected)
+
+
+@pytest.mark.parametrize("name, n_windows", [("hourly_event_totals", 1), ("sliding_error_rate", 4)])
+def test_each_timed_event_falls_into_so_many_windows(spark, odd_rows, odd_dir, name, n_windows):
+    n_timed = sum(row["ts"] is not None for row in odd_rows["events"])
+    assert rows_of(JOBS[name](spark, odd_dir).groupBy().sum("n_events")) == [(n_windows * n_timed,)]
