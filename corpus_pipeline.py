@@ -1,7 +1,8 @@
 """From raw documents to shuffled token ids, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
-corpus tables. All but the last return rows of those documents, unchanged.
+corpus tables. All but the last return rows of those documents, unchanged, with any extra columns
+whatever their names. Texts of any length are read whole, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +18,44 @@ from tillworks.sources.workspace import materialize, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model trained on the folder's labels rejects."""
+    """Drop the documents that a model trained on the folder's labels rejects.
+
+    Only the text decides, so repeated rows share their fate. Null and empty texts stay.
+    """
     return drop_toxic(docs, toxicity_model(docs, sf_dir))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ in white space at most, keep the longest."""
+    """Of texts that differ in white space at most, keep the longest.
+
+    Ties go to the smallest id, null last, and one of repeated rows stays. Null equals empty.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that SimHash links: 3-word shingles, 3 bits apart at most."""
+    """Keep one document of each group that SimHash links: 3-word shingles, 3 bits apart at most.
+
+    The smallest id stays, null last, and just once if its row is repeated. Texts without words,
+    null among them, are one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents until each source has its weight, and shuffle them."""
+    """Repeat or leave out whole documents until each source has its weight, and shuffle them.
+
+    Null is a source of its own. Rows that agree in id and source are taken or left together, and
+    documents without words are not part of the mix.
+    """
     return mixed_documents(docs, production_mix(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row its ``token_ids``, their count, and digests of them and their decoding."""
+    """Give each row its ``token_ids``, their count, and digests of them and their decoding.
+
+    Repeated rows are each encoded. A null or empty text has no ids.
+    """
     encoded = bpe.encode(docs, default_vocabulary(), with_decoded=True)
     return encoded.select("doc_id", *token_summary(), "token_ids")
 

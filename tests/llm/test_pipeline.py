@@ -7,10 +7,22 @@ import corpus_pipeline
 from tests.llm.corpus import SYLLABLES, prose, write_corpus
 from tests.llm.test_simhash import plain_fingerprint
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.tables import frame
 from tillworks.llm.__main__ import QUERIES, main
-from tillworks.llm.tables import read_corpus
+from tillworks.llm.tables import SCHEMAS, read_corpus
 from tillworks.sources.workspace import materialize
 
+# Names that the operators use for columns of their own.
+CLASHING = "score at verdict place both size row fingerprint digest token_ids _key _metadata".split()
+ODD_ROWS = {
+    "null text": (1, None, None, None, None),
+    "empty text": (2, "", "en", None, 0),
+    "repeated": (3, prose(random.Random(3), 40), None, None, 0),
+    "tied": (4, prose(random.Random(3), 40), None, None, 0),
+    "null id": (None, prose(random.Random(5), 40), None, None, 0),
+    "long": (6, prose(random.Random(6), 100_000), None, None, 0),
+}
+
 
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
     dice = random.Random(1)
@@ -41,6 +53,43 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert all(len(ids) == 4 * n_tokens > 0 for _, n_tokens, _, _, ids in encoded)
 
 
+def odd_rows_named(*names):
+    return [(*ODD_ROWS[name], *CLASHING) for name in names]
+
+
+@pytest.fixture
+def on_odd_rows(spark, tmp_path):
+    schema = ", ".join([SCHEMAS["documents"], *(f"`{name}` STRING" for name in CLASHING)])
+    docs = materialize(frame(spark, schema, odd_rows_named(*ODD_ROWS, "repeated")))
+    return lambda stage: stage(spark, docs, write_corpus(spark, tmp_path))
+
+
+@pytest.mark.parametrize(
+    "stage, kept",
+    [
+        (corpus_pipeline.remove_toxic, [*ODD_ROWS, "repeated"]),
+        (corpus_pipeline.remove_copies, ["null text", "repeated", "null id", "long"]),
+        (corpus_pipeline.remove_near_copies, ["null text", "repeated", "null id", "long"]),
+    ],
+)
+def test_filters_pass_odd_rows_on_unchanged(on_odd_rows, stage, kept):
+    result = on_odd_rows(stage)
+    assert result.columns[5:] == CLASHING
+    assert_same_rows(result, odd_rows_named(*kept))
+
+
+def test_the_mix_takes_odd_rows_with_words_once_or_twice(on_odd_rows):
+    one_epoch = odd_rows_named("repeated", "repeated", "tied", "null id", "long")
+    mixed = Counter(rows_of(on_odd_rows(corpus_pipeline.mix_sources)))
+    assert Counter(one_epoch) <= mixed <= Counter(one_epoch * 2)
+
+
+def test_all_odd_rows_are_encoded(on_odd_rows):
+    encoded = on_odd_rows(corpus_pipeline.tokenize).selectExpr("doc_id", "n_tokens > 0")
+    rows = odd_rows_named(*ODD_ROWS, "repeated")
+    assert_same_rows(encoded, [(doc_id, bool(text)) for doc_id, text, *_ in rows])
+
+
 @pytest.mark.parametrize("query", [*QUERIES.values(), corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, tmp_path, query):
     assert rows_of(query(spark, write_corpus(spark, tmp_path))) == []
