@@ -1,5 +1,14 @@
 import pytest
 
+from tests.support.tables import write_tables
+from tillworks.plans.registry import batch_jobs
+
+
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a job by name on the given tables, and on those that the test gave before."""
+    return lambda name, **tables: batch_jobs()[name](spark, write_tables(tmp_path, **tables))
+
 
 @pytest.fixture(params=["sample", "odd"])
 def any_dir(request, sample_dir):

@@ -1,37 +1,16 @@
 """Small cases worked out by hand, and totals that must agree, independent of any SQL."""
 
 from collections import Counter
-from datetime import date, datetime, timedelta
+from datetime import date
 
 import pytest
 
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import once, write_tables
+from tests.support.shop_rows import MONDAY, day, moves, purchase
+from tests.support.tables import once
 from tillworks.plans.registry import batch_jobs
 
 JOBS = batch_jobs()
-MONDAY = datetime(2024, 1, 1)
-
-
-def day(number):
-    return MONDAY + timedelta(days=number)
-
-
-def purchase(number, at, **more):
-    return {"purchase_id": number, "placed_at": day(at), "status": "open", "total_cents": 0} | more
-
-
-def moves(*rows):
-    names = ["warehouse", "kind", "units", "unit_cost_cents"]
-    return [
-        {"move_id": number, "product_id": 1, "moved_at": day(at), **dict(zip(names, values))}
-        for number, (at, *values) in enumerate(rows)
-    ]
-
-
-@pytest.fixture
-def run(spark, tmp_path):
-    return lambda name, **tables: JOBS[name](spark, write_tables(tmp_path, **tables))
 
 
 def test_no_credit_is_lost_among_very_many_touches(run):
@@ -72,11 +51,8 @@ def test_margin_and_ageing_split_the_lots_between_them(run):
         (8, "b", "pick", 1),
     )
     line = {"purchase_id": 1, "product_id": 1, "quantity": 5, "unit_cents": 200}
-    margin = run(
-        "product_gross_margin", stock_moves=ledger, purchases=[
-            purchase(1, 0)
-        ], purchase_lines=[line]
-    )
+    sold = {"purchases": [purchase(1, 0)], "purchase_lines": [line]}
+    margin = run("product_gross_margin", stock_moves=ledger, **sold)
     assert_same_rows(margin, [(1, 5, 1000, 5, 1, 460, 540, 0.54)])
     assert_same_rows(run("stock_ageing"), [("a", date(2024, 1, 8), 1, 3, 390, 0)])
     assert_same_rows(run("stock_out_periods"), [(1, "a", 1, day(1), day(7))])
