@@ -41,6 +41,10 @@ def model(spark):
         ("d0lt 1mb3c1l3", "dolt imbecile"),
         ("kalo b u f f o o n rama", "kalo buffoon rama"),
         ("d.o.l.t and n-1-t-w-!-t", "dolt and nitwit"),
+        ("n. i. t. w. i. t. rama", "nitwit rama"),
+        ("b - u - f - f - o - o - n", "buffoon"),
+        ("d o l t  n i t w i t", "dolt nitwit"),
+        ("im\u00adbe\u200bcile", "imbecile"),
         ("buffffooooon dooooolt", "buffoon dolt"),
         ("in 2024 it cost $300 !!!", "in 2024 it cost 300"),
         ("", ""),

@@ -35,8 +35,11 @@ LEET = {
     "|": "il",
     "+": "t",
 }
-# What is put between the letters of a spaced-out word.
+# What is put between the letters of a spaced-out word, and how much of it at most.
 GAPS = " ._*-"
+MAX_GAP = 3
+# Characters without width, which can part a word unseen: soft hyphen, spaces and joiners.
+INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 # A character repeated this often may have been stretched.
 MIN_STRETCH = 3
 
@@ -53,7 +56,8 @@ REMEMBERED_WORDS = 100_000
 _SIGNS = re.escape("".join(LEET))
 _PART = rf"[\w{_SIGNS}]"
 _WORD = re.compile(f"{_PART}+")
-_SPACED = re.compile(rf"(?<!{_PART}){_PART}(?:[{GAPS}]{_PART}(?!{_PART})){{2,}}")
+_SPACED = re.compile(rf"(?<!{_PART}){_PART}(?:[{GAPS}]{{1,{MAX_GAP}}}{_PART}(?!{_PART})){{2,}}")
+_INVISIBLE = re.compile(f"[{INVISIBLE}]")
 _DISGUISE = re.compile(rf"[{_SIGNS}]|(.)" + r"\1" * (MIN_STRETCH - 1))
 
 
@@ -119,7 +123,8 @@ class Restorer:
 
     def restore(self, text: str) -> str:
         """The likeliest plain words of a text, in lower case, with one space between them."""
-        text = _SPACED.sub(lambda run: self._decoded[run[0]], text.lower().replace("_", " "))
+        text = _INVISIBLE.sub("", text).lower().replace("_", " ")
+        text = _SPACED.sub(lambda run: self._decoded[run[0]], text)
         words = f" {' '.join(_WORD.findall(text))} "
         pieces, done = [], 0
         while disguise := _DISGUISE.search(words, done):
