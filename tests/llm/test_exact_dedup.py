@@ -61,6 +61,12 @@ def test_colliding_digests_do_not_merge_different_texts(spark, tmp_path, no_broa
     assert_same_rows(found, plain_report(EARLY + LATE))
 
 
+def test_a_collision_is_found_among_thousands_of_copies(spark, tmp_path):
+    rows = [(at, "stranger" if at == 1500 else "much copied"[: 9 + at % 2]) for at in range(3000)]
+    documents(spark, rows).write.parquet(str(tmp_path / "docs"))
+    assert_same_rows(report(spark, tmp_path, digest=F.length), plain_report(rows))
+
+
 def test_dropping_keeps_whole_rows_and_heeds_earlier_filters(spark, tmp_path):
     rows = [(1, "a b", "x"), (2, "ab", "y"), (3, "c", None), (3, "c", None), (4, "a  b", "z")]
     documents(spark, rows, ", at STRING").write.parquet(str(tmp_path / "docs"))

@@ -119,7 +119,7 @@ class _Register:
         sightings = rows.where("claim IS NOT NULL").select("digest", "claim")
         state = rows.where("claim IS NULL")
         if self._sightings.notes.get("batch", -1) < number:
-            clashes = sized_for_join(self._clashes(sightings, state))
+            clashes = self._clashes(sightings, state)
             judged = sightings.join(clashes, F.col("claim.locator") == F.col("at"), "left")
             any_clash = self._sightings.notes.get("any_clash") or not clashes.isEmpty()
             self._sightings.append(judged.drop("at"), batch=number, any_clash=any_clash)
@@ -151,24 +151,32 @@ class _Register:
 
     def _clashes(self, sightings: DataFrame, state: DataFrame) -> DataFrame:
         """The locator and content of each hit that differs from the first text of its digest."""
-        firsts = state.where("group_size > 1").select("digest", F.col("first.locator").alias("of"))
-        hits = sightings.join(firsts, "digest").select(F.col("claim.locator").alias("at"), "of")
-        hits = materialize(hits.where(F.col("at") != F.col("of")))
-        contents = self._fetch(hits.select(F.explode(F.array("at", "of")).alias("at")).distinct())
-        return (
-            hits.join(contents.toDF("at", "other_content"), "at")
-            .join(contents.toDF("of", "content"), "of")
+        firsts = state.where("group_size > 1").select("digest", F.col("first.locator").alias("at"))
+        own = F.col("claim.locator")
+        hits = sightings.join(firsts, "digest").where(own != F.col("at"))
+        hits = hits.select("digest", own.alias("at"), F.lit(False).alias("is_first"))
+        contents = self._fetch(hits.unionByName(firsts.withColumn("is_first", F.lit(True))))
+
+        # Equal bytes merge before the shuffle, so a task sends a much-copied text only once.
+        variants = contents.select("digest", "content").distinct().groupBy("digest").count()
+        mixed = contents.join(sized_for_join(variants.where("count > 1")), "digest", "left_semi")
+        clashes = sized_for_join(
+            mixed.withColumnRenamed("content", "other_content")
+            .join(mixed.where("is_first").select("digest", "content"), "digest")
             .where("other_content != content")
             .select("at", "other_content")
         )
+        release(contents)
+        return clashes
 
-    def _fetch(self, locators: DataFrame) -> DataFrame:
-        locators, docs = sized_for_join(locators), self._read_docs()
+    def _fetch(self, requests: DataFrame) -> DataFrame:
+        """Store the requests, each with the ``content`` of the row that it points ``at``."""
+        requests, docs = sized_for_join(requests), self._read_docs()
         # No more names than the stream lists anyway. They spare a scan of all other files.
-        files = locators.select("at.file").distinct().toArrow()["file"].to_pylist()
+        files = requests.select("at.file").distinct().toArrow()["file"].to_pylist()
         wanted = docs.where(docs.metadataColumn("_metadata")["file_path"].isin(files))
-        wanted = wanted.select(_locator(docs).alias("at"), "text").join(locators, "at", "left_semi")
-        return materialize(wanted.select("at", _content().alias("content")))
+        wanted = wanted.select(_locator(docs).alias("at"), "text").join(requests, "at")
+        return materialize(wanted.select(*requests.columns, _content().alias("content")))
 
 
 def _latest_state(rows: DataFrame) -> DataFrame:
