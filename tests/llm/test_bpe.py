@@ -5,6 +5,7 @@ import struct
 from hashlib import sha256
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -36,11 +37,12 @@ def agree(request):
     codec = bpe.Codec(Path(vocabulary(request.param)).read_text(encoding="utf-8"))
     library = Tokenizer.from_file(vocabulary(request.param))
 
-    def check(text):
-        ids = library.encode(text, add_special_tokens=False).ids
-        assert codec.encode(text) == packed(ids)
-        for some in (ids, [*ids[1:], 10**6]):
-            assert codec.decode(packed(some)) == library.decode(some, skip_special_tokens=False)
+    def check(*texts):
+        ids = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        assert list(map(codec.encode, texts)) == list(map(packed, ids))
+        ids += [[*some[1:], 10**6] for some in ids]
+        decoded = codec.decode(pa.array(map(packed, ids))).to_pylist()
+        assert decoded == [library.decode(some, skip_special_tokens=False) for some in ids]
 
     return check
 
@@ -56,6 +58,16 @@ def test_every_settled_character_agrees_with_the_library(agree):
         agree(f"a{character}b {character}{character}1 .{character}'s {character}")
 
 
+def test_rows_that_are_decoded_together_stay_apart(agree):
+    agree("", "so so  So", " ", "so\v\f's \u0301a\x1cso\x85so", "", *TRICKY, " ".join(TRICKY), "")
+
+
+def test_cut_off_ids_do_not_spill_into_the_next_row():
+    codec = bpe.Codec(Path(default_vocabulary()).read_text(encoding="utf-8"))
+    with pytest.raises(ValueError, match="four bytes"):
+        codec.decode(pa.array([b"\1\0", b"\0\0"]))
+
+
 def test_very_long_words_agree_with_the_library(agree):
     agree("a" * 50_001)
     agree(prose(random.Random(1), 10_000).replace(" ", ""))

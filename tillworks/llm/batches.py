@@ -56,16 +56,23 @@ class Memo(dict):
 
 def per_text(function: Callable, texts: Column, result_type: str) -> Column:
     """Apply ``function`` to each string or binary value, null as empty."""
-    spark_type = DataType.fromDDL(result_type)
-    arrow_type = to_arrow_type(spark_type)
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+
+    def one_by_one(portion: pa.Array) -> pa.Array:
+        return pa.array([function(value) for value in portion.to_pylist()], arrow_type)
+
+    return per_portion(one_by_one, texts, result_type)
+
+
+def per_portion(function: Callable, texts: Column, result_type: str) -> Column:
+    """``per_text`` for a function from a small Arrow array of values to one of their results."""
 
     def each_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for rows in slices(batch):
-                values = batch[rows].fill_null("").to_pylist()
-                yield pa.array([function(value) for value in values], arrow_type)
+                yield function(batch[rows].fill_null(""))
 
-    return F.arrow_udf(each_text, spark_type)(texts)
+    return F.arrow_udf(each_text, DataType.fromDDL(result_type))(texts)
 
 
 def slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> list[slice]:

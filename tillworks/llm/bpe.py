@@ -14,12 +14,15 @@ from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillworks.llm.batches import Memo, PerWorker, per_text
+from tillworks.llm.batches import Memo, PerWorker, per_portion, per_text
 from tillworks.llm.columns import spare_name
 
 # About 60 MB in each Python worker.
@@ -45,13 +48,13 @@ def encode(docs: DataFrame, vocabulary_path: str, with_decoded: bool = False) ->
             "token_ids", per_text(lambda t: codec.get().encode(t), text, "BINARY")
         )
 
-    def round_trip(value: str) -> tuple[bytes, str]:
-        ids = codec.get().encode(value)
-        return ids, codec.get().decode(ids)
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = pa.array(map(codec.get().encode, texts.to_pylist()), pa.binary())
+        return pa.StructArray.from_arrays([ids, codec.get().decode(ids)], ["token_ids", "decoded"])
 
     both = spare_name(docs, "both")
     return (
-        docs.withColumn(both, per_text(round_trip, text, "token_ids BINARY, decoded STRING"))
+        docs.withColumn(both, per_portion(round_trip, text, "token_ids BINARY, decoded STRING"))
         .withColumns({name: F.col(both)[name] for name in ("token_ids", "decoded")})
         .drop(both)
     )
@@ -60,7 +63,7 @@ def encode(docs: DataFrame, vocabulary_path: str, with_decoded: bool = False) ->
 def decode(rows: DataFrame, vocabulary_path: str) -> DataFrame:
     """Add ``decoded``, the text of ``token_ids``. Null gives no text; unknown ids are skipped."""
     codec = _codec(rows, vocabulary_path)
-    decoded = per_text(lambda ids: codec.get().decode(ids), F.col("token_ids"), "STRING")
+    decoded = per_portion(lambda ids: codec.get().decode(ids), F.col("token_ids"), "STRING")
     return rows.withColumn("decoded", decoded)
 
 
@@ -99,7 +102,7 @@ def merge_symbols(symbols: list[int], merges: dict[tuple[int, int], tuple[int, i
 
 
 class Codec:
-    """Encodes and decodes single texts, given the content of a vocabulary file."""
+    """Encodes and decodes texts, given the content of a vocabulary file."""
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
@@ -117,7 +120,9 @@ class Codec:
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
         self._around_added = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
-        self._strings = {number: string for string, number in (ids | self._added).items()}
+        strings = {number: self._spelt(string) for string, number in (ids | self._added).items()}
+        # Unused ids are null. So is the last entry, which stands for all beyond it.
+        self._strings = pa.array(map(strings.get, range(max(strings) + 2)), pa.binary())
 
         self._settled_words = _word_splitter(spec)
         self._declared = Tokenizer.from_str(
@@ -135,13 +140,24 @@ class Codec:
                 packed += map(self._ids_of_word.__getitem__, self._words(part))
         return b"".join(packed)
 
-    def decode(self, packed: bytes) -> str:
-        """The vocabulary's strings put together: as bytes, or with spaces if it has no decoder."""
-        ids = struct.unpack(f"<{len(packed) // 4}I", packed)
-        strings = filter(None, map(self._strings.get, ids))
+    def decode(self, packed: pa.Array) -> pa.Array:
+        """Each row's vocabulary strings joined: as bytes, or with spaces if there is no decoder."""
+        rows = packed.to_pylist()
+        borders, stray_bytes = np.divmod(np.cumsum([0, *map(len, rows)]), 4)
+        if stray_bytes.any():
+            raise ValueError("token ids take four bytes each")
+        ids = np.frombuffer(b"".join(rows), "<u4")
+        strings = self._strings.take(np.minimum(ids, len(self._strings) - 1))
+        borders -= np.searchsorted(np.flatnonzero(strings.is_null()), borders)
+        by_row = pa.ListArray.from_arrays(borders, strings.drop_null())
         if not self._decodes_bytes:
-            return " ".join(strings)
-        return "".join(strings).translate(self._bytes).encode("latin-1").decode(errors="replace")
+            return pc.binary_join(by_row, b" ").cast(pa.string())
+        texts = pc.binary_join(by_row, b"").to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+
+    def _spelt(self, string: str) -> bytes:
+        data = [self._bytes.get(ord(letter)) for letter in string]
+        return bytes(data) if self._decodes_bytes and None not in data else string.encode()
 
     def _words(self, text: str) -> list[str]:
         if not UNSETTLED.search(text):
