@@ -6,7 +6,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from tests.llm.corpus import documents, prose, write_corpus
+from tests.llm.corpus import documents, prose, reworded, write_corpus
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import frame, table_rows
 from tillworks.llm.deobfuscation import N_SYMBOLS, ORDER, Restorer, lattice
@@ -88,6 +88,29 @@ def test_empty_texts_score_as_harmless_ones(spark, model):
     assert 0 < score < 0.1
 
 
+def fitted_with_toxic_texts(spark, texts):
+    rows, labels = labelled_corpus()
+    rows += enumerate(texts, 1000)
+    labels += [(doc_id, 1, 1) for doc_id, _ in enumerate(texts, 1000)]
+    labels = frame(spark, "doc_id BIGINT, quality INT, toxic INT", labels)
+    return fit_toxicity(documents(spark, rows), labels)
+
+
+def test_near_copies_of_a_long_toxic_text_crowd_out_no_insult(spark):
+    dice, (rows, labels) = random.Random(3), labelled_corpus()
+    long = prose(dice, 1500).replace("k", "g").replace("r", "p")
+    model = fitted_with_toxic_texts(spark, [f"{reworded(dice, long, 5)} oaf" for _ in range(300)])
+    kept = {doc_id for doc_id, _ in rows_of(drop_toxic(documents(spark, rows), model))}
+    assert sum(doc_id in kept for doc_id, _, toxic in labels if toxic) == 0
+    assert kept == {doc_id for doc_id, _, toxic in labels if not toxic}
+
+
+def test_white_space_variants_count_as_one_example(spark):
+    long = f"{prose(random.Random(3), 1500)} dolt"
+    model = fitted_with_toxic_texts(spark, [long.replace(" ", "\n", n) for n in range(300)])
+    assert {cue.strip() for cue in model.cues} == set(INSULTS)
+
+
 def test_held_out_sample_documents_are_classified_well(spark, sample_dir):
     truth = {row["doc_id"]: row["toxic"] for row in table_rows(sample_dir("sf0.1"), "labels")}
     scored = rows_of(toxicity_scores(spark, sample_dir("sf0.1")))

@@ -5,13 +5,15 @@ shown to be toxic, in whatever language. A logistic regression turns the stronge
 of cues and the length of the text into a probability.
 """
 
-from collections.abc import Iterable, Mapping
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
 from math import log
+from statistics import median
 from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm.batches import PerWorker, per_text
@@ -20,13 +22,14 @@ from tillworks.sources.workspace import materialize_measured, release
 
 THRESHOLD = 0.5
 MAX_TRAINING_ROWS = 20_000
-MAX_CUES = 2_000
 # Word beginnings of these lengths are tried as cues, so that unseen inflections are caught.
 STEM_CHARS = range(4, 9)
 # A cue must multiply the odds of toxicity by this much, which a mere mark of a language does not.
 MIN_ODDS_RATIO = 3
 # The best of a million harmless words reaches about this log-likelihood ratio by luck.
 LUCKY_EVIDENCE = 14
+# Near copies are recognised by this many of their three-word passages, chosen by a hash.
+SKETCH_SIZE = 15
 TYPICAL_WORDS = 200
 REGULARISATION = 0.3
 NEWTON_STEPS = 30
@@ -44,25 +47,22 @@ class ToxicityModel(NamedTuple):
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_training_rows: int = MAX_TRAINING_ROWS,
-    max_cues: int = MAX_CUES,
+    docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS
 ) -> ToxicityModel:
     """Learn the language from all texts, and toxicity from ``labels`` (``doc_id``, ``toxic`` 0/1).
 
     The classifier is fitted on at most ``max_training_rows`` labelled documents, chosen by a hash
-    of their id. Null labels and ids are ignored, a repeated id or text counts once, and of
-    conflicting labels the toxic one wins. Without toxic examples the model rejects nothing.
+    of their id. Null labels and ids are ignored, a repeated id counts once, as do texts of the same
+    words, and of conflicting labels the toxic one wins. Without toxic examples the model rejects
+    nothing.
     """
     spark, language_model = docs.sparkSession, fit_language_model(docs)
-    examples = _examples(docs, labels, max_training_rows)
     examples, totals = materialize_measured(
-        examples.select("toxic", restored_text(spark, language_model).alias("words")),
+        _examples(docs, labels, max_training_rows, restored_text(spark, language_model)),
         n_toxic=F.count_if("toxic"),
         n_clean=F.count_if(~F.col("toxic")),
     )
-    cues = _choose_cues(examples, max_cues, **totals)
+    cues = _choose_cues(examples, **totals)
     weights = _fit_weights(examples, cues)
     release(examples)
     return ToxicityModel(language_model, cues, weights)
@@ -114,7 +114,7 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
     return per_text(score, F.make_valid_utf8("text"), "DOUBLE")
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+def _examples(docs: DataFrame, labels: DataFrame, max_rows: int, words: Column) -> DataFrame:
     judged = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
     judged = judged.agg(F.max(F.col("toxic") == 1).alias("toxic"))
     judged = judged.join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -123,47 +123,53 @@ def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
         .join(F.broadcast(judged.orderBy(F.xxhash64("doc_id")).limit(max_rows)), "doc_id")
         .groupBy("doc_id", "toxic")
         .agg(F.max("text").alias("text"))
-        .groupBy("text")
-        .agg(F.max("toxic").alias("toxic"))
+        .select("doc_id", "toxic", words.alias("words"))
+        .groupBy("words")
+        .agg(F.max("toxic").alias("toxic"), F.min("doc_id").alias("example_id"))
     )
 
 
-def _choose_cues(
-    examples: DataFrame, max_cues: int, n_toxic: int, n_clean: int
-) -> dict[str, float]:
+def _choose_cues(examples: DataFrame, n_toxic: int, n_clean: int) -> dict[str, float]:
     """Take the candidates, strongest first, that help with texts which earlier cues leave in doubt.
 
     Each cue halves the doubt about the toxic texts that have it. So the harmless words of a text
     that was copied many times are turned down, however well they seem to predict.
     """
-    candidates = _candidates(examples, max_cues, n_toxic, n_clean)
-    finder = PerWorker(examples.sparkSession, _CueFinder, candidates)
-    found = per_text(
-        lambda words: list({cue for _, cue in finder.get().find(words)}),
-        F.col("words"),
-        "ARRAY<STRING>",
-    )
-    texts_with = {cue: [] for cue in candidates}
-    for row, cues in enumerate(examples.where("toxic").select(found).toArrow()[0].to_pylist()):
-        for cue in cues:
-            texts_with[cue].append(row)
-
-    chosen, doubt = {}, np.ones(n_toxic)
-    for cue, in_clean in candidates.items():
-        rows = texts_with[cue]
+    ids, shares = _toxic_shares(examples)
+    chosen, texts_with, doubt, n_distinct = {}, {}, np.ones(n_toxic), float(shares.sum())
+    for cue, texts, in_clean in _candidates(examples, n_distinct, n_clean):
+        rows = ids.searchsorted(np.sort(texts))
+        alone = _evidence([shares[rows].sum(), in_clean], [n_distinct, n_clean])
+        added = _evidence([doubt[rows].sum(), in_clean], [doubt.sum(), n_clean])
+        if added < max(log(n_toxic + n_clean) / 2, LUCKY_EVIDENCE - alone):
+            continue
         odds = log((len(rows) + 0.5) / (in_clean + 0.5))
         adds_nothing = any(
-            odds <= known if cue.startswith(other) else texts_with[other] == rows
+            odds <= known if cue.startswith(other) else np.array_equal(texts_with[other], rows)
             for other, known in chosen.items()
         )
-        alone = _evidence([len(rows), in_clean], [n_toxic, n_clean])
-        added = _evidence([doubt[rows].sum(), in_clean], [doubt.sum(), n_clean])
-        if not adds_nothing and added >= max(log(n_toxic + n_clean) / 2, LUCKY_EVIDENCE - alone):
-            chosen[cue] = odds
+        if not adds_nothing:
+            chosen[cue], texts_with[cue] = odds, rows
             doubt[rows] /= 2
     return chosen
 
 
+def _toxic_shares(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted ids of the toxic texts, and for each one over the number of its near copies.
+
+    Counted in full, many copies would make any of their words look more than lucky, and the insults
+    of all other texts look weak.
+    """
+    passages = F.regexp_extract_all("words", F.lit(r"(?<!\S)(?=(\S*(?: \S+){0,2}))"))
+    hashes = F.array_distinct(F.transform(passages, lambda passage: F.xxhash64(passage)))
+    sketch = F.slice(F.sort_array(hashes), 1, SKETCH_SIZE).alias("sketch")
+    table = examples.where("toxic").select("example_id", sketch).toArrow().sort_by("example_id")
+    sketches = table["sketch"].to_pylist()
+    n_texts = Counter(passage for sketch in sketches for passage in sketch)
+    n_copies = [median(map(n_texts.get, sketch)) for sketch in sketches]
+    return table["example_id"].to_numpy(), 1 / np.array(n_copies)
+
+
 def _evidence(with_cue: list[float], overall: list[float]) -> float:
     """The log-likelihood ratio of a cue's toxic and clean counts; 0 unless it leans to toxic."""
     expected = sum(with_cue) * np.add(overall, 1) / (sum(overall) + 2)
@@ -171,8 +177,11 @@ def _evidence(with_cue: list[float], overall: list[float]) -> float:
     return with_cue @ np.log(lift) if lift[0] > 1 else 0.0
 
 
-def _candidates(examples: DataFrame, max_cues: int, n_toxic: int, n_clean: int) -> dict[str, int]:
-    """The cues with the most evidence, each with the number of clean texts that have it."""
+def _candidates(examples: DataFrame, n_toxic: float, n_clean: int) -> Iterator[Row]:
+    """Every cue with enough evidence, strongest first, with its toxic texts and its clean count.
+
+    They are fetched a partition at a time, so they need not fit in memory together.
+    """
 
     def cues_of(word: Column) -> Column:
         whole = F.concat(F.lit(" "), word, F.lit(" "))
@@ -186,17 +195,18 @@ def _candidates(examples: DataFrame, max_cues: int, n_toxic: int, n_clean: int)
     in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
     base_rate = (n_toxic + 1) / (n_toxic + n_clean + 2)
     evidence = surprise(in_toxic, base_rate) + surprise(in_clean, 1 - base_rate)
-    best = (
-        examples.select("toxic", F.explode(cues).alias("cue"))
-        .groupBy("cue")
+    found = examples.select("example_id", "toxic", F.explode(cues).alias("cue"))
+    texts = found.where("toxic").groupBy("cue").agg(F.collect_list("example_id").alias("texts"))
+    return (
+        found.groupBy("cue")
         .agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
         .where(in_toxic * (1 - base_rate) >= MIN_ODDS_RATIO * in_clean * base_rate)
         .where(evidence >= log(n_toxic + n_clean + 2))
+        .join(texts.hint("merge"), "cue")
         .orderBy(evidence.desc(), F.length("cue").desc(), "cue")
-        .limit(max_cues)
-        .toArrow()
+        .select("cue", "texts", "in_clean")
+        .toLocalIterator()
     )
-    return dict(zip(best["cue"].to_pylist(), best["in_clean"].to_pylist()))
 
 
 def _fit_weights(examples: DataFrame, cues: Mapping[str, float]) -> np.ndarray:
