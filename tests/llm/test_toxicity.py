@@ -1,6 +1,7 @@
 """The insults in this file, plain and disguised, are made up for the test."""
 
 import random
+import re
 from itertools import product
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from tests.llm.corpus import documents, prose, reworded, write_corpus
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import frame, table_rows
-from tillworks.llm.deobfuscation import N_SYMBOLS, ORDER, Restorer, lattice
+from tillworks.llm.deobfuscation import N_SYMBOLS, ORDER, Restorer, fit_language_model, lattice
 from tillworks.llm.queries import toxicity_scores
 from tillworks.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 
@@ -46,6 +47,15 @@ def model(spark):
         ("d o l t  n i t w i t", "dolt nitwit"),
         ("im\u00adbe\u200bcile", "imbecile"),
         ("buffffooooon dooooolt", "buffoon dolt"),
+        ("doolt nniittwwiitt", "dolt nitwit"),
+        ("kalo imbe cile rama", "kalo imbecile rama"),
+        ("ni tw it, buf foon", "nitwit buffoon"),
+        ("n1t w1t", "nitwit"),
+        ("ddoo lltt", "dolt"),
+        ("d,o,l,t", "dolt"),
+        ("d|o|l|t", "dolt"),
+        ("d\to\nl\r\nt", "dolt"),
+        ("d     o /// l \u2014 t", "dolt"),
         ("in 2024 it cost $300 !!!", "in 2024 it cost 300"),
         ("", ""),
     ],
@@ -54,6 +64,20 @@ def test_disguises_are_undone(model, disguised, plain):
     assert Restorer(model.language_model).restore(disguised) == plain
 
 
+def test_plain_words_are_left_alone(spark):
+    texts = [text[:-1] for _, text in labelled_corpus()[0]] + ["длинная аллея ведёт домой"]
+    restorer = Restorer(fit_language_model(documents(spark, list(enumerate(texts)))))
+    assert [restorer.restore(text).split() for text in texts] == [text.split() for text in texts]
+
+
+def test_no_gap_is_passed_over_that_the_whole_lattice_would_close(model):
+    dice, restorer = random.Random(4), Restorer(model.language_model)
+    for _ in range(300):
+        pieces = " ".join(re.findall("...$|..", dice.choice(INSULTS)))
+        text = f"{prose(dice, 5)} {pieces} {prose(dice, 5)}"
+        assert restorer.restore(text) == restorer.decode(text)
+
+
 def test_the_decoder_finds_the_cheapest_of_all_paths(model):
     def cost(path):
         context, total = 0, sum(channel_cost for _, _, channel_cost in path)
@@ -63,7 +87,7 @@ def test_the_decoder_finds_the_cheapest_of_all_paths(model):
             context = gram % N_SYMBOLS ** (ORDER - 1) if symbol else 0
         return total
 
-    for observed in ["k1l0", "r a m 3", "looo$u", "t@1!7", "s.0.s.u"]:
+    for observed in ["k1l0", "r a m 3", "looo$u", "t@1!7", "s.0.s.u", "do ollt", "k,a\tlo"]:
         best = "".join(written for written, _, _ in min(product(*lattice(observed)), key=cost))
         assert Restorer(model.language_model).decode(observed) == " ".join(best.split())
 

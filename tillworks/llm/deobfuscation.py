@@ -2,20 +2,21 @@
 
 Each character of a disguised word has several readings, each with a cost: a digit may stand for a
 letter, and a gap or a repeat for nothing. Viterbi's algorithm finds the path through this lattice
-that the channel and a character language model together make most likely. Ordinary words have one
-path only and are passed through.
+that the channel and a character language model together make most likely. Any white space or
+punctuation, however wide, is one gap. A word with one path only, between gaps that the model has no
+reason to close, is passed through.
 """
 
 import re
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import compress, count, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.batches import Memo, slices
+from tillworks.llm.batches import Memo, runs_of, slices
 
 # The letters that each sign commonly stands for.
 LEET = {
@@ -35,30 +36,33 @@ LEET = {
     "|": "il",
     "+": "t",
 }
-# What is put between the letters of a spaced-out word, and how much of it at most.
-GAPS = " ._*-"
-MAX_GAP = 3
 # Characters without width, which can part a word unseen: soft hyphen, spaces and joiners.
 INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
-# A character repeated this often may have been stretched.
+# A character repeated this often, or this many doubled in a row, has probably been stretched.
 MIN_STRETCH = 3
 
 # The channel's costs, as negative log-probabilities.
 LEET_COST, GAP_COST, REPEAT_COST = 1.5, 0.5, 1.0
+# Plain text is full of doubled letters and of gaps between longer pieces: dropping them costs more.
+DOUBLE_COST, SPLIT_COST = 6.0, 6.0
 
 # The language model predicts one of 32 symbols from the three before it.
 ORDER, SYMBOL_BITS = 4, 5
 N_SYMBOLS = 2**SYMBOL_BITS
 BREAK, DIGIT, ACCENTED, FOREIGN, CONTINUATION = 0, 27, 28, 29, 255
+# The share of symbols that follow no pattern, lest a strange word be glued to its neighbour.
+NOVELTY = 0.001
 
 REMEMBERED_WORDS = 100_000
 
 _SIGNS = re.escape("".join(LEET))
 _PART = rf"[\w{_SIGNS}]"
 _WORD = re.compile(f"{_PART}+")
-_SPACED = re.compile(rf"(?<!{_PART}){_PART}(?:[{GAPS}]{{1,{MAX_GAP}}}{_PART}(?!{_PART})){{2,}}")
+_SPACED = re.compile(r" \S(?: \S(?= )){2,}")
 _INVISIBLE = re.compile(f"[{INVISIBLE}]")
-_DISGUISE = re.compile(rf"[{_SIGNS}]|(.)" + r"\1" * (MIN_STRETCH - 1))
+_DOUBLED = re.compile(rf"(?:(\S)\1(?!\1)){{{MIN_STRETCH}}}")
+_REPEAT = re.compile(r"(.)(?=\1)")
+_DISGUISE = re.compile(rf"[{_SIGNS}]|(.)\1")
 
 
 def _symbols_by_byte() -> bytes:
@@ -73,6 +77,8 @@ def _symbols_by_byte() -> bytes:
 
 
 _SYMBOLS = _symbols_by_byte()
+_SYMBOLS_WITHOUT_LEET = bytes(_SYMBOLS[ord(LEET.get(chr(at), chr(at))[0])] for at in range(256))
+_CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 
 def fit_language_model(docs: DataFrame) -> np.ndarray:
@@ -92,6 +98,7 @@ def fit_language_model(docs: DataFrame) -> np.ndarray:
         seen = counts.reshape(-1, *[N_SYMBOLS] * order).sum(axis=0)
         variety = np.maximum(np.count_nonzero(seen, axis=-1, keepdims=True), 1)
         chances = (seen + variety * chances) / (seen.sum(axis=-1, keepdims=True) + variety)
+    chances = (1 - NOVELTY) * chances + NOVELTY / N_SYMBOLS
     return -np.log(chances).astype(np.float32).ravel()
 
 
@@ -119,23 +126,70 @@ class Restorer:
 
     def __init__(self, language_model: np.ndarray):
         self._costs = memoryview(language_model)
-        self._decoded = Memo(self.decode, REMEMBERED_WORDS)
+        self._decoded = Memo(self._decode_quickly, REMEMBERED_WORDS)
 
     def restore(self, text: str) -> str:
         """The likeliest plain words of a text, in lower case, with one space between them."""
         text = _INVISIBLE.sub("", text).lower().replace("_", " ")
-        text = _SPACED.sub(lambda run: self._decoded[run[0]], text)
-        words = f" {' '.join(_WORD.findall(text))} "
-        pieces, done = [], 0
-        while disguise := _DISGUISE.search(words, done):
-            start, end = words.rfind(" ", done, disguise.start()), words.find(" ", disguise.end())
-            plain = self._decoded[words[start + 1 : end]]
-            pieces += [words[done:start], plain and f" {plain}"]
-            done = end
-        return "".join([*pieces, words[done:]]).strip()
+        text = f" {' '.join(_WORD.findall(text))} "
+        words = _SPACED.sub(lambda run: f" {self._decoded[run[0][1:]]}", text).split()
+        if not words:
+            return ""
+        plain, doubtful = words.copy(), self._doubtful_gaps(words)
+        for at in compress(count(), map(_DISGUISE.search, words)):
+            plain[at] = self._decoded[words[at]]
+            # The pieces beside a disguised one may belong to the same word.
+            if plain[at] != words[at].rstrip("!"):
+                doubtful[max(at - 1, 0) : at + 1] = True
+        for at in np.flatnonzero(doubtful).tolist():
+            doubtful[at] = _may_join(words[at], words[at + 1])
+        for gaps in reversed(runs_of(doubtful)):
+            if doubtful[gaps.start]:
+                pieces = slice(gaps.start, gaps.stop + 1)
+                plain[pieces] = [self.decode(" ".join(words[pieces]))]
+        return " ".join(filter(None, plain))
+
+    def _doubtful_gaps(self, words: list[str]) -> np.ndarray:
+        """For each gap, whether closing it can pay, however the gaps around it are read."""
+        reach, costs = ORDER - 1, np.asarray(self._costs)
+        letters = "".join([" " * reach, *words, " " * reach]).encode()
+        letters = letters.translate(_SYMBOLS_WITHOUT_LEET, _CONTINUATION_BYTES)
+        symbols = np.frombuffer(letters, np.uint8)
+        gaps = reach + np.fromiter(map(len, words), np.intp, len(words) - 1).cumsum()
+        is_gap = np.zeros(len(symbols), bool)
+        is_gap[gaps] = True
+
+        # Each side has a reading for every distance at which another gap may end the word.
+        steps, ends = np.arange(reach)[:, None], np.triu(np.ones((reach, reach), bool), 1)
+        behind, ahead = gaps - 1 - steps, gaps + steps
+        before = symbols[behind] * ~(ends[..., None] & is_gap[behind][:, None])
+        after = symbols[ahead] * ~(ends[..., None] & is_gap[ahead + 1][:, None])
+        joined = (before << steps * SYMBOL_BITS).sum(axis=1, keepdims=True)
+        apart, in_word, gain = 0, True, costs[joined << SYMBOL_BITS]
+        for symbol in after.astype(np.intp).swapaxes(0, 1):
+            joined = (joined << SYMBOL_BITS | symbol) & (len(costs) - 1)
+            apart = apart << SYMBOL_BITS | symbol
+            gain = gain + in_word * (costs[apart] - costs[joined])
+            in_word = symbol != BREAK
+        return gain.max(axis=(0, 1)) > SPLIT_COST
+
+    def _decode_quickly(self, observed: str) -> str:
+        """``decode``, without a lattice for the many words that have just two readings."""
+        single = _REPEAT.sub("", observed)
+        if len(single) + 1 != len(observed) or not observed.isalpha():
+            return self.decode(observed)
+        return single if self._cost(single) + DOUBLE_COST < self._cost(observed) else observed
+
+    def _cost(self, word: str) -> float:
+        costs, n_grams, gram, total = self._costs, N_SYMBOLS**ORDER, 0, 0.0
+        for symbol in f"{word} ".encode().translate(_SYMBOLS, _CONTINUATION_BYTES):
+            if gram := (gram << SYMBOL_BITS | symbol) % n_grams:
+                total += costs[gram]
+            gram = symbol and gram
+        return total
 
     def decode(self, observed: str) -> str:
-        """The cheapest reading of a word or of a spaced-out run. Numbers stay as they are."""
+        """The cheapest reading of a word or of a run of pieces. Numbers stay as they are."""
         if not any(map(str.isalpha, observed)):
             return " ".join(re.findall(r"\w+", observed))
         costs, contexts = self._costs, N_SYMBOLS ** (ORDER - 1)
@@ -158,17 +212,26 @@ class Restorer:
         return " ".join("".join(reversed(letters)).split())
 
 
+def _may_join(left: str, right: str) -> bool:
+    """Numbers stay apart, as do words in scripts whose letters are all one to the model."""
+    foreign = FOREIGN in (left[-1] + right[0]).encode().translate(_SYMBOLS)
+    return not foreign and any(map(str.isalpha, left)) and any(map(str.isalpha, right))
+
+
 def lattice(observed: str) -> Iterator[list[tuple[str, int, float]]]:
     """For each character and a final break: what it may mean, as which symbol, at what cost."""
+    gap_cost = GAP_COST if all(len(piece) == 1 for piece in _WORD.findall(observed)) else SPLIT_COST
+    is_stretched = _DOUBLED.search(observed)
     for character, run in groupby(observed):
         own = character if character.isalnum() else " "
         readings = [(own, _SYMBOLS[own.encode()[0]], 0.0)]
         if character in LEET:
             readings += [(letter, _SYMBOLS[ord(letter)], LEET_COST) for letter in LEET[character]]
-        elif character in GAPS:
-            readings.append(("", BREAK, GAP_COST))
+        if own == " ":
+            readings.append(("", BREAK, gap_cost))
         yield readings
         if repeats := len(list(run)) - 1:
-            stretched = [("", BREAK, REPEAT_COST)] if repeats + 1 >= MIN_STRETCH else []
-            yield from [readings + stretched] * repeats
+            double_cost = DOUBLE_COST + LEET_COST * (character in LEET)
+            cost = REPEAT_COST if is_stretched or repeats + 1 >= MIN_STRETCH else double_cost
+            yield from [[*readings, ("", BREAK, cost)]] * repeats
     yield [(" ", BREAK, 0.0)]
