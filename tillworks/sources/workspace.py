@@ -5,6 +5,8 @@ loss of any of them.
 """
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 from uuid import uuid4
@@ -20,6 +22,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # The folder and name of each scratch table that this process wrote.
 _written: WeakKeyDictionary[DataFrame, tuple[str, str]] = WeakKeyDictionary()
+# The tables written so far for the innermost ``materialize_alone`` that is under way.
+_intermediate: ContextVar[list[DataFrame]] = ContextVar("intermediate")
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -50,6 +54,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(f"{folder}/{name}")
     table = spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
     _written[table] = folder, name
+    _intermediate.get([]).append(table)
+    return table
+
+
+def materialize_alone(build: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+    """``materialize`` what ``build`` returns, and release every scratch table that it wrote."""
+    token = _intermediate.set(intermediate := [])
+    try:
+        rows = build(*arguments)
+    finally:
+        _intermediate.reset(token)
+    table = materialize(rows)
+    release(*filter(_written.__contains__, intermediate))
     return table
 
 
