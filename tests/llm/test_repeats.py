@@ -34,6 +34,16 @@ def plain_removal(texts, window):
         yield runs, bytes(compress(data, stays))
 
 
+def plain_repeated_words(texts, window):
+    """How many words of each text lie in a repeated run, from a count of every run."""
+    lists = [tuple((text or "").encode().split()) for text in texts]
+    runs = lambda words: (words[at : at + window] for at in range(len(words) - window + 1))
+    counts = Counter(run for words in lists for run in runs(words))
+    for words in lists:
+        starts = (at for at, run in enumerate(runs(words)) if counts[run] > 1)
+        yield len({at + step for at in starts for step in range(window)})
+
+
 def assert_removes_plainly(spark, rows, window, **options):
     docs = documents(spark, [(*row, "mine", 0) for row in rows], ", found STRING, removed INT")
     remains = plain_removal([text for _, text in rows], window)
@@ -77,13 +87,15 @@ def test_every_window_lies_in_one_segment_and_equal_ones_in_one_bucket(texts, an
 
 def test_sample_documents_lose_what_a_count_of_all_windows_says(spark, sample_dir):
     rows = table_rows(sample_dir("sf0.001"), "documents")
-    expected = []
-    for row, (runs, kept) in zip(rows, plain_removal([row["text"] for row in rows], 400)):
-        size = len(row["text"].encode())
+    texts, expected = [row["text"] for row in rows], []
+    plain = zip(rows, plain_removal(texts, 400), plain_repeated_words(texts, 50))
+    for row, (runs, kept), n_words in plain:
+        size, spans = len(row["text"].encode()), ",".join(map("{start}:{end}".format_map, runs))
+        counts = row["doc_id"], size, size - len(kept), len(runs)
         expected.append(
-            (row["doc_id"], size, size - len(kept), len(runs), sha256(kept).hexdigest())
+            (*counts, sha256(kept).hexdigest(), n_words, spans, kept.decode(errors="replace"))
         )
-    assert any(0 < n_removed < size for _, size, n_removed, _, _ in expected)
+    assert any(0 < n_removed < size for _, size, n_removed, *_ in expected)
     assert_same_rows(repeated_passages(spark, sample_dir("sf0.001")), expected)
 
 
@@ -107,3 +119,21 @@ def test_crowded_buckets_are_dealt_out_again_without_loss(spark):
         f"{prose(dice, 9)} {reworded(dice, passage, at % 2)} {prose(dice, 9)}" for at in range(150)
     ]
     assert_removes_plainly(spark, list(enumerate(texts)), 50, max_bucket_bytes=300)
+
+
+@pytest.mark.parametrize("max_bucket_bytes", [200, 2**20])
+def test_passages_of_short_words_are_counted_however_they_are_spaced(spark, max_bucket_bytes):
+    dice = random.Random(4)
+    passage, too_short = ([str(dice.randrange(999)) for _ in range(n)] for n in (51, 49))
+    texts = [
+        f"{prose(dice, 30)} a{at} {dice.choice([' ', chr(10), '  ']).join(words)} z{at}"
+        for at, words in enumerate([passage, too_short] * 20)
+    ]
+    texts += [None, "", " ", "la " * 51, prose(dice, 70_000)]
+    expected = list(plain_repeated_words(texts, 50))
+    assert expected == [51, 0] * 20 + [0, 0, 0, 51, 0]
+    found = remove_repeats(documents(spark, list(enumerate(texts))), 400, max_bucket_bytes, 50)
+    assert_same_rows(
+        found.selectExpr("doc_id", "n_repeated_words", "size(removed)"),
+        [(at, n_words, 0) for at, n_words in enumerate(expected)],
+    )

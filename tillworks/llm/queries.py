@@ -29,6 +29,7 @@ VOCABULARY = "word_bpe_49k.json"
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_VOLUME = 1.5
 MAX_EPOCHS = 2
+PASSAGE_WORDS = 50
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,14 +76,22 @@ def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = N
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut every repeated passage of 400 bytes or more, and report what each document loses."""
+    """Cut every repeated passage of 400 bytes or more, and count the words in those of 50 words.
+
+    In ``kept_text``, what is left of a character that a cut went through becomes U+FFFD.
+    """
+    docs = read_spread(spark, data_dir, "documents")
     n_bytes = F.octet_length(or_empty("text")).cast("bigint")
-    return remove_repeats(read_spread(spark, data_dir, "documents")).select(
+    spans = F.transform("removed", lambda span: F.concat_ws(":", span["start"], span["end"]))
+    return remove_repeats(docs, min_words=PASSAGE_WORDS).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "n_repeated_words",
+        F.array_join(spans, ",").alias("removed_spans"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"),
     )
 
 

@@ -11,6 +11,8 @@ such a way that equal windows (stretches of the shortest length that counts) alw
 4. A bucket too large for one index, such as the edge of a licence text that a third of the corpus
    quotes, is dealt out again by longer anchors. At the latest when the anchor is the whole window,
    its segments are identical.
+
+The same steps find repeated runs of words: each word is then one symbol, a few bytes wide.
 """
 
 from collections.abc import Iterable, Iterator
@@ -25,14 +27,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from tillworks.llm.batches import runs_of, slices, whole_groups
-from tillworks.llm.columns import or_empty, spare_name
+from tillworks.llm.batches import per_portion, runs_of, slices, whole_groups
+from tillworks.llm.columns import WHITE_SPACE, or_empty, spare_name
 from tillworks.llm.joins import sized_for_join
 from tillworks.llm.run_index import RunLengthIndex
+from tillworks.llm.words import Splitter, hashes_of
 from tillworks.session import shuffle_partitions
-from tillworks.sources.workspace import materialize, release
+from tillworks.sources.workspace import materialize, materialize_alone, release
 
 MIN_BYTES = 400
+# The bytes of the hash that stands for a word.
+WORD_WIDTH = 4
 MAX_BUCKET_BYTES = 2**20
 # Small buckets share an index of about this size, which stays within the processor's cache.
 INDEX_BYTES = 2**18
@@ -51,11 +56,16 @@ COUNTS = [("copies", pa.int32()), ("anchors", pa.int32())]
 SEGMENTS = pa.schema([*PIECE, *STRETCH, ("bucket", pa.int64()), ("digest", pa.binary()), *COUNTS])
 EXCERPTS = pa.schema([*PIECE, ("data", pa.binary()), ("bucket", pa.int64()), ("open", pa.bool_())])
 SPANS = pa.schema([*PIECE[:2], *STRETCH])
-REMAINS = pa.struct([("removed", pa.list_(pa.struct(STRETCH))), ("kept", pa.binary())])
+REMAINS = pa.struct(
+    {"removed": pa.list_(pa.struct(STRETCH)), "kept": pa.binary(), "n_repeated_words": pa.int64()}
+)
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, max_bucket_bytes: int = MAX_BUCKET_BYTES
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    max_bucket_bytes: int = MAX_BUCKET_BYTES,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Add ``removed``, the maximal repeated runs (``start``, exclusive ``end``), and ``kept``.
 
@@ -63,33 +73,53 @@ def remove_repeats(
     starts anywhere else, in the same text or another; overlaps count and no occurrence is spared.
     ``kept`` holds the other bytes, as BINARY because a cut can fall inside a character. Repeated
     rows are repeats like any other, and ids may be null.
+
+    A passage of short words, or one that is spaced anew, escapes that rule. Given ``min_words``,
+    ``n_repeated_words`` therefore counts the words that lie in a run of that many which also starts
+    anywhere else. They are reported, not removed. Words are parted by ASCII white space and
+    compared by a 32-bit hash each.
     """
     if min_bytes < 1 or max_bucket_bytes > MAX_BUCKET_BYTES:
         raise ValueError(f"min_bytes must be positive, max_bucket_bytes at most {MAX_BUCKET_BYTES}")
     data = or_empty("text").cast("binary")
     key = [F.coalesce("doc_id", F.lit(0)).cast("bigint"), F.xxhash64("text")]
-    pieces = docs.select(*key, F.lit(0), data).toDF(*PIECE_KEY, "data")
-    spans = reduce(DataFrame.union, _repeated_spans(pieces, min_bytes, max_bucket_bytes))
+
+    def spans_in(symbols: Column, width: int, window: int) -> DataFrame:
+        pieces = docs.select(*key, F.lit(0), symbols).toDF(*PIECE_KEY, "data")
+        pieces = pieces if width == 1 else materialize(pieces)
+        spans = reduce(DataFrame.union, _repeated_spans(pieces, width, window, max_bucket_bytes))
+        return spans.withColumn("width", F.lit(width))
+
+    spans = materialize_alone(spans_in, data, 1, min_bytes)
+    if min_words:
+        words = per_portion(_word_symbols, data, "BINARY")
+        spans = spans.union(materialize_alone(spans_in, words, WORD_WIDTH, min_words))
 
     found = spare_name(docs, "found")
     bounds = F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("end")
-    by_text = spans.groupBy("doc_id", "text_hash").agg(F.collect_set(bounds).alias("spans"))
+    by_text = spans.groupBy("doc_id", "text_hash").agg(
+        F.collect_set(F.when(F.col("width") == 1, bounds)).alias("bytes"),
+        F.collect_set(F.when(F.col("width") == WORD_WIDTH, bounds)).alias("words"),
+    )
     by_text = sized_for_join(by_text.select(F.struct("*").alias(found)))
     same_text = [key[0] == F.col(f"{found}.doc_id"), key[1] == F.col(f"{found}.text_hash")]
     cut = F.arrow_udf(_cut_out, from_arrow_type(REMAINS))
+    added = REMAINS.names if min_words else REMAINS.names[:-1]
     return (
         docs.join(by_text, same_text, "left")
-        .withColumn(found, cut(data, F.col(f"{found}.spans")))
-        .withColumns({name: F.col(found)[name] for name in REMAINS.names})
+        .withColumn(found, cut(data, F.col(f"{found}.bytes"), F.col(f"{found}.words")))
+        .withColumns({name: F.col(found)[name] for name in added})
         .drop(found)
     )
 
 
-def _repeated_spans(pieces: DataFrame, window: int, max_bucket_bytes: int) -> Iterator[DataFrame]:
-    """Stored tables of spans that together cover the repeated windows."""
-    anchor = max(window // 3, min(window, 8))
+def _repeated_spans(
+    pieces: DataFrame, width: int, window: int, max_bucket: int
+) -> Iterator[DataFrame]:
+    """Stored tables of spans that together cover the repeated windows, all counted in symbols."""
+    anchor = max(window // (3 * width), min(window, 8))
     while True:
-        segments = _shared_segments(pieces, window, anchor)
+        segments = _shared_segments(pieces, width, window, anchor)
         variants = materialize(
             segments.dropna().groupBy("bucket", "digest").agg(
                 F.sum("copies").alias("copies"),
@@ -101,12 +131,13 @@ def _repeated_spans(pieces: DataFrame, window: int, max_bucket_bytes: int) -> It
         yield materialize(copies.unionByName(segments.where("digest IS NULL")).select(*SPANS.names))
 
         # When the anchor is the whole window, only a collision of hashes leaves a bucket open.
-        crowded = (F.col("n_bytes") > max_bucket_bytes) & F.lit(anchor < window)
+        crowded = (F.col("n_symbols") > max_bucket) & F.lit(anchor < window)
         undecided = _undecided(variants, crowded)
-        yield materialize(_matches(_fetch(pieces, undecided.where("NOT crowded")), window))
+        excerpts = _fetch(pieces, width, undecided.where("NOT crowded"))
+        yield materialize(_matches(excerpts, width, window))
         is_done = undecided.where("crowded").isEmpty()
         if not is_done:
-            pieces = _fetch(pieces, undecided.where("crowded")).select(*PIECE_KEY, "data")
+            pieces = _fetch(pieces, width, undecided.where("crowded")).select(*PIECE_KEY, "data")
             pieces = materialize(pieces)
         release(segments, variants, undecided)
         if is_done:
@@ -114,9 +145,9 @@ def _repeated_spans(pieces: DataFrame, window: int, max_bucket_bytes: int) -> It
         anchor = window - (window - anchor) // REFINEMENT
 
 
-def _shared_segments(pieces: DataFrame, window: int, anchor: int) -> DataFrame:
+def _shared_segments(pieces: DataFrame, width: int, window: int, anchor: int) -> DataFrame:
     """The segments whose anchor occurs more than once, and the runs of copies already found."""
-    cut = partial(_cut_segments, window, anchor)
+    cut = partial(_cut_segments, width, window, anchor)
     segments = materialize(pieces.mapInArrow(cut, from_arrow_schema(SEGMENTS)))
     shared = segments.groupBy("bucket").agg(F.sum("anchors").alias("n")).where("n > 1").drop("n")
     kept = segments.join(sized_for_join(shared), "bucket", "left_semi")
@@ -130,7 +161,7 @@ def _undecided(variants: DataFrame, crowded: Column) -> DataFrame:
     buckets = (
         variants.groupBy("bucket")
         .agg(
-            F.sum(F.col("at.end") - F.col("at.start") + 1).alias("n_bytes"),
+            F.sum(F.col("at.end") - F.col("at.start") + 1).alias("n_symbols"),
             F.min("copies").alias("fewest"),
         )
         .where("fewest = 1")
@@ -140,28 +171,30 @@ def _undecided(variants: DataFrame, crowded: Column) -> DataFrame:
     return materialize(rows.select("at.*", "bucket", "crowded", F.expr("copies = 1 AS open")))
 
 
-def _fetch(pieces: DataFrame, segments: DataFrame) -> DataFrame:
+def _fetch(pieces: DataFrame, width: int, segments: DataFrame) -> DataFrame:
     wanted = F.collect_list(F.struct("start", "end", "bucket", "open")).alias("wanted")
     requests = sized_for_join(segments.groupBy(*PIECE_KEY).agg(wanted))
-    return pieces.join(requests, PIECE_KEY).mapInArrow(_excerpts, from_arrow_schema(EXCERPTS))
+    asked = pieces.join(requests, PIECE_KEY)
+    return asked.mapInArrow(partial(_excerpts, width), from_arrow_schema(EXCERPTS))
 
 
-def _matches(excerpts: DataFrame, window: int) -> DataFrame:
+def _matches(excerpts: DataFrame, width: int, window: int) -> DataFrame:
     # Indexing is costly per byte, so small partitions must not be merged.
     by_bucket = excerpts.repartition(shuffle_partitions(excerpts.sparkSession), "bucket")
     by_bucket = by_bucket.dropDuplicates(["bucket", *PIECE_KEY]).sortWithinPartitions("bucket")
-    return by_bucket.mapInArrow(partial(_match_buckets, window), from_arrow_schema(SPANS))
+    return by_bucket.mapInArrow(partial(_match_buckets, width, window), from_arrow_schema(SPANS))
 
 
-def segments_of(data: bytes, window: int, anchor: int) -> Iterator[list[int]]:
+def segments_of(data: bytes, window: int, anchor: int, width: int = 1) -> Iterator[list[int]]:
     """Each segment's start, end, bucket and the number of times that its anchor occurs in it."""
     segment = None
-    for first in range(0, len(data) - window + 1, SWEEP_WINDOWS):
-        picks = _pick_anchors(data[first : first + SWEEP_WINDOWS + window - 1], window, anchor)
+    for first in range(0, len(data) // width - window + 1, SWEEP_WINDOWS):
+        swept = data[first * width : (first + SWEEP_WINDOWS + window - 1) * width]
+        picks = _pick_anchors(swept, width, window, anchor)
         for run in runs_of(picks):
             start, at = first + run.start, first + int(picks[run.start])
             end = first + run.stop + window - 1
-            bucket = xxhash.xxh3_64_intdigest(data[at : at + anchor]) >> 1
+            bucket = xxhash.xxh3_64_intdigest(data[at * width : (at + anchor) * width]) >> 1
             if segment and segment[2] == bucket and start - segment[0] < SEGMENT_WINDOWS:
                 segment[1], segment[3] = end, segment[3] + 1
                 continue
@@ -172,12 +205,12 @@ def segments_of(data: bytes, window: int, anchor: int) -> Iterator[list[int]]:
         yield segment
 
 
-def _pick_anchors(data: bytes, window: int, anchor: int) -> np.ndarray:
+def _pick_anchors(data: bytes, width: int, window: int, anchor: int) -> np.ndarray:
     """For each window, where the first of its anchors with the lowest-hashing opening starts."""
-    n_anchors, choices = len(data) - anchor + 1, window - anchor + 1
-    openings = np.ndarray(n_anchors, "<u8", data + bytes(8), strides=(1,))
+    n_anchors, choices = len(data) // width - anchor + 1, window - anchor + 1
+    openings = np.ndarray(n_anchors, "<u8", data + bytes(8), strides=(width,))
     # Shifting the multiplier pushes out the bytes that lie beyond a very short anchor.
-    keys = openings * np.uint64((0x9E3779B97F4A7C15 << 8 * max(8 - anchor, 0)) % 2**64)
+    keys = openings * np.uint64((0x9E3779B97F4A7C15 << 8 * max(8 - anchor * width, 0)) % 2**64)
     keys.view("<u4")[::2] = np.arange(n_anchors, dtype=np.uint32)
     reach = 1
     while reach < choices:
@@ -187,16 +220,22 @@ def _pick_anchors(data: bytes, window: int, anchor: int) -> np.ndarray:
     return keys.astype(np.uint32)
 
 
+def _word_symbols(texts: pa.Array) -> pa.Array:
+    words = Splitter(WHITE_SPACE, lower_case=False)(texts)
+    symbols = hashes_of(words.vocabulary).astype(f"<u{WORD_WIDTH}")[words.numbers]
+    return pa.array([text.tobytes() for text in np.split(symbols, words.offsets[1:-1])])
+
+
 def _cut_segments(
-    window: int, anchor: int, batches: Iterable[pa.RecordBatch]
+    width: int, window: int, anchor: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Each portion's distinct segments, counted; and the runs of their copies, without digest."""
     for pieces in _portions(batches):
         distinct, runs = {}, []
         for *key, origin, data in pieces:
             copies = []
-            for start, end, bucket, anchors in segments_of(data, window, anchor):
-                digest = sha256(data[start:end]).digest()[:16]
+            for start, end, bucket, anchors in segments_of(data, window, anchor, width):
+                digest = sha256(data[start * width : end * width]).digest()[:16]
                 stretch = origin + start, origin + end
                 if first := distinct.get(digest):
                     first[-2:] = first[-2] + 1, first[-1] + anchors
@@ -207,26 +246,28 @@ def _cut_segments(
         yield _batch([*map(tuple, distinct.values()), *runs], SEGMENTS)
 
 
-def _excerpts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _excerpts(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     served = set()
     for pieces in _portions(batches):
         # Repeated rows share a key, and so all receive its requests.
         fresh = {piece[:-2]: piece for piece in pieces if piece[:-2] not in served}
         served.update(fresh)
         rows = [
-            (*key, start, data[start - origin : end - origin], bucket, is_open)
+            (*key, start, data[(start - origin) * width : (end - origin) * width], bucket, is_open)
             for *key, origin, data, wanted in fresh.values()
             for start, end, bucket, is_open in map(dict.values, wanted)
         ]
         yield _batch(rows, EXCERPTS)
 
 
-def _match_buckets(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _match_buckets(
+    width: int, window: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for table in whole_groups(batches, "bucket"):
         buckets, texts = table["bucket"].to_numpy(), table["data"].to_pylist()
-        offsets = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        offsets = np.cumsum([0, *(len(text) // width + 1 for text in texts)])
         for rows in runs_of(offsets[np.searchsorted(buckets, buckets)] // INDEX_BYTES):
-            index, excerpts = RunLengthIndex(texts[rows]), table[rows]
+            index, excerpts = RunLengthIndex(texts[rows], width), table[rows]
             is_long = index.matching_statistics(np.flatnonzero(excerpts["open"])) >= window
             edges = np.flatnonzero(np.diff(is_long, prepend=False))
             first, last = edges[::2], edges[1::2] - 1
@@ -237,17 +278,21 @@ def _match_buckets(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
             yield pa.record_batch(columns, schema=SPANS)
 
 
-def _cut_out(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for texts, spans in batches:
-        for rows in slices(texts):
-            remains = map(_remains, texts[rows].to_pylist(), spans[rows].to_pylist())
+def _cut_out(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for columns in batches:
+        for rows in slices(columns[0]):
+            remains = map(_remains, *(column[rows].to_pylist() for column in columns))
             yield pa.array(list(remains), REMAINS)
 
 
-def _remains(data: bytes, spans: list[int] | None) -> tuple[list[tuple[int, int]], bytes]:
-    runs = _merged(divmod(span, 2**32) for span in sorted(spans or ()))
+def _remains(data: bytes, byte_spans: list[int] | None, word_spans: list[int] | None) -> tuple:
+    runs, word_runs = (
+        _merged(divmod(span, 2**32) for span in sorted(spans or ()))
+        for spans in (byte_spans, word_spans)
+    )
     cuts = [0, *chain.from_iterable(runs), len(data)]
-    return runs, b"".join(data[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
+    kept = b"".join(data[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
+    return runs, kept, sum(end - start for start, end in word_runs)
 
 
 def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:

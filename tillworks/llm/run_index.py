@@ -7,6 +7,7 @@ and Boucher et al., "PHONI: streamed matching statistics with multi-genome refer
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 
 # Two ranks and a position must fit into one 63-bit sort key.
 MAX_SYMBOLS = 2**21 - 1
@@ -18,18 +19,19 @@ class RunLengthIndex:
 
     Positions refer to the texts laid end to end, each followed by a separator; ``starts`` holds
     where each begins. Of the suffix array only the samples at both ends of each run are used, and
-    from them the index notes how far a match reaches when a walk leaves the run there.
+    from them the index notes how far a match reaches when a walk leaves the run there. Positions
+    and lengths count symbols, which are ``width`` bytes each.
     """
 
-    def __init__(self, texts: Sequence[bytes]):
-        self._lengths = np.array([len(text) for text in texts])
+    def __init__(self, texts: Sequence[bytes], width: int = 1):
+        self._lengths = np.array([len(text) // width for text in texts])
         self._ends = np.cumsum(self._lengths + 1) - 1
         self.starts = self._ends - self._lengths
         n = int(self._ends[-1]) + 1
         if n > MAX_SYMBOLS:
-            raise ValueError(f"an index holds at most {MAX_SYMBOLS} bytes")
-        data = b"\0".join([*texts, bytes(8)])
-        symbols = _dense_symbols(np.frombuffer(data, np.uint8, n), self._ends)
+            raise ValueError(f"an index holds at most {MAX_SYMBOLS} symbols")
+        data = bytes(width).join([*texts, bytes(8)])
+        symbols = _dense_symbols(np.frombuffer(data, f"<u{width}", n), self._ends)
 
         rows = suffix_ranks(symbols)
         suffixes = np.empty(n, np.int32)
@@ -49,7 +51,8 @@ class RunLengthIndex:
         order = np.argsort(transform[heads], kind="stable")
         heads, tails = heads[order], tails[order]
         room = np.repeat(self._ends, self._lengths + 1) - np.arange(n)
-        shared = _common_lengths(data, room, suffixes[tails[:-1]] - 1, suffixes[heads[1:]] - 1)
+        neighbours = suffixes[tails[:-1]] - 1, suffixes[heads[1:]] - 1
+        shared = _common_lengths(data, width, room, *neighbours)
         shifts = np.cumsum(tails - heads + 1) - tails - 1
         self._runs = np.empty((len(heads), 5), np.int32)
         self._runs[order] = np.column_stack(
@@ -122,21 +125,27 @@ def suffix_ranks(symbols: np.ndarray) -> np.ndarray:
 
 
 def _dense_symbols(data: np.ndarray, separators: np.ndarray) -> np.ndarray:
-    """Number the bytes that occur, so that more of them fit into a sort key."""
-    numbers = SEPARATOR + np.cumsum(np.bincount(data, minlength=256) > 0, dtype=np.uint16)
-    symbols = numbers.take(data)
+    """Number the symbols that occur, so that more of them fit into a sort key."""
+    if data.itemsize == 1:
+        numbers = SEPARATOR + np.cumsum(np.bincount(data, minlength=256) > 0, dtype=np.uint16)
+        symbols = numbers.take(data)
+    else:
+        symbols = SEPARATOR + 1 + pa.array(data).dictionary_encode().indices.to_numpy()
     symbols[separators] = SEPARATOR
     return symbols
 
 
-def _common_lengths(data: bytes, room: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def _common_lengths(
+    data: bytes, width: int, room: np.ndarray, a: np.ndarray, b: np.ndarray
+) -> np.ndarray:
     """How far the texts agree from each pair of positions on, compared eight bytes at a time."""
-    words = np.ndarray(len(room), "<u8", data, strides=(1,)).copy()
+    words = np.ndarray(len(room), "<u8", data, strides=(width,)).copy()
     limits = np.minimum(room[a], room[b])
     lengths, pending, done = limits.copy(), np.flatnonzero(limits), 0
     while len(pending):
         differing = words[done:][a[pending]] ^ words[done:][b[pending]]
-        lengths[pending] = done + (np.bitwise_count(~differing & (differing - 1)) >> 3).astype(int)
-        done += 8
+        equal_bits = np.bitwise_count(~differing & (differing - 1))
+        lengths[pending] = done + (equal_bits // (8 * width)).astype(int)
+        done += 8 // width
         pending = pending[(differing == 0) & (limits[pending] > done)]
     return np.minimum(lengths, limits)
