@@ -11,6 +11,7 @@ from tests.llm.corpus import documents, prose
 from tests.support.compare import rows_of
 from tests.support.tables import frame, table_rows
 from tillworks.llm import search as searching
+from tillworks.llm import shards
 from tillworks.llm.postings import invert
 from tillworks.llm.queries import similar_documents
 from tillworks.llm.wand import Bm25, ShardSearcher
@@ -57,7 +58,8 @@ def test_many_shards_waves_and_query_blocks_merge_exactly(spark, monkeypatch):
     queries = [(at, prose(dice, dice.choice([1, 3, 80]))) for at in range(20)]
     queries += [(50, "tied"), (51, None), (52, "unheard"), (53, "twice"), (54, "unique ka")]
 
-    monkeypatch.setattr(searching, "WAVE_GROWTH", 1)
+    monkeypatch.setattr(shards, "WAVE_GROWTH", 1)
+    monkeypatch.setattr(shards, "GROUP_DOCS", 50)
     table = documents(spark, [*docs, (None, "tied")], ", terms INT")
     index = materialize(searching.build_index(table, shard_bytes=30_000))
     asked = [*queries[:-1], (54, "unique"), (54, "ka"), (54, "ka"), (None, "ka")]

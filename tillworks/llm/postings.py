@@ -1,5 +1,7 @@
 """Invert a shard of texts into posting lists, with Arrow and numpy."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,6 +22,9 @@ SHARD = pa.schema(
     ]
 )
 
+# Gives the terms of each text, none of which holds a space.
+Tokenizer = Callable[[pa.Array], pa.ListArray]
+
 _ASCII_SIGNS_TO_SPACES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
 
@@ -33,7 +38,7 @@ def tokenize(texts: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(trimmed)
 
 
-def count_terms(texts: pa.Array) -> pa.Table:
+def count_terms(texts: pa.Array, tokenize: Tokenizer) -> pa.Table:
     """The ``row``, dictionary-encoded ``term`` and ``frequency`` of each text's distinct terms."""
     words = tokenize(texts)
     coded = words.flatten().dictionary_encode()
@@ -44,9 +49,9 @@ def count_terms(texts: pa.Array) -> pa.Table:
     return pa.table(columns, ["row", "term", "frequency"])
 
 
-def invert(doc_ids: np.ndarray, texts: pa.Array) -> pa.RecordBatch:
+def invert(doc_ids: np.ndarray, texts: pa.Array, tokenize: Tokenizer = tokenize) -> pa.RecordBatch:
     """One shard. Like documents are placed together, which keeps the scores of a block alike."""
-    portions = {rows.start: count_terms(texts[rows]) for rows in slices(texts)}
+    portions = {rows.start: count_terms(texts[rows], tokenize) for rows in slices(texts)}
     places = np.concatenate([first + part["row"].to_numpy() for first, part in portions.items()])
     counted = pa.concat_tables(portions.values()).unify_dictionaries()
     terms, frequencies = counted["term"].combine_chunks(), counted["frequency"].to_numpy()

@@ -1,60 +1,29 @@
-"""Exact BM25 search of a whole corpus, for as many queries as there are.
+"""Exact BM25 search of a whole corpus by block-max WAND, for as many queries as there are."""
 
-The index is partitioned by document: each task inverts the texts that it reads, so no text is
-shuffled. Every shard scores with the statistics of the whole corpus, and the best of the shards'
-top k are therefore exactly the top k of all. Queries visit the shards in blocks of bounded size.
-Shards are searched in growing waves, each of which starts from the k-th scores of the waves before;
-later shards so skip nearly everything and return next to nothing.
-"""
-
-from collections.abc import Iterable, Iterator
-from functools import partial, reduce
-from math import ceil
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillworks.llm.batches import slices
-from tillworks.llm.postings import SHARD, count_terms, invert
+from tillworks.llm import shards
+from tillworks.llm.postings import tokenize
 from tillworks.llm.wand import Bm25, ShardSearcher
-from tillworks.session import settings_applied
-from tillworks.sources.workspace import materialize, materialize_measured, release
 
 K1, B = 1.2, 0.75
-# A shard indexes this much text. It is one row, so it has to stay small.
-SHARD_BYTES = 12 * 2**20
-# The terms of a block of queries, which is broadcast, take at most this many bytes. Only a single
-# query can be larger.
-BLOCK_BYTES = 64 * 2**20
-# The first wave searches this many of the index's files, and each next one this many times more.
-WAVE_GROWTH = 8
-# Every visit of a query has a fixed cost, so a task searches up to this many postings together.
-GROUP_POSTINGS = 7_000_000
 # Larger values would overflow the integer in which a gain is kept.
 MAX_K1 = 50
 
-ONE_SHARD_AT_A_TIME = {
-    "spark.sql.parquet.columnarReaderBatchSize": "1",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
-}
-
-MATCHES = "query_id BIGINT, doc_id BIGINT, score DOUBLE"
-
 
-def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def build_index(docs: DataFrame, shard_bytes: int = shards.SHARD_BYTES) -> DataFrame:
     """The inverted index, one row per shard. Store it as Parquet to search it.
 
     Terms are the runs of letters and numbers in the lower-cased text. Null and empty texts count as
     documents but match nothing, and rows without an id are left out. Repeated rows each count.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
-    shards = partial(_invert_batches, shard_bytes)
-    return texts.where("doc_id IS NOT NULL").mapInArrow(shards, from_arrow_schema(SHARD))
+    return shards.build_shards(docs, tokenize, shard_bytes)
 
 
 def search(
@@ -63,7 +32,7 @@ def search(
     k: int = 10,
     k1: float = K1,
     b: float = B,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int = shards.BLOCK_BYTES,
 ) -> DataFrame:
     """The ``k`` best documents of each query: ``query_id``, ``rank`` from 1, ``doc_id``, ``score``.
 
@@ -75,115 +44,15 @@ def search(
     """
     if k < 1 or not 0 < k1 <= MAX_K1 or not 0 <= b <= 1:
         raise ValueError(f"k and k1 must be positive, k1 at most {MAX_K1}, and b between 0 and 1")
-    spark = index.sparkSession
-    lengths = index.select(F.explode("lengths").alias("length"))
-    n_docs, mean_length = lengths.agg(F.count("*"), F.avg("length")).first()
-    n = F.sum("doc_counts")
-    idf = materialize(
-        index.select(F.inline(F.arrays_zip("terms", "doc_counts")))
-        .groupBy(F.col("terms").alias("term"))
-        .agg(F.log1p((n_docs - n + 0.5) / (n + 0.5)).alias("idf"))
-    )
-    bm25 = Bm25(k1, b, mean_length or 1)
-    answers = [_answer(index, idf, block, bm25, k) for block in _blocks(queries, block_bytes)]
-    release(idf)
-    return reduce(DataFrame.union, answers or [_best(spark.createDataFrame([], MATCHES), k)])
-
-
-def _blocks(queries: DataFrame, block_bytes: int) -> Iterator[DataFrame]:
-    """The queries with their distinct ``terms``, in blocks whose size has been checked."""
-    merged = queries.where("query_id IS NOT NULL").groupBy(F.col("query_id").cast("bigint"))
-    merged = merged.agg(F.make_valid_utf8(F.concat_ws(" ", F.collect_set("text"))))
-    terms = F.arrow_udf(_distinct_terms, "ARRAY<STRING>")("text").alias("terms")
-    # Each term also takes four bytes of offset.
-    n_bytes = F.octet_length(F.array_join("terms", "    ")) + 16
-    queries, total = materialize_measured(
-        merged.toDF("query_id", "text").select("query_id", terms), n_bytes=F.sum(n_bytes)
-    )
-    n_blocks = ceil(1.1 * (total["n_bytes"] or 0) / block_bytes)
-    pending = [(remainder, n_blocks) for remainder in range(n_blocks)]
-    while pending:
-        remainder, modulus = pending.pop()
-        block = queries.where(F.pmod(F.xxhash64("query_id"), modulus) == remainder)
-        n_queries, size = block.agg(F.count("*"), F.sum(n_bytes)).first()
-        if n_queries > 1 and size > block_bytes:
-            pending += [(remainder, 2 * modulus), (remainder + modulus, 2 * modulus)]
-        elif n_queries:
-            yield block
-    release(queries)
-
-
-def _answer(index: DataFrame, idf: DataFrame, block: DataFrame, bm25: Bm25, k: int) -> DataFrame:
-    spark, files = index.sparkSession, sorted(index.inputFiles())
-    asked = block.select(F.explode("terms").alias("term")).distinct()
-    vocabulary, queries = idf.join(asked, "term").toArrow(), block.toArrow()
-    query_ids, terms = queries["query_id"], vocabulary["term"].combine_chunks()
-    numbers = pc.index_in(pc.list_flatten(queries["terms"]), terms).fill_null(-1).to_numpy()
-    ends = np.cumsum(pc.list_value_length(queries["terms"]).to_numpy())
-    shared = spark.sparkContext.broadcast(
-        (terms, vocabulary["idf"].to_numpy(), query_ids.to_numpy(), numbers, ends)
-    )
-
-    best, floors, n_files = None, np.zeros(len(queries)), WAVE_GROWTH
-    while True:
-        due, files = files[:n_files], files[n_files:]
-        wave = spark.read.schema(index.schema).parquet(*due).coalesce(ceil(len(due) / 2))
-        matches = wave.mapInArrow(partial(_search_shards, shared, floors, bm25, k), MATCHES)
-        earlier = [] if best is None else [best]
-        matches = reduce(DataFrame.union, (table.drop("rank") for table in earlier), matches)
-        with settings_applied(spark, ONE_SHARD_AT_A_TIME):
-            best = materialize(_best(matches, k))
-        release(*earlier)
-        if not files:
-            shared.destroy()
-            return best
-        last = best.where(F.col("rank") == k).toArrow()
-        rows = pc.index_in(query_ids, last["query_id"])
-        floors = last["score"].take(rows).fill_null(0).to_numpy()
-        n_files *= WAVE_GROWTH
-
-
-def _best(matches: DataFrame, k: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
-    return matches.select("query_id", rank.alias("rank"), "doc_id", "score").where(f"rank <= {k}")
-
-
-def _invert_batches(
-    shard_bytes: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in slices(batch["text"], shard_bytes):
-            yield invert(batch["doc_id"][rows].to_numpy(), batch["text"][rows])
-    pa.default_memory_pool().release_unused()
-
-
-def _distinct_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for texts in batches:
-        for rows in slices(texts):
-            counted = count_terms(texts[rows])
-            offsets = np.searchsorted(counted["row"], np.arange(rows.stop - rows.start + 1))
-            terms = counted["term"].combine_chunks().dictionary_decode()
-            yield pa.ListArray.from_arrays(offsets.astype(np.int32), terms)
-
-
-def _search_shards(
-    shared: Broadcast, floors: np.ndarray, bm25: Bm25, k: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    vocabulary, idf, query_ids, numbers, ends = shared.value
-    queries = [terms[terms >= 0] for terms in np.split(numbers, ends[:-1])]
-
-    def search_all(shards: list[pa.RecordBatch]) -> pa.RecordBatch:
-        searcher = ShardSearcher(shards, vocabulary, idf, bm25)
-        doc_ids, scores = zip(*map(searcher.top, queries, [k] * len(queries), floors))
-        owners = np.repeat(query_ids, list(map(len, doc_ids)))
-        columns = [owners, np.concatenate(doc_ids), np.concatenate(scores)]
-        return pa.record_batch(columns, ["query_id", "doc_id", "score"])
-
-    group = []
-    for shard in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
-        if group and sum(row["places"].nbytes // 4 for row in [*group, shard]) > GROUP_POSTINGS:
-            yield search_all(group)
-            group = []
-        group.append(shard)
-    if group:
-        yield search_all(group)
+    n_docs, mean_length = shards.document_lengths(index).agg(F.count("*"), F.avg("length")).first()
+    searcher = partial(_search_group, Bm25(k1, b, mean_length or 1), n_docs, k)
+    queries = queries.select(F.col("query_id").cast("bigint"), "text").dropna()
+    return shards.search_shards(index, queries, tokenize, searcher, "DOUBLE", k, block_bytes)
+
+
+def _search_group(
+    bm25: Bm25, n_docs: int, k: int, group: list[pa.RecordBatch], block: shards.QueryBlock
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    idf = np.log1p((n_docs - block.holders + 0.5) / (block.holders + 0.5))
+    searcher = ShardSearcher(group, block.vocabulary, idf, bm25)
+    return (searcher.top(terms, k, floor) for terms, floor in zip(block.terms, block.floors))

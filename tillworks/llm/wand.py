@@ -6,8 +6,8 @@ A document is scored only if it is a pivot: if the block maxima of the lists tha
 the threshold, the score of the k-th best so far. The cursors move an array at a time instead of a
 posting at a time. Those of short lists run ahead over their few postings, whose gains are their own
 bounds. Those of long lists, which hold most postings, move shallowly: they give the maximum of each
-block, and their frequencies are read at pivots alone. Blocks before the first and after the last
-that could reach the threshold are not entered.
+block, and their frequencies are read at pivots alone. A block is entered only if its maxima reach
+the threshold.
 """
 
 from collections.abc import Sequence
@@ -26,6 +26,7 @@ MAX_LONG_LISTS = 1024
 # documents tie in whichever shard and order they are scored.
 SCALE = 2.0**30
 # A posting of a short list is one integer: its gain, and below that its document's place.
+# Shards are grouped so that their places fit.
 PLACE_BITS = 22
 
 
@@ -60,8 +61,6 @@ class ShardSearcher:
             for name in ("doc_ids", "lengths", "doc_counts")
         )
         self._doc_ids = np.concatenate(doc_ids)
-        if len(self._doc_ids) > 2**PLACE_BITS:
-            raise ValueError(f"more than {2**PLACE_BITS} documents: make the shards smaller")
         self._blocks = np.arange(0, len(self._doc_ids), BLOCK_DOCS)
         n_places = len(self._blocks) * BLOCK_DOCS
         self._damping = bm25.damping(np.resize(np.concatenate(lengths), n_places))
@@ -85,8 +84,9 @@ class ShardSearcher:
         # Maxima are rounded up to a unit in which any sum of them fits 16 bits.
         self._unit = maxima.sum(axis=0).max() // (2**16 - 1 - MAX_LONG_LISTS) + 1
         self._block_maxima = np.ceil(maxima / self._unit).astype(np.uint16)
-        self._maxima_at_postings = self._block_maxima.repeat(BLOCK_DOCS, axis=1)
-        self._maxima_at_postings *= self._long_frequencies.T > 0
+        at_postings = self._block_maxima.repeat(BLOCK_DOCS, axis=1)
+        at_postings *= self._long_frequencies.T > 0
+        self._maxima_at_postings = at_postings.reshape(-1, BLOCK_DOCS)
 
     def top(self, terms: np.ndarray, k: int, floor: float = 0) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best matches that reach ``floor``. Small ids win ties."""
@@ -151,13 +151,11 @@ class ShardSearcher:
         """The places and bounds of the documents that may reach the threshold."""
         by_block = self._block_maxima[long].sum(axis=0, dtype=np.uint16) * self._unit
         live = np.flatnonzero(by_block + np.maximum.reduceat(known, self._blocks) >= threshold)
-        first, end = (live[0] * BLOCK_DOCS, (live[-1] + 1) * BLOCK_DOCS) if len(live) else (0, 0)
-        bounds, cursors = np.zeros(end - first, np.uint16), self._maxima_at_postings[:, first:end]
-        for number in long.tolist():
-            bounds += cursors[number]
-        bounds = bounds * self._unit + known[first:end]
+        entered = self._maxima_at_postings.take(long[:, None] * len(self._blocks) + live, axis=0)
+        bounds = entered.sum(axis=0, dtype=np.uint16) * self._unit
+        bounds = (bounds + known.reshape(-1, BLOCK_DOCS).take(live, axis=0)).ravel()
         reaching = np.flatnonzero(bounds >= threshold)
-        return first + reaching, bounds[reaching]
+        return self._blocks[live[reaching // BLOCK_DOCS]] + reaching % BLOCK_DOCS, bounds[reaching]
 
 
 def _cut(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
