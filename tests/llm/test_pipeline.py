@@ -101,4 +101,5 @@ def test_the_command_line_reports_on_rows_of_nulls(spark, tmp_path, name):
     folder = write_corpus(spark, tmp_path, documents=ids_only, labels=ids_only, pages=ids_only)
     main([name, "--data", folder, "--save", f"{folder}/result"])
     reported = sorted(row[:1] for row in rows_of(spark.read.parquet(f"{folder}/result")))
-    assert reported == ([] if name == "similar_documents" else ids_only)
+    needs_words = name in ("similar_documents", "benchmark_matches", "common_phrases")
+    assert reported == ([] if needs_words else ids_only)

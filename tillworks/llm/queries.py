@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm import bpe
+from tillworks.llm.collocations import find_collocations, top_collocations
 from tillworks.llm.columns import or_empty
 from tillworks.llm.exact_dedup import track_duplicates
 from tillworks.llm.html_extraction import (
@@ -17,12 +18,14 @@ from tillworks.llm.html_extraction import (
     training_sample,
 )
 from tillworks.llm.mixing import Mix, plan_mix
+from tillworks.llm.ranked_search import index_terms, rank_documents
 from tillworks.llm.repeats import remove_repeats
 from tillworks.llm.search import build_index, search
 from tillworks.llm.secret_scan import BASE_RULES, scan_secrets
 from tillworks.llm.simhash import near_duplicate_groups
 from tillworks.llm.tables import read_corpus, read_spread, table_path
 from tillworks.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
+from tillworks.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, learn_from_rules
 from tillworks.sources.workspace import materialize, release
 
 VOCABULARY = "word_bpe_49k.json"
@@ -30,6 +33,13 @@ SOURCE_WEIGHTS = (3, 1, 2)
 MIX_VOLUME = 1.5
 MAX_EPOCHS = 2
 PASSAGE_WORDS = 50
+URL_RULES = (
+    Rule(ALLOW, "org"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +138,26 @@ def similar_documents(
     return matches
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Rank all documents for each benchmark item, to show where it may have leaked into them."""
+    items = read_corpus(spark, data_dir, "benchmark").withColumnRenamed("item_id", "query_id")
+    index = materialize(index_terms(read_spread(spark, data_dir, "documents")))
+    matches = rank_documents(index, items, k)
+    release(index)
+    return matches.withColumnRenamed("query_id", "item_id")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page by the rules, or else by a model of the pages that they fit."""
+    pages = read_corpus(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, URL_RULES, learn_from_rules(pages, URL_RULES)).drop("url")
+
+
+def common_phrases(spark: SparkSession, data_dir: str, k: int = 2000) -> DataFrame:
+    """Rank each language's phrases of two to four words by how firmly they hold together."""
+    return top_collocations(find_collocations(read_spread(spark, data_dir, "documents")), k)
+
+
 def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
     """The model for these documents, from the folder's labels that are not held out."""
     labels = read_corpus(docs.sparkSession, data_dir, "labels")

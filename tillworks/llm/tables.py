@@ -8,6 +8,8 @@ SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
     # Judgements on some of the documents, 0 or 1.
     "labels": "doc_id BIGINT, quality INT, toxic INT",
+    # Texts that models are evaluated on.
+    "benchmark": "item_id BIGINT, text STRING",
     "pages": "page_id BIGINT, url STRING, html STRING",
     "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
 }

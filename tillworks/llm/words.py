@@ -24,7 +24,8 @@ class Splitter:
     """Parts words at the ASCII characters in ``spaces`` and ``breaks``, and at line feeds."""
 
     def __init__(self, spaces: str, breaks: str = "", lower_case: bool = True):
-        table = bytes.maketrans(f"{spaces}{breaks}".encode(), b" " * len(spaces) + b"\n" * len(breaks))
+        plain = b" " * len(spaces) + b"\n" * len(breaks)
+        table = bytes.maketrans(f"{spaces}{breaks}\n".encode(), plain + b"\n")
         self._table = table.lower() if lower_case else table
 
     def __call__(self, texts: pa.Array) -> Words:
