@@ -5,7 +5,8 @@ loss of any of them.
 """
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from typing import Any
@@ -22,7 +23,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # The folder and name of each scratch table that this process wrote.
 _written: WeakKeyDictionary[DataFrame, tuple[str, str]] = WeakKeyDictionary()
-# The tables written so far for the innermost ``materialize_alone`` that is under way.
+# The tables written so far inside the innermost ``releasing`` block.
 _intermediate: ContextVar[list[DataFrame]] = ContextVar("intermediate")
 
 
@@ -58,15 +59,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table
 
 
-def materialize_alone(build: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
-    """``materialize`` what ``build`` returns, and release every scratch table that it wrote."""
-    token = _intermediate.set(intermediate := [])
+@contextmanager
+def releasing() -> Iterator[list[DataFrame]]:
+    """Release on leaving the scratch tables written inside, which the yielded list gathers."""
+    token = _intermediate.set(tables := [])
     try:
-        rows = build(*arguments)
+        yield tables
     finally:
         _intermediate.reset(token)
-    table = materialize(rows)
-    release(*filter(_written.__contains__, intermediate))
+        release(*filter(_written.__contains__, tables))
+
+
+def materialize_alone(build: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+    """``materialize`` what ``build`` returns, and release every scratch table that it wrote."""
+    with releasing() as tables:
+        materialize(build(*arguments))
+        table = tables.pop()
+    _intermediate.get([]).append(table)
     return table
 
 
