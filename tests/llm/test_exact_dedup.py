@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose
 from tests.support.compare import assert_matches_sql, assert_same_rows
+from tillworks.llm import exact_dedup
 from tillworks.llm.exact_dedup import drop_exact_duplicates, track_duplicates
 from tillworks.llm.queries import exact_duplicates
 from tillworks.plans.expected import expected_sql
@@ -54,7 +55,19 @@ def test_state_on_disk_carries_groups_across_a_failure_and_a_restart(spark, tmp_
     assert_same_rows(report(spark, tmp_path), plain_report(EARLY + LATE))
 
 
-def test_colliding_digests_do_not_merge_different_texts(spark, tmp_path, no_broadcasts):
+def test_a_partitioned_folder_gives_the_report_of_a_flat_one_across_a_restart(spark, tmp_path):
+    seen = []
+    for rows, sources in [(EARLY, ["web", "old books", None]), (LATE, ["web", "a/b=é%"])]:
+        placed = [(*row, sources[at % len(sources)]) for at, row in enumerate(rows)]
+        writer = documents(spark, placed, ", source STRING").write.partitionBy("source")
+        writer.mode("append").parquet(str(tmp_path / "docs"))
+        seen += rows
+        assert_same_rows(report(spark, tmp_path, digest=F.length), plain_report(seen))
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_colliding_digests_do_not_merge_different_texts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "MAX_NAMED_FILES", 1)
     for rows in (EARLY, LATE):
         deliver(spark, rows, tmp_path / "docs")
     found = report(spark, tmp_path, digest=lambda content: F.length(content) % 2, batch_bytes=1)

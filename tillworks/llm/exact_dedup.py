@@ -17,12 +17,15 @@ from tillworks.llm.columns import WHITE_SPACE, or_empty, spare_name
 from tillworks.llm.joins import sized_for_join
 from tillworks.operators.lookup import lookup
 from tillworks.session import settings_applied, shuffle_partitions
+from tillworks.sources.folders import Folder
 from tillworks.sources.store import StoredTable, UpsertTable
-from tillworks.sources.workspace import materialize, output_dir, release, scratch_path
+from tillworks.sources.workspace import materialize, output_dir, releasing, scratch_path
 from tillworks.streaming.runner import STATE_SETTINGS, catch_up, to_function
 
 # A batch reads this many bytes of documents for each partition of the state.
 BATCH_BYTES_PER_PARTITION = 2**31
+# Up to this many files with hits are picked by name. With more, all files are scanned for them.
+MAX_NAMED_FILES = 10_000
 
 
 def sha256(content: Column) -> Column:
@@ -44,14 +47,15 @@ def track_duplicates(
     code points stays, then the smallest id (null last), then the first in the files; so just one of
     several repeated rows is kept. Null texts equal empty ones.
 
-    Call again with the same ``out_dir`` when files have been added. Files must not change.
+    Call again with the same ``out_dir`` when files have been added. Files must not change. The
+    path may name a lone file, or a folder that is flat or partitioned.
     """
     out_dir = output_dir(spark, out_dir)
-    schema = spark.read.parquet(docs_path).select("doc_id", "text").schema
+    schema = spark.read.parquet(docs_path).schema
     batch_bytes = batch_bytes or BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
-    # Files are remembered however old they are. As a pattern, the path may also name a lone file.
-    docs = reader.option("maxFileAge", "36500d").parquet(re.sub(r"(\w)/*$", r"[\1]", docs_path))
+    # Files are remembered however old they are.
+    docs = reader.option("maxFileAge", "36500d").parquet(_streamable(spark, docs_path))
 
     register = _Register(spark, out_dir, lambda: spark.read.schema(schema).parquet(docs_path))
     sink = to_function(_sightings_and_state(docs, digest), out_dir, register.record)
@@ -73,6 +77,12 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     return kept.drop(at)
 
 
+def _streamable(spark: SparkSession, path: str) -> str:
+    """A stream reads a lone file only through a pattern, and partitions only without one."""
+    is_file = Folder(spark, path).names() == [path.rpartition("/")[2]]
+    return re.sub(r"(\w)$", r"[\1]", path) if is_file else path
+
+
 def _content() -> Column:
     return reduce(lambda text, space: F.replace(text, F.lit(space)), WHITE_SPACE, or_empty("text"))
 
@@ -111,6 +121,7 @@ class _Register:
         self._sightings = StoredTable(spark, f"{out_dir}/sightings")
         self._groups = UpsertTable(spark, f"{out_dir}/groups", _latest_state)
 
+    @releasing()
     def record(self, batch: DataFrame, number: int) -> None:
         """Store one batch. A batch that is replayed after a failure adds nothing twice."""
         stored = materialize(batch)
@@ -125,7 +136,6 @@ class _Register:
             self._sightings.append(judged.drop("at"), batch=number, any_clash=any_clash)
         if self._groups.notes.get("batch", -1) < number:
             self._groups.upsert(state.select("digest", "group_size", "keeper"), batch=number)
-        release(stored)
 
     def report(self) -> DataFrame:
         """One row per sighting, with its group."""
@@ -160,21 +170,19 @@ class _Register:
         # Equal bytes merge before the shuffle, so a task sends a much-copied text only once.
         variants = contents.select("digest", "content").distinct().groupBy("digest").count()
         mixed = contents.join(sized_for_join(variants.where("count > 1")), "digest", "left_semi")
-        clashes = sized_for_join(
+        return sized_for_join(
             mixed.withColumnRenamed("content", "other_content")
             .join(mixed.where("is_first").select("digest", "content"), "digest")
             .where("other_content != content")
             .select("at", "other_content")
         )
-        release(contents)
-        return clashes
 
     def _fetch(self, requests: DataFrame) -> DataFrame:
         """Store the requests, each with the ``content`` of the row that it points ``at``."""
         requests, docs = sized_for_join(requests), self._read_docs()
-        # No more names than the stream lists anyway. They spare a scan of all other files.
-        files = requests.select("at.file").distinct().toArrow()["file"].to_pylist()
-        wanted = docs.where(docs.metadataColumn("_metadata")["file_path"].isin(files))
+        files = requests.select("at.file").distinct().orderBy("file").take(MAX_NAMED_FILES + 1)
+        is_named = docs.metadataColumn("_metadata")["file_path"].isin([row.file for row in files])
+        wanted = docs.where(is_named) if len(files) <= MAX_NAMED_FILES else docs
         wanted = wanted.select(_locator(docs).alias("at"), "text").join(requests, "at")
         return materialize(wanted.select(*requests.columns, _content().alias("content")))
 
