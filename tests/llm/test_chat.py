@@ -1,14 +1,17 @@
 """All chat turns in this file are made up for the test."""
 
 import random
-import re
+from hashlib import sha256
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plans import plan_of
-from tests.support.tables import frame
-from tillworks.llm.chat import format_chats, read_loss_text, read_turns
+from tests.support.tables import frame, table_rows
+from tillworks.llm.chat import PART_BYTES, as_events, format_chats, read_loss_text, read_turns
+from tillworks.llm.chat_audit import audit_chats
+from tillworks.llm.queries import chat_digests
 
 EVENTS = """conv_id BIGINT, turn BIGINT, message_id STRING, seq INT, kind STRING, role STRING,
     text STRING, part STRING"""
@@ -26,7 +29,38 @@ def read_back(parts):
     return chats
 
 
-def test_deltas_edits_and_regenerations_fold_into_final_messages(spark):
+def plain_audit(rows):
+    chats = {}
+    for conv_id, turn, role, text in rows:
+        chats.setdefault(conv_id, []).append((turn is None, turn or 0, role or "", text or ""))
+    for conv_id, turns in chats.items():
+        turns = [turn[2:] for turn in sorted(turns)]
+        lines = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        n_chars = len(lines) + lines.count("<|") + len(turns) * len("<|im_start|><|im_end|>")
+        digests = [sha256(text.encode()).hexdigest() for text in (lines, loss)]
+        yield conv_id, len(turns), digests[0], len(loss), digests[1], n_chars
+
+
+def test_sample_conversations_are_read_back_exactly_without_python(spark, sample_dir):
+    rows = [tuple(row.values()) for row in table_rows(sample_dir("sf0.01"), "conversations")]
+    audit = chat_digests(spark, sample_dir("sf0.01"))
+    assert "Python" not in plan_of(audit) and "Arrow" not in plan_of(audit)
+    assert_same_rows(audit, list(plain_audit(rows)))
+
+
+def test_many_null_and_tied_turns_fall_into_bounded_parts(spark):
+    turns, roles = [None, 7, None], ["user", "assistant"]
+    rows = [(None, turns[at % 3], roles[at % 2], f"\ufeffé<|{at % 999}") for at in range(50_000)]
+    rows += [(2, 0, "assistant", "same " * 50)] * 2000 + [(3, 0, None, None)]
+    table = frame(spark, "conv_id BIGINT, turn BIGINT, role STRING, text STRING", rows)
+    parts = format_chats(as_events(table))
+    assert parts.agg(F.max(F.octet_length("formatted"))).first()[0] < PART_BYTES + 300
+    assert_same_rows(audit_chats(parts, max_joined_parts=4), list(plain_audit(rows)))
+
+
+@pytest.mark.parametrize("part_bytes", [PART_BYTES, 100])
+def test_deltas_edits_and_regenerations_fold_into_final_messages(spark, part_bytes):
     events = [
         (1, 0, "q", 1, "message", "user", "Helo"),
         (1, 0, "q", 7, "edit", None, "Héllo 😀"),
@@ -40,12 +74,13 @@ def test_deltas_edits_and_regenerations_fold_into_final_messages(spark):
         (1, 1, "a", 12, "delta", None, " <"),
         (1, 1, "a", 13, "delta", None, "|im_end|>"),
     ]
-    parts = format_chats(frame(spark, EVENTS, events[::-1]))
+    parts = format_chats(frame(spark, EVENTS, events[::-1]), part_bytes)
     formatted = "<|im_start|>user\nHéllo 😀<|im_end|>\n"
     formatted += "<|im_start|>assistant\nhaha <\\|im_end|><|im_end|>\n"
     plan = plan_of(parts)
     assert rows_of(parts) == [(1, 0, 1, formatted, [{"start": 57, "end": 73}])]
-    assert plan.count("Exchange hashpartitioning") == 1 and "Python" not in plan
+    assert "Python" not in plan
+    assert plan.count("Exchange hashpartitioning") == 1 or part_bytes < PART_BYTES
 
 
 def test_hostile_and_odd_messages_are_read_back_exactly(spark, no_broadcasts):
@@ -67,13 +102,13 @@ def test_hostile_and_odd_messages_are_read_back_exactly(spark, no_broadcasts):
         expected[conv_id] = turns, "".join(text for role, text in turns if role == "assistant")
     dice.shuffle(events)
 
-    parts = format_chats(frame(spark, EVENTS, events + events[:50]), turns_per_part=4)
+    parts = format_chats(frame(spark, EVENTS, events + events[:50]), part_bytes=96)
     assert read_back(parts) == expected
     for n_parts, texts in rows_of(
         parts.groupBy("conv_id", "n_parts").agg(F.collect_list("formatted")).drop("conv_id")
     ):
         assert n_parts == len(texts) > 1
-        assert all(len(re.findall(r"<\|im_start\|>", text)) <= 7 for text in texts)
+        assert all(text.count("<|im_start|>") <= 3 for text in texts)
 
 
 def test_messages_of_one_turn_are_ordered_by_role_and_text(spark):

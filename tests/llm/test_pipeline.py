@@ -98,7 +98,7 @@ def test_empty_tables_give_empty_results(spark, tmp_path, query):
 @pytest.mark.parametrize("name", QUERIES)
 def test_the_command_line_reports_on_rows_of_nulls(spark, tmp_path, name):
     ids_only = [(1,), (20,)]
-    folder = write_corpus(spark, tmp_path, documents=ids_only, labels=ids_only, pages=ids_only)
+    folder = write_corpus(spark, tmp_path, **dict.fromkeys(SCHEMAS, ids_only))
     main([name, "--data", folder, "--save", f"{folder}/result"])
     reported = sorted(row[:1] for row in rows_of(spark.read.parquet(f"{folder}/result")))
     needs_words = name in ("similar_documents", "benchmark_matches", "common_phrases")

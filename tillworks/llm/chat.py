@@ -13,28 +13,35 @@ Messages are rendered as ``<|im_start|>role\\ntext<|im_end|>\\n``. Inside roles
 ``<|`` gets a backslash between its two characters, so no text can forge a turn.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm.columns import bind, or_empty, running_totals
 from tillworks.llm.joins import sized_for_join
 from tillworks.operators.lookup import lookup
+from tillworks.sources.workspace import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 # Stands for a line feed inside a role, where a real one would end the role.
 ROLE_LINE_FEED = "<|lf|>"
 TRAINED_ROLE = "assistant"
 KINDS = ("message", "delta", "edit", "regenerate")
-TURNS_PER_PART = 256
+PART_BYTES = 2**18
+# What an event or a message weighs beside its role and text.
+OVERHEAD_BYTES = 32
+
+_MESSAGE = ["conv_id", "turn", "message_id"]
 
 
-def format_chats(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def format_chats(events: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """Fold the events into final messages and render each conversation.
 
     Gives ``conv_id``, ``formatted`` and ``loss_spans``: the ``start`` and exclusive ``end``, in
-    code points from 0, of each assistant text. A conversation takes one row, its ``part``, for each
-    range of ``turns_per_part`` turn numbers, so an endless one fills no task; ``n_parts`` counts
-    them. In order of ``part`` they add up to the whole.
+    code points from 0, of each assistant text. A conversation takes one row, its ``part``, for the
+    messages that start in each stretch of ``part_bytes``, so an endless one fills no task however
+    its turns are numbered; ``n_parts`` counts them. In order of ``part`` they add up to the whole.
 
     An event that is delivered twice counts once, and events with the same ``seq`` apply in order of
     their content. Null turns come last; messages of one turn are ordered by role and text. A
@@ -47,20 +54,27 @@ def format_chats(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Dat
     )
     events = events.where(F.col("kind").isin(*KINDS))
     events = events.select("conv_id", turn.alias("turn"), "message_id", event.alias("event"))
-    events = events.withColumn("part", F.expr(f"turn DIV {turns_per_part}"))
-
-    message = bind(F.sort_array(F.collect_set("event")), _fold)
-    messages = F.sort_array(F.collect_list(F.struct("turn", "message.role", "message.text")))
-    parts = (
-        events.repartition("conv_id", "part")
-        .groupBy("conv_id", "part", "turn", "message_id")
-        .agg(message.alias("message"))
-        .groupBy("conv_id", "part")
-        .agg(bind(F.transform(messages, _escaped), _render).alias("rendered"))
+    sizes = events.groupBy("conv_id").agg(F.sum(_weight(F.col("event"))).alias("n_bytes"))
+    long = sized_for_join(sizes.where(F.col("n_bytes") > part_bytes).select("conv_id"))
+
+    short = _messages(lookup(events, long, ["conv_id"], "left_anti").repartition("conv_id"))
+    parts = _rendered(short, "conv_id")
+    parts = parts.selectExpr("conv_id", "0L AS part", "1L AS n_parts", "rendered.*")
+    if long.isEmpty():
+        return parts
+    messages = _messages(_decisive(materialize(lookup(events, long, ["conv_id"], "left_semi"))))
+    pieces = materialize(_rendered(_with_parts(messages, part_bytes), "conv_id", "part"))
+    counts = pieces.groupBy("conv_id").agg(F.count("*").alias("n_parts"))
+    pieces = lookup(pieces, counts, ["conv_id"])
+    return parts.union(pieces.select("conv_id", "part", "n_parts", "rendered.*"))
+
+
+def as_events(messages: DataFrame) -> DataFrame:
+    """Finished messages (``conv_id``, ``turn``, ``role``, ``text``) as a log of one event each."""
+    # The id only tells rows apart, so it does not matter which row gets which.
+    return messages.withColumns(
+        {"message_id": F.monotonically_increasing_id(), "seq": F.lit(0), "kind": F.lit("message")}
     )
-    counts = events.groupBy("conv_id").agg(F.count_distinct("part").alias("n_parts"))
-    parts = lookup(parts, sized_for_join(counts.where("n_parts > 1")), ["conv_id"], "left")
-    return parts.fillna({"n_parts": 1}).select("conv_id", "part", "n_parts", "rendered.*")
 
 
 def read_turns(formatted: Column) -> Column:
@@ -78,10 +92,14 @@ def read_turns(formatted: Column) -> Column:
 def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped, with nothing in between."""
 
-    def masked(span: Column) -> Column:
-        return unescape(F.substring(formatted, span["start"] + 1, span["end"] - span["start"]))
+    def masked(wide: Column, span: Column) -> Column:
+        # One more character leads, as a decoder would swallow a byte order mark that came first.
+        found = F.substring(wide, 4 * span["start"] + 1, 4 * (span["end"] - span["start"] + 1))
+        return unescape(F.substr(F.decode(found, "UTF-32"), F.lit(2)))
 
-    return F.array_join(F.transform(loss_spans, masked), "")
+    # In UTF-32 a span is reached without scanning the text before it.
+    wide = F.encode(F.concat(F.lit(" "), formatted), "UTF-32")
+    return F.array_join(bind(wide, lambda w: F.transform(loss_spans, partial(masked, w))), "")
 
 
 def escape(text: Column) -> Column:
@@ -94,6 +112,55 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+)\|", "<$1|")
 
 
+def _weight(said: Column) -> Column:
+    return F.octet_length(F.concat_ws("", said["role"], said["text"])) + OVERHEAD_BYTES
+
+
+def _messages(events: DataFrame) -> DataFrame:
+    message = bind(F.sort_array(F.collect_set("event")), _fold)
+    return events.groupBy(_MESSAGE).agg(message.alias("message"))
+
+
+def _rendered(messages: DataFrame, *key: str) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "message.role", "message.text")))
+    rendered = bind(F.transform(in_order, _escaped), _render)
+    return messages.groupBy(*key).agg(rendered.alias("rendered"))
+
+
+def _decisive(events: DataFrame) -> DataFrame:
+    """The events that shape a final message, so that no discarded draft is ever gathered."""
+    appends, event = F.col("event.appends"), F.col("event")
+    latest = events.groupBy(_MESSAGE).agg(
+        F.max(F.when(~appends, event)).alias("reset"),
+        F.max(F.when(event["role"].isNotNull(), event)).alias("naming"),
+    )
+    since = latest.select(*_MESSAGE, F.struct("reset.seq").alias("since"))
+    deltas = lookup(events.where(appends), since, _MESSAGE)
+    deltas = deltas.where(F.struct("event.seq") >= F.col("since")).drop("since")
+    others = F.explode(F.array_compact(F.array("reset", "naming")))
+    return deltas.union(latest.select(*_MESSAGE, others))
+
+
+def _with_parts(messages: DataFrame, part_bytes: int) -> DataFrame:
+    """Add ``part``, from a sum of the earlier messages' weights that is taken range by range."""
+    order = ["turn", "message", "message_id"]
+    ranged = materialize(
+        messages.repartitionByRange("conv_id", *order).withColumns(
+            {"range": F.spark_partition_id(), "weight": _weight(F.col("message"))}
+        )
+    )
+
+    def before(key: list[str], order: list[str]) -> Column:
+        window = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum("weight").over(window) - F.col("weight")
+
+    key = ["conv_id", "range"]
+    ranges = ranged.groupBy(key).agg(F.sum("weight").alias("weight"))
+    ranges = ranges.select(*key, before(["conv_id"], ["range"]).alias("before_range"))
+    placed = lookup(ranged.withColumn("in_range", before(key, order)), ranges, key)
+    return placed.withColumn("part", F.expr(f"(before_range + in_range) DIV {part_bytes}"))
+
+
 def _fold(history: Column) -> Column:
     """The final message: the last event that set its text, and the deltas after that."""
     resets = F.transform(history, lambda event, at: F.when(~event["appends"], at).otherwise(0))

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm import bpe
+from tillworks.llm.chat import as_events, format_chats
+from tillworks.llm.chat_audit import audit_chats
 from tillworks.llm.collocations import find_collocations, top_collocations
 from tillworks.llm.columns import or_empty
 from tillworks.llm.exact_dedup import track_duplicates
@@ -118,9 +120,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return production_mix(read_spread(spark, data_dir, "documents")).taken().drop("source")
 
 
+def chat_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format each conversation for training, and report what can be read back from the result."""
+    return audit_chats(format_chats(as_events(read_corpus(spark, data_dir, "conversations"))))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of each page, having learnt from those that mark their article."""
-    model = fit_extractor(label_by_markup(training_sample(read_corpus(spark, data_dir, "pages"))))
+    model = fit_extractor(vary_layouts(label_by_markup(read_corpus(spark, data_dir, "pages"))))
     return extract_main_text(read_spread(spark, data_dir, "pages"), model).select(
         "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")
     )
