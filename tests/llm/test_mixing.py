@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import documents, prose
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import table_rows
-from tillworks.llm.mixing import mixed_documents, plan_mix, shard_blocks, source_targets
-from tillworks.llm.queries import source_mix
+from tillworks.llm import mixing
+from tillworks.llm.mixing import mixed_documents, plan_mix
+from tillworks.llm.queries import production_mix, source_mix
+from tillworks.llm.splitting_tree import hypergeometric, shard_blocks
+from tillworks.operators.slicing import MIN_SLICE_ROWS
 from tillworks.session import settings_applied
 
 WEIGHTS = {"hot": 1, "Z": 3, "é": 2, None: 2, "wordless": 1}
@@ -46,11 +49,34 @@ def lopsided_mix(spark, rows):
     return docs, plan_mix(docs, WEIGHTS, 1.0, 2, block_words=50, shard_words=2000)
 
 
-@settings(deadline=None, derandomize=True)
-@given(st.lists(st.tuples(st.integers(0, 10**6), st.integers(1, 5)), min_size=1))
-def test_targets_equal_those_of_repeated_resharing(sources):
-    sizes, weights = zip(*sources)
-    assert source_targets(sizes, weights, 1.5, 2) == pytest.approx(plain_targets(sizes, weights))
+def test_any_number_of_sources_take_what_walking_their_streams_takes(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_QUOTAS", 3)
+    monkeypatch.setattr(mixing, "COPIES_AT_ONCE", 2)
+    dice, names = random.Random(2), [*(f"s{at:02}" for at in range(40)), None]
+    rows = [(at, prose(dice, dice.randint(0, 9) ** 3), names[at % 41]) for at in range(200)]
+    rows += [(None, "one", "s00"), (None, "no id at all", "s00"), *[(7, "all of us", "s01")] * 5]
+    with settings_applied(spark, {MIN_SLICE_ROWS: "10"}):
+        mix = production_mix(documents(spark, rows, ", source STRING"))
+
+    sizes = [sum(size_of(text) for _, text, source in rows if source == name) for name in names]
+    targets, expected = plain_targets(sizes, [3, 1, 2] * len(names)), []
+    in_order = mix.documents.orderBy(F.xxhash64(F.lit(0), "row_hash", "copy"))
+    in_order = rows_of(in_order.select("doc_id", "size", "source"))
+    assert Counter(in_order) == Counter((at, size_of(text), source) for at, text, source in rows)
+    for name, total, target in zip(names, sizes, targets):
+        stream = [at for at, row in enumerate(in_order) if row[2] == name for _ in range(row[1])]
+        taken = Counter((stream * 2)[: round(target)])
+        own = [(at, *row) for at, row in enumerate(in_order) if row[2] == name]
+        expected += [(doc_id, name, size, total, target, taken[at]) for at, doc_id, size, _ in own]
+    assert_same_rows(mix.taken(), expected)
+
+
+def test_a_hundred_billion_blocks_are_dealt_like_a_few():
+    quotas, dice = np.array([3 * 10**10, 7 * 10**10]), np.random.default_rng(1)
+    counts = [hypergeometric(dice, quotas, 5 * 10**10)[0] for _ in range(1000)]
+    assert np.var(counts) == pytest.approx(5 * 10**10 * 0.3 * 0.7 / 2, rel=0.15)
+    dealt = {pair for at in range(5) for pair in zip(*shard_blocks(quotas, 10**8, at, 0))}
+    assert len(dealt) == 5000 and all(0 <= block < quotas[quota] for quota, block in dealt)
 
 
 @settings(deadline=None, derandomize=True)
@@ -90,16 +116,19 @@ def test_sample_sources_meet_their_targets(spark, sample_dir):
     assert all(abs(totals[name] - targets[name]) <= 0.5 for name in names)
 
 
-def test_the_plan_does_not_depend_on_order_or_partitions(spark):
-    pieces = rows_of(lopsided_mix(spark, lopsided_rows())[1].pieces)
+def test_shards_and_positions_do_not_depend_on_order_or_partitions(spark):
+    placed = rows_of(mixed_documents(*lopsided_mix(spark, lopsided_rows())))
     with settings_applied(spark, {"spark.sql.shuffle.partitions": "3"}):
-        assert_same_rows(lopsided_mix(spark, lopsided_rows()[::-1])[1].pieces, pieces)
+        assert_same_rows(mixed_documents(*lopsided_mix(spark, lopsided_rows()[::-1])), placed)
+    sizes = Counter(shard for *_, shard, _ in placed)
+    every_place = [(shard, at) for shard in range(len(sizes)) for at in range(sizes[shard])]
+    assert len(sizes) > 3 and sorted(row[-2:] for row in placed) == every_place
 
 
 def test_mixed_documents_are_whole_rows_in_the_planned_amounts(spark, no_broadcasts):
     rows = lopsided_rows()
     docs, mix = lopsided_mix(spark, rows)
-    mixed = rows_of(mixed_documents(docs, mix))
+    mixed = [row[:-2] for row in rows_of(mixed_documents(docs, mix).orderBy("shard", "position"))]
     assert Counter(mixed) <= Counter(rows * 2)
     assert Counter(mixed) >= Counter(row for row in rows * 2 if row[2] == "Z" and row[1])
     assert sum(a[2] != b[2] for a, b in zip(mixed, mixed[1:])) > 50

@@ -47,10 +47,11 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     for kept, planted in zip(filtered, [{*toxic, 230}, copies, near_copies]):
         rows = [row for row in rows if row[0] not in planted]
         assert_same_rows(kept, rows)
-    assert Counter(mixed) <= Counter(rows * 2)
+    assert Counter(row[:-2] for row in mixed) <= Counter(rows * 2)
     assert Counter(row[3] for row in mixed) == {"a": 68, "b": 27, None: 55}
-    assert Counter(row[0] for row in encoded) == Counter(row[0] for row in mixed)
-    assert all(len(ids) == 4 * n_tokens > 0 for _, n_tokens, _, _, ids in encoded)
+    places = {row[-2:]: row[0] for row in encoded}
+    assert places == {row[-2:]: row[0] for row in mixed} and len(places) == len(encoded) == 150
+    assert all(len(ids) == 4 * n_tokens > 0 for _, n_tokens, _, _, ids, _, _ in encoded)
 
 
 def odd_rows_named(*names):
@@ -80,7 +81,7 @@ def test_filters_pass_odd_rows_on_unchanged(on_odd_rows, stage, kept):
 
 def test_the_mix_takes_odd_rows_with_words_once_or_twice(on_odd_rows):
     one_epoch = odd_rows_named("repeated", "repeated", "tied", "null id", "long")
-    mixed = Counter(rows_of(on_odd_rows(corpus_pipeline.mix_sources)))
+    mixed = Counter(rows_of(on_odd_rows(corpus_pipeline.mix_sources).drop("shard", "position")))
     assert Counter(one_epoch) <= mixed <= Counter(one_epoch * 2)
 
 

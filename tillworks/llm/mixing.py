@@ -7,39 +7,44 @@ just as one global shuffle of all blocks would. Each shard follows its own path
 its own range of each source's permuted blocks and shuffles them. No shard waits for another.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from fractions import Fraction
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
-from math import ceil, floor
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm.columns import or_empty, spare_name, word_count
 from tillworks.llm.joins import sized_for_join
+from tillworks.llm.splitting_tree import shard_blocks
 from tillworks.operators.lookup import lookup
+from tillworks.operators.sequencing import Sequencer, running_count, running_sum
 from tillworks.session import shuffle_partitions
-from tillworks.sources.workspace import materialize
+from tillworks.sources.workspace import materialize, materialize_measured
 
 BLOCK_WORDS = 2048
 SHARD_WORDS = 2**21
-# Weights are settled in the calling process, one per source. More sources than this are refused.
-MAX_SOURCES = 1_000_000
-# numpy draws from fewer than 10^9 items, so a larger mix gets larger blocks.
-MAX_BLOCKS = 10**9 - 1 - MAX_SOURCES
+# Every task is sent the quotas that the tree splits. With more sources than this, neighbouring ones
+# share a quota, and its permutation deals each of them exactly its own blocks.
+MAX_QUOTAS = 2**14
+# The copies of one row are numbered this many at a time.
+COPIES_AT_ONCE = 2**16
 
-Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Iterable[float]]
+Weights = Mapping[str | None, float] | Callable[[Column], Column]
+
+_ROW = ["doc_id", "row_hash", "copy"]
 
 
 class Mix(NamedTuple):
     """The plan of a mix.
 
-    ``documents`` has ``doc_id``, ``source``, ``size``, ``source_size`` and ``target``, in words.
-    ``pieces`` says what the mix takes: ``n_words`` from ``first_word`` on of a document
-    (``doc_id``, ``source``, ``size``) in one ``epoch``, as part of the block at a ``position`` of a
+    ``documents`` has a row for each row of the corpus, which ``doc_id``, ``row_hash`` and its
+    number ``copy`` among ``copies`` identical rows tell apart, with ``source``, ``size``,
+    ``source_size`` and ``target``, in words. ``pieces`` says what the mix takes: ``n_words`` from
+    ``first_word`` on of such a row in one ``epoch``, as part of the block at a ``position`` of a
     ``shard``. ``offset`` orders the pieces of a block.
     """
 
@@ -47,10 +52,10 @@ class Mix(NamedTuple):
     pieces: DataFrame
 
     def taken(self) -> DataFrame:
-        """``documents``, each with the number of its words ``taken``, repeats counted."""
-        key = ["doc_id", "source"]
-        totals = self.pieces.groupBy(key).agg(F.sum("n_words").alias("taken"))
-        return lookup(self.documents, totals, key, "left").fillna({"taken": 0})
+        """Each row's id, source and sizes, with the number of its words ``taken``, with repeats."""
+        totals = self.pieces.groupBy(_ROW).agg(F.sum("n_words").alias("taken"))
+        rows = lookup(self.documents, totals, _ROW, "left").fillna({"taken": 0})
+        return rows.select("doc_id", "source", "size", "source_size", "target", "taken")
 
 
 def plan_mix(
@@ -64,108 +69,133 @@ def plan_mix(
 ) -> Mix:
     """Plan a mix of ``volume`` times the corpus's words, shared among its sources by weight.
 
-    ``weights`` maps sources to weights (missing: 0), or is a function of all sources, given in code
-    point order. Null is a source of its own, the last. No source is taken more than ``max_epochs``
-    times; what it cannot supply is shared among the others. Each meets its target to the word.
+    ``weights`` maps sources to weights (missing: 0), or gives the weight for a source's number,
+    from 0 in code point order. Null is a source of its own, the last. No source is taken more than
+    ``max_epochs`` times; what it cannot supply is shared among the others. Each meets its target to
+    the word.
 
-    Null and empty texts have no words, so nothing of them is taken. Rows that agree in ``doc_id``
-    and ``source`` count as one document. The plan depends on the rows and the seed alone.
+    Null and empty texts have no words, so nothing of them is taken. Every row is a document, even
+    if it is repeated or its id is null. The plan depends on the rows and the seed alone.
     """
-    spark = docs.sparkSession
-    sizes = docs.groupBy("doc_id", "source").agg(F.sum(word_count(or_empty("text"))).alias("size"))
-    sizes = materialize(sizes)
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = totals.limit(MAX_SOURCES + 1).toArrow().sort_by("source")
-    if len(sources) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources: group them before mixing")
-
-    names, supplies = (column.to_pylist() for column in sources.columns)
-    weights = list(weights(names)) if callable(weights) else [weights.get(n, 0) for n in names]
-    targets = source_targets(supplies, weights, volume, max_epochs)
-    words = [min(round(t), floor(max_epochs * supply)) for t, supply in zip(targets, supplies)]
-    sources = (
-        sources.append_column("target", pa.array(targets, pa.float64()))
-        .append_column("wanted", pa.array(words, pa.int64()))
-        .append_column("number", pa.array(range(len(names)), pa.int64()))
-    )
-    documents = lookup(sizes, sized_for_join(spark.createDataFrame(sources)), ["source"])
-
-    block_words = max(block_words, ceil(sum(words) / MAX_BLOCKS))
-    quotas = -(-np.array(words, np.int64) // block_words)
-    n_shards = max(1, ceil(sum(words) / shard_words))
+    if volume < 0 or max_epochs <= 0:
+        raise ValueError("volume cannot be negative, and max_epochs must be positive")
+    spark, size = docs.sparkSession, word_count(or_empty("text")).alias("size")
+    rows = docs.select("doc_id", _row_hash(docs).alias("row_hash"), "source", size)
+    rows = materialize(rows.groupBy(rows.columns).agg(F.count("*").alias("copies")))
+    sources, n_sources = _targets(rows, weights, volume, max_epochs)
+    sources, quotas, n_words = _quotas(sources, ceil(n_sources / MAX_QUOTAS) or 1, block_words)
+    documents = lookup(_each_copy(rows), sized_for_join(sources), ["source"])
+
+    n_shards = max(1, ceil(n_words / shard_words))
     shards = spark.range(n_shards, numPartitions=min(n_shards, shuffle_partitions(spark)))
     draws = shards.mapInArrow(
         partial(_draw_shards, quotas, n_shards, seed),
-        "number BIGINT, block BIGINT, shard BIGINT, position BIGINT",
+        "quota BIGINT, block BIGINT, shard BIGINT, position BIGINT",
     )
     pieces = _pieces(documents, ceil(max_epochs), block_words, seed)
-    pieces = pieces.join(draws, ["number", "block"]).drop("number", "block")
-    return Mix(documents.drop("wanted", "number"), pieces)
+    pieces = pieces.join(draws, ["quota", "block"]).drop("quota", "block")
+    return Mix(documents.drop("wanted", "number", "quota", "first_block"), pieces)
 
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The mix as whole rows of ``docs``, shard by shard in shuffled order.
+    """The mix as whole rows of ``docs``, each with its ``shard`` and its ``position`` from 0 there.
 
     A row appears once for each epoch that takes its middle word, in the block of that word. Each
     source so comes within half a document of its target.
     """
-    place, into_piece = spare_name(docs, "place"), F.expr("size DIV 2 - first_word")
-    places = mix.pieces.where(into_piece.between(0, F.col("n_words") - 1)).select(
-        F.struct("shard", "position", "offset", "doc_id", "source").alias(place)
+    place, key = spare_name(docs, "place"), spare_name(docs, "key")
+    has_middle = F.expr("size DIV 2 - first_word").between(0, F.col("n_words") - 1)
+    row_key = F.struct("doc_id", "row_hash").alias(key)
+    places = mix.pieces.where(has_middle)
+    places = places.select(row_key, F.struct("shard", "position", "offset").alias(place))
+
+    rows = docs.withColumn(key, F.struct("doc_id", _row_hash(docs).alias("row_hash")))
+    repeated = sized_for_join(mix.documents.where("copies > 1 AND copy = 0").select(row_key))
+    if not repeated.isEmpty():
+        once = rows.join(repeated, key, "left_semi").dropDuplicates([key])
+        rows = rows.join(repeated, key, "left_anti").unionByName(once)
+    in_shard = Window.partitionBy("shard").orderBy(place)
+    placed = rows.join(sized_for_join(places), key).withColumn("shard", F.col(place)["shard"])
+    position = F.row_number().over(in_shard).cast("bigint") - 1
+    return placed.drop(key).withColumn("position", position).drop(place)
+
+
+def _row_hash(docs: DataFrame) -> Column:
+    columns = [F.col(f"`{name.replace('`', '``')}`") for name in docs.columns]
+    return F.xxhash64(*(c.cast("string") for c in columns), *(c.isNull() for c in columns))
+
+
+def _each_copy(rows: DataFrame) -> DataFrame:
+    """Add ``copy``. The copies of a much-repeated row are dealt to many tasks first."""
+    firsts = F.expr(f"explode(sequence(0, copies - 1, {COPIES_AT_ONCE}))")
+    numbers = F.expr(f"explode(sequence(copy, least(copy + {COPIES_AT_ONCE}, copies) - 1))")
+    repeated = rows.where("copies > 1").withColumn("copy", firsts).repartition("row_hash", "copy")
+    single = rows.where("copies = 1").withColumn("copy", F.lit(0))
+    return single.union(repeated.withColumn("copy", numbers))
+
+
+def _targets(
+    rows: DataFrame, weights: Weights, volume: float, max_epochs: float
+) -> tuple[DataFrame, int]:
+    """The sources, each with ``number``, ``source_size``, ``target`` and the words ``wanted``.
+
+    Sources reach their caps in order of size over weight. Suppose that all before a given one are
+    capped, and share the remaining words by weight: the most that any such supposition gives to a
+    unit of weight is what the uncapped sources really get.
+    """
+    totals = rows.groupBy("source").agg(F.expr("sum(size * copies) AS source_size"))
+    totals, corpus = materialize_measured(
+        totals.withColumn("is_null", F.col("source").isNull()),
+        n_sources=F.count("*"),
+        n_words=F.sum("source_size"),
+    )
+
+    def scanned(sources: DataFrame, order: list[str], **scans) -> DataFrame:
+        return Sequencer(sources, [], order, corpus["n_sources"]).scan(sources, scans)
+
+    numbered = scanned(totals, ["is_null", "source"], number=running_count())
+    sources, weighted = materialize_measured(
+        _with_weights(numbered.withColumn("number", F.col("number") - 1), weights),
+        n_words=F.sum(F.when(F.col("weight") > 0, F.col("source_size"))),
+        lightest=F.min("weight"),
+    )
+    if (weighted["lightest"] or 0) < 0:
+        raise ValueError("weights cannot be negative")
+    uncapped = scanned(
+        sources.where("weight > 0").withColumn("scarcity", F.expr("-source_size / weight")),
+        ["scarcity", "number"],
+        free_words=running_sum("source_size"),
+        free_weight=running_sum("weight"),
     )
-    same = [F.col(name).eqNullSafe(F.col(place)[name]) for name in ("doc_id", "source")]
-    placed = docs.join(sized_for_join(places), same).repartition(F.col(place)["shard"])
-    return placed.sortWithinPartitions(place).drop(place)
-
-
-def source_targets(
-    sizes: Sequence[int], weights: Sequence[float], volume: float, max_epochs: float
-) -> list[float]:
-    """Share the volume by weight. Sources that reach their cap first pass their excess on."""
-    if min([*weights, volume]) < 0 or max_epochs <= 0:
-        raise ValueError("weights and volume cannot be negative, and max_epochs must be positive")
-    weights = list(map(Fraction, weights))
-    words_left, weight_left = Fraction(volume) * sum(sizes), sum(weights)
-    targets = [0.0] * len(sizes)
-    weighted = (at for at, weight in enumerate(weights) if weight)
-    for at in sorted(weighted, key=lambda at: sizes[at] / weights[at]):
-        target = min(words_left * weights[at] / weight_left, Fraction(max_epochs) * sizes[at])
-        words_left, weight_left = words_left - target, weight_left - weights[at]
-        targets[at] = float(target)
-    return targets
-
-
-def shard_blocks(
-    quotas: np.ndarray, n_shards: int, shard: int, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The source and number of each block of one shard, in the shard's order."""
-    total, low, high = int(quotas.sum()), 0, n_shards
-    share, skipped = quotas, np.zeros_like(quotas)
-    while high - low > 1:
-        middle = (low + high) // 2
-        n_left = total * middle // n_shards - total * low // n_shards
-        # A node's seed names the node, so all shards below it see the same draw.
-        left = np.random.default_rng([seed, low, high]).multivariate_hypergeometric(share, n_left)
-        if shard < middle:
-            high, share = middle, left
-        else:
-            low, share, skipped = middle, share - left, skipped + left
-
-    source = np.repeat(np.arange(len(quotas)), share)
-    draw = np.arange(len(source)) + (skipped - np.cumsum(share) + share)[source]
-    stride, start = _permutations(quotas, seed)
-    block = (draw * stride[source] + start[source]) % quotas[source]
-    order = np.random.default_rng([seed, low, high]).permutation(len(source))
-    return source[order], block[order]
-
-
-def _permutations(quotas: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each source, a stride and a start that visit each of its blocks once."""
-    sizes = np.maximum(quotas, 1)
-    stride, start = np.random.default_rng([seed]).integers(sizes, size=(2, len(sizes)))
-    while (shares_factor := np.gcd(stride, sizes) > 1).any():
-        stride += shares_factor
-    return stride, start
+    capped_words = max_epochs * ((weighted["n_words"] or 0) - F.col("free_words"))
+    share = (volume * (corpus["n_words"] or 0) - capped_words) / F.col("free_weight")
+    cap = max_epochs * F.col("source_size")
+    target = F.least((uncapped.agg(F.max(share)).first()[0] or 0) * F.col("weight"), cap)
+    wanted = F.least(F.rint(target).cast("bigint"), F.floor(cap))
+    columns = ["source", "number", "source_size", target.alias("target"), wanted.alias("wanted")]
+    return sources.select(columns), corpus["n_sources"]
+
+
+def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
+    if callable(weights):
+        sources = sources.withColumn("weight", weights(F.col("number")).cast("double"))
+    else:
+        listed = [(source, float(weight)) for source, weight in weights.items()]
+        listed = sources.sparkSession.createDataFrame(listed, "source STRING, weight DOUBLE")
+        sources = lookup(sources, listed, ["source"], "left")
+    return sources.fillna({"weight": 0})
+
+
+def _quotas(
+    sources: DataFrame, sources_per_quota: int, block_words: int
+) -> tuple[DataFrame, np.ndarray, int]:
+    """Add each source's ``quota`` and its ``first_block`` there; then the quotas, and all words."""
+    n_blocks = F.expr(f"(wanted + {block_words - 1}) DIV {block_words}")
+    first_block = F.sum(n_blocks).over(Window.partitionBy("quota").orderBy("number")) - n_blocks
+    sources = sources.withColumn("quota", F.expr(f"number DIV {sources_per_quota}"))
+    totals = sources.groupBy("quota").agg(F.sum(n_blocks), F.sum("wanted")).toArrow()
+    _, quotas, words = (column.to_numpy() for column in totals.sort_by("quota").columns)
+    return sources.withColumn("first_block", first_block), quotas, int(words.sum())
 
 
 def _draw_shards(
@@ -173,9 +203,9 @@ def _draw_shards(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for shard in batch["id"].to_pylist():
-            source, block = shard_blocks(quotas, n_shards, shard, seed)
-            columns = [source, block, np.full(len(block), shard), np.arange(len(block))]
-            yield pa.record_batch(columns, ["number", "block", "shard", "position"])
+            quota, block = shard_blocks(quotas, n_shards, shard, seed)
+            columns = [quota, block, np.full(len(block), shard), np.arange(len(block))]
+            yield pa.record_batch(columns, ["quota", "block", "shard", "position"])
 
 
 def _pieces(documents: DataFrame, n_epochs: int, block_words: int, seed: int) -> DataFrame:
@@ -191,7 +221,8 @@ def _pieces(documents: DataFrame, n_epochs: int, block_words: int, seed: int) ->
         .where("start < stop")
         .withColumn("block", F.explode(blocks))
         .select(
-            *["number", "block", "doc_id", "source", "size", "epoch"],
+            *[*_ROW, "source", "size", "epoch", "quota"],
+            (F.col("first_block") + F.col("block")).alias("block"),
             (first % block_words).alias("offset"),
             (first - F.col("start")).alias("first_word"),
             (F.least("stop", (F.col("block") + 1) * block_words) - first).alias("n_words"),
@@ -202,7 +233,7 @@ def _pieces(documents: DataFrame, n_epochs: int, block_words: int, seed: int) ->
 def _in_stream_order(documents: DataFrame, seed: int) -> DataFrame:
     """Add ``words_before``. Hashes are uniform, so their top bits cut any source evenly."""
     part_bits = (4 * shuffle_partitions(documents.sparkSession)).bit_length()
-    documents = documents.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id"))
+    documents = documents.withColumn("lot", F.xxhash64(F.lit(seed), "row_hash", "copy"))
     documents = documents.withColumn("part", F.shiftright("lot", 64 - part_bits))
 
     def words_before(window):
@@ -210,7 +241,7 @@ def _in_stream_order(documents: DataFrame, seed: int) -> DataFrame:
 
     parts = documents.groupBy("number", "part").agg(F.sum("size").alias("size"))
     before_part = words_before(Window.partitionBy("number").orderBy("part"))
-    in_part = words_before(Window.partitionBy("number", "part").orderBy("lot", "doc_id"))
+    in_part = words_before(Window.partitionBy("number", "part").orderBy("lot", *_ROW))
     return documents.join(
         parts.select("number", "part", before_part.alias("before_part")), ["number", "part"]
     ).withColumn("words_before", F.col("before_part") + in_part)

@@ -1,8 +1,6 @@
 """Each corpus operator applied, with production settings, to its whole table in a folder."""
 
 import os
-from collections.abc import Iterable, Sequence
-from itertools import cycle, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -174,10 +172,10 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
 def production_mix(docs: DataFrame) -> Mix:
     """150% of the corpus, by weights 3, 1, 2, 3 ... in order of source, in two epochs at most."""
 
-    def weights(sources: Sequence[str | None]) -> Iterable[int]:
-        return islice(cycle(SOURCE_WEIGHTS), len(sources))
+    def weight(number: Column) -> Column:
+        return F.lit(list(SOURCE_WEIGHTS))[number % len(SOURCE_WEIGHTS)]
 
-    return plan_mix(docs, weights, MIX_VOLUME, MAX_EPOCHS)
+    return plan_mix(docs, weight, MIX_VOLUME, MAX_EPOCHS)
 
 
 def default_vocabulary() -> str:
