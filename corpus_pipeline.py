@@ -2,7 +2,9 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
 corpus tables. All but the last return rows of those documents, unchanged, with any extra columns
-whatever their names. Texts of any length are read whole, and an empty table gives an empty one.
+whatever their names. From the mix on, ``shard`` and ``position`` give the order for training, and
+replace columns of those names. Texts of any length are read whole, and an empty table gives an
+empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from tillworks.llm.queries import default_vocabulary, production_mix, token_summ
 from tillworks.llm.simhash import drop_near_duplicates
 from tillworks.llm.tables import read_spread
 from tillworks.llm.toxicity import drop_toxic
-from tillworks.sources.workspace import materialize, release
+from tillworks.sources.workspace import materialize_alone, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +47,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out whole documents until each source has its weight, and shuffle them.
 
-    Null is a source of its own. Rows that agree in id and source are taken or left together, and
-    documents without words are not part of the mix.
+    Null is a source of its own. Repeated rows and rows without an id are documents like any other,
+    and documents without words are not part of the mix.
     """
     return mixed_documents(docs, production_mix(docs))
 
@@ -54,10 +56,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its ``token_ids``, their count, and digests of them and their decoding.
 
-    Repeated rows are each encoded. A null or empty text has no ids.
+    Repeated rows are each encoded, and keep their place in the mix if they have one. A null or
+    empty text has no ids.
     """
     encoded = bpe.encode(docs, default_vocabulary(), with_decoded=True)
-    return encoded.select("doc_id", *token_summary(), "token_ids")
+    place = [name for name in ("shard", "position") if name in docs.columns]
+    return encoded.select("doc_id", *token_summary(), "token_ids", *place)
 
 
 STAGES = [
@@ -73,7 +77,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
     docs, stored = read_spread(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_alone(stage, spark, docs, sf_dir)
         release(*stored)
         stored = [docs]
     return docs
