@@ -12,13 +12,14 @@ from tests.llm.corpus import prose
 from tests.support.compare import assert_same_rows
 from tests.support.tables import frame, table_rows
 from tillworks.llm.crf import Crf, marginals
-from tillworks.llm.html_blocks import describe
+from tillworks.llm.html_blocks import Page
 from tillworks.llm.html_extraction import (
     extract_main_text,
     fit_extractor,
     label_by_markup,
     label_by_text,
     main_text,
+    vary_layouts,
 )
 from tillworks.llm.queries import page_texts
 from tillworks.llm.tables import read_corpus
@@ -38,23 +39,43 @@ LAYOUTS = [
     <div class="a4">{menu}</div><div class="a5">@</div>""",
     """<form><table><tr><td>{menu}<td><h1>{title}</h1>{body}</table></form>""",
     """<div class="top">{menu}</div><div class="content">{body}</div><div id="footer">@</div>""",
+    # Names that mention a part of the page without being it.
+    """<div class="layout has-sidebar"><article>{body}</article><div class="sidebar">@</div></div>""",
+    """<nav>{menu}</nav><div class="content-sidebar-wrap"><article>{body}</article></div>""",
+    """<article class="post tag-social"><h2>{title}</h2>{body}</article><footer>@</footer>""",
+    """<article class="post category-social"><h1>{title}</h1>{body}</article>
+    <div id="comments"><p>@ @ @ @ @ @</p><p>@ @ @ @ @ @ @</p><p>@ @ @ @ @ @ @ @</p></div>""",
+    """<article><h1>{title}</h1>{first}<section id="related-work">{rest}</section></article>""",
+    # Parts whose names are in camel case, unheard of or missing.
+    """<article><h1>{title}</h1>{body}<div class="commentList"><p>@</p><p>@</p></div></article>""",
+    """<main><article><h1>{title}</h1>{body}</article>
+    <div id="disqus_thread"><p>@ @</p><p>@</p></div></main>""",
+    """<main><h1>{title}</h1>{body}<h2>Comments</h2><p>@ @</p><p>@</p></main>""",
+    """<article><h1>{title}</h1>{first}<div class="adSlot">@</div>{rest}
+    <div id="cookieBanner"><p>@</p></div></article>""",
+    """<article><h1>{title}</h1>{first}<span class="sponsored">@</span>{rest}
+    <p style="DISPLAY: none">@</p></article>""",
 ]
 
 
 def made_up_page(dice, layout):
     title, paragraphs = prose(dice, 5), [f"{prose(dice, dice.randint(20, 80))}." for _ in range(4)]
-    body = "".join(f"<p>{text}</p>" for text in paragraphs)
-    html = re.sub(
-        "@", lambda _: f"{prose(dice, 15)}.", layout
-    ).format(title=title, body=body, menu=MENU)
+    first, *rest = (f"<p>{text}</p>" for text in paragraphs)
+    parts = {"first": first, "rest": "".join(rest), "body": "".join([first, *rest]), "menu": MENU}
+    html = re.sub("@", lambda _: f"{prose(dice, 15)}.", layout).format(title=title, **parts)
     return f"<title>{title} - Site</title>{html}", " ".join(
         [title] * ("{title}" in layout) + paragraphs
     )
 
 
 @pytest.fixture(scope="module")
-def model(spark, sample_dir):
-    return fit_extractor(label_by_markup(read_corpus(spark, sample_dir("sf0.01"), "pages")))
+def labelled(spark, sample_dir):
+    return label_by_markup(read_corpus(spark, sample_dir("sf0.01"), "pages"))
+
+
+@pytest.fixture(scope="module")
+def model(labelled):
+    return fit_extractor(vary_layouts(labelled))
 
 
 def test_sample_pages_give_exactly_their_articles(spark, sample_dir):
@@ -73,6 +94,31 @@ def test_unseen_layouts_give_their_articles(model, layout):
         assert main_text(model, html) == text
 
 
+def share_right(model):
+    dice = random.Random(99)
+    pages = [made_up_page(dice, layout) for layout in LAYOUTS * 5]
+    return np.mean([main_text(model, html) == text for html, text in pages])
+
+
+def test_what_the_model_knows_of_unseen_layouts_is_learnt(model, labelled):
+    assert share_right(fit_extractor(labelled.limit(0))) == 0
+    assert share_right(fit_extractor(labelled)) < 0.6 < 0.95 < share_right(model)
+
+
+def test_a_crawl_without_marked_articles_still_gives_a_model(spark):
+    pages = frame(spark, "html STRING", [("<p>bare</p>",), (None,)])
+    assert share_right(fit_extractor(vary_layouts(label_by_markup(pages)))) > 0.9
+
+
+def test_the_few_marked_pages_are_found_and_a_huge_one_is_cut_into_pieces(spark):
+    huge = f"<nav>{MENU}</nav><article>{'<p>Word by word.</p>' * 10_000}</article>"
+    pages = frame(spark, "html STRING", [(f"<p>{at}</p>",) for at in range(2000)] + [(huge,)])
+    labelled = label_by_markup(pages, max_pages=3)
+    assert_same_rows(labelled.selectExpr("size(blocks)"), [(10_003,)])
+    model = fit_extractor(vary_layouts(labelled, n_layouts=200))
+    assert main_text(model, huge) == ("Word by word. " * 10_000).strip()
+
+
 def test_known_texts_teach_what_markup_does_not_say(spark):
     dice, layout = random.Random(1), "<div><h1>{title}</h1>{body}<blockquote>@</blockquote></div>"
     *known, (html, text) = (made_up_page(dice, layout) for _ in range(30))
@@ -92,7 +138,7 @@ def test_known_texts_teach_what_markup_does_not_say(spark):
     ids=["inline", "raw", "broken", "mixed", "deep"],
 )
 def test_blocks_are_cut_as_a_browser_would(html, blocks):
-    assert [text for text, _ in describe(html)] == blocks
+    assert [block.text for block in Page(html).blocks] == blocks
 
 
 def test_odd_pages_have_defined_texts(spark, model):

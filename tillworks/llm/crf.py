@@ -3,16 +3,20 @@
 See Lafferty, McCallum and Pereira, "Conditional random fields", ICML 2001.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import repeat
+from math import fsum
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 FIT_STEPS = 80
 LEARNING_RATE = 0.25
 # The weight of the Gaussian prior.
-REGULARISATION = 1.0
+REGULARISATION = 0.3
+# A feature of fewer chains than this could only memorise them.
+MIN_CHAINS = 2
 
 Chain = Sequence[Sequence[str]]
 
@@ -23,6 +27,14 @@ class Crf(NamedTuple):
     weights: dict[str, float]
     transitions: list[list[float]]
 
+    @staticmethod
+    def mean(models: Sequence["Crf"]) -> "Crf":
+        """The model with the mean of each parameter, whatever their order; all 0 without any."""
+        names, n = sorted(set().union(*(model.weights for model in models))), len(models) or 1
+        weights = {name: fsum(m.weights.get(name, 0) for m in models) / n for name in names}
+        steps = [[fsum(m.transitions[a][b] for m in models) / n for b in (0, 1)] for a in (0, 1)]
+        return Crf(weights, steps)
+
     def decode(self, chain: Chain) -> list[bool]:
         """The most likely labels of items with these features, by Viterbi's algorithm."""
         (off_off, off_on), (on_off, on_on) = self.transitions
@@ -39,30 +51,32 @@ class Crf(NamedTuple):
         return labels[::-1]
 
 
-def fit_crf(
-    chains: Sequence[Chain], labels: Sequence[Sequence[bool]], prior: Mapping[str, float]
-) -> Crf:
-    """Maximise the conditional likelihood with Adam, shrinking the weights towards ``prior``."""
-    items = [features for chain in chains for features in chain]
-    numbers = {name: at for at, name in enumerate(sorted(set(prior).union(*items)))}
-    feature = np.array([numbers[name] for features in items for name in features], int)
-    item = np.repeat(np.arange(len(items)), [len(features) for features in items])
-    truth = np.array([label for chain in labels for label in chain], int)
-    depth = np.array([at for chain in chains for at in range(len(chain))], int)
+def fit_crf(chains: pa.ListArray, labels: pa.ListArray) -> Crf:
+    """Maximise with Adam the likelihood of the labels, given each item's list of features."""
+    items, sizes = chains.flatten(), chains.value_lengths().to_numpy()
+    coded = items.flatten().dictionary_encode()
+    feature = coded.indices.to_numpy().astype(int)
+    item = np.repeat(np.arange(len(items)), items.value_lengths())
+    sightings = np.unique(feature * len(sizes) + np.repeat(np.arange(len(sizes)), sizes)[item])
+    is_shared = np.bincount(sightings // len(sizes)) >= MIN_CHAINS
+    names, kept = coded.dictionary.filter(is_shared).to_pylist(), is_shared[feature]
+    feature, item = (np.cumsum(is_shared) - 1)[feature[kept]], item[kept]
+
+    truth = labels.flatten().to_numpy(zero_copy_only=False).astype(int)
+    depth = np.arange(len(items)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     followers = np.flatnonzero(depth)
     levels = np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth)))[1:-1]
     true_pairs = np.bincount(2 * truth[followers - 1] + truth[followers], minlength=4)
 
-    mean = np.array([*(prior.get(name, 0.0) for name in numbers), 0, 0, 0, 0])
-    theta, momentum, variance = mean.copy(), 0.0, 0.0
+    theta, momentum, variance = np.zeros(len(names) + 4), 0.0, 0.0
     for step in range(1, FIT_STEPS + 1):
         scores = np.bincount(item, theta[feature], len(items))
         chances, pairs = marginals(scores, theta[-4:].reshape(2, 2), levels)
-        surplus = np.bincount(feature, (truth - chances)[item], len(numbers))
-        gradient = np.append(surplus, true_pairs - pairs.ravel()) - REGULARISATION * (theta - mean)
+        surplus = np.bincount(feature, (truth - chances)[item], len(names))
+        gradient = np.append(surplus, true_pairs - pairs.ravel()) - REGULARISATION * theta
         momentum, variance = 0.9 * momentum + 0.1 * gradient, 0.9 * variance + 0.1 * gradient**2
         theta += LEARNING_RATE * (1 - step / FIT_STEPS) * momentum / (np.sqrt(variance) + 1e-8)
-    return Crf(dict(zip(numbers, theta.tolist())), theta[-4:].reshape(2, 2).tolist())
+    return Crf(dict(zip(names, theta.tolist())), theta[-4:].reshape(2, 2).tolist())
 
 
 def marginals(

@@ -1,4 +1,4 @@
-"""Cut a web page into the leaf blocks of its DOM, and describe each block by features.
+"""Cut a web page into the leaf blocks of its DOM.
 
 The reader is forgiving, as browsers are: tags may be left open, closed twice or cut off. It takes
 time in proportion to the page however that is nested.
@@ -6,7 +6,9 @@ time in proportion to the page however that is nested.
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 INLINE = set(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q rp rt ruby
@@ -18,15 +20,12 @@ RAW = set("script style title textarea noscript iframe".split())
 # Elements that the next of their kind closes.
 SIBLINGS = {"li": "li", "dt": "dd", "dd": "dd", "td": "td", "th": "td", "option": "option"}
 
-# Tags, and words in classes, ids and roles, by which authors mark an article and what surrounds it.
-ARTICLE_WORDS = {"article", "main", "articlebody"}
-FURNITURE_TAGS = set("aside button dialog footer form label menu nav select svg template".split())
-FURNITURE_WORDS = set(
-    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies share sidebar social sponsor
-    sponsored subscribe widget""".split()
-)
+# Tags for what is beside the point of a page. ``hidden`` stands for any element that is not shown.
+SIDE_TAGS = set("aside button dialog footer form hidden label menu nav select svg template".split())
+# Tags that say something about everything below them.
+MARKING_TAGS = SIDE_TAGS | set("article blockquote figure header li main section table".split())
+# An element is known by this many words of its id, role and classes.
+NAME_WORDS = 16
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
@@ -35,32 +34,64 @@ _MARKUP = re.compile(
 )
 _RAW_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?", re.IGNORECASE) for tag in RAW}
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 class Element:
-    """A node of the DOM, with the characters of text below it, in links and outside them."""
+    """A node of the DOM, with the characters of text below it, in links and outside them.
+
+    Elements are numbered in page order, up to ``last`` for those below. ``marks`` holds the nearest
+    element of each marking tag, from this one upwards.
+    """
+
+    def __init__(
+        self, number: int, parent: "Element | None", tag: str, names: list[str], hidden: bool
+    ):
+        self.parent, self.tag, self.names = parent, tag, names
+        self.number = self.last = number
+        self.plain = self.linked = 0
+        self.depth = parent.depth + 1 if parent else 0
+        self.named_above = parent and parent.nearest_named()
+        self.marks = parent.marks if parent else {}
+        if hidden or tag in MARKING_TAGS:
+            self.marks = self.marks | {"hidden" if hidden else tag: self}
+
+    def nearest_named(self) -> "Element | None":
+        """This element if it has a name, else the nearest ancestor that has."""
+        return self if self.names else self.named_above
+
+    def holds(self, other: "Element") -> bool:
+        """Whether the other element is this one or lies below it."""
+        return self.number <= other.number <= self.last
 
-    def __init__(self, tag: str, parent: "Element | None", names: set[str], hidden: bool):
-        self.tag, self.parent, self.names, self.hidden = tag, parent, names, hidden
-        self.plain = self.linked = self.density = 0
-        self.context: tuple[str, ...] = ()
+    def lineage(self) -> Iterator["Element"]:
+        """This element and its ancestors, upwards."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
 
-    def is_furniture(self) -> bool:
-        """Whether the markup calls it a menu, a sidebar, an advert or the like."""
-        marked = self.tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(self.names)
-        return self.hidden or marked
+
+class Block(NamedTuple):
+    """A run of text that no block-level tag interrupts, with its characters in links."""
+
+    text: str
+    linked: int
+    element: Element
 
 
 class Page:
-    """The ``blocks`` of a page in order: each a text, its characters in links, and its element."""
+    """The ``title``, ``elements`` and ``blocks`` of a page, in order."""
 
     def __init__(self, html: str):
-        self.elements = [Element("root", None, set(), False)]
-        self.blocks: list[tuple[str, int, Element]] = []
+        self.elements = [Element(0, None, "root", [], False)]
+        self.blocks: list[Block] = []
         self.title = ""
         self._open, self._n_open = self.elements[:], Counter()
         self._pieces, self._linked, self._in_link = [], 0, False
+        # The named inline element that is open, and those in which the block has text so far.
+        self._span, self._spans = None, set()
         at = 0
         while found := _MARKUP.search(html, at):
             if found.start() > at:
@@ -77,17 +108,32 @@ class Page:
                 self._start(tag, found[3])
         self._add_text(html[at:])
         self._end_block()
+        for element in reversed(self.elements[1:]):
+            element.parent.plain += element.plain
+            element.parent.linked += element.linked
+            element.parent.last = max(element.parent.last, element.last)
 
     def _add_text(self, raw: str) -> None:
         self._pieces.append(text := unescape(raw))
-        if self._in_link:
-            self._linked += len(text.strip())
+        if n_chars := len(text.strip()):
+            self._linked += n_chars * self._in_link
+            self._spans.add(self._span)
 
     def _end_block(self) -> None:
-        if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append((text, min(self._linked, len(text)), self._open[-1]))
-            self._pieces, self._linked = [], 0
+        if self._spans:
+            text, element = " ".join("".join(self._pieces).split()), self._open[-1]
+            # An inline element that holds a whole block is that block's element.
+            if len(self._spans) == 1 and (span := self._spans.pop()):
+                element = self._add_element(span[0], list(span[1:]), False)
+            linked = min(self._linked, len(text))
+            element.plain += len(text) - linked
+            element.linked += linked
+            self.blocks.append(Block(text, linked, element))
+        self._pieces, self._linked, self._span, self._spans = [], 0, None, set()
+
+    def _add_element(self, tag: str, names: list[str], hidden: bool) -> Element:
+        self.elements.append(Element(len(self.elements), self._open[-1], tag, names, hidden))
+        return self.elements[-1]
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag == "a":
@@ -97,21 +143,23 @@ class Page:
         elif tag == "hr":
             self._end_block()
         elif tag not in VOID and not attributes.endswith("/"):
-            element = Element(tag, None, *_read_attributes(attributes))
-            if tag in INLINE and not element.is_furniture():
+            names, hidden = _read_attributes(attributes)
+            if tag in INLINE and not hidden:
+                if names and not self._span:
+                    self._span = tag, *names
                 return
             self._end_block()
             top = self._open[-1].tag
             if (top == "p" and tag not in INLINE) or SIBLINGS.get(tag, "") == SIBLINGS.get(top):
                 self._close(top)
-            element.parent = self._open[-1]
-            self.elements.append(element)
-            self._open.append(element)
+            self._open.append(self._add_element(tag, names, hidden))
             self._n_open[tag] += 1
 
     def _close(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
+        elif self._span and self._span[0] == tag:
+            self._span = None
         elif self._n_open[tag]:
             self._end_block()
             closed = None
@@ -122,105 +170,11 @@ class Page:
             self._end_block()
 
 
-def _read_attributes(attributes: str) -> tuple[set[str], bool]:
-    """The words that name an element, and whether it is hidden."""
+def _read_attributes(attributes: str) -> tuple[list[str], bool]:
+    """The lower-case words that name an element, camel case parted, and whether it is hidden."""
     if not attributes:
-        return set(), False
-    values = dict(_ATTRIBUTE.findall(attributes.lower()))
-    naming = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
+        return [], False
+    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+    naming = " ".join(values.get(name, "") for name in ("id", "role", "itemprop", "class"))
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    return set(re.findall("[a-z]+", naming)), hidden
-
-
-def describe(html: str) -> list[tuple[str, tuple[str, ...]]]:
-    """Each block's text and features. A feature is named ``<family>:<value>``.
-
-    The families are ``under`` (the ancestors' tags), ``furniture`` and ``article`` (what the markup
-    calls an ancestor), ``layout`` (where the headline and the densest text are) and ``text``.
-    """
-    page = Page(html)
-    for text, linked, element in page.blocks:
-        element.plain += len(text) - linked
-        element.linked += linked
-    for element in reversed(page.elements[1:]):
-        element.parent.plain += element.plain
-        element.parent.linked += element.linked
-
-    headings = [at for at, block in enumerate(page.blocks) if block[2].tag == "h1"]
-    headline = max(headings, key=lambda at: _title_match(page, page.blocks[at][0]), default=0)
-    lineage = _lineage(page.blocks[headline][2]) if headings else []
-    furniture = _furniture(page, set(lineage))
-    marks = _layout_marks(page, lineage, furniture)
-
-    for element in page.elements:
-        inherited = element.parent.context if element.parent else ()
-        own = [
-            f"under:{element.tag if element.tag.isalpha() else 'other'}", *marks.get(element, ())
-        ]
-        if element in furniture:
-            own.append("furniture:inside")
-        if element.tag in ARTICLE_WORDS or not ARTICLE_WORDS.isdisjoint(element.names):
-            own.append("article:inside")
-        element.context = inherited + tuple(name for name in own if name not in inherited)
-
-    return [
-        (
-            text,
-            (
-                *element.context,
-                "layout:above_headline" if at < headline else "layout:below_headline",
-                f"text:tag={element.tag}",
-                f"text:size={min(len(text).bit_length(), 9)}",
-                f"text:links={round(3 * linked / len(text))}",
-                f"text:links_around={_link_share(element.parent or element)}",
-                f"text:sentence={text[-1] in '.!?…。'}",
-            ),
-        )
-        for at, (text, linked, element) in enumerate(page.blocks)
-    ]
-
-
-def _title_match(page: Page, heading: str) -> int:
-    return len(heading) if heading in page.title else 0
-
-
-def _link_share(element: Element) -> int:
-    return round(3 * element.linked / (element.linked + element.plain))
-
-
-def _lineage(element: Element) -> list[Element]:
-    lineage = [element]
-    while lineage[-1].parent:
-        lineage.append(lineage[-1].parent)
-    return lineage
-
-
-def _furniture(page: Page, around_headline: set[Element]) -> set[Element]:
-    """The elements in or below furniture. What wraps the headline and most of the text is none."""
-    furniture, articles = set(), set()
-    for element in page.elements[1:]:
-        if element.parent in articles or element.tag in ARTICLE_WORDS:
-            articles.add(element)
-        is_header = element.tag == "header" or element.names - {"site", "page"} == {"header"}
-        marked = element.is_furniture() or (is_header and element not in articles)
-        wraps = element in around_headline and 2 * element.plain > page.elements[0].plain
-        if element.parent in furniture or (
-            marked and not wraps and element.tag not in ("html", "body")
-        ):
-            furniture.add(element)
-    return furniture
-
-
-def _layout_marks(
-    page: Page, lineage: list[Element], furniture: set[Element]
-) -> dict[Element, list[str]]:
-    """Mark the element with the most text close below it, and the one that the headline heads."""
-    for text, linked, element in page.blocks:
-        if element not in furniture:
-            holder = element.parent or element
-            holder.density += 2 * (len(text) - linked)
-            (holder.parent or holder).density += len(text) - linked
-    marks = {max(page.elements, key=lambda element: element.density): ["layout:densest"]}
-    if headed := next((above for above in lineage if above.plain >= 2 * lineage[0].plain), None):
-        marks.setdefault(headed, []).append("layout:headed")
-    return marks
+    return list(dict.fromkeys(map(str.lower, _NAME_WORD.findall(naming))))[:NAME_WORDS], hidden

@@ -1,46 +1,57 @@
-"""Extract the main text of web pages with a conditional random field over their blocks."""
+"""Extract the main text of web pages with a conditional random field over their blocks.
 
-import random
+Labelled pages come from known texts or from markup that leaves no doubt, and ``vary_layouts`` shows
+their articles in many more layouts. Tasks each fit a model to a share of the labelled blocks, and
+the models are averaged; see Mann et al., "Efficient large-scale distributed training of conditional
+maximum entropy models", NIPS 2009.
+"""
+
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import compress
+from math import ceil
+from random import Random
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tillworks.llm.batches import per_text
 from tillworks.llm.crf import Crf, fit_crf
-from tillworks.llm.html_blocks import describe
+from tillworks.llm.html_blocks import SIDE_TAGS, Page
+from tillworks.llm.html_features import describe
+from tillworks.llm.page_layouts import MAIN_MARK, MAX_PARAGRAPHS, dress
+from tillworks.sources.workspace import materialize, materialize_counted
 
+# The bounds of training: pages, further layouts of them, and pieces of so many blocks at most.
 MAX_TRAINING_PAGES = 500
-# Each page is also shown this often with each family of features hidden at random, so that the
-# model learns to do without any of them, above all on pages that do not mark their article.
-DEGRADED_COPIES = 3
-FAMILIES = ("under", "furniture", "article", "layout", "text")
-# What is believed before any page has been seen.
-PRIOR = {
-    "always": 1.0,
-    "article:inside": 3.0,
-    "layout:densest": 2.0,
-    "furniture:inside": -20.0,
-    "text:links=3": -3.0,
-}
-
-BLOCKS = "ARRAY<STRUCT<features: ARRAY<STRING>, main: BOOLEAN>>"
+N_LAYOUTS = 4000
+MAX_TRAINING_CHAINS, CHAIN_BLOCKS = 6000, 64
+N_SHARES = 4
+# A generated page borrows this much of a paragraph, which is more than any feature tells apart.
+BORROWED_CHARS = 2000
 
+_BLOCK = pa.struct({"text": pa.string(), "features": pa.list_(pa.string()), "main": pa.bool_()})
+BLOCKS = from_arrow_type(pa.list_(_BLOCK)).simpleString()
 
-def training_sample(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> DataFrame:
-    """The ``html`` of the ``max_pages`` pages with the lowest hashes. Only those are moved."""
-    pages, lot = pages.select("html").dropna(), F.xxhash64("html")
-    lowest = pages.select(lot.alias("lot")).distinct().orderBy("lot").limit(max_pages)
-    return pages.where(lot <= F.lit(lowest.agg(F.max("lot")).first()[0])).distinct()
+# Fills the layouts if no page at all is labelled.
+_STAND_IN = [("lorem ipsum dolor sit amet " * 2**size).strip() + "." for size in range(5)]
 
 
-def label_by_markup(pages: DataFrame) -> DataFrame:
-    """Labelled ``blocks`` of the pages whose ``html`` marks its article; other pages give none.
+def label_by_markup(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> DataFrame:
+    """Labelled ``blocks`` of at most ``max_pages`` pages whose ``html`` has just one ``article``.
 
-    A block is main text if it lies in the article and in no menu, advert, comment or the like.
+    They are chosen by hash from all such pages, and only they are moved. A block is main text if it
+    lies in the article and under no tag for menus, asides, forms or the like. Blocks under a named
+    element inside the article could be either, and are left out.
     """
-    return pages.select(per_text(_marked_blocks, F.make_valid_utf8("html"), BLOCKS).alias("blocks"))
+    marked = pages.select("html").where(F.regexp_count("html", F.lit(r"(?i)<article[\s>]")) == 1)
+    lot = F.xxhash64("html")
+    lowest = marked.select(lot.alias("lot")).distinct().orderBy("lot").limit(max_pages)
+    sample = marked.where(lot <= F.lit(lowest.agg(F.max("lot")).first()[0])).distinct()
+    blocks = per_text(_marked_blocks, F.make_valid_utf8("html"), BLOCKS)
+    return sample.select(blocks.alias("blocks"))
 
 
 def label_by_text(pages: DataFrame) -> DataFrame:
@@ -49,24 +60,47 @@ def label_by_text(pages: DataFrame) -> DataFrame:
     return pages.select(per_text(_quoted_blocks, F.make_valid_utf8(both), BLOCKS).alias("blocks"))
 
 
-def fit_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> Crf:
-    """Train on at most ``max_pages`` labelled pages. With none, the model is its prior."""
-    sample = labelled.orderBy(F.size("blocks") == 0, F.xxhash64("blocks")).limit(max_pages)
-    chains, labels, dice = [], [], random.Random(0)
-    for blocks in sample.toArrow()["blocks"].to_pylist():
-        for copy in range(1 + DEGRADED_COPIES):
-            shown = tuple(family for family in FAMILIES if not copy or dice.random() < 0.6)
-            visible = ([f for f in block["features"] if f.startswith(shown)] for block in blocks)
-            chains.append([["always", *features] for features in visible])
-            labels.append([block["main"] for block in blocks])
-    return fit_crf(chains, labels, PRIOR)
+def vary_layouts(labelled: DataFrame, n_layouts: int = N_LAYOUTS) -> DataFrame:
+    """The labelled pages, and about ``n_layouts`` more with their articles in other layouts."""
+    spark, labelled = labelled.sparkSession, materialize(labelled)
+    main = F.slice(F.filter("blocks", lambda block: block["main"])["text"], 1, MAX_PARAGRAPHS)
+    paragraphs = F.transform(main, lambda t: F.right(t, F.lit(BORROWED_CHARS))).alias("paragraphs")
+    articles = labelled.select(paragraphs).where("size(paragraphs) > 0").distinct()
+    articles = articles.orderBy(F.xxhash64("paragraphs")).limit(n_layouts)
+    articles, n_articles = materialize_counted(articles)
+    if not n_articles:
+        articles, n_articles = spark.range(1).select(F.lit(_STAND_IN).alias("paragraphs")), 1
+    copies = F.explode(F.sequence(F.lit(1), F.lit(ceil(n_layouts / n_articles))))
+    seeds = articles.withColumn("seed", copies).withColumn("seed", F.xxhash64("paragraphs", "seed"))
+    seeds = seeds.repartition(spark.sparkContext.defaultParallelism)
+    return labelled.union(seeds.mapInArrow(_dressed_blocks, f"blocks {BLOCKS}"))
+
+
+def fit_extractor(labelled: DataFrame, max_chains: int = MAX_TRAINING_CHAINS) -> Crf:
+    """Train on at most ``max_chains`` pieces of the labelled pages. With none, nothing is kept."""
+    starts = F.sequence(F.lit(0), F.size("blocks"), F.lit(CHAIN_BLOCKS))
+    pieces = F.transform(starts, lambda start: F.slice("blocks", start + 1, CHAIN_BLOCKS))
+    chains = materialize(
+        labelled.select(F.explode(pieces).alias("piece"))
+        .where("size(piece) > 0")
+        .select("piece.features", F.col("piece.main").alias("labels"))
+        .withColumn("lot", F.xxhash64("features", "labels"))
+    )
+    lowest = chains.select("lot").distinct().orderBy("lot").limit(max_chains)
+    sample = chains.where(F.col("lot") <= F.lit(lowest.agg(F.max("lot")).first()[0]))
+    shares = sample.dropDuplicates(["lot"]).withColumn("share", F.pmod("lot", N_SHARES))
+    fitted = shares.groupBy("share").applyInArrow(
+        _fit_share, "weights MAP<STRING, DOUBLE>, transitions ARRAY<ARRAY<DOUBLE>>"
+    )
+    rows = fitted.toArrow().to_pylist()
+    return Crf.mean([Crf(dict(row["weights"]), row["transitions"]) for row in rows])
 
 
 def extract_main_text(pages: DataFrame, model: Crf) -> DataFrame:
     """Add ``text``: the main blocks of each ``html``, in order, with one space between words.
 
-    Character references are decoded. A page that is null, empty or all furniture gives the empty
-    string. Each row is handled on its own, and nothing is shuffled.
+    Character references are decoded. A page that is null, empty or without an article gives the
+    empty string. Each row is handled on its own, and nothing is shuffled.
     """
     text = per_text(partial(main_text, model), F.make_valid_utf8("html"), "STRING")
     return pages.withColumn("text", text)
@@ -74,23 +108,42 @@ def extract_main_text(pages: DataFrame, model: Crf) -> DataFrame:
 
 def main_text(model: Crf, html: str) -> str:
     """The main text of one page."""
-    blocks = describe(html)
-    is_main = model.decode([("always", *features) for _, features in blocks])
-    return " ".join(text for text, _ in compress(blocks, is_main))
+    page = Page(html)
+    return " ".join(block.text for block in compress(page.blocks, model.decode(describe(page))))
+
+
+def _fit_share(chains: pa.Table) -> pa.Table:
+    chains = chains.sort_by("lot")
+    model = fit_crf(chains["features"].combine_chunks(), chains["labels"].combine_chunks())
+    weights = pa.array([list(model.weights.items())], pa.map_(pa.string(), pa.float64()))
+    return pa.table({"weights": weights, "transitions": [model.transitions]})
 
 
 def _marked_blocks(html: str) -> list[tuple]:
-    blocks = [
-        (features, "article:inside" in features and "furniture:inside" not in features)
-        for _, features in describe(html)
-    ]
-    return blocks if any(is_main for _, is_main in blocks) else []
+    page, blocks = Page(html), []
+    for (text, _, element), features in zip(page.blocks, describe(page)):
+        article, named = element.marks.get("article"), element.nearest_named()
+        is_main = article is not None and SIDE_TAGS.isdisjoint(element.marks)
+        if not (is_main and named and named.depth > article.depth):
+            blocks.append((text, features, is_main))
+    return blocks if any(is_main for *_, is_main in blocks) else []
 
 
 def _quoted_blocks(text_and_html: str) -> list[tuple]:
     known, _, html = text_and_html.partition("\n")
-    known, at, blocks = " ".join(known.split()) + " ", 0, []
-    for text, features in describe(html):
-        blocks.append((features, is_main := known.startswith(f"{text} ", at)))
+    known, page, at, blocks = " ".join(known.split()) + " ", Page(html), 0, []
+    for (text, _, _), features in zip(page.blocks, describe(page)):
+        blocks.append((text, features, is_main := known.startswith(f"{text} ", at)))
         at += is_main * (len(text) + 1)
     return blocks
+
+
+def _dressed_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for paragraphs, seed in zip(batch["paragraphs"], batch["seed"].to_pylist()):
+            page = Page(dress(paragraphs.as_py(), Random(seed)))
+            blocks = [
+                (None, features, block.text.startswith(MAIN_MARK))
+                for block, features in zip(page.blocks, describe(page))
+            ]
+            yield pa.record_batch({"blocks": pa.array([blocks], pa.list_(_BLOCK))})

@@ -15,7 +15,7 @@ from tillworks.llm.html_extraction import (
     extract_main_text,
     fit_extractor,
     label_by_markup,
-    training_sample,
+    vary_layouts,
 )
 from tillworks.llm.mixing import Mix, plan_mix
 from tillworks.llm.ranked_search import index_terms, rank_documents
