@@ -25,11 +25,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillworks.llm.batches import slices, whole_groups
 from tillworks.llm.bloom import BloomFilter
 from tillworks.llm.words import Splitter, Words, hashes_of
-from tillworks.session import shuffle_partitions
+from tillworks.session import settings_applied, shuffle_partitions
 from tillworks.sources.workspace import materialize_measured
 
-# Stripes are built for this much text at a time.
-PORTION_BYTES = 8 * 2**20
+# Stripes are built for this much text at a time, out of batches that hold a few such portions.
+PORTION_BYTES = 5 * 2**20
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(3 * PORTION_BYTES)}
 # A band counts about this many occurrences of its prefix, or one in MAX_BANDED_PREFIXES of all
 # occurrences if that is more. This bounds the list of banded prefixes, which every task is sent.
 BAND_OCCURRENCES = 2**18
@@ -61,15 +62,17 @@ def count_stripes(docs: DataFrame, split: Splitter, max_words: int, min_count: i
     passes, known = [], None
     for length in range(max_words):
         build = partial(_build_stripes, split, length, known, n_partitions)
-        elements, found = materialize_measured(
+        merged = (
             texts.mapInArrow(build, from_arrow_schema(STRIPES))
             .repartition(n_partitions, *_KEY, "band")
             .withColumn("slot", F.xxhash64(*_KEY, "band"))
             .sortWithinPartitions("slot")
-            .mapInArrow(partial(_add_stripes, length, min_count), from_arrow_schema(ELEMENTS)),
-            n_phrases=F.count_if(is_phrase),
-            n_occurrences=F.sum("n"),
+            .mapInArrow(partial(_add_stripes, length, min_count), from_arrow_schema(ELEMENTS))
         )
+        with settings_applied(spark, SMALL_BATCHES):
+            elements, found = materialize_measured(
+                merged, n_phrases=F.count_if(is_phrase), n_occurrences=F.sum("n")
+            )
         passes.append(elements)
         if known:
             known.destroy()
