@@ -2,7 +2,9 @@
 
 import random
 import re
+from collections import Counter
 from itertools import product
+from math import exp, log
 
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ from tests.llm.corpus import documents, prose, reworded, write_corpus
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import frame, table_rows
 from tillworks.llm.deobfuscation import N_SYMBOLS, ORDER, Restorer, fit_language_model, lattice
+from tillworks.llm.gram_odds import count_grams, log_ratios
 from tillworks.llm.queries import toxicity_scores
 from tillworks.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 
@@ -108,8 +111,58 @@ def test_disguised_insults_are_dropped_and_clean_rows_left_alone(spark, model):
 
 def test_empty_texts_score_as_harmless_ones(spark, model):
     docs = documents(spark, [(1, None, "x"), (2, "", "x"), (3, "ka", "x")], ", score STRING")
-    (score,) = {score for _, _, score in rows_of(score_toxicity(docs, model))}
-    assert 0 < score < 0.1
+    null, empty, harmless = (row[-1] for row in sorted(rows_of(score_toxicity(docs, model))))
+    assert 0 < null == empty < 0.1 and 0 < harmless < 0.1
+
+
+def plain_buckets(words):
+    """The buckets of a text's words and of its six-byte grams, one at a time."""
+
+    def bucket(data, size=0):
+        key = int.from_bytes(data.rjust(8, b"\0"), "little") + size
+        return key * 0x9E3779B97F4A7C15 % 2**64 >> 46
+
+    padded = f" {words} ".encode()
+    grams = (padded[at : at + 6].ljust(6, b"\0") for at in range(len(padded) - 2))
+    return [bucket(word[:8], len(word)) for word in padded.split()], list(map(bucket, grams))
+
+
+def plain_score(model, text):
+    words, odds = Restorer(model.language_model).restore(text), []
+    for word in words.split():
+        if fitting := [cue for cue in model.cues if f" {word} ".startswith(cue)]:
+            odds.append(model.cues[max(fitting, key=len)])
+    inputs = [1, 0, 0, 0, 0]
+    if odds:
+        excuse = log(len(words.split()) / 200) / (1 + exp(max(odds)))
+        inputs = [1, 1, max(odds), log(len(odds)), excuse]
+    for buckets in plain_buckets(words):
+        ratios = [float(model.gram_ratios[bucket]) for bucket in buckets]
+        inputs += [max(ratios), sum(ratios) / len(ratios)]
+    return 1 / (1 + exp(-model.weights @ inputs))
+
+
+def test_scores_equal_a_plain_recomputation_and_tell_texts_without_cues_apart(spark, model):
+    dice = random.Random(5)
+    texts = [f"{prose(dice, 30)} {insult}" for insult in ["", "", "d0lt", "dolt nitwits"] * 10]
+    scored = sorted(rows_of(score_toxicity(documents(spark, list(enumerate(texts))), model)))
+    scores = [score for *_, score in scored]
+    assert scores == pytest.approx([plain_score(model, text) for text in texts], rel=1e-5)
+    assert len(set(scores)) == len(texts)
+
+
+def test_grams_are_counted_once_per_example_by_weight(spark):
+    dice, expected = random.Random(6), Counter()
+    texts = (prose(dice, 9) + " oaf" * (at % 3) for at in range(40))
+    rows = [(text, 1 / 2 ** (at % 4), at < 20, at % 3 > 0) for at, text in enumerate(texts)]
+    for words, weight, half, label in rows:
+        for bucket in {*sum(plain_buckets(words), []), 2**18}:
+            expected[half, label, bucket] += weight
+    schema = "words STRING, weight DOUBLE, half BOOLEAN, label BOOLEAN"
+    counts = count_grams(frame(spark, schema, rows))
+    assert {tuple(cell): counts[tuple(cell)] for cell in np.argwhere(counts)} == expected
+    ratios = log_ratios(counts.sum(axis=0))
+    assert ratios[plain_buckets("oaf")[0]] == ratios.max() > 0
 
 
 def fitted_with_toxic_texts(spark, texts):

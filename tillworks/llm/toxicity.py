@@ -1,8 +1,9 @@
 """Score texts for toxicity after undoing their disguises.
 
-The restored text is searched for cues: words, or beginnings of words, that labelled examples have
-shown to be toxic, in whatever language. A logistic regression turns the strongest cue, the number
-of cues and the length of the text into a probability.
+Every word and character n-gram of the restored text is weighed by how it leans in the labelled
+examples. One insult in a long text would drown in that, so the text is also searched for cues:
+words, or beginnings of words, that the examples have shown to be toxic on their own, in whatever
+language. A logistic regression turns both kinds of evidence and the length into a probability.
 """
 
 from collections import Counter
@@ -13,11 +14,14 @@ from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm.batches import PerWorker, per_text
 from tillworks.llm.deobfuscation import Restorer, fit_language_model
+from tillworks.llm.gram_odds import count_grams, gram_features, log_ratios
+from tillworks.llm.logistic import fit_logistic, logistic
 from tillworks.sources.workspace import materialize_measured, release
 
 THRESHOLD = 0.5
@@ -32,17 +36,17 @@ LUCKY_EVIDENCE = 14
 SKETCH_SIZE = 15
 TYPICAL_WORDS = 200
 REGULARISATION = 0.3
-NEWTON_STEPS = 30
 
 
 class ToxicityModel(NamedTuple):
-    """A language model, the log-odds of each cue, and the weights of the regression.
+    """A language model, the log-odds of each cue and hashed gram, and the weights of the regression.
 
     A cue starts with a space, and ends with one if it is a whole word.
     """
 
     language_model: np.ndarray
     cues: dict[str, float]
+    gram_ratios: np.ndarray
     weights: np.ndarray
 
 
@@ -59,13 +63,15 @@ def fit_toxicity(
     spark, language_model = docs.sparkSession, fit_language_model(docs)
     examples, totals = materialize_measured(
         _examples(docs, labels, max_training_rows, restored_text(spark, language_model)),
-        n_toxic=F.count_if("toxic"),
         n_clean=F.count_if(~F.col("toxic")),
     )
-    cues = _choose_cues(examples, **totals)
-    weights = _fit_weights(examples, cues)
+    ids, shares = _toxic_shares(examples)
+    cues = _choose_cues(examples, ids, shares, totals["n_clean"])
+    weighted = _weighted(examples, ids, shares)
+    counts = count_grams(weighted)
+    weights = _fit_weights(weighted, cues, [log_ratios(half) for half in counts])
     release(examples)
-    return ToxicityModel(language_model, cues, weights)
+    return ToxicityModel(language_model, cues, sum(map(log_ratios, counts)) / 2, weights)
 
 
 def restored_text(spark: SparkSession, language_model: np.ndarray) -> Column:
@@ -75,7 +81,7 @@ def restored_text(spark: SparkSession, language_model: np.ndarray) -> Column:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, from 0 to 1, by the text alone. Null scores as any text without a cue does."""
+    """Add ``score``, from 0 to 1, by the text alone. Null scores as the empty text: low."""
     return docs.withColumn("score", _score(docs.sparkSession, model))
 
 
@@ -100,16 +106,22 @@ class _CueFinder:
         if not odds:
             return [1, 0, 0, 0, 0]
         # Length excuses a text only as far as its cues also turn up in clean ones.
-        excuse = _logistic(-max(odds)) * log((words.count(" ") + 1) / TYPICAL_WORDS)
+        excuse = logistic(-max(odds)) * log((words.count(" ") + 1) / TYPICAL_WORDS)
         return [1, 1, max(odds), log(len(odds)), excuse]
 
 
+def _inputs(finder: _CueFinder, ratios: np.ndarray, words: str) -> list[float]:
+    return [*finder.features(words), *gram_features(ratios, words)]
+
+
 def _score(spark: SparkSession, model: ToxicityModel) -> Column:
     restorer = PerWorker(spark, Restorer, model.language_model)
     finder, weights = PerWorker(spark, _CueFinder, model.cues), model.weights
+    ratios = spark.sparkContext.broadcast(model.gram_ratios)
 
     def score(text: str) -> float:
-        return _logistic(weights @ finder.get().features(restorer.get().restore(text)))
+        words = restorer.get().restore(text)
+        return logistic(weights @ _inputs(finder.get(), ratios.value, words))
 
     return per_text(score, F.make_valid_utf8("text"), "DOUBLE")
 
@@ -129,13 +141,15 @@ def _examples(docs: DataFrame, labels: DataFrame, max_rows: int, words: Column)
     )
 
 
-def _choose_cues(examples: DataFrame, n_toxic: int, n_clean: int) -> dict[str, float]:
+def _choose_cues(
+    examples: DataFrame, ids: np.ndarray, shares: np.ndarray, n_clean: int
+) -> dict[str, float]:
     """Take the candidates, strongest first, that help with texts which earlier cues leave in doubt.
 
     Each cue halves the doubt about the toxic texts that have it. So the harmless words of a text
     that was copied many times are turned down, however well they seem to predict.
     """
-    ids, shares = _toxic_shares(examples)
+    n_toxic = len(ids)
     chosen, texts_with, doubt, n_distinct = {}, {}, np.ones(n_toxic), float(shares.sum())
     for cue, texts, in_clean in _candidates(examples, n_distinct, n_clean):
         rows = ids.searchsorted(np.sort(texts))
@@ -209,21 +223,34 @@ def _candidates(examples: DataFrame, n_toxic: float, n_clean: int) -> Iterator[R
     )
 
 
-def _fit_weights(examples: DataFrame, cues: Mapping[str, float]) -> np.ndarray:
-    finder = PerWorker(examples.sparkSession, _CueFinder, cues)
-    features = per_text(lambda words: finder.get().features(words), F.col("words"), "ARRAY<DOUBLE>")
-    table = examples.select("toxic", features.alias("features")).toArrow()
-    # Sorted, so that sums do not depend on partitioning. The empty text is a clean example.
-    rows = sorted(zip(table["features"].to_pylist(), table["toxic"].to_pylist()))
-    inputs, toxic = map(np.array, zip((_CueFinder({}).features(""), False), *rows))
+def _weighted(examples: DataFrame, ids: np.ndarray, shares: np.ndarray) -> DataFrame:
+    """The examples in two halves, where the near copies of a toxic text together weigh 1."""
+    shares = examples.sparkSession.createDataFrame(pa.table({"example_id": ids, "weight": shares}))
+    return examples.join(F.broadcast(shares), "example_id", "left").select(
+        "words",
+        F.col("toxic").alias("label"),
+        F.coalesce("weight", F.lit(1.0)).alias("weight"),
+        (F.xxhash64("words") < 0).alias("half"),
+    )
 
-    weights, ridge = np.zeros(inputs.shape[1]), REGULARISATION * np.eye(inputs.shape[1])
-    for _ in range(NEWTON_STEPS):
-        chances = _logistic(inputs @ weights)
-        curvature = inputs.T * (chances * (1 - chances)) @ inputs + ridge
-        weights += np.linalg.solve(curvature, inputs.T @ (toxic - chances) - ridge @ weights)
-    return weights
 
+def _fit_weights(
+    examples: DataFrame, cues: Mapping[str, float], ratios_by_half: list[np.ndarray]
+) -> np.ndarray:
+    """Each example is weighed by the other half's grams, as its own would give its label away."""
+    finder = PerWorker(examples.sparkSession, _CueFinder, cues)
 
-def _logistic(odds: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(odds / 2)) / 2
+    def with_inputs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            inputs = [
+                _inputs(finder.get(), ratios_by_half[not half], words.as_py())
+                for words, half in zip(batch["words"], batch["half"].to_pylist())
+            ]
+            yield batch.select(["label", "weight"]).append_column("inputs", pa.array(inputs))
+
+    table = examples.mapInArrow(with_inputs, "label BOOLEAN, weight DOUBLE, inputs ARRAY<DOUBLE>")
+    # Sorted, so that sums do not depend on partitioning. The empty text is a clean example.
+    rows = sorted(zip(*table.toArrow().to_pydict().values()))
+    empty = False, 1, _inputs(_CueFinder({}), ratios_by_half[0], "")
+    toxic, weights, inputs = map(np.array, zip(empty, *rows))
+    return fit_logistic(inputs, toxic, weights, REGULARISATION)
