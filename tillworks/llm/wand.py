@@ -6,8 +6,8 @@ A document is scored only if it is a pivot: if the block maxima of the lists tha
 the threshold, the score of the k-th best so far. The cursors move an array at a time instead of a
 posting at a time. Those of short lists run ahead over their few postings, whose gains are their own
 bounds. Those of long lists, which hold most postings, move shallowly: they give the maximum of each
-block, and their frequencies are read at pivots alone. A block is entered only if its maxima reach
-the threshold.
+block, and their frequencies are read at pivots alone. Blocks whose maxima fall short of the
+threshold are skipped wherever that is faster than reading through them.
 """
 
 from collections.abc import Sequence
@@ -22,12 +22,16 @@ BLOCK_DOCS = 16
 # A list is long if this share of the shard's documents is on it, and it is among the longest.
 LONG_SHARE = 1 / 12
 MAX_LONG_LISTS = 1024
+# With more than this share of the blocks to enter, reading through the others beats skipping them.
+SKIPPING_SHARE = 1 / 4
 # Each term's contribution is rounded to a multiple of 1 / SCALE. Sums are then exact, so equal
 # documents tie in whichever shard and order they are scored.
 SCALE = 2.0**30
 # A posting of a short list is one integer: its gain, and below that its document's place.
 # Shards are grouped so that their places fit.
 PLACE_BITS = 22
+# This many postings are unpacked at a time, which stays within the processor's cache.
+POSTINGS_AT_ONCE = 2**13
 
 
 class Bm25(NamedTuple):
@@ -43,7 +47,10 @@ class Bm25(NamedTuple):
 
     def gains(self, idf: np.ndarray, frequency: np.ndarray, damping: np.ndarray) -> np.ndarray:
         """What terms add to scores, times ``SCALE``."""
-        return np.rint(frequency / (frequency + damping) * (idf * ((self.k1 + 1) * SCALE)))
+        gains = frequency.astype(float)
+        gains /= gains + damping
+        gains *= idf * ((self.k1 + 1) * SCALE)
+        return np.rint(gains, out=gains)
 
 
 class ShardSearcher:
@@ -82,18 +89,21 @@ class ShardSearcher:
             self._load(*postings, maxima)
 
         # Maxima are rounded up to a unit in which any sum of them fits 16 bits.
-        self._unit = maxima.sum(axis=0).max() // (2**16 - 1 - MAX_LONG_LISTS) + 1
+        self._unit = np.int64(maxima.sum(axis=0).max()) // (2**16 - 1 - MAX_LONG_LISTS) + 1
         self._block_maxima = np.ceil(maxima / self._unit).astype(np.uint16)
         at_postings = self._block_maxima.repeat(BLOCK_DOCS, axis=1)
         at_postings *= self._long_frequencies.T > 0
-        self._maxima_at_postings = at_postings.reshape(-1, BLOCK_DOCS)
+        self._maxima_at_postings = [row.reshape(-1, BLOCK_DOCS) for row in at_postings]
 
     def top(self, terms: np.ndarray, k: int, floor: float = 0) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best matches that reach ``floor``. Small ids win ties."""
         long = self._long_list[terms]
-        long, threshold = long[long >= 0].astype(int), max(floor * SCALE, 1)
+        long, threshold = long[long >= 0].astype(int), max(int(floor * SCALE), 1)
         short = np.frombuffer(b"".join(self._short_lists[terms].tolist()), np.int64)
-        known = np.bincount(short & (2**PLACE_BITS - 1), short >> PLACE_BITS, len(self._damping))
+        known = np.zeros(len(self._damping), np.int64)
+        for at in range(0, len(short), POSTINGS_AT_ONCE):
+            postings = short[at : at + POSTINGS_AT_ONCE]
+            np.add.at(known, postings & (2**PLACE_BITS - 1), postings >> PLACE_BITS)
         pivots, bounds = self._pivots(known, long, threshold)
 
         # The most promising pivots go first, since they raise the threshold fastest.
@@ -105,7 +115,7 @@ class ShardSearcher:
             gains = self._bm25.gains(self._long_idf[long], frequencies, self._damping[batch, None])
             self.n_scored += len(batch)
             best = np.concatenate([best, batch])
-            scores = np.concatenate([scores, known[batch] + gains.sum(axis=1)])
+            scores = np.concatenate([scores, known[batch] + gains.sum(axis=1).astype(np.int64)])
             best, scores = best[scores >= threshold], scores[scores >= threshold]
             order = np.lexsort([self._doc_ids[best], -scores])[:k]
             best, scores = best[order], scores[order]
@@ -151,10 +161,18 @@ class ShardSearcher:
         """The places and bounds of the documents that may reach the threshold."""
         by_block = self._block_maxima[long].sum(axis=0, dtype=np.uint16) * self._unit
         live = np.flatnonzero(by_block + np.maximum.reduceat(known, self._blocks) >= threshold)
-        entered = self._maxima_at_postings.take(long[:, None] * len(self._blocks) + live, axis=0)
-        bounds = entered.sum(axis=0, dtype=np.uint16) * self._unit
-        bounds = (bounds + known.reshape(-1, BLOCK_DOCS).take(live, axis=0)).ravel()
+        skips = len(live) < SKIPPING_SHARE * len(self._blocks)
+        entered = live if skips else slice(None)
+        known = known.reshape(-1, BLOCK_DOCS)[entered]
+        bounds = np.zeros(known.shape, np.uint16)
+        for maxima in map(self._maxima_at_postings.__getitem__, long.tolist()):
+            bounds += maxima.take(live, axis=0) if skips else maxima
+        bounds = bounds.ravel().astype(np.int64)
+        bounds *= self._unit
+        bounds += known.ravel()
         reaching = np.flatnonzero(bounds >= threshold)
+        if not skips:
+            return reaching, bounds[reaching]
         return self._blocks[live[reaching // BLOCK_DOCS]] + reaching % BLOCK_DOCS, bounds[reaching]
 
 
