@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
+import numpy as np
 import pytest
 
 from tests.support.compare import assert_same_rows, rows_of
@@ -241,6 +242,26 @@ def test_purchase_payments(spark, replay, odd_rows, tmp_path):
         assert state_rows(spark, tmp_path / "purchase_payments/checkpoint", joinSide=side) == 0
 
 
+def test_a_flood_of_declines_on_one_card_raises_every_alert_on_time(replay):
+    dice, n = np.random.default_rng(2), 400_000
+    start, ms = datetime(2024, 3, 9, 16), timedelta(milliseconds=1)
+    paid = np.sort(dice.integers(1_200_000, size=n))
+    # The earliest declines arrive last, so that alerts have to wait for them.
+    received = paid + dice.integers(600_000, size=n) + 3_600_000 * (np.arange(n) < 300)
+    notices = [
+        {"payment_id": at, "kind": "decline", "card_ref": "a"}
+        | {"paid_at": start + own * ms, "received_at": start + arrival * ms}
+        for at, (own, arrival) in enumerate(zip(paid.tolist(), received.tolist()))
+    ]
+    cuts = [start + 9 * MINUTE, start + 21 * MINUTE, start + 65 * MINUTE, datetime.max]
+    alerts = sorted(rows_of(replay(decline_bursts, cuts=cuts, payments=notices)))
+    firsts, ends = paid.searchsorted(paid - 600_000), paid.searchsorted(paid, "right")
+    assert [alert[0] for alert in alerts] == np.flatnonzero(ends - firsts >= 5).tolist()
+    for at, _, _, raised_at in alerts[:2000] + alerts[::400]:
+        fifth = np.partition(received[firsts[at] : ends[at]], 4)[4]
+        assert raised_at == start + int(max(received[at], fifth)) * ms
+
+
 def test_decline_bursts_are_those_of_card_velocity(spark, replay, tmp_path):
     dice, declines = random.Random(1), []
     for payment_id in range(60):

@@ -1,8 +1,9 @@
 """Alerts for cards with a burst of declines, raised as soon as the burst can be known."""
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterable, Iterator
 from datetime import timedelta
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -20,14 +21,16 @@ from tillworks.streaming.runner import catch_up, catch_up_table
 _WINDOW = BURST_WINDOW // timedelta(microseconds=1)
 _DELAY = MAX_NOTICE_DELAY // timedelta(microseconds=1)
 _DECLINE = ["paid", "received", "payment_id"]
+_PAID = itemgetter(0)
+_ALERTS_AT_ONCE = 10_000
 
 
 def decline_bursts(notices: DataFrame, out_dir: str) -> DataFrame:
     """An alert for each decline that is at least its card's fifth within ten minutes.
 
     ``raised_at`` is when both it and five declines of its window had arrived, so a late decline can
-    raise alerts for others. State is kept per card and ten minutes, together with the ten minutes
-    before, and is released once any further notice for that time would be overdue.
+    raise alerts for others. State is kept per card and ten minutes. It holds ten declines at most,
+    however hard the card is tried, and is released once any further notice would be overdue.
     """
     columns = ["payment_id", "card_ref", "kind", "paid_at", "received_at"]
     payments, sink = first_notices(notices, ~is_overdue(), f"{out_dir}/card_payments", columns)
@@ -61,25 +64,47 @@ def _update_slot(
         return
     card, start = key
     known = np.frombuffer(state.get[0] if state.exists else b"", "<i8").reshape(-1, len(_DECLINE))
-    declines = np.concatenate([known, *to_chunks(frames, _DECLINE)]).astype("<i8")
-    state.update((declines.tobytes(),))
+    slot, arrivals = _Slot(start, known.tolist()), np.concatenate([*to_chunks(frames, _DECLINE)])
+    arrivals = arrivals[np.argsort(arrivals[:, 1])]
+    for portion in np.array_split(arrivals, len(arrivals) // _ALERTS_AT_ONCE + 1):
+        if new := [(p, card, *times) for row in portion.tolist() for p, *times in slot.add(row)]:
+            yield pd.DataFrame(new, columns=["payment_id", "card_ref", "paid_at", "raised_at"])
+    state.update((np.array(slot.kept(), "<i8").tobytes(),))
     closes_ms = int(start + _WINDOW + _DELAY) // 1000
     state.setTimeoutTimestamp(max(closes_ms, state.getCurrentWatermarkMs()) + 1)
 
-    raised = {payment for payment, _, _ in _alerts(known, start)}
-    if new := [(p, card, *times) for p, *times in _alerts(declines, start) if p not in raised]:
-        yield pd.DataFrame(new, columns=["payment_id", "card_ref", "paid_at", "raised_at"])
-
-
-def _alerts(declines: np.ndarray, start: int) -> Iterator[tuple[int, int, int]]:
-    """The id, time and alert time of each decline from ``start`` on that is part of a burst."""
-    rows, arrivals, first, end = sorted(declines.tolist()), [], 0, 0
-    for paid, received, payment in rows:
-        while end < len(rows) and rows[end][0] <= paid:
-            insort(arrivals, rows[end][1])
-            end += 1
-        while rows[first][0] < paid - _WINDOW:
-            del arrivals[bisect_left(arrivals, rows[first][1])]
-            first += 1
-        if paid >= start and len(arrivals) >= BURST_DECLINES:
-            yield payment, paid, max(received, arrivals[BURST_DECLINES - 1])
+
+class _Slot:
+    """The declines that can still bear on an alert for one card's ten minutes from ``start``.
+
+    Every window of the slot reaches across its start. Whether one holds enough declines is so
+    decided by the few nearest to the start on either side, and only those can lack an alert.
+    """
+
+    def __init__(self, start: int, kept: list[list[int]]):
+        self._start, kept = start, sorted(kept)
+        n_before = bisect_left(kept, start, key=_PAID)
+        self._before, self._own = kept[:n_before], kept[n_before:]
+        self._waiting = [decline for decline in self._own if not self._is_in_burst(decline)]
+
+    def kept(self) -> list[list[int]]:
+        """What the slot has to be built from next time."""
+        return self._before + self._own
+
+    def add(self, decline: list[int]) -> list[tuple[int, int, int]]:
+        """Take in the next decline to arrive. Gives the id and both times of each new alert."""
+        if _PAID(decline) < self._start:
+            insort(self._before, decline)
+            del self._before[:-BURST_DECLINES]
+        else:
+            insort(self._own, decline)
+            del self._own[BURST_DECLINES:]
+            self._waiting.append(decline)
+        raised = list(filter(self._is_in_burst, self._waiting))
+        self._waiting = [other for other in self._waiting if other not in raised]
+        return [(payment, paid, max(received, decline[1])) for paid, received, payment in raised]
+
+    def _is_in_burst(self, decline: list[int]) -> bool:
+        too_early = bisect_left(self._before, _PAID(decline) - _WINDOW, key=_PAID)
+        n_own = bisect_right(self._own, _PAID(decline), key=_PAID)
+        return len(self._before) - too_early + n_own >= BURST_DECLINES
