@@ -32,16 +32,19 @@ def plan_stock_replenishment(
         return F.greatest(F.least(own, F.sum(others).over(product) - before), F.lit(0))
 
     return (
-        _shelves(spark, data_dir, cover_days)
+        shelves(read_table(spark, data_dir, "stock_moves"), cover_days)
         .withColumns({"units_out": served(spare, need), "units_in": served(need, spare)})
         .withColumn("buy_units", need - F.col("units_in"))
     )
 
 
-def _shelves(spark: SparkSession, data_dir: str, cover_days: int) -> DataFrame:
-    """The final level is the last count plus what moved since, so the moves need no sorting."""
+def shelves(ledger: DataFrame, cover_days: int = COVER_DAYS) -> DataFrame:
+    """Each shelf's final units ``on_hand``, at least 0, and the ``target_units`` picked lately.
+
+    The final level is the last count plus what moved since, so the moves need no sorting.
+    """
     kind, units, day = F.col("kind"), F.col("units").cast("bigint"), day_of("moved_at")
-    moves = read_table(spark, data_dir, "stock_moves").where(kind.isin("receipt", "pick", "count"))
+    moves = ledger.where(kind.isin("receipt", "pick", "count"))
     place = F.struct("moved_at", "move_id")
     counts = moves.where(kind == "count").groupBy(_SHELF).agg(F.max(place).alias("last_count"))
     is_current = F.coalesce(place >= F.col("last_count"), F.lit(True))
