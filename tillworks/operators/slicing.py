@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions import evaluated_once
@@ -103,15 +103,9 @@ class Slicer:
             )
 
     def _locate(self, rows: DataFrame, how: str) -> DataFrame:
-        """A binary search over the key's cuts, unrolled so that it stays in generated code."""
-        passed = F.col("_passed")
-        search = self._join_cuts(rows, how).withColumn("_passed", F.lit(0))
-        for bit in reversed(range(self._most_cuts.bit_length())):
-            further = passed + 2**bit
-            is_beyond = F.get("_cuts", further - 1) < self._position
-            search = search.withColumn("_passed", F.when(is_beyond, further).otherwise(passed))
+        search = count_passed(self._join_cuts(rows, how), self._position, self._most_cuts)
         # A filter on the slice that was pushed through the search would triple with every step.
-        found = evaluated_once(F.zeroifnull("_first") + passed)
+        found = evaluated_once(F.zeroifnull("_first") + F.col("_passed"))
         return search.select(*rows.columns, found.alias(SLICE))
 
     def _join_cuts(self, rows: DataFrame, how: str) -> DataFrame:
@@ -122,6 +116,19 @@ class Slicer:
         return rows.join(F.broadcast(self._heavy_keys), same_key, how)
 
 
+def count_passed(rows: DataFrame, position: Column, most_cuts: int) -> DataFrame:
+    """Add ``_passed``: how many of a row's sorted ``_cuts`` lie before its position.
+
+    This is a binary search, unrolled so that it stays in generated code.
+    """
+    passed, search = F.col("_passed"), rows.withColumn("_passed", F.lit(0))
+    for bit in reversed(range(most_cuts.bit_length())):
+        further = passed + 2**bit
+        is_beyond = F.get("_cuts", further - 1) < position
+        search = search.withColumn("_passed", F.when(is_beyond, further).otherwise(passed))
+    return search
+
+
 def _slice_rows(spark: SparkSession, n_rows: int) -> int:
     n_slices = min(shuffle_partitions(spark) * SLICES_PER_PARTITION, MAX_CUTS)
     smallest = int(spark.conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS)))

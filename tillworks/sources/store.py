@@ -75,11 +75,11 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current version."""
-        return self._read(list(self._head.segments))
+        return self._read(self._head, list(self._head.segments))
 
     def read_newest(self) -> DataFrame:
         """The rows of the latest write alone."""
-        return self._read(list(self._head.segments)[-1:])
+        return self._read(self._head, list(self._head.segments)[-1:])
 
     def folders(self) -> list[str]:
         """The path of every segment on disk, whether current, outdated or never committed."""
@@ -91,11 +91,18 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table. They may be computed from its current version."""
-        self._write(rows, {}, notes)
+        self._commit(self._write(rows, {}), notes)
+
+    def replace_verified(
+        self, rows: DataFrame, verify: Callable[[DataFrame], Mapping[str, Any]]
+    ) -> None:
+        """``replace``, but ``verify`` reads the new files first, and raises or gives the notes."""
+        draft = self._write(rows, {})
+        self._commit(draft, verify(self._read(draft, list(draft.segments))))
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows`` to the table."""
-        self._write(rows, self._head.segments, notes)
+        self._commit(self._write(rows, self._head.segments), notes)
 
     def purge(self) -> list[str]:
         """Remove the outdated segments that this object wrote.
@@ -108,14 +115,14 @@ class StoredTable:
             self._data.remove(segment)
         return [f"{self.path}/data/{segment}" for segment in sorted(outdated - self._written)]
 
-    def _read(self, segments: Sequence[str]) -> DataFrame:
-        if not self.exists:
+    def _read(self, version: Commit, segments: Sequence[str]) -> DataFrame:
+        if version.schema is None:
             raise FileNotFoundError(f"no table has been committed at {self.path}")
-        schema, data = StructType.fromJson(self._head.schema), f"{self.path}/data"
+        schema, data = StructType.fromJson(version.schema), f"{self.path}/data"
         reader = self._spark.read.schema(schema).option("basePath", data)
         return reader.parquet(*(f"{data}/{segment}" for segment in segments)).select(*schema.names)
 
-    def _write(self, rows: DataFrame, kept: Mapping[str, int], notes: Mapping[str, Any]) -> None:
+    def _write(self, rows: DataFrame, kept: Mapping[str, int]) -> Commit:
         segment = f"segment=s{uuid4().hex}"
         if self._partition_by and self._rebalance:
             # Gathers each partition into few files, while a large one is still split over tasks.
@@ -123,7 +130,7 @@ class StoredTable:
         rows.write.partitionBy(*self._partition_by).parquet(f"{self.path}/data/{segment}")
         self._written.add(segment)
         segments = {**kept, segment: self._data.size(segment)}
-        self._commit(Commit(segments=segments, schema=rows.schema.jsonValue()), notes)
+        return Commit(segments=segments, schema=rows.schema.jsonValue())
 
     def _commit(self, content: Commit, notes: Mapping[str, Any]) -> None:
         head = replace(content, version=self._head.version + 1, notes={**self.notes, **notes})

@@ -14,9 +14,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table with every column that any of its files has, declared or not."""
+    return spark.read.option("mergeSchema", True).parquet(_path(data_dir, name))
+
+
 def check_schema(spark: SparkSession, data_dir: str, name: str) -> None:
     """Raise ``SchemaMismatch`` unless the files hold every declared column with its type."""
-    stored = dict(spark.read.option("mergeSchema", True).parquet(_path(data_dir, name)).dtypes)
+    stored = dict(read_as_stored(spark, data_dir, name).dtypes)
     problems = [
         f"{column} should be {declared} but is {stored.get(column, 'missing')}"
         for column, declared in read_table(spark, data_dir, name).dtypes
