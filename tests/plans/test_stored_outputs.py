@@ -20,6 +20,7 @@ from tillworks.plans.expected import expected_sql
 from tillworks.plans.ingest.carrier_scans import load_carrier_csv, load_carrier_json
 from tillworks.plans.ingest.daily_activity import refresh_daily_activity
 from tillworks.plans.ingest.event_log import load_event_log
+from tillworks.plans.payments.receivables import close_monthly_receivables
 from tillworks.plans.quality.rules import data_quality_report
 from tillworks.plans.sales.fact import build_sales_fact
 from tillworks.plans.sales.release import publish_coarsened_purchases
@@ -59,6 +60,7 @@ def stopped_before_commit(number: int, of_each_table: bool = False):
         (refresh_daily_activity, 4),
         (erase_deleted_accounts, 4),
         (data_quality_report, 1),
+        (close_monthly_receivables, 2),
     ],
 )
 def test_a_restart_and_a_rerun_give_the_same_result(spark, odd_dir, tmp_path, job, commit):
