@@ -8,9 +8,12 @@ from tillworks.functions import strict_json as json
 from tillworks.functions.text import search_term
 from tillworks.functions.times import week_of
 from tillworks.operators.bags import count_sides
+from tillworks.operators.communities import both_ways, find_communities
+from tillworks.operators.lookup import lookup
 from tillworks.operators.pagerank import pagerank
 from tillworks.operators.sequencing import preceding
 from tillworks.plans.views import SESSION_GAP, along_devices, shop_events, sold_lines, unique_events
+from tillworks.sources.workspace import materialize, materialize_alone
 
 
 def search_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,13 +80,45 @@ def product_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     A move is two views of different products that follow each other on a device within the session
     gap. Products on no move have no score.
     """
-    views = shop_events(spark, data_dir, "product_view").where(F.col("product_id").isNotNull())
-    target = F.col("product_id").alias("target")
-    edges = (
+    moves = _moves(shop_events(spark, data_dir, "product_view"))
+    return pagerank(moves).withColumnRenamed("node", "product_id")
+
+
+def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the products into communities that shoppers browse together, whatever their categories.
+
+    Products are linked by the moves of ``product_pagerank``, in either direction. A community is
+    connected, and named by its smallest product. ``total_weight`` counts the moves to and from a
+    product, and ``inner_weight`` those that stay in its community.
+    """
+    moves = _moves(shop_events(spark, data_dir, "product_view"))
+    edges = materialize(moves.toDF("a", "b", "weight"))
+    members = materialize_alone(find_communities, edges).toDF("product_id", "community")
+    communities = members.groupBy("community").agg(
+        F.min("product_id").alias("community_id"), F.count("*").alias("community_size")
+    )
+    weights = (
+        both_ways(edges)
+        .toDF("product_id", "other", "weight")
+        .join(members.toDF("other", "theirs"), "other")
+        .join(members, "product_id")
+        .groupBy("product_id", "community")
+        .agg(
+            F.sum("weight").alias("total_weight"),
+            F.expr("sum(if(community = theirs, weight, 0)) AS inner_weight"),
+        )
+    )
+    return lookup(weights, communities, ["community"]).select(
+        "product_id", "community_id", "community_size", "total_weight", "inner_weight"
+    )
+
+
+def _moves(views: DataFrame) -> DataFrame:
+    views, target = views.where("product_id IS NOT NULL"), F.col("product_id").alias("target")
+    return (
         along_devices(views, target, source=preceding("target"), left_at=preceding("event_time"))
         .where(F.col("source") != F.col("target"))
         .where(F.col("left_at") >= F.col("event_time") - SESSION_GAP)
         .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))
     )
-    return pagerank(edges).withColumnRenamed("node", "product_id")
