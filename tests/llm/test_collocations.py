@@ -29,8 +29,8 @@ def plain_ranking(rows, min_count, k):
         own = {phrase: a for (of, phrase), a in candidates.items() if of == lang and " " in phrase}
         found = []
         for phrase, a in own.items():
-            longer = (b for other, b in own.items() if f" {phrase} " in f" {other} " != f" {phrase} ")
-            if not any(100 * b >= 80 * a for b in longer):
+            longer = (other for other in own if other != phrase and f" {phrase} " in f" {other} ")
+            if not any(100 * own[other] >= 80 * a for other in longer):
                 words = phrase.split(" ")
                 cuts = [(f[lang, *words[:at]], f[lang, *words[at:]]) for at in range(1, len(words))]
                 cut = min(cuts, key=lambda cut: 2_000_000 * a // sum(cut))

@@ -40,7 +40,8 @@ LAYOUTS = [
     """<form><table><tr><td>{menu}<td><h1>{title}</h1>{body}</table></form>""",
     """<div class="top">{menu}</div><div class="content">{body}</div><div id="footer">@</div>""",
     # Names that mention a part of the page without being it.
-    """<div class="layout has-sidebar"><article>{body}</article><div class="sidebar">@</div></div>""",
+    """<div class="layout has-sidebar"><article>{body}</article>
+    <div class="sidebar">@</div></div>""",
     """<nav>{menu}</nav><div class="content-sidebar-wrap"><article>{body}</article></div>""",
     """<article class="post tag-social"><h2>{title}</h2>{body}</article><footer>@</footer>""",
     """<article class="post category-social"><h1>{title}</h1>{body}</article>

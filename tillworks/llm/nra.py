@@ -92,7 +92,7 @@ class ImpactLists:
     def _read(
         self, cursors: np.ndarray, steps: np.ndarray, is_in: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """List, place and impact of the postings that the cursors passed, for documents still in."""
+        """List, place and impact of the postings just passed, for documents still in."""
         lists = np.repeat(np.arange(len(steps)), steps)
         at = np.arange(len(lists)) + np.repeat(cursors - np.cumsum(steps), steps)
         self.n_read += len(at)

@@ -33,7 +33,7 @@ class Scoring(NamedTuple):
     b_percent: int = B_PERCENT
 
     def weights(self, holders: np.ndarray) -> np.ndarray:
-        """The inverse document frequencies, in thousandths, of terms that so many documents hold."""
+        """The inverse document frequencies, in thousandths, of terms with so many holders."""
         ratios = ((2 * self.n_docs + 2) / (2 * n + 1) for n in holders.tolist())
         return np.array([floor(1000 * log(ratio)) for ratio in ratios], np.int64)
 

@@ -39,7 +39,7 @@ REGULARISATION = 0.3
 
 
 class ToxicityModel(NamedTuple):
-    """A language model, the log-odds of each cue and hashed gram, and the weights of the regression.
+    """A language model, the log-odds of each cue and hashed gram, and the regression's weights.
 
     A cue starts with a space, and ends with one if it is a whole word.
     """

@@ -90,8 +90,8 @@ def fit_url_model(judged: DataFrame, min_gram_share: float = MIN_GRAM_SHARE) ->
     unseen = examples.select("rejected", F.lit(0.0).alias("evidence")).limit(0)
     for half, others in {True: contrast(n - in_half), False: contrast(in_half)}.items():
         if all(others):
-            evidence = others.column(spark, F.col("url"))
-            unseen = unseen.union(examples.where(examples.half == half).select("rejected", evidence))
+            own = examples.where(F.col("half") == half)
+            unseen = unseen.union(own.select("rejected", others.column(spark, F.col("url"))))
     model = UrlModel(contrast(n), *_calibrate(unseen))
     release(examples)
     return model
