@@ -68,7 +68,7 @@ def test_odd_rows_give_the_phrases_of_the_sql(spark, tmp_path):
 
 @pytest.mark.usefixtures("no_broadcasts", "tiny_batches")
 def test_banded_stripes_and_a_full_filter_count_exactly(spark, monkeypatch):
-    monkeypatch.setattr(stripes, "BAND_OCCURRENCES", 20)
+    monkeypatch.setattr(stripes, "SLOT_OCCURRENCES", 250)
     monkeypatch.setattr(bloom, "MAX_CELLS", 2)
     found = top_collocations(find_collocations(table(spark, odd_rows()), min_count=3), 150)
     assert_same_rows(found, list(plain_ranking(odd_rows(), 3, 150)))

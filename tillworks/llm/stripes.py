@@ -6,12 +6,14 @@ portion of texts, and the stripes of one prefix are then added element by elemen
 
 Prefixes grow by one word per pass, from the empty one. A phrase can only be frequent if it is so
 without its first word and without its last, so a Bloom filter of the last pass's frequent phrases
-keeps nearly all rare ones out of the shuffle. The stripe of a very common prefix is dealt into
-bands by a hash of the following word, so that no task has to hold all of it.
+keeps nearly all rare ones out of the shuffle. A hash of its prefix gives each stripe a slot, where
+it is merged. The stripe of a very common prefix is dealt over a band of slots by a hash of the
+following word, so that no task has to hold all of it.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillworks.llm.batches import slices, whole_groups
+from tillworks.llm.batches import slices
 from tillworks.llm.bloom import BloomFilter
 from tillworks.llm.words import Splitter, Words, hashes_of
 from tillworks.session import settings_applied, shuffle_partitions
@@ -31,14 +33,18 @@ from tillworks.sources.workspace import materialize_measured
 # Stripes are built for this much text at a time, out of batches that hold a few such portions.
 PORTION_BYTES = 5 * 2**20
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(3 * PORTION_BYTES)}
-# A band counts about this many occurrences of its prefix, or one in MAX_BANDED_PREFIXES of all
-# occurrences if that is more. This bounds the list of banded prefixes, which every task is sent.
-BAND_OCCURRENCES = 2**18
+# A slot counts about this many occurrences. A prefix gets a band if it has more, and also one in
+# MAX_BANDED_PREFIXES of all. This bounds the list of such prefixes, which every task is sent.
+SLOT_OCCURRENCES = 2**18
 MAX_BANDED_PREFIXES = 2**20
 
 _KEY = {"lang": pa.binary(), "prefix": pa.binary()}
-STRIPES = pa.schema({**_KEY, "band": pa.int32(), "followers": pa.map_(pa.binary(), pa.int32())})
+# A portion's stripes for one slot travel as one row, far smaller than they would be as maps: their
+# prefixes parted by line feeds, all their words parted by spaces, and 32-bit sizes and counts.
+_PACKED = ["lang", "prefixes", "sizes", "words", "counts"]
+BUNDLES = pa.schema({"slot": pa.int32(), **dict.fromkeys(_PACKED, pa.binary())})
 ELEMENTS = pa.schema({**_KEY, "word": pa.binary(), "n": pa.int64(), "hash": pa.int64()})
+_ELEMENT = ["slot", "key", "word"]
 
 
 class _Frequent(NamedTuple):
@@ -46,7 +52,7 @@ class _Frequent(NamedTuple):
 
     prefixes: BloomFilter
     banded: pa.Array
-    n_bands: pa.Array
+    band_widths: pa.Array
 
 
 def count_stripes(docs: DataFrame, split: Splitter, max_words: int, min_count: int) -> DataFrame:
@@ -59,13 +65,12 @@ def count_stripes(docs: DataFrame, split: Splitter, max_words: int, min_count: i
     spark = docs.sparkSession
     texts = docs.select(F.col("lang").cast("binary"), F.col("text").cast("binary"))
     is_phrase, n_partitions = F.length("word") > 0, shuffle_partitions(spark)
-    passes, known = [], None
+    passes, known, n_slots = [], None, n_partitions
     for length in range(max_words):
-        build = partial(_build_stripes, split, length, known, n_partitions)
+        build = partial(_build_stripes, split, length, known, n_slots)
         merged = (
-            texts.mapInArrow(build, from_arrow_schema(STRIPES))
-            .repartition(n_partitions, *_KEY, "band")
-            .withColumn("slot", F.xxhash64(*_KEY, "band"))
+            texts.mapInArrow(build, from_arrow_schema(BUNDLES))
+            .repartitionById(n_partitions, "slot")
             .sortWithinPartitions("slot")
             .mapInArrow(partial(_add_stripes, length, min_count), from_arrow_schema(ELEMENTS))
         )
@@ -79,13 +84,14 @@ def count_stripes(docs: DataFrame, split: Splitter, max_words: int, min_count: i
         if not found["n_phrases"] or length + 1 == max_words:
             break
         known = spark.sparkContext.broadcast(_summary(elements.where(is_phrase), **found))
+        n_slots = n_partitions * ceil(found["n_occurrences"] / SLOT_OCCURRENCES / n_partitions)
     names = (F.col(name).cast("string") for name in (*_KEY, "word"))
     return reduce(DataFrame.union, passes).select(*names, "n")
 
 
 def _summary(phrases: DataFrame, n_phrases: int, n_occurrences: int) -> _Frequent:
-    band_size = max(BAND_OCCURRENCES, n_occurrences // MAX_BANDED_PREFIXES)
-    banded = phrases.where(F.col("n") > band_size).select("hash", F.ceil(F.col("n") / band_size))
+    is_banded = F.col("n") > max(SLOT_OCCURRENCES, n_occurrences // MAX_BANDED_PREFIXES)
+    banded = phrases.where(is_banded).select("hash", F.ceil(F.col("n") / SLOT_OCCURRENCES))
     columns = (column.combine_chunks().view(pa.uint64()) for column in banded.toArrow().columns)
     return _Frequent(BloomFilter(phrases, n_phrases), *columns)
 
@@ -94,7 +100,7 @@ def _build_stripes(
     split: Splitter,
     length: int,
     known: Broadcast | None,
-    n_partitions: int,
+    n_slots: int,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -106,20 +112,22 @@ def _build_stripes(
             for portion in slices(texts, PORTION_BYTES):
                 words = split(texts[portion])
                 if known:
-                    counts = _count_followers(lang, words, length, known.value)
+                    counts = _count_followers(lang, words, length, known.value, n_slots)
                 else:
-                    counts = _count_words(words, n_partitions)
-                yield _as_stripes(lang, words.vocabulary, counts)
+                    counts = _count_words(words, n_slots)
+                yield _bundled(lang, words.vocabulary, counts)
 
 
-def _count_words(words: Words, n_bands: int) -> pa.Table:
+def _count_words(words: Words, n_slots: int) -> pa.Table:
     """The elements of the empty prefix's stripe."""
-    bands = (hashes_of(words.vocabulary) % n_bands).astype(np.int32)
-    return pa.table({"band": bands, "word": np.arange(len(bands)), "n": np.bincount(words.numbers)})
+    slots = (hashes_of(words.vocabulary) % n_slots).astype(np.int32)
+    return pa.table({"slot": slots, "word": np.arange(len(slots)), "n": np.bincount(words.numbers)})
 
 
-def _count_followers(lang: pa.Scalar, words: Words, length: int, known: _Frequent) -> pa.Table:
-    """A column for each word of a prefix, then ``band``, the ``word`` that follows and ``n``."""
+def _count_followers(
+    lang: pa.Scalar, words: Words, length: int, known: _Frequent, n_slots: int
+) -> pa.Table:
+    """A column for each word of a prefix, then ``slot``, the ``word`` that follows and ``n``."""
     word_hashes, empty_word = hashes_of(words.vocabulary), len(words.vocabulary)
     at = np.arange(len(words.numbers))
     for step in range(length - 1):
@@ -131,48 +139,76 @@ def _count_followers(lang: pa.Scalar, words: Words, length: int, known: _Frequen
 
     # A follower is named only if the phrase that starts one word later may be frequent too.
     named = np.flatnonzero((np.diff(at) == 1) & words.continues[at[:-1] + length - 1])
-    follower, band = np.full(len(at), empty_word, np.int32), np.zeros(len(at), np.int32)
+    follower = np.full(len(at), empty_word, np.int32)
     follower[named] = words.numbers[at[named] + length]
-    n_bands = known.n_bands.take(pc.index_in(hashes[named], known.banded)).fill_null(1)
-    band[named] = word_hashes[follower[named]] % n_bands.to_numpy()
+    widths = known.band_widths.take(pc.index_in(hashes[named], known.banded)).fill_null(1)
+    hashes[named] += word_hashes[follower[named]] % widths.to_numpy()
     seen = {f"prefix{step}": words.numbers[at + step] for step in range(length)}
-    seen |= {"band": band, "word": follower}
-    return _aggregated(pa.table({**seen, "n": band}), list(seen), n="count")
+    seen |= {"slot": (hashes % n_slots).astype(np.int32), "word": follower}
+    return _aggregated(pa.table({**seen, "n": follower}), list(seen), n="count")
 
 
-def _as_stripes(lang: pa.Scalar, vocabulary: pa.Array, counts: pa.Table) -> pa.RecordBatch:
+def _bundled(lang: pa.Scalar, vocabulary: pa.Array, counts: pa.Table) -> pa.RecordBatch:
+    """Gather the elements into stripes, and the stripes of each slot into a row."""
     vocabulary = pa.concat_arrays([vocabulary, pa.array([b""])])
-    *prefix, _, _, _ = counts.column_names
-    stripes = _aggregated(counts, [*prefix, "band"], word="list", n="list")
-    *parts, bands, words, n = (column.combine_chunks() for column in stripes.columns)
-    parts = [vocabulary.take(part) for part in parts] or [pa.repeat(b"", len(bands))]
-    followers = pa.MapArray.from_arrays(
-        words.offsets, vocabulary.take(words.values), n.values.cast(pa.int32())
-    )
+    stripes = _aggregated(counts, counts.column_names[:-2], word="list", n="list").sort_by("slot")
+    *parts, slots, words, n = (column.combine_chunks() for column in stripes.columns)
+    parts = [vocabulary.take(part) for part in parts] or [pa.repeat(b"", len(slots))]
     prefixes = pc.binary_join_element_wise(*parts, b" ")
-    return pa.record_batch([pa.repeat(lang, len(bands)), prefixes, bands, followers], STRIPES)
+
+    by_stripe = np.flatnonzero(np.diff(slots, prepend=-1, append=-2)).astype(np.int32)
+    by_element = words.offsets.to_numpy()[by_stripe]
+    columns = [
+        slots.take(by_stripe[:-1]),
+        pa.repeat(lang, len(by_stripe) - 1),
+        pc.binary_join(pa.ListArray.from_arrays(by_stripe, prefixes), b"\n"),
+        _packed(words.value_lengths(), by_stripe),
+        pc.binary_join(pa.ListArray.from_arrays(by_element, vocabulary.take(words.values)), b" "),
+        _packed(n.values, by_element),
+    ]
+    return pa.record_batch(columns, BUNDLES)
+
+
+def _packed(numbers: pa.Array, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(4 * offsets), pa.py_buffer(np.asarray(numbers, "<i4"))]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _unbundled(bundles: pa.RecordBatch) -> pa.Table:
+    """The elements of the stripes. A ``key`` is a prefix, a line feed and a language."""
+    sizes, n = (np.frombuffer(b"".join(bundles[c].to_pylist()), "<i4") for c in ("sizes", "counts"))
+    prefixes = pc.split_pattern(bundles["prefixes"], "\n")
+    owners = bundles.select(["slot", "lang"]).take(prefixes.value_parent_indices())
+    keys = pc.binary_join_element_wise(prefixes.flatten(), owners["lang"], b"\n")
+    stripes, words = np.repeat(np.arange(len(keys)), sizes), pc.split_pattern(bundles["words"], " ")
+    element = owners["slot"].take(stripes), keys.take(stripes), words.flatten()
+    return pa.table([*element, n.astype(np.int64)], [*_ELEMENT, "n"])
 
 
 def _add_stripes(
     length: int, min_count: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for stripes in whole_groups(batches, "slot"):
-        # Each key is stood for by one of its rows. No prefix holds a line feed.
-        keys = pc.binary_join_element_wise(stripes["prefix"], stripes["lang"], b"\n")
-        followers = stripes["followers"].combine_chunks()
-        offsets = followers.offsets.to_numpy()
-        rows = np.repeat(pc.index_in(keys, keys).to_numpy(), np.diff(offsets))
-        words, n = followers.values[offsets[0] : offsets[-1]].flatten()
-        sums = _aggregated(pa.table({"row": rows, "word": words, "n": n}), ["row", "word"], n="sum")
-        named = pc.if_else(pc.greater_equal(sums["n"], min_count), sums["word"], b"")
-        sums = _aggregated(sums.set_column(1, "word", named), ["row", "word"], n="sum")
-
-        rows, words, n = (column.combine_chunks() for column in sums.columns)
-        langs, prefixes = (stripes[name].take(rows).combine_chunks() for name in _KEY)
-        earlier = pc.split_pattern(prefixes, " ")
-        parts = [langs, *(pc.list_element(earlier, step) for step in range(length)), words]
-        hashes = reduce(_extended, map(hashes_of, parts))
-        yield pa.record_batch([langs, prefixes, words, n, hashes.view(np.int64)], ELEMENTS)
+    """Add up bundles that are sorted by slot. Only the last slot's sums outlive a batch."""
+    unfinished = []
+    for bundles in batches:
+        sums = _aggregated(pa.concat_tables([*unfinished, _unbundled(bundles)]), _ELEMENT, n="sum")
+        is_last = pc.equal(sums["slot"], bundles["slot"][-1])
+        unfinished = [sums.filter(is_last)]
+        yield _finished(sums.filter(pc.invert(is_last)), length, min_count)
+    yield from (_finished(sums, length, min_count) for sums in unfinished)
+
+
+def _finished(sums: pa.Table, length: int, min_count: int) -> pa.RecordBatch:
+    """The elements, with all rare words of a stripe folded into the empty one."""
+    named = pc.if_else(pc.greater_equal(sums["n"], min_count), sums["word"], b"")
+    sums = _aggregated(sums.drop_columns("word").append_column("word", named), _ELEMENT, n="sum")
+    _, keys, words, n = (column.combine_chunks() for column in sums.columns)
+    keys = pc.split_pattern(keys, "\n", max_splits=1)
+    prefixes, langs = (pc.list_element(keys, at) for at in (0, 1))
+    earlier = pc.split_pattern(prefixes, " ")
+    parts = [langs, *(pc.list_element(earlier, step) for step in range(length)), words]
+    hashes = reduce(_extended, map(hashes_of, parts))
+    return pa.record_batch([langs, prefixes, words, n, hashes.view(np.int64)], ELEMENTS)
 
 
 def _extended(hashes: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
