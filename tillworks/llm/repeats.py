@@ -114,7 +114,7 @@ def remove_repeats(
 
 
 def _repeated_spans(
-    pieces: DataFrame, width: int, window: int, max_bucket: int
+    pieces: DataFrame, width: int, window: int, max_bucket_bytes: int
 ) -> Iterator[DataFrame]:
     """Stored tables of spans that together cover the repeated windows, all counted in symbols."""
     anchor = max(window // (3 * width), min(window, 8))
@@ -131,7 +131,7 @@ def _repeated_spans(
         yield materialize(copies.unionByName(segments.where("digest IS NULL")).select(*SPANS.names))
 
         # When the anchor is the whole window, only a collision of hashes leaves a bucket open.
-        crowded = (F.col("n_symbols") > max_bucket) & F.lit(anchor < window)
+        crowded = (F.col("n_symbols") * width > max_bucket_bytes) & F.lit(anchor < window)
         undecided = _undecided(variants, crowded)
         excerpts = _fetch(pieces, width, undecided.where("NOT crowded"))
         yield materialize(_matches(excerpts, width, window))
