@@ -56,6 +56,11 @@ LAYOUTS = [
     <div id="cookieBanner"><p>@</p></div></article>""",
     """<article><h1>{title}</h1>{first}<span class="sponsored">@</span>{rest}
     <p style="DISPLAY: none">@</p></article>""",
+    """<main><h1>{title}</h1>{body}<div id="disqus_thread"><p>@</p><p>@</p></div></main>""",
+    """<article><h1>{title}</h1>{body}<section><article><p>@</p></article></section></article>""",
+    # Next to no markup.
+    """<html><body>{body}</body></html>""",
+    """<nav>{menu}</nav><h1><span class="big">{title}</span></h1>{body}<footer>@</footer>""",
 ]
 
 

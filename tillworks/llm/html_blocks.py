@@ -14,6 +14,7 @@ INLINE = set(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q rp rt ruby
     s samp small span strike strong sub sup time tt u var""".split()
 )
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not markup and is never shown as text.
 RAW = set("script style title textarea noscript iframe".split())
@@ -24,8 +25,8 @@ SIBLINGS = {"li": "li", "dt": "dd", "dd": "dd", "td": "td", "th": "td", "option"
 SIDE_TAGS = set("aside button dialog footer form hidden label menu nav select svg template".split())
 # Tags that say something about everything below them.
 MARKING_TAGS = SIDE_TAGS | set("article blockquote figure header li main section table".split())
-# An element is known by this many words of its id, role and classes.
-NAME_WORDS = 16
+# An element is known by this many words of its id, role and classes, and by having an id.
+NAME_WORDS, HAS_ID = 16, "#"
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
@@ -122,8 +123,9 @@ class Page:
     def _end_block(self) -> None:
         if self._spans:
             text, element = " ".join("".join(self._pieces).split()), self._open[-1]
-            # An inline element that holds a whole block is that block's element.
-            if len(self._spans) == 1 and (span := self._spans.pop()):
+            # An inline element that holds a whole block, other than a heading, is that block's element.
+            span = self._spans.pop()
+            if span and not self._spans and element.tag not in HEADINGS:
                 element = self._add_element(span[0], list(span[1:]), False)
             linked = min(self._linked, len(text))
             element.plain += len(text) - linked
@@ -177,4 +179,5 @@ def _read_attributes(attributes: str) -> tuple[list[str], bool]:
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     naming = " ".join(values.get(name, "") for name in ("id", "role", "itemprop", "class"))
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    return list(dict.fromkeys(map(str.lower, _NAME_WORD.findall(naming))))[:NAME_WORDS], hidden
+    words = [HAS_ID] * ("id" in values) + [word.lower() for word in _NAME_WORD.findall(naming)]
+    return list(dict.fromkeys(words))[:NAME_WORDS], hidden

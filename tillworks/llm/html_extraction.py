@@ -13,7 +13,7 @@ from math import ceil
 from random import Random
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -47,11 +47,8 @@ def label_by_markup(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> Da
     element inside the article could be either, and are left out.
     """
     marked = pages.select("html").where(F.regexp_count("html", F.lit(r"(?i)<article[\s>]")) == 1)
-    lot = F.xxhash64("html")
-    lowest = marked.select(lot.alias("lot")).distinct().orderBy("lot").limit(max_pages)
-    sample = marked.where(lot <= F.lit(lowest.agg(F.max("lot")).first()[0])).distinct()
     blocks = per_text(_marked_blocks, F.make_valid_utf8("html"), BLOCKS)
-    return sample.select(blocks.alias("blocks"))
+    return _lowest(marked, F.xxhash64("html"), max_pages).select(blocks.alias("blocks"))
 
 
 def label_by_text(pages: DataFrame) -> DataFrame:
@@ -80,16 +77,15 @@ def fit_extractor(labelled: DataFrame, max_chains: int = MAX_TRAINING_CHAINS) ->
     """Train on at most ``max_chains`` pieces of the labelled pages. With none, nothing is kept."""
     starts = F.sequence(F.lit(0), F.size("blocks"), F.lit(CHAIN_BLOCKS))
     pieces = F.transform(starts, lambda start: F.slice("blocks", start + 1, CHAIN_BLOCKS))
-    chains = materialize(
+    chains, n_chains = materialize_counted(
         labelled.select(F.explode(pieces).alias("piece"))
         .where("size(piece) > 0")
         .select("piece.features", F.col("piece.main").alias("labels"))
         .withColumn("lot", F.xxhash64("features", "labels"))
     )
-    lowest = chains.select("lot").distinct().orderBy("lot").limit(max_chains)
-    sample = chains.where(F.col("lot") <= F.lit(lowest.agg(F.max("lot")).first()[0]))
-    shares = sample.dropDuplicates(["lot"]).withColumn("share", F.pmod("lot", N_SHARES))
-    fitted = shares.groupBy("share").applyInArrow(
+    if n_chains > max_chains:
+        chains = _lowest(chains, F.col("lot"), max_chains)
+    fitted = chains.repartitionById(N_SHARES, F.pmod("lot", N_SHARES).cast("int")).mapInArrow(
         _fit_share, "weights MAP<STRING, DOUBLE>, transitions ARRAY<ARRAY<DOUBLE>>"
     )
     rows = fitted.toArrow().to_pylist()
@@ -112,11 +108,18 @@ def main_text(model: Crf, html: str) -> str:
     return " ".join(block.text for block in compress(page.blocks, model.decode(describe(page))))
 
 
-def _fit_share(chains: pa.Table) -> pa.Table:
-    chains = chains.sort_by("lot")
-    model = fit_crf(chains["features"].combine_chunks(), chains["labels"].combine_chunks())
-    weights = pa.array([list(model.weights.items())], pa.map_(pa.string(), pa.float64()))
-    return pa.table({"weights": weights, "transitions": [model.transitions]})
+def _lowest(rows: DataFrame, lot: Column, n: int) -> DataFrame:
+    """The ``n`` distinct rows with the lowest lots. No others are moved."""
+    lowest = rows.select(lot.alias("lot")).distinct().orderBy("lot").limit(n)
+    return rows.where(lot <= F.lit(lowest.agg(F.max("lot")).first()[0])).distinct()
+
+
+def _fit_share(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        chains = pa.Table.from_batches(batches).sort_by("lot")
+        model = fit_crf(chains["features"].combine_chunks(), chains["labels"].combine_chunks())
+        weights = pa.array([list(model.weights.items())], pa.map_(pa.string(), pa.float64()))
+        yield pa.record_batch({"weights": weights, "transitions": [model.transitions]})
 
 
 def _marked_blocks(html: str) -> list[tuple]:

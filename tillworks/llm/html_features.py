@@ -11,9 +11,8 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
-from tillworks.llm.html_blocks import Block, Element, Page
+from tillworks.llm.html_blocks import HEADINGS, Block, Element, Page
 
-HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # The names of this many of a block's nearest named ancestors are features.
 NAMED_ANCESTORS = 5
 # A heading of up to this many characters is read as a label of what follows.
@@ -32,7 +31,7 @@ def describe(page: Page) -> list[tuple[str, ...]]:
     roles = {above: "all" if n == len(landmarks) else "some" for above, n in held.items()}
 
     described, surroundings, heading, side = [], {}, None, "above" if headline else "no"
-    for block in page.blocks:
+    for block, following in zip(page.blocks, [*page.blocks[1:], None]):
         element = block.element
         if element not in surroundings:
             surroundings[element] = (*_ancestry(element, roles), *_bearings(element, landmarks))
@@ -40,7 +39,7 @@ def describe(page: Page) -> list[tuple[str, ...]]:
             heading, side = None, "below"
         elif element.tag in HEADINGS:
             heading = block
-        own = _text_features(block, heading)
+        own = _text_features(block, heading, following)
         described.append((*surroundings[element], f"headline={block is headline or side}", *own))
     return described
 
@@ -81,6 +80,8 @@ def _ancestry(element: Element, roles: dict[Element, str]) -> Iterator[str]:
     yield f"links_around={round(3 * parent.linked / (parent.linked + parent.plain))}"
     for tag, above in element.marks.items():
         yield f"under={tag}:{above in roles}"
+        if tag in above.parent.marks:
+            yield f"nested={tag}"
     above = element.nearest_named()
     for _ in range(NAMED_ANCESTORS):
         if not above:
@@ -100,16 +101,23 @@ def _bearings(element: Element, landmarks: dict[str, Element]) -> Iterator[str]:
             places.append(f"{name}=inside")
             between = named.tag if named and named.depth > landmark.depth else None
             yield f"{name}=inside:{min(element.depth - landmark.depth, 3)}:{between}"
+            if (article := element.marks.get("article")) and article.depth > landmark.depth:
+                yield f"{name}=above_article"
         else:
             places.append(f"{name}={'before' if element.number < landmark.number else 'after'}")
     yield from (*places, "&" + "&".join(places))
 
 
-def _text_features(block: Block, heading: Block | None) -> Iterator[str]:
+def _text_features(block: Block, heading: Block | None, following: Block | None) -> Iterator[str]:
     text, linked, element = block
     yield f"size={min(len(text).bit_length(), 9)}"
     yield f"links={round(3 * linked / len(text))}"
     yield f"sentence={text[-1] in '.!?…。'}"
+    if following and block is heading:
+        yield f"heads_links={round(3 * following.linked / len(following.text))}"
     if heading and len(heading.text) <= LABEL_CHARS and heading.element.parent.holds(element):
-        for word in _WORD.findall(heading.text.lower()):
+        words, named = _WORD.findall(heading.text.lower()), element.nearest_named()
+        if named and len(words) > 1 and set(words) <= set(named.names):
+            yield "named_after_heading"
+        for word in words:
             yield from (f"heading={word}", f"heading={word}:{block is heading}")

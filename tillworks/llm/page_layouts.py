@@ -45,6 +45,8 @@ class _Layout:
     def __init__(self, paragraphs: Sequence[str], dice: Random):
         self._paragraphs, self._dice = [escape(text) for text in paragraphs], dice
         self._words = " ".join(self._paragraphs).split()
+        # Some pages are nearly bare.
+        self._clutter = dice.choice([1, 1, 1, 1, 0.15])
 
     def page(self) -> str:
         title, site = self._phrase(2, 9), self._phrase(1, 2)
@@ -59,7 +61,8 @@ class _Layout:
         if self._happens(0.05):
             body = f"<form>{body}</form>"
         head = f"<title>{MAIN_MARK}{title} - {site}</title>" * self._happens(0.7)
-        return head + self._either(f"<body{self._wrapper_name()}>{body}</body>", body)
+        name = self._either(self._wrapper_name(), "")
+        return head + self._either(f"<html><body{name}>{body}</body></html>", body)
 
     def _article(self, title: str) -> str:
         level = self._dice.choice(["h1"] * 4 + ["h2", None])
@@ -75,24 +78,32 @@ class _Layout:
             body += self._inserts(advert=0.07, sidebar=0.03, notice=0.03, control=0.03)
             body += self._passage(MAIN_MARK + text)
         if self._happens(0.3):
+            body += self._inserts(links=0.3)
             body = f"<div{self._either(self._name('article'), self._opaque_name())}>{body}</div>"
         before = self._inserts(menu=0.05, advert=0.05, notice=0.05)
         after = self._inserts(advert=0.1, notice=0.1, links=0.2, form=0.1, footer=0.1, comments=0.4)
         tag = self._dice.choice(["article"] * 5 + ["div"] * 3 + ["main", "section"])
         name = self._either(self._name("article"), self._wrapper_name())
-        return f"<{tag}{name}>{headline}{before}{body}{after}</{tag}>"
+        article = headline + before + body + after
+        return article if self._happens(0.12) else f"<{tag}{name}>{article}</{tag}>"
 
     def _passage(self, text: str) -> str:
         """A paragraph of the article, in one of the forms that articles use."""
         if self._happens(0.55):
             return f"<p>{text}</p>"
         short, level = MAIN_MARK + self._phrase(1, 5), self._either("h2", "h3")
-        topic = self._dice.choice(NAMES["links"] + NAMES["article"] + [self._opaque_word()] * 4)
-        slug = self._either(f' id="{topic}-{self._opaque_word()}"', "")
-        section = f"<section{slug}><{level}>{short}</{level}><p>{text}</p></section>"
+        # A heading may be about anything, and lends its words to the id of its section.
+        kind = self._dice.choice(["links"] * 5 + ["advert", "article", "menu", "notice"])
+        topic = self._either(self._dice.choice(NAMES[kind]), self._opaque_word())
+        topic = f"{topic} {self._opaque_word()}"
+        slug = self._either(f' id="{topic.replace(" ", "-")}"', "")
+        heading = f"<{level}>{MAIN_MARK + topic if slug else short}</{level}>"
+        section = f"<section{slug}>{heading}<p>{text}</p></section>"
         forms = [
-            f"<{level}>{short}</{level}><p>{text}</p>",
-            f"<section{slug}><p>{text}</p></section>",
+            f"{heading}<p>{text}</p>",
+            f"<{level}{slug}>{MAIN_MARK}{topic}</{level}><p>{text}</p>",
+            f"<div{slug}>{heading}<p>{text}</p></div>",
+            f"<section{slug * (kind == 'links')}><p>{text}</p><p>{text}</p></section>",
             f"<blockquote>{self._either('<p>', '')}{text}</blockquote>",
             "<{0}><li>{1}<li>{2}<li>{1}</{0}>".format(self._either("ul", "ol"), short, text),
             f"<table><tr><th>{short}<th>{short}<tr><td>{short}<td>{text}</table>",
@@ -104,11 +115,14 @@ class _Layout:
         return self._dice.choice(forms + [section] * 3)
 
     def _parts(self, **chances: float) -> str:
-        return "".join(self._part(kind) for kind, p in chances.items() if self._happens(p))
+        return "".join(map(self._part, self._chosen(chances)))
 
     def _inserts(self, **chances: float) -> str:
         """Parts inside the article, where only their markup or heading can give them away."""
-        return "".join(self._part(kind, True) for kind, p in chances.items() if self._happens(p))
+        return "".join(self._part(kind, True) for kind in self._chosen(chances))
+
+    def _chosen(self, chances: dict[str, float]) -> list[str]:
+        return [kind for kind, chance in chances.items() if self._happens(self._clutter * chance)]
 
     def _part(self, kind: str, is_evident: bool = False) -> str:
         if kind == "control":
@@ -117,6 +131,10 @@ class _Layout:
         content = self._content(kind)
         if kind in TAGS and self._happens(0.4):
             return f"<{TAGS[kind]}{self._either(self._name(kind), '')}>{content}</{TAGS[kind]}>"
+        # Comments also come as a widget that is embedded by its id, or as articles of their own.
+        if kind == "comments" and self._happens(0.25):
+            name = "" if content.startswith("<article") else f" id={self._opaque_word()}"
+            return f"<div{name}>{content}</div>"
         if kind == "comments" and self._happens(0.5):
             level, word = self._either("h2", "h3"), self._dice.choice(NAMES[kind])
             heading = self._either(word, f"{self._phrase(1, 2)} {word}")
