@@ -9,7 +9,7 @@ reason to close, is passed through.
 
 import re
 from collections.abc import Iterable, Iterator
-from itertools import compress, count, groupby
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -62,7 +62,8 @@ _SPACED = re.compile(r" \S(?: \S(?= )){2,}")
 _INVISIBLE = re.compile(f"[{INVISIBLE}]")
 _DOUBLED = re.compile(rf"(?:(\S)\1(?!\1)){{{MIN_STRETCH}}}")
 _REPEAT = re.compile(r"(.)(?=\1)")
-_DISGUISE = re.compile(rf"[{_SIGNS}]|(.)\1")
+_LONG_PIECE = re.compile(f"{_PART}{{2}}")
+_IS_SIGN = np.array([chr(code) in LEET for code in range(128)])
 
 
 def _symbols_by_byte() -> bytes:
@@ -79,6 +80,9 @@ def _symbols_by_byte() -> bytes:
 _SYMBOLS = _symbols_by_byte()
 _SYMBOLS_WITHOUT_LEET = bytes(_SYMBOLS[ord(LEET.get(chr(at), chr(at))[0])] for at in range(256))
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
+# The distances from a gap that a context reaches, and for each whether another lies beyond it.
+_STEPS = np.arange(ORDER - 1)[:, None]
+_BEYOND_END = _STEPS[None] > _STEPS[:, None]
 
 
 def fit_language_model(docs: DataFrame) -> np.ndarray:
@@ -135,8 +139,13 @@ class Restorer:
         words = _SPACED.sub(lambda run: f" {self._decoded[run[0][1:]]}", text).split()
         if not words:
             return ""
-        plain, doubtful = words.copy(), self._doubtful_gaps(words)
-        for at in compress(count(), map(_DISGUISE.search, words)):
+        text = " ".join(words)
+        codes = np.frombuffer(text.encode("utf-32-le"), "<i4")
+        spaces = np.flatnonzero(codes == ord(" "))
+        is_disguise = _IS_SIGN.take(codes, mode="clip")
+        is_disguise[1:] |= codes[1:] == codes[:-1]
+        plain, doubtful = words.copy(), self._doubtful_gaps(text, spaces)
+        for at in set(spaces.searchsorted(np.flatnonzero(is_disguise)).tolist()):
             plain[at] = self._decoded[words[at]]
             # The pieces beside a disguised one may belong to the same word.
             if plain[at] != words[at].rstrip("!"):
@@ -149,27 +158,25 @@ class Restorer:
                 plain[pieces] = [self.decode(" ".join(words[pieces]))]
         return " ".join(filter(None, plain))
 
-    def _doubtful_gaps(self, words: list[str]) -> np.ndarray:
+    def _doubtful_gaps(self, text: str, spaces: np.ndarray) -> np.ndarray:
         """For each gap, whether closing it can pay, however the gaps around it are read."""
         reach, costs = ORDER - 1, np.asarray(self._costs)
-        letters = "".join([" " * reach, *words, " " * reach]).encode()
-        letters = letters.translate(_SYMBOLS_WITHOUT_LEET, _CONTINUATION_BYTES)
-        symbols = np.frombuffer(letters, np.uint8)
-        gaps = reach + np.fromiter(map(len, words), np.intp, len(words) - 1).cumsum()
+        letters = text.encode().translate(_SYMBOLS_WITHOUT_LEET, _CONTINUATION_BYTES + b" ")
+        symbols = np.frombuffer(bytes(reach) + letters + bytes(reach), np.uint8)
+        gaps = reach + spaces - np.arange(len(spaces))
         is_gap = np.zeros(len(symbols), bool)
         is_gap[gaps] = True
 
         # Each side has a reading for every distance at which another gap may end the word.
-        steps, ends = np.arange(reach)[:, None], np.triu(np.ones((reach, reach), bool), 1)
-        behind, ahead = gaps - 1 - steps, gaps + steps
-        before = symbols[behind] * ~(ends[..., None] & is_gap[behind][:, None])
-        after = symbols[ahead] * ~(ends[..., None] & is_gap[ahead + 1][:, None])
-        joined = (before << steps * SYMBOL_BITS).sum(axis=1, keepdims=True)
-        apart, in_word, gain = 0, True, costs[joined << SYMBOL_BITS]
+        behind, ahead = gaps - 1 - _STEPS, gaps + _STEPS
+        before = symbols.take(behind) * ~(_BEYOND_END & is_gap.take(behind)[:, None])
+        after = symbols.take(ahead) * ~(_BEYOND_END & is_gap.take(ahead + 1)[:, None])
+        joined = (before << _STEPS * SYMBOL_BITS).sum(axis=1, keepdims=True)
+        apart, in_word, gain = 0, True, costs.take(joined << SYMBOL_BITS)
         for symbol in after.astype(np.intp).swapaxes(0, 1):
             joined = (joined << SYMBOL_BITS | symbol) & (len(costs) - 1)
             apart = apart << SYMBOL_BITS | symbol
-            gain = gain + in_word * (costs[apart] - costs[joined])
+            gain = gain + in_word * (costs.take(apart) - costs.take(joined))
             in_word = symbol != BREAK
         return gain.max(axis=(0, 1)) > SPLIT_COST
 
@@ -218,17 +225,22 @@ def _may_join(left: str, right: str) -> bool:
     return not foreign and any(map(str.isalpha, left)) and any(map(str.isalpha, right))
 
 
+def _readings(character: str, gap_cost: float = 0) -> list[tuple[str, int, float]]:
+    own = character if character.isalnum() else " "
+    readings = [(own, _SYMBOLS[own.encode()[0]], 0.0)]
+    readings += [(letter, _SYMBOLS[ord(letter)], LEET_COST) for letter in LEET.get(character, "")]
+    return readings + [("", BREAK, gap_cost)] * (own == " ")
+
+
+_LATIN_READINGS = {letter: _readings(letter) for letter in map(chr, range(256)) if letter.isalnum()}
+
+
 def lattice(observed: str) -> Iterator[list[tuple[str, int, float]]]:
     """For each character and a final break: what it may mean, as which symbol, at what cost."""
-    gap_cost = GAP_COST if all(len(piece) == 1 for piece in _WORD.findall(observed)) else SPLIT_COST
+    gap_cost = SPLIT_COST if _LONG_PIECE.search(observed) else GAP_COST
     is_stretched = _DOUBLED.search(observed)
     for character, run in groupby(observed):
-        own = character if character.isalnum() else " "
-        readings = [(own, _SYMBOLS[own.encode()[0]], 0.0)]
-        if character in LEET:
-            readings += [(letter, _SYMBOLS[ord(letter)], LEET_COST) for letter in LEET[character]]
-        if own == " ":
-            readings.append(("", BREAK, gap_cost))
+        readings = _LATIN_READINGS.get(character) or _readings(character, gap_cost)
         yield readings
         if repeats := len(list(run)) - 1:
             double_cost = DOUBLE_COST + LEET_COST * (character in LEET)
