@@ -10,7 +10,7 @@ later shards so skip nearly everything and return next to nothing.
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, starmap
 from math import ceil
 from typing import NamedTuple
 
@@ -32,18 +32,21 @@ from tillworks.sources.workspace import materialize, materialize_measured, relea
 SHARD_BYTES = 12 * 2**20
 # A block holds about this many bytes of queries. Only a single query can be much larger.
 BLOCK_BYTES = 64 * 2**20
+# It is stored in pieces with their terms already numbered, as every task that reads it needs them.
+PIECE_BYTES = 8 * 2**20
 # The first wave searches this many of the index's files, and each next one this many times more.
 WAVE_GROWTH = 8
 FILES_PER_TASK = 2
 # Every visit of a query has a fixed cost, so a task searches shards together, up to these sizes.
 GROUP_POSTINGS, GROUP_DOCS = 7_000_000, 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Every file is one partition, and shards travel one at a time.
 SEARCH_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": str(2**36),
     "spark.sql.files.openCostInBytes": str(2**36),
     "spark.sql.parquet.columnarReaderBatchSize": "1",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**21),
+    _BATCH_BYTES: str(2**21),
 }
 
 
@@ -107,7 +110,9 @@ def search_shards(
         floors = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
         # A wave of few shards is kept as wide as the cluster by smaller blocks.
         n_blocks = max(min_blocks, ceil(spark.sparkContext.defaultParallelism / n_groups))
-        blocks = materialize(queries.join(floors, "query_id", "left").repartition(n_blocks))
+        blocks = queries.join(floors, "query_id", "left").repartition(n_blocks)
+        with settings_applied(spark, {_BATCH_BYTES: str(PIECE_BYTES)}):
+            blocks = materialize(blocks.mapInArrow(_packed_pieces, "piece BINARY"))
         with settings_applied(spark, SEARCH_SETTINGS):
             wave = spark.read.schema(index.schema).parquet(*due).coalesce(n_groups)
             matches = _tiles(blocks, wave).mapInArrow(partial(_search_tile, searcher), found)
@@ -144,7 +149,7 @@ def _with_statistics(queries: DataFrame, index: DataFrame, tokenize: Tokenizer)
 
 
 def _tiles(blocks: DataFrame, shards: DataFrame) -> DataFrame:
-    """A partition for each pair of partitions: first every ``query``, then every ``shard``.
+    """A partition for each pair of partitions: first all ``queries``, then every ``shard``.
 
     Each partition of either side is opened by a blank row, and rows pair with the other side's
     blank alone. A task so receives each of its queries and shards once.
@@ -157,8 +162,8 @@ def _tiles(blocks: DataFrame, shards: DataFrame) -> DataFrame:
         values = F.when(F.col("is_first"), F.array(F.lit(None), name)).otherwise(F.array(name))
         return rows.select(F.explode(values).alias(name))
 
-    one_is_blank = F.col("shard").isNull() != F.col("query").isNull()
-    blocks = opened(blocks, "query").hint("shuffle_replicate_nl")
+    one_is_blank = F.col("shard").isNull() != F.col("queries").isNull()
+    blocks = opened(blocks, "queries").hint("shuffle_replicate_nl")
     return opened(shards, "shard").join(blocks, one_is_blank)
 
 
@@ -188,6 +193,22 @@ def _query_terms(
             yield pa.record_batch(columns, ["query_id", "term", "repeats"])
 
 
+def _packed_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of queries as one value: an Arrow stream of one row, whose columns are lists."""
+    for ids, texts, repeats, counts, floors in (batch.columns for batch in batches):
+        terms = pc.split_pattern(texts, " ").flatten().dictionary_encode()
+        holders = np.zeros(len(terms.dictionary), np.int64)
+        holders[terms.indices.to_numpy()] = counts.flatten().to_numpy()
+        lists = {"vocabulary": terms.dictionary, "holders": holders, "terms": terms.indices}
+        lists |= {"repeats": repeats.flatten(), "sizes": repeats.value_lengths(), "ids": ids}
+        lists["floors"] = floors.fill_null(0)
+        columns = [pa.ListArray.from_arrays([0, len(values)], values) for values in lists.values()]
+        row = pa.table(columns, list(lists))
+        with pa.ipc.new_stream(packed := pa.BufferOutputStream(), row.schema) as stream:
+            stream.write(row)
+        yield pa.record_batch({"piece": [packed.getvalue().to_pybytes()]})
+
+
 def _search_tile(searcher: Searcher, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     block, rest = _read_block(batches)
     for shards in _groups(rest):
@@ -202,22 +223,27 @@ def _read_block(
     batches: Iterator[pa.RecordBatch],
 ) -> tuple[QueryBlock | None, Iterable[pa.RecordBatch]]:
     """The queries that open a tile, if any, and the batches from its first shard on."""
-    rows, rest = [], ()
+    pieces, rest = [], ()
     for batch in batches:
-        rows.append(batch["query"].drop_null())
-        if batch["query"].null_count:
-            rest = chain([batch[len(rows[-1]) :]], batches)
+        packed = batch["queries"].drop_null().field("piece")
+        pieces += [pa.ipc.open_stream(piece).read_all() for piece in packed.to_pylist()]
+        if len(packed) < len(batch):
+            rest = chain([batch[len(packed) :]], batches)
             break
-    if not sum(map(len, rows)):
+    if not pieces:
         return None, rest
-    ids, texts, repeats, counts, floors = pa.chunked_array(rows).flatten()
-    terms = pc.list_flatten(pc.split_pattern(texts, " ")).dictionary_encode().combine_chunks()
-    numbers, holders = terms.indices.to_numpy(), np.zeros(len(terms.dictionary), np.int64)
-    holders[numbers] = pc.list_flatten(counts).to_numpy()
-    ends = np.cumsum(pc.list_value_length(repeats).to_numpy())[:-1]
-    lists = (np.split(values, ends) for values in (numbers, pc.list_flatten(repeats).to_numpy()))
-    floors = floors.fill_null(0).to_numpy()
-    return QueryBlock(terms.dictionary, holders, ids.to_numpy(), *lists, floors), rest
+    pieces = pa.concat_tables(pieces)
+
+    def joined(name: str) -> np.ndarray:
+        return pc.list_flatten(pieces[name]).to_numpy()
+
+    numbered = zip(*(pc.list_flatten(pieces[name]).chunks for name in ("terms", "vocabulary")))
+    terms = pa.chunked_array(starmap(pa.DictionaryArray.from_arrays, numbered)).combine_chunks()
+    places = pc.index_in(terms.dictionary, pc.list_flatten(pieces["vocabulary"])).to_numpy()
+    ends = np.cumsum(joined("sizes"))[:-1]
+    lists = (np.split(values, ends) for values in (terms.indices.to_numpy(), joined("repeats")))
+    holders = joined("holders")[places]
+    return QueryBlock(terms.dictionary, holders, joined("ids"), *lists, joined("floors")), rest
 
 
 def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
