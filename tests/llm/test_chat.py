@@ -111,6 +111,14 @@ def test_hostile_and_odd_messages_are_read_back_exactly(spark, no_broadcasts):
         assert all(text.count("<|im_start|>") <= 3 for text in texts)
 
 
+def test_an_answer_of_very_many_deltas_and_drafts_is_folded_exactly(spark):
+    kind = lambda seq: "regenerate" if seq < 20_000 and seq % 7 == 0 else "delta"
+    events = [(1, 0, "a", seq, kind(seq), "assistant", f"{seq} ") for seq in range(60_000)]
+    text = "".join(f"{seq} " for seq in range(19_999, 60_000))
+    parts = format_chats(frame(spark, EVENTS, events + events[::-3]))
+    assert read_back(parts) == {1: ([("assistant", text)], text)}
+
+
 def test_messages_of_one_turn_are_ordered_by_role_and_text(spark):
     said = [("user", "b"), ("user", "a"), ("system", "c"), ("user", "a")]
     events = [(1, 0, str(at), None, "message", *message) for at, message in enumerate(said)]

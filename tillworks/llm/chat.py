@@ -1,8 +1,8 @@
 """Rebuild conversations from their event logs and render them as training text, in Spark SQL.
 
-An event has a ``conv_id``; the ``turn`` and ``message_id`` of the message that it concerns; a
-``seq`` that orders that message's events; a ``role`` and a ``text``; and one of these as its
-``kind``:
+An event has a ``conv_id``; the ``turn`` and ``message_id`` of the message that it concerns; an
+integer ``seq`` that orders that message's events; a ``role`` and a ``text``; and one of these as
+its ``kind``:
 
 - ``message`` opens the message with its text;
 - ``delta`` appends a streamed piece;
@@ -31,6 +31,8 @@ KINDS = ("message", "delta", "edit", "regenerate")
 PART_BYTES = 2**18
 # What an event or a message weighs beside its role and text.
 OVERHEAD_BYTES = 32
+# In a long conversation, the deltas of this many sequence numbers are joined first.
+DELTAS_PER_RUN = 1024
 
 _MESSAGE = ["conv_id", "turn", "message_id"]
 
@@ -49,9 +51,7 @@ def format_chats(events: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     one more conversation, and events of no known kind and all other columns are ignored.
     """
     turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1))
-    event = F.struct(
-        "seq", F.expr("kind = 'delta' AS appends"), or_empty("text").alias("text"), "role"
-    )
+    event = _event(F.col("seq"), F.col("kind") == "delta", or_empty("text"), F.col("role"))
     events = events.where(F.col("kind").isin(*KINDS))
     events = events.select("conv_id", turn.alias("turn"), "message_id", event.alias("event"))
     sizes = events.groupBy("conv_id").agg(F.sum(_weight(F.col("event"))).alias("n_bytes"))
@@ -112,6 +112,11 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+)\|", "<$1|")
 
 
+def _event(seq: Column, appends: Column, text: Column, role: Column) -> Column:
+    fields = {"seq": seq, "appends": appends, "text": text, "role": role.cast("string")}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def _weight(said: Column) -> Column:
     return F.octet_length(F.concat_ws("", said["role"], said["text"])) + OVERHEAD_BYTES
 
@@ -128,7 +133,7 @@ def _rendered(messages: DataFrame, *key: str) -> DataFrame:
 
 
 def _decisive(events: DataFrame) -> DataFrame:
-    """The events that shape a final message, so that no discarded draft is ever gathered."""
+    """Few events that give the same messages: no discarded drafts, and deltas joined into runs."""
     appends, event = F.col("event.appends"), F.col("event")
     latest = events.groupBy(_MESSAGE).agg(
         F.max(F.when(~appends, event)).alias("reset"),
@@ -136,9 +141,16 @@ def _decisive(events: DataFrame) -> DataFrame:
     )
     since = latest.select(*_MESSAGE, F.struct("reset.seq").alias("since"))
     deltas = lookup(events.where(appends), since, _MESSAGE)
-    deltas = deltas.where(F.struct("event.seq") >= F.col("since")).drop("since")
-    others = F.explode(F.array_compact(F.array("reset", "naming")))
-    return deltas.union(latest.select(*_MESSAGE, others))
+    joined = F.array_join(F.sort_array(F.collect_set(event))["text"], "")
+    runs = (
+        deltas.where(F.struct("event.seq") >= F.col("since"))
+        .groupBy(*_MESSAGE, F.expr(f"event.seq DIV {DELTAS_PER_RUN} AS run"))
+        .agg(_event(F.min("event.seq"), F.lit(True), joined, F.lit(None)).alias("event"))
+    )
+    naming = F.col("naming")
+    role_only = _event(naming["seq"], naming["appends"], F.lit(""), naming["role"])
+    others = F.array_compact(F.array("reset", F.when(naming.isNotNull(), role_only)))
+    return runs.drop("run").union(latest.select(*_MESSAGE, F.explode(others)))
 
 
 def _with_parts(messages: DataFrame, part_bytes: int) -> DataFrame:
