@@ -91,10 +91,9 @@ def test_sample_documents_lose_what_a_count_of_all_windows_says(spark, sample_di
     plain = zip(rows, plain_removal(texts, 400), plain_repeated_words(texts, 50))
     for row, (runs, kept), n_words in plain:
         size, spans = len(row["text"].encode()), ",".join(map("{start}:{end}".format_map, runs))
-        counts = row["doc_id"], size, size - len(kept), len(runs)
-        expected.append(
-            (*counts, sha256(kept).hexdigest(), n_words, spans, kept.decode(errors="replace"))
-        )
+        cut = row["doc_id"], size, size - len(kept), len(runs), sha256(kept).hexdigest()
+        flagged = n_words, bool(runs or n_words)
+        expected.append((*cut, *flagged, spans, kept.decode(errors="replace")))
     assert any(0 < n_removed < size for _, size, n_removed, *_ in expected)
     assert_same_rows(repeated_passages(spark, sample_dir("sf0.001")), expected)
 

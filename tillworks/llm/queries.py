@@ -100,6 +100,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
         "n_repeated_words",
+        F.expr("size(removed) > 0 OR n_repeated_words > 0").alias("has_repeats"),
         F.array_join(spans, ",").alias("removed_spans"),
         F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"),
     )
