@@ -6,29 +6,30 @@ WITH pieces AS (
     FROM documents
 ), openings AS (
     SELECT lang, unnest([words[i : i + 3] FOR i IN range(1, len(words) + 1)]) AS words FROM pieces
-), counts AS (
-    SELECT lang, words[1 : size] AS words, count(*) AS f
+), counts AS MATERIALIZED (
+    SELECT lang, array_to_string(words[1 : size], ' ') AS phrase, count(*) AS f
     FROM openings, range(1, 5) sizes(size)
     WHERE size <= len(words)
     GROUP BY ALL
     HAVING f >= 30
 ), candidates AS (
-    SELECT lang, words, f AS a FROM counts WHERE len(words) > 1
-), inner_parts AS (
-    SELECT lang, words[i : j] AS words, a AS f
+    SELECT lang, phrase, string_split(phrase, ' ') AS words, f AS a FROM counts
+), inner_parts AS MATERIALIZED (
+    SELECT lang, array_to_string(words[i : j], ' ') AS phrase, max(a) AS longer
     FROM candidates, range(1, 4) firsts(i), range(2, 5) lasts(j)
     WHERE j <= len(words) AND j - i + 1 < len(words)
+    GROUP BY 1, 2
+), cuts AS MATERIALIZED (
+    SELECT lang, phrase, a, k, array_to_string(words[1 : k], ' ') AS head,
+           array_to_string(words[k + 1 :], ' ') AS tail
+    FROM candidates LEFT JOIN inner_parts USING (lang, phrase), range(1, 4) places(k)
+    WHERE k < len(words) AND 100 * coalesce(longer, 0) < 80 * a
 ), weakest AS (
-    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, a, head.f AS l, tail.f AS r,
-           (2000000 * a::HUGEINT // (head.f + tail.f))::BIGINT AS score
-    FROM candidates c
-    JOIN range(1, 4) cuts(k) ON k < len(c.words)
-    JOIN counts head ON head.lang = c.lang AND head.words = c.words[1 : k]
-    JOIN counts tail ON tail.lang = c.lang AND tail.words = c.words[k + 1 :]
-    WHERE NOT EXISTS (
-        FROM inner_parts p WHERE p.lang = c.lang AND p.words = c.words AND 100 * p.f >= 80 * c.a
-    )
-    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+    SELECT lang, phrase, a, l, r, (2000000 * a::HUGEINT // (l + r))::BIGINT AS score
+    FROM cuts
+    LEFT JOIN counts heads(lang, head, l) USING (lang, head)
+    LEFT JOIN counts tails(lang, tail, r) USING (lang, tail)
+    QUALIFY row_number() OVER (PARTITION BY lang, phrase ORDER BY score, k) = 1
 )
 SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
        phrase, a, l, r, n, score
