@@ -1,5 +1,6 @@
 """Run Python over texts inside tasks, in portions of bounded size."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import Any
@@ -16,6 +17,7 @@ from pyspark.sql.types import DataType
 import tillworks
 
 SLICE_BYTES = 2 * 2**20
+MAX_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Functions travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(tillworks)
@@ -32,6 +34,8 @@ class PerWorker:
         """This worker's object."""
         held = self._shared.value
         if "built" not in held:
+            # The objects of earlier jobs refer to themselves through their memos, and so linger.
+            gc.collect()
             held["built"] = self._build(*held["arguments"])
         return held["built"]
 
@@ -54,6 +58,16 @@ class Memo(dict):
         return value
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python a few slices at a time, unless it has a limit of its own.
+
+    Both sides hold several copies of a batch, and by default one is tens of megabytes of text. The
+    setting stays, as Spark reads it only when a result is computed.
+    """
+    if spark.conf.get(MAX_BATCH_BYTES, None) is None:
+        spark.conf.set(MAX_BATCH_BYTES, str(2 * SLICE_BYTES))
+
+
 def per_text(function: Callable, texts: Column, result_type: str) -> Column:
     """Apply ``function`` to each string or binary value, null as empty."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
@@ -71,6 +85,7 @@ def per_portion(function: Callable, texts: Column, result_type: str) -> Column:
         for batch in batches:
             for rows in slices(batch):
                 yield function(batch[rows].fill_null(""))
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(each_text, DataType.fromDDL(result_type))(texts)
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillworks.llm.batches import slices
+from tillworks.llm.batches import MAX_BATCH_BYTES, slices
 from tillworks.llm.postings import SHARD, Tokenizer, count_terms, invert
 from tillworks.operators.lookup import lookup
 from tillworks.operators.ranking import top_k
@@ -40,13 +40,12 @@ FILES_PER_TASK = 2
 # Every visit of a query has a fixed cost, so a task searches shards together, up to these sizes.
 GROUP_POSTINGS, GROUP_DOCS = 7_000_000, 2**20
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Every file is one partition, and shards travel one at a time.
 SEARCH_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": str(2**36),
     "spark.sql.files.openCostInBytes": str(2**36),
     "spark.sql.parquet.columnarReaderBatchSize": "1",
-    _BATCH_BYTES: str(2**21),
+    MAX_BATCH_BYTES: str(2**21),
 }
 
 
@@ -111,7 +110,7 @@ def search_shards(
         # A wave of few shards is kept as wide as the cluster by smaller blocks.
         n_blocks = max(min_blocks, ceil(spark.sparkContext.defaultParallelism / n_groups))
         blocks = queries.join(floors, "query_id", "left").repartition(n_blocks)
-        with settings_applied(spark, {_BATCH_BYTES: str(PIECE_BYTES)}):
+        with settings_applied(spark, {MAX_BATCH_BYTES: str(PIECE_BYTES)}):
             blocks = materialize(blocks.mapInArrow(_packed_pieces, "piece BINARY"))
         with settings_applied(spark, SEARCH_SETTINGS):
             wave = spark.read.schema(index.schema).parquet(*due).coalesce(n_groups)

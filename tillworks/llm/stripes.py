@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillworks.llm.batches import slices
+from tillworks.llm.batches import MAX_BATCH_BYTES, slices
 from tillworks.llm.bloom import BloomFilter
 from tillworks.llm.words import Splitter, Words, hashes_of
 from tillworks.session import settings_applied, shuffle_partitions
@@ -32,7 +32,7 @@ from tillworks.sources.workspace import materialize_measured
 
 # Stripes are built for this much text at a time, out of batches that hold a few such portions.
 PORTION_BYTES = 5 * 2**20
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(3 * PORTION_BYTES)}
+SMALL_BATCHES = {MAX_BATCH_BYTES: str(3 * PORTION_BYTES)}
 # A slot counts about this many occurrences. A prefix gets a band if it has more, and also one in
 # MAX_BANDED_PREFIXES of all. This bounds the list of such prefixes, which every task is sent.
 SLOT_OCCURRENCES = 2**18
