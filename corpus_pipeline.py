@@ -10,6 +10,7 @@ empty one.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.llm import bpe
+from tillworks.llm.batches import prefer_small_batches
 from tillworks.llm.exact_dedup import drop_exact_duplicates
 from tillworks.llm.mixing import mixed_documents
 from tillworks.llm.queries import default_vocabulary, production_mix, token_summary, toxicity_model
@@ -24,6 +25,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Only the text decides, so repeated rows share their fate. Null and empty texts stay.
     """
+    prefer_small_batches(spark)
     return drop_toxic(docs, toxicity_model(docs, sf_dir))
 
 
@@ -59,6 +61,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Repeated rows are each encoded, and keep their place in the mix if they have one. A null or
     empty text has no ids.
     """
+    prefer_small_batches(spark)
     encoded = bpe.encode(docs, default_vocabulary(), with_decoded=True)
     place = [name for name in ("shard", "position") if name in docs.columns]
     return encoded.select("doc_id", *token_summary(), "token_ids", *place)
