@@ -5,11 +5,13 @@ WITH pieces AS (
                '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
     FROM documents
 ), openings AS (
-    SELECT lang, unnest([words[i : i + 3] FOR i IN range(1, len(words) + 1)]) AS words FROM pieces
+    SELECT lang,
+           [unnest(words), unnest(words[2 :]), unnest(words[3 :]), unnest(words[4 :])] AS words
+    FROM pieces
 ), counts AS MATERIALIZED (
     SELECT lang, array_to_string(words[1 : size], ' ') AS phrase, count(*) AS f
     FROM openings, range(1, 5) sizes(size)
-    WHERE size <= len(words)
+    WHERE words[size] IS NOT NULL
     GROUP BY ALL
     HAVING f >= 30
 ), candidates AS (
