@@ -26,6 +26,8 @@ from tillworks.streaming.runner import STATE_SETTINGS, catch_up, to_function
 BATCH_BYTES_PER_PARTITION = 2**31
 # Up to this many files with hits are picked by name. With more, all files are scanned for them.
 MAX_NAMED_FILES = 10_000
+# The state of a stream that is never resumed need not stay open on the executors after its batch.
+ONE_OFF_SETTINGS = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
 
 def sha256(content: Column) -> Column:
@@ -71,7 +73,9 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """
     spark, at = docs.sparkSession, spare_name(docs, "at")
     path = _parquet_source(docs) or scratch_path(materialize(docs))
-    dropped = track_duplicates(spark, path).where("NOT kept").select(F.col("locator").alias(at))
+    with settings_applied(spark, ONE_OFF_SETTINGS):
+        report = track_duplicates(spark, path)
+    dropped = report.where("NOT kept").select(F.col("locator").alias(at))
     stored = spark.read.schema(docs.schema).parquet(path)
     kept = stored.withColumn(at, _locator(stored)).join(sized_for_join(dropped), at, "left_anti")
     return kept.drop(at)
