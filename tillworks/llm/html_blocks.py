@@ -123,7 +123,7 @@ class Page:
     def _end_block(self) -> None:
         if self._spans:
             text, element = " ".join("".join(self._pieces).split()), self._open[-1]
-            # An inline element that holds a whole block, other than a heading, is that block's element.
+            # Outside headings, an inline element that holds a whole block becomes its element.
             span = self._spans.pop()
             if span and not self._spans and element.tag not in HEADINGS:
                 element = self._add_element(span[0], list(span[1:]), False)
