@@ -73,6 +73,14 @@ def test_plain_words_are_left_alone(spark):
     assert [restorer.restore(text).split() for text in texts] == [text.split() for text in texts]
 
 
+def test_texts_that_are_restored_together_do_not_affect_each_other(model):
+    dice, restorer = random.Random(7), Restorer(model.language_model)
+    pieces = ["", " ", "d", "o", "l t", "imbe", "cile", "n1t", "w1t", "ΟΣ", "\x01\x02\x03", "é…é"]
+    texts = [" ".join(dice.choices(pieces, k=dice.randrange(4))) for _ in range(500)]
+    assert restorer.restore_all(texts) == list(map(restorer.restore, texts))
+    assert restorer.restore_all([]) == []
+
+
 def test_no_gap_is_passed_over_that_the_whole_lattice_would_close(model):
     dice, restorer = random.Random(4), Restorer(model.language_model)
     for _ in range(300):
@@ -84,7 +92,7 @@ def test_no_gap_is_passed_over_that_the_whole_lattice_would_close(model):
 def test_the_decoder_finds_the_cheapest_of_all_paths(model):
     def cost(path):
         context, total = 0, sum(channel_cost for _, _, channel_cost in path)
-        for symbol in (symbol for written, symbol, _ in path if written):
+        for symbol in b"".join(symbols for _, symbols, _ in path):
             gram = context * N_SYMBOLS + symbol
             total += float(model.language_model[gram]) if gram else 0
             context = gram % N_SYMBOLS ** (ORDER - 1) if symbol else 0

@@ -78,12 +78,14 @@ def per_text(function: Callable, texts: Column, result_type: str) -> Column:
     return per_portion(one_by_one, texts, result_type)
 
 
-def per_portion(function: Callable, texts: Column, result_type: str) -> Column:
+def per_portion(
+    function: Callable, texts: Column, result_type: str, n_bytes: int = SLICE_BYTES
+) -> Column:
     """``per_text`` for a function from a small Arrow array of values to one of their results."""
 
     def each_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for rows in slices(batch):
+            for rows in slices(batch, n_bytes):
                 yield function(batch[rows].fill_null(""))
         pa.default_memory_pool().release_unused()
 

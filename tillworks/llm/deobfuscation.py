@@ -9,7 +9,7 @@ reason to close, is passed through.
 
 import re
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -55,10 +55,18 @@ NOVELTY = 0.001
 
 REMEMBERED_WORDS = 100_000
 
+# What is written for a step of a lattice, its symbols, and the channel's cost.
+Reading = tuple[str, bytes, float]
+
 _SIGNS = re.escape("".join(LEET))
 _PART = rf"[\w{_SIGNS}]"
-_WORD = re.compile(f"{_PART}+")
-_SPACED = re.compile(r" \S(?: \S(?= )){2,}")
+_ASCII_GAPS = re.sub(rf"[^a-zA-Z{_SIGNS}\x80-\xff]".encode(), b" ", bytes(range(256)))
+_OTHER_GAP = re.compile(r"[^\x00-\x7f\w]")
+_SPACED = re.compile(r" \S(?: +\S(?= )){2,}")
+# Parts the texts of a portion: a word that none of them has, and that no context reaches across.
+_TEXT_END = "\x01\x02\x03"
+# Characters that have one reading each, or else the repeats of one character.
+_STRETCH = re.compile(rf"((?:([^\W_{_SIGNS}])(?!\2))++)|((.)\4*+)", re.DOTALL)
 _INVISIBLE = re.compile(f"[{INVISIBLE}]")
 _DOUBLED = re.compile(rf"(?:(\S)\1(?!\1)){{{MIN_STRETCH}}}")
 _REPEAT = re.compile(r"(.)(?=\1)")
@@ -80,9 +88,8 @@ def _symbols_by_byte() -> bytes:
 _SYMBOLS = _symbols_by_byte()
 _SYMBOLS_WITHOUT_LEET = bytes(_SYMBOLS[ord(LEET.get(chr(at), chr(at))[0])] for at in range(256))
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
-# The distances from a gap that a context reaches, and for each whether another lies beyond it.
+# The distances from a gap that a context reaches.
 _STEPS = np.arange(ORDER - 1)[:, None]
-_BEYOND_END = _STEPS[None] > _STEPS[:, None]
 
 
 def fit_language_model(docs: DataFrame) -> np.ndarray:
@@ -134,11 +141,12 @@ class Restorer:
 
     def restore(self, text: str) -> str:
         """The likeliest plain words of a text, in lower case, with one space between them."""
-        text = _INVISIBLE.sub("", text).lower().replace("_", " ")
-        text = f" {' '.join(_WORD.findall(text))} "
-        words = _SPACED.sub(lambda run: f" {self._decoded[run[0][1:]]}", text).split()
-        if not words:
-            return ""
+        return self.restore_all([text])[0]
+
+    def restore_all(self, texts: Iterable[str]) -> list[str]:
+        """``restore`` for many texts, which share the array work but do not affect each other."""
+        text = "".join(f" {_with_plain_gaps(text)} {_TEXT_END}" for text in texts)
+        words = _SPACED.sub(lambda run: f" {self._decoded[' '.join(run[0].split())]}", text).split()
         text = " ".join(words)
         codes = np.frombuffer(text.encode("utf-32-le"), "<i4")
         spaces = np.flatnonzero(codes == ord(" "))
@@ -150,35 +158,46 @@ class Restorer:
             # The pieces beside a disguised one may belong to the same word.
             if plain[at] != words[at].rstrip("!"):
                 doubtful[max(at - 1, 0) : at + 1] = True
-        for at in np.flatnonzero(doubtful).tolist():
-            doubtful[at] = _may_join(words[at], words[at + 1])
-        for gaps in reversed(runs_of(doubtful)):
-            if doubtful[gaps.start]:
-                pieces = slice(gaps.start, gaps.stop + 1)
-                plain[pieces] = [self.decode(" ".join(words[pieces]))]
-        return " ".join(filter(None, plain))
+        gaps = np.flatnonzero(doubtful)
+        doubtful[gaps] = [_may_join(words[at], words[at + 1]) for at in gaps.tolist()]
+        edges = np.flatnonzero(np.diff(doubtful, prepend=False, append=False))
+        for first, last in edges.reshape(-1, 2).tolist():
+            plain[first:last] = [""] * (last - first)
+            plain[last] = self.decode(" ".join(words[first : last + 1]))
+        return [text.strip() for text in " ".join(filter(None, plain)).split(_TEXT_END)[:-1]]
 
     def _doubtful_gaps(self, text: str, spaces: np.ndarray) -> np.ndarray:
         """For each gap, whether closing it can pay, however the gaps around it are read."""
-        reach, costs = ORDER - 1, np.asarray(self._costs)
+        reach = ORDER - 1
         letters = text.encode().translate(_SYMBOLS_WITHOUT_LEET, _CONTINUATION_BYTES + b" ")
         symbols = np.frombuffer(bytes(reach) + letters + bytes(reach), np.uint8)
         gaps = reach + spaces - np.arange(len(spaces))
         is_gap = np.zeros(len(symbols), bool)
         is_gap[gaps] = True
-
-        # Each side has a reading for every distance at which another gap may end the word.
-        behind, ahead = gaps - 1 - _STEPS, gaps + _STEPS
-        before = symbols.take(behind) * ~(_BEYOND_END & is_gap.take(behind)[:, None])
-        after = symbols.take(ahead) * ~(_BEYOND_END & is_gap.take(ahead + 1)[:, None])
-        joined = (before << _STEPS * SYMBOL_BITS).sum(axis=1, keepdims=True)
-        apart, in_word, gain = 0, True, costs.take(joined << SYMBOL_BITS)
-        for symbol in after.astype(np.intp).swapaxes(0, 1):
+        before = (symbols.take(gaps - 1 - _STEPS) << _STEPS * SYMBOL_BITS).sum(axis=0)
+        after = symbols.take(gaps + _STEPS)
+
+        # Each side has a reading at full reach, and one wherever another gap may end the word.
+        may_start, may_end = is_gap.take(gaps - 1 - _STEPS), is_gap.take(gaps + 1 + _STEPS)
+        may_start[-1] = may_end[-1] = True
+        doubtful = np.zeros(len(gaps), bool)
+        for behind, ahead in product(range(reach), repeat=2):
+            rows = np.flatnonzero(may_start[behind] & may_end[ahead])
+            context = before[rows] & (N_SYMBOLS ** (behind + 1) - 1)
+            gain = self._gain_of_closing(context, after.take(rows, axis=1) * (_STEPS <= ahead))
+            doubtful[rows[gain > SPLIT_COST]] = True
+        return doubtful
+
+    def _gain_of_closing(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """How much cheaper the symbols ``after`` gaps are if they go on from those ``before``."""
+        costs = np.asarray(self._costs)
+        joined, apart, in_word, gain = before, 0, True, costs.take(before << SYMBOL_BITS)
+        for symbol in after.astype(np.intp):
             joined = (joined << SYMBOL_BITS | symbol) & (len(costs) - 1)
             apart = apart << SYMBOL_BITS | symbol
-            gain = gain + in_word * (costs.take(apart) - costs.take(joined))
+            gain += in_word * (costs.take(apart) - costs.take(joined))
             in_word = symbol != BREAK
-        return gain.max(axis=(0, 1)) > SPLIT_COST
+        return gain
 
     def _decode_quickly(self, observed: str) -> str:
         """``decode``, without a lattice for the many words that have just two readings."""
@@ -189,7 +208,7 @@ class Restorer:
 
     def _cost(self, word: str) -> float:
         costs, n_grams, gram, total = self._costs, N_SYMBOLS**ORDER, 0, 0.0
-        for symbol in f"{word} ".encode().translate(_SYMBOLS, _CONTINUATION_BYTES):
+        for symbol in _symbols_of(f"{word} "):
             if gram := (gram << SYMBOL_BITS | symbol) % n_grams:
                 total += costs[gram]
             gram = symbol and gram
@@ -205,10 +224,11 @@ class Restorer:
         for readings in lattice(observed):
             longer = {}
             for context, (cost, path) in paths.items():
-                for written, symbol, channel_cost in readings:
+                for written, symbols, channel_cost in readings:
                     after, total = context, cost + channel_cost
-                    if written and (gram := context << SYMBOL_BITS | symbol):
-                        after, total = symbol and gram % contexts, total + costs[gram]
+                    for symbol in symbols:
+                        if gram := after << SYMBOL_BITS | symbol:
+                            after, total = symbol and gram % contexts, total + costs[gram]
                     if after not in longer or total < longer[after][0]:
                         longer[after] = total, (written, path)
             paths = longer
@@ -219,31 +239,47 @@ class Restorer:
         return " ".join("".join(reversed(letters)).split())
 
 
+def _with_plain_gaps(text: str) -> str:
+    """The text in lower case, with a space for every visible character that no word can have."""
+    if not text.isascii():
+        text = _OTHER_GAP.sub(" ", _INVISIBLE.sub("", text).lower())
+    return text.encode().lower().translate(_ASCII_GAPS).decode()
+
+
+def _symbols_of(text: str) -> bytes:
+    return text.encode().translate(_SYMBOLS, _CONTINUATION_BYTES)
+
+
 def _may_join(left: str, right: str) -> bool:
     """Numbers stay apart, as do words in scripts whose letters are all one to the model."""
     foreign = FOREIGN in (left[-1] + right[0]).encode().translate(_SYMBOLS)
     return not foreign and any(map(str.isalpha, left)) and any(map(str.isalpha, right))
 
 
-def _readings(character: str, gap_cost: float = 0) -> list[tuple[str, int, float]]:
+def _readings(character: str, gap_cost: float) -> list[Reading]:
     own = character if character.isalnum() else " "
-    readings = [(own, _SYMBOLS[own.encode()[0]], 0.0)]
-    readings += [(letter, _SYMBOLS[ord(letter)], LEET_COST) for letter in LEET.get(character, "")]
-    return readings + [("", BREAK, gap_cost)] * (own == " ")
+    readings = [(own, _symbols_of(own), 0.0)]
+    readings += [(letter, _symbols_of(letter), LEET_COST) for letter in LEET.get(character, "")]
+    return readings + [("", b"", gap_cost)] * (own == " ")
 
 
-_LATIN_READINGS = {letter: _readings(letter) for letter in map(chr, range(256)) if letter.isalnum()}
+_LATIN_READINGS = {
+    key: _readings(*key) for key in product(map(chr, range(256)), (GAP_COST, SPLIT_COST))
+}
 
 
-def lattice(observed: str) -> Iterator[list[tuple[str, int, float]]]:
-    """For each character and a final break: what it may mean, as which symbol, at what cost."""
+def lattice(observed: str) -> Iterator[list[Reading]]:
+    """What each character, and a final break, may mean. Plain neighbours are read as one step."""
     gap_cost = SPLIT_COST if _LONG_PIECE.search(observed) else GAP_COST
     is_stretched = _DOUBLED.search(observed)
-    for character, run in groupby(observed):
-        readings = _LATIN_READINGS.get(character) or _readings(character, gap_cost)
+    for plain, _, run, character in _STRETCH.findall(observed):
+        if plain:
+            yield [(plain, _symbols_of(plain), 0.0)]
+            continue
+        readings = _LATIN_READINGS.get((character, gap_cost)) or _readings(character, gap_cost)
         yield readings
-        if repeats := len(list(run)) - 1:
+        if repeats := len(run) - 1:
             double_cost = DOUBLE_COST + LEET_COST * (character in LEET)
             cost = REPEAT_COST if is_stretched or repeats + 1 >= MIN_STRETCH else double_cost
-            yield from [[*readings, ("", BREAK, cost)]] * repeats
-    yield [(" ", BREAK, 0.0)]
+            yield from [[*readings, ("", b"", cost)]] * repeats
+    yield [(" ", _symbols_of(" "), 0.0)]

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.llm.batches import PerWorker, per_text
+from tillworks.llm.batches import PerWorker, per_portion
 from tillworks.llm.deobfuscation import Restorer, fit_language_model
 from tillworks.llm.gram_odds import count_grams, gram_features, log_ratios
 from tillworks.llm.logistic import fit_logistic, logistic
@@ -36,6 +36,8 @@ LUCKY_EVIDENCE = 14
 SKETCH_SIZE = 15
 TYPICAL_WORDS = 200
 REGULARISATION = 0.3
+# Texts are restored this much at a time: their words and arrays then still fit a processor's cache.
+PORTION_BYTES = 2**17
 
 
 class ToxicityModel(NamedTuple):
@@ -77,7 +79,11 @@ def fit_toxicity(
 def restored_text(spark: SparkSession, language_model: np.ndarray) -> Column:
     """The plain lower-case words that the column ``text`` most likely stands for."""
     restorer = PerWorker(spark, Restorer, language_model)
-    return per_text(lambda text: restorer.get().restore(text), F.make_valid_utf8("text"), "STRING")
+
+    def restore(texts: pa.Array) -> pa.Array:
+        return pa.array(restorer.get().restore_all(texts.to_pylist()))
+
+    return per_portion(restore, F.make_valid_utf8("text"), "STRING", PORTION_BYTES)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -119,11 +125,12 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
     finder, weights = PerWorker(spark, _CueFinder, model.cues), model.weights
     ratios = spark.sparkContext.broadcast(model.gram_ratios)
 
-    def score(text: str) -> float:
-        words = restorer.get().restore(text)
-        return logistic(weights @ _inputs(finder.get(), ratios.value, words))
+    def score(texts: pa.Array) -> pa.Array:
+        restored = restorer.get().restore_all(texts.to_pylist())
+        odds = [weights @ _inputs(finder.get(), ratios.value, words) for words in restored]
+        return pa.array(logistic(np.array(odds)))
 
-    return per_text(score, F.make_valid_utf8("text"), "DOUBLE")
+    return per_portion(score, F.make_valid_utf8("text"), "DOUBLE", PORTION_BYTES)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_rows: int, words: Column) -> DataFrame:
