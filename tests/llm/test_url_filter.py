@@ -12,11 +12,13 @@ import pytest
 from tests.llm.corpus import prose
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import frame, table_rows
+from tillworks.llm.joins import MAX_BROADCAST_BYTES
 from tillworks.llm.markov import BOUNDARY, ORDER, SYMBOL_BITS, grams_of
 from tillworks.llm.queries import URL_RULES, url_verdicts
 from tillworks.llm.tables import read_corpus
 from tillworks.llm.url_filter import Rule, apply_rules, drop_blocked, judge_urls, learn_from_rules
 from tillworks.llm.url_model import fit_url_model
+from tillworks.session import settings_applied
 
 JUDGED = "url STRING, host STRING, rejected BOOLEAN"
 
@@ -133,3 +135,43 @@ def test_without_both_kinds_of_example_only_the_rules_block(spark):
     rows = [("http://a.com/de/1", "mine")] * 2 + [("http://a.net/de/1", "mine"), (None, None)]
     pages = frame(spark, "url STRING, verdict STRING", rows)
     assert_same_rows(drop_blocked(pages, URL_RULES, learn_from_rules(pages, URL_RULES)), rows[2:])
+
+
+def rule_table(spark, rules):
+    return frame(spark, "verdict STRING, host STRING, path STRING", list(map(tuple, rules)))
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", ["0", "1000000"])
+def test_a_table_of_rules_decides_as_a_list_of_them_does(spark, max_broadcast_bytes):
+    dice = random.Random(8)
+
+    def address(depth):
+        host = ".".join(dice.choices(["a", "b", "ab", ""], k=dice.randint(1, depth)))
+        return host, "".join(["/", *dice.choices("x/é", k=depth)][: dice.randint(0, depth)])
+
+    rules = [Rule(dice.choice(["allow", "block"]), *address(3)) for _ in range(25)]
+    urls = [None, "", "a/x", f"http://{'a.' * 20_000}B/{'x' * 20_000}"]
+    urls += [f"https://{''.join(address(5))}?a" for _ in range(400)] * 2
+    pages = frame(spark, "url STRING, ruling INT, address INT", [(url, 1, 2) for url in urls])
+    expected = rows_of(apply_rules(pages, rules))
+    assert {row[-1] for row in expected} == {"allow", "block", None}
+    table = rule_table(spark, [*rules, *rules, ("block", None, "/"), (None, "a", "")])
+    with settings_applied(spark, {MAX_BROADCAST_BYTES: max_broadcast_bytes}):
+        assert_same_rows(apply_rules(pages, table), expected)
+
+
+def test_a_long_blocklist_for_one_busy_host_drops_just_its_pages(spark):
+    pages = spark.range(60_000).selectExpr("id", "concat('http://m.blogs.test/', id, '/') AS url")
+    rules = spark.range(0, 60_000, 2).selectExpr("'block'", "'blogs.test'", "concat('/', id, '/')")
+    rules = rule_table(spark, [Rule("allow", "test")]).union(rules)
+    kept = drop_blocked(pages, rules, learn_from_rules(pages, rules))
+    assert kept.columns == pages.columns
+    assert sorted(number for number, _ in rows_of(kept)) == list(range(1, 60_000, 2))
+
+
+def test_an_empty_table_of_rules_fits_nothing_and_unknown_verdicts_are_refused(spark):
+    pages = frame(spark, "url STRING", [("http://a.test/x",)])
+    unruled = [("http://a.test/x", "a.test", "/x", None, None)]
+    assert_same_rows(apply_rules(pages, rule_table(spark, [])), unruled)
+    with pytest.raises(ValueError, match="not deny"):
+        apply_rules(pages, rule_table(spark, [Rule("deny", "test")]))

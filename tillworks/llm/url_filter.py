@@ -7,8 +7,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.columns import or_empty
+from tillworks.llm.columns import or_empty, spare_name
+from tillworks.llm.joins import sized_for_join
+from tillworks.llm.url_lists import longest_rules
 from tillworks.llm.url_model import UrlModel, fit_url_model
+from tillworks.sources.workspace import materialize_measured, release
 
 ALLOW, BLOCK = "allow", "block"
 THRESHOLD = 0.5
@@ -24,32 +27,37 @@ class Rule(NamedTuple):
     path: str = "/"
 
 
-def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+# A few rules, which become one expression, or a table of any size with the columns of a rule.
+Rules = Sequence[Rule] | DataFrame
+
+
+def apply_rules(pages: DataFrame, rules: Rules) -> DataFrame:
     """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that fits and its ``verdict``.
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased, and the
     path runs on up to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``. A rule
     is named by its host and path. The longest name wins, and of equally long ones a blocking rule.
-    Rule and verdict are null where none fits.
+    Rule and verdict are null where none fits. In a table of rules, rows with a null are ignored.
     """
     pages = pages.withColumns(dict(zip(("host", "path"), _host_and_path())))
-    ruling = _ruling(rules, F.col("host"), F.col("path"))
-    return pages.withColumns({name: ruling[name] for name in ("rule", "verdict")})
+    ruled, name = _with_ruling(pages, rules, F.col("host"), F.col("path"))
+    return ruled.withColumns({part: F.col(name)[part] for part in ("rule", "verdict")}).drop(name)
 
 
-def learn_from_rules(pages: DataFrame, rules: Sequence[Rule]) -> UrlModel:
+def learn_from_rules(pages: DataFrame, rules: Rules) -> UrlModel:
     """The model that takes all pages which a rule fits as its examples."""
     ruled = apply_rules(pages.select("url"), rules)
     return fit_url_model(ruled.withColumn("rejected", F.col("verdict") == BLOCK))
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule], model: UrlModel, threshold: float = THRESHOLD
+    pages: DataFrame, rules: Rules, model: UrlModel, threshold: float = THRESHOLD
 ) -> DataFrame:
     """``apply_rules``, with the model's ``evidence`` and ``block_chance`` and no null verdict.
 
     Where no rule fits, a page is blocked if that chance is above ``threshold``. Null and empty URLs
-    carry no evidence either way. Each row is judged by its URL alone, and nothing is shuffled.
+    carry no evidence either way. Each row is judged by its URL alone. Only a table of rules takes
+    a shuffle.
     """
     evidence = model.contrast.column(pages.sparkSession, F.col("url"))
     guess = F.when(F.col("block_chance") > threshold, BLOCK).otherwise(ALLOW)
@@ -62,12 +70,12 @@ def judge_urls(
 
 
 def drop_blocked(
-    pages: DataFrame, rules: Sequence[Rule], model: UrlModel, threshold: float = THRESHOLD
+    pages: DataFrame, rules: Rules, model: UrlModel, threshold: float = THRESHOLD
 ) -> DataFrame:
     """Keep the rows that ``judge_urls`` allows, unchanged."""
     chance = model.chance(model.contrast.column(pages.sparkSession, F.col("url")))
-    is_allowed = _ruling(rules, *_host_and_path())["verdict"] == ALLOW
-    return pages.where(F.coalesce(is_allowed, chance <= threshold))
+    ruled, name = _with_ruling(pages, rules, *_host_and_path())
+    return ruled.where(F.coalesce(F.col(name)["verdict"] == ALLOW, chance <= threshold)).drop(name)
 
 
 def _host_and_path() -> tuple[Column, Column]:
@@ -75,10 +83,34 @@ def _host_and_path() -> tuple[Column, Column]:
     return F.translate(host, ascii_uppercase, ascii_lowercase), path
 
 
-def _ruling(rules: Sequence[Rule], host: Column, path: Column) -> Column:
-    if unknown := {rule.verdict for rule in rules} - {ALLOW, BLOCK}:
+def _with_ruling(
+    pages: DataFrame, rules: Rules, host: Column, path: Column
+) -> tuple[DataFrame, str]:
+    """The pages with a struct of their rule and its verdict, and the name of that column."""
+    name = spare_name(pages, "ruling")
+    if not isinstance(rules, DataFrame):
+        return pages.withColumn(name, _ruling(rules, host, path)), name
+    rules, found = materialize_measured(
+        rules.selectExpr("host AS domain", "path AS prefix", "verdict").dropna().distinct(),
+        n_labels=F.max(F.size(F.split("domain", r"\."))),
+        unknown=F.max(F.when(~F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict"))),
+    )
+    _check_verdicts({found["unknown"]} - {None})
+    address, at = F.struct(host.alias("host"), path.alias("path")), spare_name(pages, "address")
+    addresses = pages.select(address.alias("address"))
+    rulings = sized_for_join(longest_rules(addresses, rules, found["n_labels"] or 1).toDF(at, name))
+    release(rules)
+    return pages.join(rulings, address == F.col(at), "left").drop(at), name
+
+
+def _check_verdicts(verdicts: set[str]) -> None:
+    if unknown := verdicts - {ALLOW, BLOCK}:
         raise ValueError(f"a verdict is {ALLOW} or {BLOCK}, not {', '.join(sorted(unknown))}")
 
+
+def _ruling(rules: Sequence[Rule], host: Column, path: Column) -> Column:
+    _check_verdicts({rule.verdict for rule in rules})
+
     def if_fitting(rule: Rule) -> Column:
         is_on_site = (host == rule.host) | host.endswith(f".{rule.host}")
         name, verdict = F.lit(rule.host + rule.path), F.lit(rule.verdict)
