@@ -8,14 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import sum_or_zero
-from tillworks.functions.times import week_of
+from tillworks.functions.times import micros_between, week_of
 from tillworks.operators.bags import compare_bags
 from tillworks.operators.fifo import allocate_fifo
-from tillworks.operators.sequencing import Sequencer, following, last_known, running_sum
+from tillworks.operators.sequencing import (
+    Sequencer,
+    following,
+    last_known,
+    running_count,
+    running_sum,
+)
 from tillworks.plans.views import live_purchases, sold_lines
 from tillworks.sources.tables import read_table
 from tillworks.sources.workspace import materialize_counted
 
+LOW_UNITS = 5
+
 _SHELF = ["warehouse", "product_id"]
 _MOVE_ORDER = ["moved_at", "move_id"]
 
@@ -50,6 +58,46 @@ def stock_out_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def restock_lead_times(spark: SparkSession, data_dir: str, low_units: int = LOW_UNITS) -> DataFrame:
+    """How long each shelf has waited for goods after running low, and what it needed meanwhile.
+
+    A wait begins when the level first falls to ``low_units`` or less, and ends with the next
+    receipt of at least one unit. ``reorder_point`` is the most that was picked during any finished
+    wait, so ordering at that level would have covered them all. ``waiting_since`` is the start of a
+    wait that has not ended. Shelves that never fell that low are left out.
+    """
+    falls = (F.col("balance") <= low_units) & (F.col("balance_before") > low_units)
+    moves, n_moves = materialize_counted(
+        _levels(spark, data_dir).select(
+            *_SHELF,
+            *_MOVE_ORDER,
+            F.expr("kind = 'receipt' AND units > 0 AS is_delivery"),
+            F.expr("if(kind = 'pick' AND units > 0, units, 0) AS units"),
+            falls.alias("falls"),
+        )
+    )
+    scans = {"n_deliveries": running_count(F.col("is_delivery")), "picked": running_sum("units")}
+    waits = (
+        Sequencer(moves, _SHELF, _MOVE_ORDER, n_moves)
+        .scan(moves, scans)
+        .groupBy(*_SHELF, F.expr("n_deliveries - int(is_delivery)"))
+        .agg(
+            F.expr("min(moved_at) FILTER (WHERE falls) AS low_at"),
+            F.expr("max(moved_at) FILTER (WHERE is_delivery) AS delivered_at"),
+            F.expr("max(picked) - min(picked) FILTER (WHERE falls) AS demand"),
+        )
+        .where("low_at IS NOT NULL")
+        .withColumn("hours", micros_between("low_at", "delivered_at") / 3.6e9)
+    )
+    return waits.groupBy(_SHELF).agg(
+        F.count("hours").alias("n_waits"),
+        F.avg("hours").alias("mean_wait_hours"),
+        F.max("hours").alias("longest_wait_hours"),
+        F.expr("max(demand) FILTER (WHERE hours IS NOT NULL) AS reorder_point"),
+        F.expr("max(low_at) FILTER (WHERE hours IS NULL) AS waiting_since"),
+    )
+
+
 def fifo_stock_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which received lots each pick drew on, oldest first, and so the cost of the goods sold.
 
