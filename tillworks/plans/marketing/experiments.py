@@ -1,10 +1,16 @@
 """A/B experiments."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.numbers import two_proportion_z
-from tillworks.plans.views import shop_events
+from tillworks.functions.numbers import sum_or_zero, two_proportion_z
+from tillworks.plans.views import live_purchases, shop_events
+from tillworks.sources.workspace import materialize
+
+# Spending is compared over this long before and after a device's first exposure.
+SPENDING_PERIOD = timedelta(days=28)
 
 
 def experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,18 +19,6 @@ def experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     A buyer purchases at or after the first exposure. Devices that saw both arms would blur the
     comparison, so they are only counted, in ``n_mixed``.
     """
-    is_treated = F.col("arm") == "treatment"
-    exposed = (
-        shop_events(spark, data_dir)
-        .select("device_id", "event_time", F.inline("experiments"))
-        .where(F.col("name").isNotNull() & F.col("arm").isin("control", "treatment"))
-        .groupBy("device_id", F.col("name").alias("experiment"))
-        .agg(
-            F.min("event_time").alias("exposed_at"),
-            F.every(~is_treated).alias("is_control"),
-            F.every(is_treated).alias("is_treatment"),
-        )
-    )
     buyers = (
         shop_events(spark, data_dir, "purchase")
         .groupBy("device_id")
@@ -36,7 +30,8 @@ def experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("control_buyers"), F.col("n_control"), F.col("treatment_buyers"), F.col("n_treatment")
     )
     return (
-        exposed.join(buyers, "device_id", "left")
+        _exposures(spark, data_dir)
+        .join(buyers, "device_id", "left")
         .groupBy("experiment")
         .agg(
             F.count_if(~control & ~treatment).alias("n_mixed"),
@@ -47,3 +42,81 @@ def experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("z_score", z_score)
     )
+
+
+def experiment_revenue_lift(
+    spark: SparkSession, data_dir: str, period: timedelta = SPENDING_PERIOD
+) -> DataFrame:
+    """Per experiment, how much more a treated device spends, allowing for what it spent before.
+
+    ``raw_lift_cents`` compares the arms' mean spending in the ``period`` from the first exposure.
+    ``lift_cents`` first takes out the part that the period before predicts, which removes noise
+    (CUPED; Deng, Xu, Kohavi and Walker, WSDM 2013). Its ``standard_error`` is null unless each arm
+    has two devices. A ``split_z_score`` far from 0 warns that an even split has gone wrong.
+    Devices that saw both arms are left out, and recent ones count with what they have spent so far.
+    """
+    earlier, later, treated = F.col("earlier"), F.col("later"), F.col("is_treatment")
+    slope = F.zeroifnull(F.try_divide(F.covar_pop(earlier, later), F.var_pop(earlier)))
+
+    def difference(cents: Column) -> Column:
+        return F.avg(F.when(treated, cents)) - F.avg(F.when(~treated, cents))
+
+    def variance_of_mean(arm: Column) -> Column:
+        x, y = F.when(arm, earlier), F.when(arm, later)
+        variance = F.var_samp(y) - 2 * slope * F.covar_samp(x, y) + slope * slope * F.var_samp(x)
+        # Rounding can leave a variance of zero just below it.
+        return F.try_divide(F.abs(variance), F.count_if(arm))
+
+    n_control, n_treatment = F.count_if(~treated), F.count_if(treated)
+    return (
+        _spending(_exposures(spark, data_dir), live_purchases(spark, data_dir), period)
+        .groupBy("experiment")
+        .agg(
+            n_control.alias("n_control"),
+            n_treatment.alias("n_treatment"),
+            ((n_treatment - n_control) / F.sqrt(F.count("*"))).alias("split_z_score"),
+            F.avg(F.when(~treated, later)).alias("control_cents"),
+            difference(later).alias("raw_lift_cents"),
+            (difference(later) - slope * difference(earlier)).alias("lift_cents"),
+            F.sqrt(variance_of_mean(treated) + variance_of_mean(~treated)).alias("standard_error"),
+        )
+    )
+
+
+def _exposures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each device first met each experiment, and whether it only ever saw one of the arms."""
+    is_treated = F.col("arm") == "treatment"
+    return (
+        shop_events(spark, data_dir)
+        .select("device_id", "event_time", F.inline("experiments"))
+        .where(F.col("name").isNotNull() & F.col("arm").isin("control", "treatment"))
+        .groupBy("device_id", F.col("name").alias("experiment"))
+        .agg(
+            F.min("event_time").alias("exposed_at"),
+            F.every(~is_treated).alias("is_control"),
+            F.every(is_treated).alias("is_treatment"),
+        )
+    )
+
+
+def _spending(exposures: DataFrame, purchases: DataFrame, period: timedelta) -> DataFrame:
+    """What each device of one arm spent in the period ``earlier`` and ``later`` than its exposure.
+
+    Devices without purchases come in by a union, as Spark cannot split a busy device's purchases
+    among tasks on the far side of an outer join.
+    """
+    members = materialize(exposures.where("is_control OR is_treatment").drop("is_control"))
+    placed, exposed, cents = F.col("placed_at"), F.col("exposed_at"), F.col("total_cents")
+    bought = (
+        purchases.select("device_id", "placed_at", "total_cents")
+        .join(members, "device_id")
+        .where((placed >= exposed - F.lit(period)) & (placed < exposed + F.lit(period)))
+    )
+    return (
+        bought.unionByName(members, allowMissingColumns=True)
+        .groupBy("experiment", "device_id", "is_treatment")
+        .agg(
+            sum_or_zero(F.when(placed < exposed, cents)).alias("earlier"),
+            sum_or_zero(F.when(placed >= exposed, cents)).alias("later"),
+        )
+    )
