@@ -11,7 +11,7 @@ from tests.llm.corpus import documents, prose
 from tests.support.compare import rows_of
 from tests.support.tables import frame, table_rows
 from tillworks.llm import search as searching
-from tillworks.llm import shards
+from tillworks.llm import shards, wand
 from tillworks.llm.postings import invert
 from tillworks.llm.queries import similar_documents
 from tillworks.llm.wand import Bm25, ShardSearcher
@@ -77,3 +77,45 @@ def test_most_documents_are_never_scored():
     for first in range(0, 400, 20):
         searcher.top(np.arange(first, first + 20), 10)
     assert searcher.n_scored < 0.1 * 20 * 5000
+
+
+def uneven_shard(n_docs):
+    """A searcher of texts of very different lengths, each text's terms, and all their gains."""
+    dice = np.random.default_rng(3)
+    lengths = dice.lognormal(4.5, 1.1, n_docs).astype(int) + 1
+    texts = [" ".join(map(str, dice.zipf(1.15, length) % 3000)) for length in lengths]
+    shard = invert(np.arange(n_docs), pa.array(texts))
+    vocabulary, holders = shard["terms"][0].values, shard["doc_counts"][0].values.to_numpy()
+    uses = np.array([np.bincount(np.array(text.split(), int), minlength=3000) for text in texts])
+    uses = uses[:, vocabulary.cast("int32").to_numpy()]
+    idf, bm25 = np.log((n_docs + 1) / holders), Bm25(1.2, 0.75, lengths.mean())
+    gains = bm25.gains(idf, uses, bm25.damping(lengths)[:, None]) / wand.SCALE
+    return ShardSearcher([shard], vocabulary, idf, bm25), list(map(np.flatnonzero, uses)), gains
+
+
+def test_whole_texts_as_queries_score_few_documents():
+    searcher, texts, gains = uneven_shard(3000)
+    for terms in texts[:40]:
+        best = np.sort(gains[:, terms].sum(axis=1))[:-11:-1]
+        assert searcher.top(terms, 10, best[-1])[1].tolist() == best.tolist()
+    assert searcher.n_scored < 40 * 80
+
+
+@pytest.mark.parametrize("block_weight", [0.1, 0.55, 8])
+@pytest.mark.parametrize("floor_rank", [None, 3, 50])
+def test_blocks_of_any_size_scored_in_small_portions_lose_nothing(
+    monkeypatch, block_weight, floor_rank
+):
+    monkeypatch.setattr(wand, "BLOCK_WEIGHT", block_weight)
+    for limit in ("PIVOTS", "MATCHES", "TERMS", "ROWS"):
+        monkeypatch.setattr(wand, f"{limit}_AT_ONCE", 300)
+    monkeypatch.setattr(wand, "SUMS_AT_ONCE", 5000)
+    searcher, texts, gains = uneven_shard(600)
+    queries = [*texts[:30], texts[0][:0], texts[0][:1], np.arange(gains.shape[1])]
+    scores = np.array([gains[:, terms].sum(axis=1) for terms in queries])
+    floors = np.sort(scores)[:, -floor_rank] if floor_rank else np.zeros(len(queries))
+    found = searcher.top_of_each(queries, 10, floors)
+    for (doc_ids, best), scored, floor in zip(found, scores, floors, strict=True):
+        first = np.argsort(-scored, kind="stable")[:10]
+        first = first[(scored[first] >= floor) & (scored[first] > 0)]
+        assert (doc_ids.tolist(), best.tolist()) == (first.tolist(), scored[first].tolist())

@@ -74,3 +74,8 @@ def invert(doc_ids: np.ndarray, texts: pa.Array, tokenize: Tokenizer = tokenize)
     columns = [pa.ListArray.from_arrays([0, len(values)], values) for values in lists]
     columns += [[values[by_term].astype("<i4").tobytes()] for values in (places, frequencies)]
     return pa.record_batch(columns, schema=SHARD)
+
+
+def narrowed(counts: np.ndarray) -> np.ndarray:
+    """A copy of integers that are not negative, in the smallest type that holds them."""
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))

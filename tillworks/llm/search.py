@@ -1,6 +1,5 @@
 """Exact BM25 search of a whole corpus by block-max WAND, for as many queries as there are."""
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -52,7 +51,9 @@ def search(
 
 def _search_group(
     bm25: Bm25, n_docs: int, k: int, group: list[pa.RecordBatch], block: shards.QueryBlock
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+) -> list[tuple[np.ndarray, np.ndarray]]:
     idf = np.log1p((n_docs - block.holders + 0.5) / (block.holders + 0.5))
     searcher = ShardSearcher(group, block.vocabulary, idf, bm25)
-    return (searcher.top(terms, k, floor) for terms, floor in zip(block.terms, block.floors))
+    # The searcher has its own, smaller copy of the postings.
+    group.clear()
+    return searcher.top_of_each(block.terms, k, block.floors)

@@ -10,7 +10,7 @@ later shards so skip nearly everything and return next to nothing.
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import chain, starmap
+from itertools import chain
 from math import ceil
 from typing import NamedTuple
 
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillworks.llm.batches import MAX_BATCH_BYTES, slices
-from tillworks.llm.postings import SHARD, Tokenizer, count_terms, invert
+from tillworks.llm.matches import NO_MATCHES, Matches, best_of, raise_floors
+from tillworks.llm.postings import SHARD, Tokenizer, count_terms, invert, narrowed
 from tillworks.operators.lookup import lookup
 from tillworks.operators.ranking import top_k
 from tillworks.session import settings_applied
@@ -31,12 +32,13 @@ from tillworks.sources.workspace import materialize, materialize_measured, relea
 # A shard indexes this much text. It is one row, so it has to stay small.
 SHARD_BYTES = 12 * 2**20
 # A block holds about this many bytes of queries. Only a single query can be much larger.
-BLOCK_BYTES = 64 * 2**20
+BLOCK_BYTES = 128 * 2**20
 # It is stored in pieces with their terms already numbered, as every task that reads it needs them.
 PIECE_BYTES = 8 * 2**20
 # The first wave searches this many of the index's files, and each next one this many times more.
 WAVE_GROWTH = 8
-FILES_PER_TASK = 2
+# A task of a large wave takes more files for its block, as long as every core keeps enough tasks.
+FILES_PER_TASK, MAX_FILES_PER_TASK, TASKS_PER_CORE = 2, 16, 8
 # Every visit of a query has a fixed cost, so a task searches shards together, up to these sizes.
 GROUP_POSTINGS, GROUP_DOCS = 7_000_000, 2**20
 
@@ -105,16 +107,18 @@ def search_shards(
     best, n_files = materialize(_best(spark.createDataFrame([], found).limit(0), k)), WAVE_GROWTH
     while files:
         due, files, n_files = files[:n_files], files[n_files:], n_files * WAVE_GROWTH
-        n_groups = ceil(len(due) / FILES_PER_TASK)
+        n_cores = spark.sparkContext.defaultParallelism
+        per_task = min(len(due) * min_blocks // (TASKS_PER_CORE * n_cores), MAX_FILES_PER_TASK)
+        n_groups = ceil(len(due) / max(per_task, FILES_PER_TASK))
         floors = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
         # A wave of few shards is kept as wide as the cluster by smaller blocks.
-        n_blocks = max(min_blocks, ceil(spark.sparkContext.defaultParallelism / n_groups))
+        n_blocks = max(min_blocks, ceil(n_cores / n_groups))
         blocks = queries.join(floors, "query_id", "left").repartition(n_blocks)
         with settings_applied(spark, {MAX_BATCH_BYTES: str(PIECE_BYTES)}):
             blocks = materialize(blocks.mapInArrow(_packed_pieces, "piece BINARY"))
         with settings_applied(spark, SEARCH_SETTINGS):
             wave = spark.read.schema(index.schema).parquet(*due).coalesce(n_groups)
-            matches = _tiles(blocks, wave).mapInArrow(partial(_search_tile, searcher), found)
+            matches = _tiles(blocks, wave).mapInArrow(partial(_search_tile, searcher, k), found)
             earlier, best = best, materialize(_best(matches.union(best.drop("rank")), k))
         release(blocks, earlier)
     release(queries)
@@ -208,14 +212,24 @@ def _packed_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"piece": [packed.getvalue().to_pybytes()]})
 
 
-def _search_tile(searcher: Searcher, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    block, rest = _read_block(batches)
+def _search_tile(
+    searcher: Searcher, k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The best matches in a tile, each of whose groups starts from the k-th scores so far."""
+    (block, rest), best = _read_block(batches), NO_MATCHES
+    pa.default_memory_pool().release_unused()
     for shards in _groups(rest):
         if block:
             doc_ids, scores = zip(*searcher(shards, block))
-            owners = np.repeat(block.ids, list(map(len, doc_ids)))
-            columns = [owners, np.concatenate(doc_ids), np.concatenate(scores)]
-            yield pa.record_batch(columns, ["query_id", "doc_id", "score"])
+            owners = np.arange(len(block.ids)).repeat(list(map(len, doc_ids)))
+            found = Matches(owners, np.concatenate(doc_ids), np.concatenate(scores))
+            best = best_of([best, found], k)
+            raise_floors(block.floors, best, k)
+        shards.clear()
+        pa.default_memory_pool().release_unused()
+    if len(best.owners):
+        columns = [block.ids[best.owners], best.doc_ids, best.scores]
+        yield pa.record_batch(columns, ["query_id", "doc_id", "score"])
 
 
 def _read_block(
@@ -225,24 +239,33 @@ def _read_block(
     pieces, rest = [], ()
     for batch in batches:
         packed = batch["queries"].drop_null().field("piece")
-        pieces += [pa.ipc.open_stream(piece).read_all() for piece in packed.to_pylist()]
+        pieces += map(_unpacked_piece, packed.to_pylist())
         if len(packed) < len(batch):
             rest = chain([batch[len(packed) :]], batches)
             break
     if not pieces:
         return None, rest
-    pieces = pa.concat_tables(pieces)
-
-    def joined(name: str) -> np.ndarray:
-        return pc.list_flatten(pieces[name]).to_numpy()
-
-    numbered = zip(*(pc.list_flatten(pieces[name]).chunks for name in ("terms", "vocabulary")))
-    terms = pa.chunked_array(starmap(pa.DictionaryArray.from_arrays, numbered)).combine_chunks()
-    places = pc.index_in(terms.dictionary, pc.list_flatten(pieces["vocabulary"])).to_numpy()
-    ends = np.cumsum(joined("sizes"))[:-1]
-    lists = (np.split(values, ends) for values in (terms.indices.to_numpy(), joined("repeats")))
-    holders = joined("holders")[places]
-    return QueryBlock(terms.dictionary, holders, joined("ids"), *lists, joined("floors")), rest
+    merged = pa.concat_arrays([piece.vocabulary for piece in pieces]).dictionary_encode()
+    ends = np.cumsum([len(piece.vocabulary) for piece in pieces])
+    holders = np.zeros(len(merged.dictionary), np.int64)
+    for piece, numbers in zip(pieces, np.split(merged.indices.to_numpy(), ends)):
+        holders[numbers] = piece.holders
+        for terms in piece.terms:
+            terms[:] = numbers.take(terms)
+    _, _, ids, terms, repeats, floors = zip(*pieces)
+    queries = np.concatenate(ids), [*chain(*terms)], [*chain(*repeats)], np.concatenate(floors)
+    return QueryBlock(merged.dictionary, holders, *queries), rest
+
+
+def _unpacked_piece(packed: bytes) -> QueryBlock:
+    """The queries of a piece, copied so that its bytes can be freed."""
+    row = pa.ipc.open_stream(packed).read_next_batch()
+    holders, ids, terms, repeats, sizes, floors = (
+        row[name].values.to_numpy().copy()
+        for name in ("holders", "ids", "terms", "repeats", "sizes", "floors")
+    )
+    lists = (np.split(values, sizes.cumsum()[:-1]) for values in (terms, narrowed(repeats)))
+    return QueryBlock(pa.concat_arrays([row["vocabulary"].values]), holders, ids, *lists, floors)
 
 
 def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:

@@ -2,36 +2,48 @@
 
 See Ding and Suel, "Faster top-k document retrieval using block-max indexes", SIGIR 2011.
 
-A document is scored only if it is a pivot: if the block maxima of the lists that hold it add up to
-the threshold, the score of the k-th best so far. The cursors move an array at a time instead of a
-posting at a time. Those of short lists run ahead over their few postings, whose gains are their own
-bounds. Those of long lists, which hold most postings, move shallowly: they give the maximum of each
-block, and their frequencies are read at pivots alone. Blocks whose maxima fall short of the
-threshold are skipped wherever that is faster than reading through them.
+A block of documents is scored only if it is a pivot: if the block maxima of the query's lists add
+up to the threshold, the score of the k-th best so far. The cursors move an array at a time instead
+of a posting at a time, and shallowly: they read small bounds, and no frequency. Blocks hold only as
+many documents as leaves nearly all of them short of the threshold, even when the query is a whole
+text. The pivots of many queries are then scored together, so that each is unpacked once for all.
 """
 
-from collections.abc import Sequence
-from itertools import accumulate, pairwise
+from collections.abc import Iterator, Sequence
+from heapq import heapreplace
+from itertools import pairwise
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_DOCS = 16
+from tillworks.llm.batches import runs_of
+from tillworks.llm.matches import NO_MATCHES, Matches, best_of
+from tillworks.llm.postings import narrowed
+
+# A block's documents may together earn this share of what one of the longest documents earns.
+BLOCK_WEIGHT, BLOCK_DOCS = 0.55, 8
+# Blocks are made smaller when queries have to score more than this share of them.
+MAX_PIVOT_SHARE = 1 / 32
 # A list is long if this share of the shard's documents is on it, and it is among the longest.
-LONG_SHARE = 1 / 12
-MAX_LONG_LISTS = 1024
-# With more than this share of the blocks to enter, reading through the others beats skipping them.
-SKIPPING_SHARE = 1 / 4
+LONG_SHARE = 1 / 48
+MAX_LONG_BYTES = 48 * 2**20
+# The maxima of long lists are rounded up to so few levels that a sum of this many fits a byte.
+LISTS_AT_ONCE = 8
+LEVELS = 255 // LISTS_AT_ONCE
+# A posting of a short list is 32 bits: its block, and below that its gain, rounded up.
+# Shards are grouped so that their blocks fit.
+GAIN_BITS = 10
 # Each term's contribution is rounded to a multiple of 1 / SCALE. Sums are then exact, so equal
 # documents tie in whichever shard and order they are scored.
 SCALE = 2.0**30
-# A posting of a short list is one integer: its gain, and below that its document's place.
-# Shards are grouped so that their places fit.
-PLACE_BITS = 22
-# This many postings are unpacked at a time, which stays within the processor's cache.
-POSTINGS_AT_ONCE = 2**13
+# These bound the memory of a search, however many queries there are and however many matches tie.
+PIVOTS_AT_ONCE, MATCHES_AT_ONCE, TERMS_AT_ONCE = 2**20, 2**18, 2**16
+# Long lists are kept in strips of so many blocks, which stay in the processor's cache while many
+# queries read them. The other two bound the rows read in one step, and the sums that are held.
+STRIP_BLOCKS, ROWS_AT_ONCE, SUMS_AT_ONCE = 128, 2**11, 2**21
 
 
 class Bm25(NamedTuple):
@@ -62,121 +74,281 @@ class ShardSearcher:
     def __init__(
         self, shards: Sequence[pa.RecordBatch], vocabulary: pa.Array, idf: np.ndarray, bm25: Bm25
     ):
-        self.n_scored, self._bm25, self._idf = 0, bm25, idf
+        self.n_scored = 0
+        self._postings = _Postings(shards, vocabulary, idf, bm25)
+        self._blocks: _BlockMaxima | None = None
+
+    def top(self, terms: np.ndarray, k: int, floor: float = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the ``k`` best matches that reach ``floor``. Small ids win ties."""
+        return self.top_of_each([terms], k, np.array([floor]))[0]
+
+    def top_of_each(
+        self, queries: Sequence[np.ndarray], k: int, floors: np.ndarray
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        """``top`` for the distinct terms of each query, at a fraction of the cost per query."""
+        thresholds = np.maximum((floors * SCALE).astype(np.int64), 1)
+        # A threshold that comes from these shards alone is low, and needs tighter bounds.
+        weight = BLOCK_WEIGHT if 2 * np.count_nonzero(floors) > len(floors) else BLOCK_WEIGHT / 2
+        found, waiting = {}, np.argsort(list(map(len, queries))).tolist()
+        while waiting:
+            if not self._blocks or self._blocks.weight > weight:
+                del self._blocks
+                self._blocks = _BlockMaxima(self._postings, weight)
+            asked, least = [queries[at] for at in waiting], thresholds[waiting]
+            pivots = self._pivots(asked, k, least)
+            owners, doc_ids, scores = self._best(asked, pivots, k, least)
+            starts = owners.searchsorted(np.arange(len(pivots) + 1)).tolist()
+            for at, (start, end) in zip(waiting, pairwise(starts)):
+                found[at] = doc_ids[start:end], scores[start:end] / SCALE
+            waiting, n_blocks = waiting[len(pivots) :], len(self._blocks.members)
+            too_loose = sum(map(len, pivots)) > MAX_PIVOT_SHARE * n_blocks * len(pivots)
+            if too_loose and n_blocks < len(self._postings.doc_ids):
+                weight /= 2
+        return [found[at] for at in range(len(queries))]
+
+    def _pivots(self, queries: Sequence[np.ndarray], k: int, least: np.ndarray) -> list[np.ndarray]:
+        """The pivots of as many of the first queries as can be scored together.
+
+        ``least`` has their thresholds. A query without one gets a score that k blocks surely hold.
+        """
+        pivots, n_pivots, step = [], 0, self._blocks.step
+        for at, bounds in enumerate(self._blocks.bounds(queries)):
+            if least[at] == 1 and len(bounds) >= k:
+                assured = self._blocks.assured(queries[at], bounds)
+                least[at] = max(np.partition(assured, -k)[-k] * step, 1)
+            reaching = bounds >= _divide_up(int(least[at]), step)
+            pivots.append(reaching.nonzero()[0].astype(np.int32))
+            n_pivots += len(pivots[-1])
+            if n_pivots >= PIVOTS_AT_ONCE:
+                break
+        return pivots
+
+    def _best(
+        self, queries: Sequence[np.ndarray], blocks: list[np.ndarray], k: int, least: np.ndarray
+    ) -> Matches:
+        """Each query's best documents in its ``blocks``."""
+        kept, n_new = [NO_MATCHES], 0
+        for matches in self._matches(queries, blocks, least):
+            kept.append(matches)
+            n_new += len(matches.owners)
+            if n_new >= MATCHES_AT_ONCE:
+                kept, n_new = [best_of(kept, k)], 0
+        return best_of(kept, k)
+
+    def _matches(
+        self, queries: Sequence[np.ndarray], blocks: list[np.ndarray], least: np.ndarray
+    ) -> Iterator[Matches]:
+        """Score each block for all the queries that list it, and give what reaches ``least``."""
+        owners = np.arange(len(blocks), dtype=np.int32).repeat(list(map(len, blocks)))
+        blocks, sizes = np.concatenate(blocks), np.array(list(map(len, queries)))
+        owners, gains = owners[blocks.argsort()], np.zeros(len(self._postings.idf), np.int64)
+        ends = np.bincount(blocks).cumsum().tolist()
+        for places, (start, end) in zip(self._blocks.members, pairwise([0, *ends])):
+            self.n_scored += len(places) * (end - start)
+            while start < end:
+                n_terms = sizes[owners[start:end]]
+                offsets = n_terms.cumsum() - n_terms
+                offsets = offsets[offsets < TERMS_AT_ONCE]
+                askers, start = owners[start : start + len(offsets)], start + len(offsets)
+                asked = np.concatenate([queries[at] for at in askers.tolist()]).astype(np.intp)
+                thresholds = least[askers]
+                for place in places:
+                    terms, earned = self._postings.of_document(place)
+                    gains[terms] = earned
+                    scores = np.add.reduceat(gains.take(asked), offsets)
+                    gains[terms] = 0
+                    if len(good := (scores >= thresholds).nonzero()[0]):
+                        doc_ids = self._postings.doc_ids[place].repeat(len(good))
+                        yield Matches(askers[good], doc_ids, scores[good])
+
+
+class _Postings:
+    """The postings of a few shards for the terms of a vocabulary, by term and by document."""
+
+    def __init__(
+        self, shards: Sequence[pa.RecordBatch], vocabulary: pa.Array, idf: np.ndarray, bm25: Bm25
+    ):
+        self.idf, self.bm25 = idf, bm25
         doc_ids, lengths, counts = (
             [shard[name][0].values.to_numpy() for shard in shards]
             for name in ("doc_ids", "lengths", "doc_counts")
         )
-        self._doc_ids = np.concatenate(doc_ids)
-        self._blocks = np.arange(0, len(self._doc_ids), BLOCK_DOCS)
-        n_places = len(self._blocks) * BLOCK_DOCS
-        self._damping = bm25.damping(np.resize(np.concatenate(lengths), n_places))
-
-        terms = [pc.index_in(shard["terms"][0].values, vocabulary) for shard in shards]
-        terms = [numbers.fill_null(-1).to_numpy() for numbers in terms]
-        holders = np.bincount(np.concatenate(terms) + 1, np.concatenate(counts), len(idf) + 1)[1:]
-        long = np.flatnonzero(holders >= LONG_SHARE * len(self._doc_ids))
-        long = long[np.argsort(-holders[long])[:MAX_LONG_LISTS]]
-        self._long_list, self._long_idf = np.full(len(idf), -1, np.int16), idf[long]
-        self._long_list[long] = np.arange(len(long))
+        self.doc_ids, self.lengths = np.concatenate(doc_ids), np.concatenate(lengths)
+        self.damping = bm25.damping(self.lengths)
 
-        # Long lists are spread out, so that a cursor reaches any document in one step.
-        smallest_type = np.min_scalar_type(max(map(max, lengths)))
-        self._long_frequencies = np.zeros((n_places, len(long)), smallest_type)
-        self._short_lists = np.full(len(idf), b"", object)
-        maxima = np.zeros((len(long), len(self._blocks)))
-        for postings in zip(shards, terms, counts, accumulate(map(len, doc_ids), initial=0)):
-            self._load(*postings, maxima)
-
-        # Maxima are rounded up to a unit in which any sum of them fits 16 bits.
-        self._unit = np.int64(maxima.sum(axis=0).max()) // (2**16 - 1 - MAX_LONG_LISTS) + 1
-        self._block_maxima = np.ceil(maxima / self._unit).astype(np.uint16)
-        at_postings = self._block_maxima.repeat(BLOCK_DOCS, axis=1)
-        at_postings *= self._long_frequencies.T > 0
-        self._maxima_at_postings = [row.reshape(-1, BLOCK_DOCS) for row in at_postings]
+        terms = pa.chunked_array([shard["terms"][0].values for shard in shards])
+        terms = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()
+        pa.default_memory_pool().release_unused()
+        self.holders = np.bincount(terms + 1, np.concatenate(counts), len(idf) + 1)[1:]
+        terms = np.split(terms, np.cumsum(list(map(len, counts)))[:-1])
+        self._lists, self._documents = [], []
+        for shard in zip(shards, terms, counts):
+            self._load(*shard)
 
-    def top(self, terms: np.ndarray, k: int, floor: float = 0) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best matches that reach ``floor``. Small ids win ties."""
-        long = self._long_list[terms]
-        long, threshold = long[long >= 0].astype(int), max(int(floor * SCALE), 1)
-        short = np.frombuffer(b"".join(self._short_lists[terms].tolist()), np.int64)
-        known = np.zeros(len(self._damping), np.int64)
-        for at in range(0, len(short), POSTINGS_AT_ONCE):
-            postings = short[at : at + POSTINGS_AT_ONCE]
-            np.add.at(known, postings & (2**PLACE_BITS - 1), postings >> PLACE_BITS)
-        pivots, bounds = self._pivots(known, long, threshold)
-
-        # The most promising pivots go first, since they raise the threshold fastest.
-        best, scores, stride = pivots[:0], bounds[:0], (12 if floor else 4) * k
-        while len(pivots):
-            cut = np.partition(bounds, -stride)[-stride] if len(pivots) > stride else 0
-            batch = pivots[bounds >= cut]
-            frequencies = self._long_frequencies.take(batch, axis=0).take(long, axis=1)
-            gains = self._bm25.gains(self._long_idf[long], frequencies, self._damping[batch, None])
-            self.n_scored += len(batch)
-            best = np.concatenate([best, batch])
-            scores = np.concatenate([scores, known[batch] + gains.sum(axis=1).astype(np.int64)])
-            best, scores = best[scores >= threshold], scores[scores >= threshold]
-            order = np.lexsort([self._doc_ids[best], -scores])[:k]
-            best, scores = best[order], scores[order]
-            if len(best) == k:
-                threshold = scores[-1]
-            waiting = (bounds < cut) & (bounds >= threshold)
-            pivots, bounds, stride = pivots[waiting], bounds[waiting], 8 * stride
-        return self._doc_ids[best], scores / SCALE
-
-    def _load(
-        self,
-        shard: pa.RecordBatch,
-        terms: np.ndarray,
-        counts: np.ndarray,
-        first_place: int,
-        maxima: np.ndarray,
-    ) -> None:
-        """Add a shard's postings to the lists, and raise the block ``maxima`` to their gains."""
-        places, frequencies = (
-            np.frombuffer(shard[name][0].as_buffer(), "<i4") for name in ("places", "frequencies")
+    def _load(self, shard: pa.RecordBatch, terms: np.ndarray, counts: np.ndarray) -> None:
+        """Copy a shard's postings into the narrowest types, without terms that no query has."""
+        rows, first_place = (terms >= 0).repeat(counts), len(self._documents)
+        terms, counts = terms[terms >= 0], counts[terms >= 0]
+        places, n_uses = (
+            narrowed(np.frombuffer(shard[name][0].as_buffer(), "<i4"))[rows]
+            for name in ("places", "frequencies")
         )
+        starts = np.append(0, counts.cumsum())
+        for run in runs_of(starts[:-1] // TERMS_AT_ONCE):
+            rows = slice(starts[run.start], starts[run.stop])
+            self._lists.append((terms[run], counts[run], first_place, places[rows], n_uses[rows]))
+
+        ends = np.bincount(places, minlength=len(shard["doc_ids"][0])).cumsum().tolist()
+        order = places.argsort(kind="stable")
+        terms, n_uses = terms.repeat(counts)[order], n_uses[order]
+        self._documents += [(terms[at:end], n_uses[at:end]) for at, end in pairwise([0, *ends])]
+
+    def of_terms(self, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """A few lists at a time, the term, place and frequency of each posting."""
+        for terms, counts, first_place, places, n_uses in self._lists:
+            rows = chosen[terms].repeat(counts)
+            terms = terms.astype(np.intp).repeat(counts * chosen[terms])
+            yield terms, places[rows].astype(np.intp) + first_place, n_uses[rows]
+
+    def of_document(self, place: int) -> tuple[np.ndarray, np.ndarray]:
+        """A document's terms, and their gains."""
+        terms, n_uses = self._documents[place]
+        terms = terms.astype(np.intp)
+        return terms, self.gains(terms, place, n_uses)
+
+    def gains(self, terms: np.ndarray, places: np.ndarray | int, n_uses: np.ndarray) -> np.ndarray:
+        """What these postings add to scores, times ``SCALE``."""
+        return self.bm25.gains(self.idf[terms], n_uses, self.damping[places]).astype(np.int64)
+
+
+class _BlockMaxima:
+    """Upper bounds on the scores in blocks of documents, whose places are the ``members``."""
+
+    def __init__(self, postings: _Postings, block_weight: float):
+        weights = np.maximum(postings.lengths, 1) / (1 + postings.damping)
+        blocks, self.members = _deal_blocks(weights / (block_weight * np.quantile(weights, 0.999)))
+        self.weight, self._sizes = block_weight, np.bincount(blocks)
+        # Bounds count in steps, of which no gain has more than ``GAIN_BITS`` can hold.
+        top_gain = ceil(postings.idf.max(initial=0) * ((postings.bm25.k1 + 1) * SCALE))
+        self.step = top_gain // (2**GAIN_BITS - 1) + 1
+
+        long = np.flatnonzero(postings.holders >= LONG_SHARE * len(blocks))
+        long = long[np.argsort(-postings.holders[long])[: MAX_LONG_BYTES // len(self.members)]]
+        self._long_list = np.full(len(postings.idf), -1, np.int32)
+        self._long_list[long] = np.arange(len(long))
+        self._short_lists = self._pack_short_lists(postings, blocks)
+        pa.default_memory_pool().release_unused()
+        self._units, self._strips = self._spread_long_lists(postings, blocks)
+
+    def bounds(self, queries: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+        """For each query, the most that a document can score in each block, in ``step``s."""
+        n_queries = ceil(SUMS_AT_ONCE / (len(self._strips) * STRIP_BLOCKS))
+        for at in range(0, len(queries), n_queries):
+            batch = queries[at : at + n_queries]
+            yield from map(self._with_short_lists, batch, self._long_levels(batch))
+
+    def assured(self, terms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The least that each block's best document scores: its share of the unrounded bound."""
+        n_long = np.int64(len(self._long_lists(terms)))
+        unrounded = bounds.astype(np.int64) - n_long * self._units
+        return unrounded // self._sizes - (len(terms) - n_long)
+
+    def _long_lists(self, terms: np.ndarray) -> np.ndarray:
+        lists = self._long_list.take(terms)
+        return lists[lists >= 0]
+
+    def _long_levels(self, queries: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+        """For each query, the sum of its long lists' levels in each block."""
+        lists = list(map(self._long_lists, queries))
+        order = np.argsort([-len(numbers) for numbers in lists])
+        tables = list(_side_by_side([lists[at] for at in order]))
+        sum_type = np.min_scalar_type(LEVELS * len(tables[0][1]))
+        sums = np.empty((len(self._strips), len(queries), STRIP_BLOCKS), sum_type)
+        for strip, strip_sums in zip(self._strips, sums):
+            for owners, rows in tables:
+                levels = strip.take(rows, axis=0).reshape(LISTS_AT_ONCE, -1)
+                subtotals, totals = np.add.reduce(levels, 0, np.uint8), strip_sums[owners].ravel()
+                np.add.reduce(subtotals.reshape(-1, len(totals)), 0, sum_type, totals)
+        return (sums[:, at].ravel()[: len(self.members)] for at in order.argsort().tolist())
+
+    def _with_short_lists(self, terms: np.ndarray, levels: np.ndarray) -> np.ndarray:
+        short = self._short_lists.take(terms)
+        short = np.frombuffer(short.buffers()[2], np.uint32, short.total_values_length // 4)
+        fits = len(terms) + len(short) < 2 ** (31 - GAIN_BITS)
+        bounds = np.multiply(levels, self._units, dtype=np.uint32 if fits else np.uint64)
+        np.add.at(bounds, (short >> GAIN_BITS).astype(np.intp), short & (2**GAIN_BITS - 1))
+        return bounds
+
+    def _pack_short_lists(self, postings: _Postings, blocks: np.ndarray) -> pa.Array:
+        """Each term's postings as one binary value. They seldom share a block, and then add up."""
+        owners, lists = [np.zeros(0, np.int32)], [pa.array([], pa.large_binary())]
+        for terms, places, n_uses in postings.of_terms(self._long_list < 0):
+            gains = _divide_up(postings.gains(terms, places, n_uses), self.step)
+            packed = (blocks[places] << GAIN_BITS | gains).astype(np.uint32)
+            starts = _run_starts(terms)
+            owners.append(terms[starts].astype(np.int32))
+            lists.append(_cut(pa.py_buffer(packed), 4 * np.append(starts, len(terms))))
+        owners = np.concatenate(owners)
+        _, offsets, data = pa.concat_arrays(lists).take(owners.argsort()).buffers()
+        firsts = np.bincount(owners + 1, minlength=len(postings.idf) + 1).cumsum()
+        return _cut(data, np.frombuffer(offsets, np.int64)[firsts])
+
+    def _spread_long_lists(
+        self, postings: _Postings, blocks: np.ndarray
+    ) -> tuple[np.ndarray, list[np.ndarray]]:
+        """How many steps make a level in each block, and each list's level in every block."""
+        is_long, peaks = self._long_list >= 0, np.ones(len(self.members), np.int64)
+        for terms, places, n_uses in postings.of_terms(is_long):
+            np.maximum.at(peaks, blocks[places], postings.gains(terms, places, n_uses))
+        units = _divide_up(peaks, LEVELS * self.step)
+        # The last list stays empty, and serves as padding.
+        shape = ceil(len(units) / STRIP_BLOCKS), is_long.sum() + 1, STRIP_BLOCKS
+        strips = np.zeros(shape, np.uint8)
+        first_cells = blocks // STRIP_BLOCKS * strips[0].size + blocks % STRIP_BLOCKS
+        level_gains = units[blocks] * self.step
+        for terms, places, n_uses in postings.of_terms(is_long):
+            levels = _divide_up(postings.gains(terms, places, n_uses), level_gains[places])
+            cells = first_cells[places] + self._long_list[terms] * STRIP_BLOCKS
+            np.maximum.at(strips.ravel(), cells, levels.astype(np.uint8))
+        return units.astype(np.uint32), strips
+
+
+def _side_by_side(lists: list[np.ndarray]) -> Iterator[tuple[slice, np.ndarray]]:
+    """Runs of ever shorter arrays, each run as the columns of a table that is padded with -1."""
+    start = 0
+    while start < len(lists):
+        height = max(ceil(len(lists[start]) / LISTS_AT_ONCE), 1) * LISTS_AT_ONCE
+        run = slice(start, start + ceil(ROWS_AT_ONCE / height))
+        table = np.full((height, len(lists[run])), -1)
+        for column, numbers in enumerate(lists[run]):
+            table[: len(numbers), column] = numbers
+        yield run, table
+        start = run.stop
+
+
+def _deal_blocks(weights: np.ndarray) -> tuple[np.ndarray, list[list[int]]]:
+    """Each document's block and each block's documents, so that blocks weigh about 1."""
+    weights = np.clip(weights, 1 / BLOCK_DOCS, 1)
+    loads = [(0.0, block) for block in range(ceil(weights.sum()))]
+    blocks, members = np.zeros(len(weights), np.int64), [[] for _ in loads]
+    order = np.argsort(-weights)
+    for place, weight in zip(order.tolist(), weights[order].tolist()):
+        load, block = loads[0]
+        heapreplace(loads, (load + weight, block))
+        blocks[place] = block
+        members[block].append(place)
+    return blocks, members
+
+
+def _run_starts(numbers: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(numbers, prepend=-1))
+
+
+def _divide_up(values: np.ndarray | int, unit: np.ndarray | int) -> np.ndarray | int:
+    return (values + (unit - 1)) // unit
+
 
-        def postings(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            rows, idf = np.repeat(chosen, counts), self._idf[terms[chosen]].repeat(counts[chosen])
-            at, n_uses = places[rows] + first_place, frequencies[rows]
-            return at, n_uses, self._bm25.gains(idf, n_uses, self._damping[at])
-
-        # The last entry serves the terms that no query has.
-        lists = np.append(self._long_list, -2)[terms]
-        is_short, is_long = lists == -1, lists >= 0
-        at, _, gains = postings(is_short)
-        packed = gains.astype(np.int64) << PLACE_BITS | at
-        self._short_lists[terms[is_short]] += _cut(packed, counts[is_short])
-
-        at, n_uses, gains = postings(is_long)
-        lists = lists[is_long].repeat(counts[is_long])
-        self._long_frequencies[at, lists] = n_uses
-        np.maximum.at(maxima.ravel(), lists * len(self._blocks) + at // BLOCK_DOCS, gains)
-
-    def _pivots(
-        self, known: np.ndarray, long: np.ndarray, threshold: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The places and bounds of the documents that may reach the threshold."""
-        by_block = self._block_maxima[long].sum(axis=0, dtype=np.uint16) * self._unit
-        live = np.flatnonzero(by_block + np.maximum.reduceat(known, self._blocks) >= threshold)
-        skips = len(live) < SKIPPING_SHARE * len(self._blocks)
-        entered = live if skips else slice(None)
-        known = known.reshape(-1, BLOCK_DOCS)[entered]
-        bounds = np.zeros(known.shape, np.uint16)
-        for maxima in map(self._maxima_at_postings.__getitem__, long.tolist()):
-            bounds += maxima.take(live, axis=0) if skips else maxima
-        bounds = bounds.ravel().astype(np.int64)
-        bounds *= self._unit
-        bounds += known.ravel()
-        reaching = np.flatnonzero(bounds >= threshold)
-        if not skips:
-            return reaching, bounds[reaching]
-        return self._blocks[live[reaching // BLOCK_DOCS]] + reaching % BLOCK_DOCS, bounds[reaching]
-
-
-def _cut(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Consecutive lists as bytes, which is the cheapest form to put a few of them together from."""
-    data, offsets = values.tobytes(), np.append(0, np.cumsum(counts)) * values.itemsize
-    return np.fromiter((data[start:end] for start, end in pairwise(offsets.tolist())), object)
+def _cut(data: pa.Buffer, offsets: np.ndarray) -> pa.Array:
+    """Consecutive lists as binary values, the cheapest form to put a few of them together from."""
+    buffers = [None, pa.py_buffer(offsets), data]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
