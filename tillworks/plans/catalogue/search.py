@@ -14,6 +14,8 @@ from tillworks.sources.workspace import materialize, output_dir
 
 # BM25's saturation of repeated words, and its allowance for length.
 K1, B = 1.2, 0.75
+# A product with more searched words than this has too many pairs, and is found word by word.
+MAX_PAIRED_WORDS = 128
 
 
 def search_catalogue(
@@ -58,29 +60,84 @@ def _searches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored_matches(index: StoredTable, searches: DataFrame) -> DataFrame:
-    """Only the products with a search's rarest word are tried for its other words."""
+    """The ``score`` of every product that holds all words of a search."""
     postings, n_products = index.read(), index.notes["n_products"]
     counts = materialize(
         postings.groupBy("word").agg(F.count("*").alias("n"), F.sum("frequency").alias("n_uses"))
     )
     mean_length = (counts.agg(F.sum("n_uses")).first()[0] or 1) / max(n_products, 1)
-    plans = (
+    plans = materialize(
         lookup(searches, counts, ["word"])
         .groupBy("query_text", "n_words")
         .agg(F.sort_array(F.collect_list(F.struct("n", "word"))).alias("by_rarity"))
         .where(F.size("by_rarity") == F.col("n_words"))
-        .withColumn("word", F.get("by_rarity", 0)["word"])
+        .select("query_text", F.col("by_rarity.word").alias("asked"))
     )
+    searched = counts.join(plans.select(F.explode("asked").alias("word")).distinct(), "word")
     n, frequency = F.col("n"), F.col("frequency")
     damping = K1 * (1 - B + B * F.col("length") / mean_length)
     gain = F.log1p(
         (n_products - n + 0.5) / (n + 0.5)
     ) * (K1 + 1) * frequency / (frequency + damping)
+    products = materialize(
+        lookup(postings.dropna(subset="product_id"), searched, ["word"])
+        .groupBy("product_id")
+        .agg(F.sort_array(F.collect_list(F.struct("n", "word", gain.alias("gain")))).alias("held"))
+        .select("product_id", F.col("held.word").alias("words"), F.col("held.gain").alias("gains"))
+    )
+    is_paired = F.size("words") <= MAX_PAIRED_WORDS
+    return _matches_by_pair(plans, products.where(is_paired)).union(
+        _matches_by_word(plans, products.where(~is_paired))
+    )
+
+
+def _matches_by_pair(plans: DataFrame, products: DataFrame) -> DataFrame:
+    """Products list their pairs of words, and meet the searches whose two rarest words they hold.
+
+    A product so costs the same however many searches share one of its words. Both sides have their
+    words in order of rarity, and a single word is paired with itself.
+    """
+    asked, held, gains = F.col("asked"), F.col("words"), F.col("gains")
+    keys = {"rarest": asked[0], "second": F.coalesce(F.get(asked, 1), asked[0])}
+    plans, key, at, to = plans.withColumns(keys), list(keys), F.col("at"), F.col("to")
+    pairs = (
+        products.select("*", F.posexplode(held).alias("at", "rarest"))
+        .withColumn("to", F.explode(F.sequence(at, F.size(held) - 1)))
+        .select(
+            "rarest",
+            held[to].alias("second"),
+            "product_id",
+            (gains[at] + F.when(to > at, gains[to]).otherwise(0)).alias("score"),
+        )
+    )
+    pairs = materialize(lookup(pairs, plans.select(key).distinct(), key))
+    short, long = (plans.where(test) for test in (F.size(asked) <= 2, F.size(asked) > 2))
+    score = F.aggregate(
+        asked, F.lit(0.0), lambda total, word: total + gains[F.array_position(held, word) - 1]
+    )
+    # Products bring their words along, so further words are checked without shuffling candidates.
+    confirmed = (
+        lookup(pairs, long.select(key).distinct(), key)
+        .join(products, "product_id")
+        .join(long, key)
+        .where(F.size(F.array_except(asked, held)) == 0)
+        .select("query_text", "product_id", score.alias("score"))
+    )
+    return pairs.join(short, key).select(confirmed.columns).union(confirmed)
+
+
+def _matches_by_word(plans: DataFrame, products: DataFrame) -> DataFrame:
+    """Only the products with a search's rarest word are tried for its other words."""
+    postings = products.select(
+        "product_id", F.inline(F.arrays_zip("words", "gains")).alias("word", "gain")
+    )
     return (
-        plans.join(postings, "word")
-        .select("query_text", "n_words", "product_id", F.inline("by_rarity"))
+        plans.join(postings, F.col("asked")[0] == F.col("word"))
+        .withColumn("n_words", F.size("asked"))
+        .select("query_text", "n_words", "product_id", F.explode("asked").alias("word"))
         .join(postings, ["word", "product_id"])
         .groupBy("query_text", "n_words", "product_id")
-        .agg(F.count("*").alias("n_found"), F.sum(gain).alias("score"))
+        .agg(F.count("*").alias("n_found"), F.sum("gain").alias("score"))
         .where("n_found = n_words")
+        .select("query_text", "product_id", "score")
     )
