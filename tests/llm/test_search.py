@@ -1,19 +1,24 @@
+import platform
 import random
+import tracemalloc
 from collections import Counter
 from math import log
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import regex
 
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, prose, write_corpus
 from tests.support.compare import rows_of
 from tests.support.tables import frame, table_rows
 from tillworks.llm import search as searching
 from tillworks.llm import shards, wand
-from tillworks.llm.postings import invert
-from tillworks.llm.queries import similar_documents
+from tillworks.llm.batches import release_idle_memory
+from tillworks.llm.postings import invert, read_postings
+from tillworks.llm.queries import benchmark_matches, similar_documents
 from tillworks.llm.wand import Bm25, ShardSearcher
 from tillworks.sources.workspace import materialize
 
@@ -119,3 +124,70 @@ def test_blocks_of_any_size_scored_in_small_portions_lose_nothing(
         first = np.argsort(-scored, kind="stable")[:10]
         first = first[(scored[first] >= floor) & (scored[first] > 0)]
         assert (doc_ids.tolist(), best.tolist()) == (first.tolist(), scored[first].tolist())
+
+
+@pytest.mark.parametrize("query", [similar_documents, benchmark_matches])
+def test_every_stored_shard_and_piece_can_be_read_alone(spark, monkeypatch, tmp_path, query):
+    files = {}
+
+    def noting_files(rows):
+        table = materialize(rows)
+        files.setdefault(table.columns[0], []).extend(map(pq.read_metadata, table.inputFiles()))
+        return table
+
+    monkeypatch.setattr(shards, "materialize", noting_files)
+    monkeypatch.setattr(shards, "GROUP_DOCS", 500)
+    monkeypatch.setattr(shards, "PIECE_BYTES", 1)
+    dice, n_docs = random.Random(4), 1000 + 40 * spark.sparkContext.defaultParallelism
+    texts = [(at, prose(dice, 10)) for at in range(n_docs)]
+    query(spark, write_corpus(spark, tmp_path, documents=texts, benchmark=texts[::20]))
+    for stored in map(files.get, ["piece", "doc_ids"]):
+        assert max(file.num_rows for file in stored) > 1
+        assert [file.num_row_groups for file in stored] == [file.num_rows for file in stored]
+
+
+@pytest.mark.parametrize(("largest", "width"), [(255, 1), (256, 2), (65_535, 2), (65_536, 4)])
+def test_postings_are_stored_as_narrowly_as_they_fit(largest, width):
+    shard = invert(np.arange(largest + 1), pa.array(["ka"] * largest + ["ka " * largest]))
+    for name in ("places", "frequencies"):
+        assert len(shard[name][0].as_buffer()) == width * (largest + 1)
+    postings = sorted(zip(*(values.tolist() for values in read_postings(shard))))
+    assert postings == [*((place, 1) for place in range(largest)), (largest, largest)]
+
+
+def test_shards_of_any_width_and_without_terms_are_searched_as_one():
+    narrow = invert(np.array([1, 2]), pa.array(["ka lo", "lo lo"]))
+    wide = invert(np.array([3, 4]), pa.array(["ka lo", "lo lo"]))
+    columns = [[values.astype("<i4").tobytes()] for values in read_postings(wide)]
+    wide = pa.record_batch([*wide.columns[:-2], *columns], schema=wide.schema)
+    group = [narrow, invert(np.array([5]), pa.array(["?!"])), wide]
+    searcher = ShardSearcher(group, pa.array(["lo", "me", "ka"]), np.ones(3), Bm25(1.2, 0.75, 2))
+    doc_ids, scores = searcher.top(np.arange(3), 10)
+    assert (doc_ids.tolist(), scores.tolist()) == ([1, 3, 2, 4], [2, 2, 1.375, 1.375])
+
+
+def test_a_searcher_keeps_each_posting_once():
+    texts = [" ".join(map(str, range(at, at + 200))) for at in range(1000)]
+    shard = invert(np.arange(1000), pa.array(texts))
+    vocabulary = shard["terms"][0].values
+    tracemalloc.start()
+    try:
+        searcher = ShardSearcher([shard], vocabulary, np.ones(1199), Bm25(1.2, 0.75, 200))
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert held < 6 * 200 * 1000
+    assert searcher.top(np.arange(200), 2)[0].tolist() == [0, 1]
+
+
+@pytest.mark.skipif(platform.libc_ver()[0] != "glibc", reason="only glibc's heap is trimmed")
+def test_memory_freed_between_live_arrays_goes_back_to_the_system():
+    def resident_kib():
+        return int(regex.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1])
+
+    arrays = [np.ones(2**16, np.uint8) for _ in range(2**11)]
+    release_idle_memory()
+    before = resident_kib()
+    del arrays[::2]
+    release_idle_memory()
+    assert before - resident_kib() > 2**15

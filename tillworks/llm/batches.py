@@ -1,6 +1,8 @@
 """Run Python over texts inside tasks, in portions of bounded size."""
 
+import ctypes
 import gc
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import Any
@@ -68,6 +70,13 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(MAX_BATCH_BYTES, str(2 * SLICE_BYTES))
 
 
+def release_idle_memory() -> None:
+    """Hand freed memory back to the system. Arrow keeps it otherwise, as glibc does for numpy."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def per_text(function: Callable, texts: Column, result_type: str) -> Column:
     """Apply ``function`` to each string or binary value, null as empty."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))

@@ -13,7 +13,8 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+
+from tillworks.llm.postings import number_terms, read_postings
 
 FIRST_STRIDE = 64
 
@@ -35,11 +36,9 @@ class ImpactLists:
             doc_ids, lengths, counts = (
                 shard[name][0].values.to_numpy() for name in ("doc_ids", "lengths", "doc_counts")
             )
-            terms = pc.index_in(shard["terms"][0].values, vocabulary).fill_null(-1).to_numpy()
-            terms = terms.repeat(counts)
+            terms = number_terms(shard, vocabulary).repeat(counts)
             places, frequencies = (
-                np.frombuffer(shard[name][0].as_buffer(), "<i4")[terms >= 0]
-                for name in ("places", "frequencies")
+                values[terms >= 0].astype(np.int32) for values in read_postings(shard)
             )
             strengths = impacts(frequencies, lengths[places]).astype(np.int32)
             weakest = impacts(np.ones_like(lengths), lengths)

@@ -9,8 +9,8 @@ import pyarrow.compute as pc
 from tillworks.llm.batches import slices
 
 # One row of an index. ``lengths`` goes with ``doc_ids`` and ``doc_counts`` with ``terms``. The two
-# binary columns hold all posting lists end to end, as little-endian 32-bit integers: the document's
-# place in ``doc_ids``, and how often it has the term.
+# binary columns hold all posting lists end to end, each as the narrowest little-endian integers
+# that fit: the document's place in ``doc_ids``, and how often it has the term.
 SHARD = pa.schema(
     [
         ("doc_ids", pa.list_(pa.int64())),
@@ -72,10 +72,33 @@ def invert(doc_ids: np.ndarray, texts: pa.Array, tokenize: Tokenizer = tokenize)
         np.bincount(numbers).astype(np.int32),
     ]
     columns = [pa.ListArray.from_arrays([0, len(values)], values) for values in lists]
-    columns += [[values[by_term].astype("<i4").tobytes()] for values in (places, frequencies)]
+    for values in map(narrowed, (places, frequencies)):
+        columns.append([values[by_term].astype(f"<u{values.itemsize}").tobytes()])
     return pa.record_batch(columns, schema=SHARD)
 
 
+def count_postings(shard: pa.RecordBatch) -> int:
+    """The length of all of a shard's lists together."""
+    return int(shard["doc_counts"][0].values.to_numpy().sum())
+
+
+def read_postings(shard: pa.RecordBatch) -> list[np.ndarray]:
+    """Views of a shard's places and frequencies, whose widths follow from their number."""
+    n_postings = count_postings(shard)
+    columns = (shard[name][0].as_buffer() for name in ("places", "frequencies"))
+    return [np.frombuffer(data, f"<u{len(data) // n_postings if data else 1}") for data in columns]
+
+
+def number_terms(shard: pa.RecordBatch, vocabulary: pa.Array) -> np.ndarray:
+    """The place of each of a shard's terms in a ``vocabulary`` without repeats, or -1."""
+    terms = shard["terms"][0].values
+    # The hash table is built of the shard's terms, which are few however large the vocabulary is.
+    in_shard = pc.index_in(vocabulary, terms)
+    numbers = np.full(len(terms), -1, np.int32)
+    numbers[in_shard.drop_null().to_numpy()] = pc.indices_nonzero(in_shard.is_valid()).to_numpy()
+    return numbers
+
+
 def narrowed(counts: np.ndarray) -> np.ndarray:
     """A copy of integers that are not negative, in the smallest type that holds them."""
     return counts.astype(np.min_scalar_type(counts.max(initial=0)))

@@ -22,11 +22,12 @@ from tillworks.llm.ranked_search import index_terms, rank_documents
 from tillworks.llm.repeats import remove_repeats
 from tillworks.llm.search import build_index, search
 from tillworks.llm.secret_scan import BASE_RULES, scan_secrets
+from tillworks.llm.shards import store
 from tillworks.llm.simhash import near_duplicate_groups
 from tillworks.llm.tables import read_corpus, read_spread, table_path
 from tillworks.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
 from tillworks.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, learn_from_rules
-from tillworks.sources.workspace import materialize, release
+from tillworks.sources.workspace import release
 
 VOCABULARY = "word_bpe_49k.json"
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -138,7 +139,7 @@ def similar_documents(
     """Find the best BM25 matches for the whole text of every twentieth document."""
     docs = read_corpus(spark, data_dir, "documents")
     queries = docs.where(F.col("doc_id") % every == 0).withColumnRenamed("doc_id", "query_id")
-    index = materialize(build_index(read_spread(spark, data_dir, "documents")))
+    index = store(build_index(read_spread(spark, data_dir, "documents")))
     matches = search(index, queries, k)
     release(index)
     return matches
@@ -147,7 +148,7 @@ def similar_documents(
 def benchmark_matches(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Rank all documents for each benchmark item, to show where it may have leaked into them."""
     items = read_corpus(spark, data_dir, "benchmark").withColumnRenamed("item_id", "query_id")
-    index = materialize(index_terms(read_spread(spark, data_dir, "documents")))
+    index = store(index_terms(read_spread(spark, data_dir, "documents")))
     matches = rank_documents(index, items, k)
     release(index)
     return matches.withColumnRenamed("query_id", "item_id")

@@ -48,7 +48,7 @@ class Scoring(NamedTuple):
 
 
 def index_terms(docs: DataFrame, shard_bytes: int = shards.SHARD_BYTES) -> DataFrame:
-    """The inverted index for ``rank_documents``, one row per shard. Store it as Parquet to use it.
+    """The index for ``rank_documents``, one row per shard. Store it as ``shards.store`` does.
 
     Terms are parted by ASCII characters other than letters and digits, and only A to Z are
     lower-cased. Rows without an id are left out, and repeated rows each count.

@@ -17,7 +17,7 @@ MAX_K1 = 50
 
 
 def build_index(docs: DataFrame, shard_bytes: int = shards.SHARD_BYTES) -> DataFrame:
-    """The inverted index, one row per shard. Store it as Parquet to search it.
+    """The inverted index, one row per shard. Store it as ``shards.store`` does to search it.
 
     Terms are the runs of letters and numbers in the lower-cased text. Null and empty texts count as
     documents but match nothing, and rows without an id are left out. Repeated rows each count.
@@ -53,7 +53,7 @@ def _search_group(
     bm25: Bm25, n_docs: int, k: int, group: list[pa.RecordBatch], block: shards.QueryBlock
 ) -> list[tuple[np.ndarray, np.ndarray]]:
     idf = np.log1p((n_docs - block.holders + 0.5) / (block.holders + 0.5))
-    searcher = ShardSearcher(group, block.vocabulary, idf, bm25)
-    # The searcher has its own, smaller copy of the postings.
-    group.clear()
+    # The searcher makes its own copy of the postings, so each shard is let go as it is read.
+    taken = (group.pop(0) for _ in range(len(group)))
+    searcher = ShardSearcher(taken, block.vocabulary, idf, bm25)
     return searcher.top_of_each(block.terms, k, block.floors)

@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillworks.llm.batches import MAX_BATCH_BYTES, slices
+from tillworks.llm.batches import MAX_BATCH_BYTES, release_idle_memory, slices
 from tillworks.llm.matches import NO_MATCHES, Matches, best_of, raise_floors
-from tillworks.llm.postings import SHARD, Tokenizer, count_terms, invert, narrowed
+from tillworks.llm.postings import SHARD, Tokenizer, count_postings, count_terms, invert, narrowed
 from tillworks.operators.lookup import lookup
 from tillworks.operators.ranking import top_k
 from tillworks.session import settings_applied
@@ -42,11 +42,21 @@ FILES_PER_TASK, MAX_FILES_PER_TASK, TASKS_PER_CORE = 2, 16, 8
 # Every visit of a query has a fixed cost, so a task searches shards together, up to these sizes.
 GROUP_POSTINGS, GROUP_DOCS = 7_000_000, 2**20
 
+# Parquet options for shards and pieces. By default a whole file of such large rows becomes one page
+# per column, of which a reader holds several copies, some of them outside the heap.
+PARQUET_OPTIONS = {
+    "parquet.block.row.count.limit": "1",
+    # The writer would keep each row group's least and greatest value, and so every row.
+    "parquet.column.statistics.enabled": "false",
+}
+
 # Every file is one partition, and shards travel one at a time.
 SEARCH_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": str(2**36),
     "spark.sql.files.openCostInBytes": str(2**36),
     "spark.sql.parquet.columnarReaderBatchSize": "1",
+    # Vectored reads leave a buffer outside the heap with every thread that has served one.
+    "parquet.hadoop.vectored.io.enabled": "false",
     MAX_BATCH_BYTES: str(2**21),
 }
 
@@ -76,6 +86,15 @@ def build_shards(docs: DataFrame, tokenize: Tokenizer, shard_bytes: int = SHARD_
     return texts.where("doc_id IS NOT NULL").mapInArrow(shards, from_arrow_schema(SHARD))
 
 
+def store(rows: DataFrame, input_bytes: int = SHARD_BYTES) -> DataFrame:
+    """``materialize`` shards or pieces so that they are made, written and read one at a time.
+
+    Each is made of about ``input_bytes``. To keep an index, write it with ``PARQUET_OPTIONS``.
+    """
+    with settings_applied(rows.sparkSession, PARQUET_OPTIONS | {MAX_BATCH_BYTES: str(input_bytes)}):
+        return materialize(rows)
+
+
 def document_lengths(index: DataFrame) -> DataFrame:
     """The ``length`` in terms of every indexed document."""
     return index.select(F.explode("lengths").alias("length"))
@@ -114,8 +133,7 @@ def search_shards(
         # A wave of few shards is kept as wide as the cluster by smaller blocks.
         n_blocks = max(min_blocks, ceil(n_cores / n_groups))
         blocks = queries.join(floors, "query_id", "left").repartition(n_blocks)
-        with settings_applied(spark, {MAX_BATCH_BYTES: str(PIECE_BYTES)}):
-            blocks = materialize(blocks.mapInArrow(_packed_pieces, "piece BINARY"))
+        blocks = store(blocks.mapInArrow(_packed_pieces, "piece BINARY"), PIECE_BYTES)
         with settings_applied(spark, SEARCH_SETTINGS):
             wave = spark.read.schema(index.schema).parquet(*due).coalesce(n_groups)
             matches = _tiles(blocks, wave).mapInArrow(partial(_search_tile, searcher, k), found)
@@ -182,7 +200,7 @@ def _invert_batches(
         for docs in (batch.slice(at, GROUP_DOCS) for at in range(0, len(batch), GROUP_DOCS)):
             for rows in slices(docs["text"], shard_bytes):
                 yield invert(docs["doc_id"][rows].to_numpy(), docs["text"][rows], tokenize)
-    pa.default_memory_pool().release_unused()
+    release_idle_memory()
 
 
 def _query_terms(
@@ -217,7 +235,7 @@ def _search_tile(
 ) -> Iterator[pa.RecordBatch]:
     """The best matches in a tile, each of whose groups starts from the k-th scores so far."""
     (block, rest), best = _read_block(batches), NO_MATCHES
-    pa.default_memory_pool().release_unused()
+    release_idle_memory()
     for shards in _groups(rest):
         if block:
             doc_ids, scores = zip(*searcher(shards, block))
@@ -226,7 +244,7 @@ def _search_tile(
             best = best_of([best, found], k)
             raise_floors(block.floors, best, k)
         shards.clear()
-        pa.default_memory_pool().release_unused()
+        release_idle_memory()
     if len(best.owners):
         columns = [block.ids[best.owners], best.doc_ids, best.scores]
         yield pa.record_batch(columns, ["query_id", "doc_id", "score"])
@@ -241,7 +259,8 @@ def _read_block(
         packed = batch["queries"].drop_null().field("piece")
         pieces += map(_unpacked_piece, packed.to_pylist())
         if len(packed) < len(batch):
-            rest = chain([batch[len(packed) :]], batches)
+            # Unlike the list, its iterator lets go of the batch once it is read.
+            rest = chain(iter([batch[len(packed) :]]), batches)
             break
     if not pieces:
         return None, rest
@@ -270,16 +289,20 @@ def _unpacked_piece(packed: bytes) -> QueryBlock:
 
 def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
     group, held = [], np.zeros(2, np.int64)
-    for batch in batches:
-        if batch["shard"].null_count:
-            raise RuntimeError("a query reached its task after a shard")
-        for at in range(len(batch)):
-            shard = pa.RecordBatch.from_struct_array(batch["shard"][at : at + 1])
-            size = shard["places"].nbytes // 4, len(shard["doc_ids"][0])
-            if group and (held + size > (GROUP_POSTINGS, GROUP_DOCS)).any():
-                yield group
-                group, held = [], np.zeros_like(held)
-            group.append(shard)
-            held += size
+    for shard in chain.from_iterable(map(_shards_of, batches)):
+        size = count_postings(shard), len(shard["doc_ids"][0])
+        if group and (held + size > (GROUP_POSTINGS, GROUP_DOCS)).any():
+            yield group
+            group, held = [], np.zeros_like(held)
+        group.append(shard)
+        held += size
+        del shard
     if group:
         yield group
+
+
+def _shards_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    if batch["shard"].null_count:
+        raise RuntimeError("a query reached its task after a shard")
+    for at in range(len(batch)):
+        yield pa.RecordBatch.from_struct_array(batch["shard"][at : at + 1])

@@ -9,19 +9,19 @@ many documents as leaves nearly all of them short of the threshold, even when th
 text. The pivots of many queries are then scored together, so that each is unpacked once for all.
 """
 
-from collections.abc import Iterator, Sequence
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator, Sequence
 from heapq import heapreplace
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from tillworks.llm.batches import runs_of
+from tillworks.llm.batches import release_idle_memory, runs_of
 from tillworks.llm.matches import NO_MATCHES, Matches, best_of
-from tillworks.llm.postings import narrowed
+from tillworks.llm.postings import narrowed, number_terms, read_postings
 
 # A block's documents may together earn this share of what one of the longest documents earns.
 BLOCK_WEIGHT, BLOCK_DOCS = 0.55, 8
@@ -68,11 +68,12 @@ class Bm25(NamedTuple):
 class ShardSearcher:
     """Searches a few shards, as one, for terms of a ``vocabulary`` with the whole corpus's ``idf``.
 
-    ``n_scored`` counts the documents that have been scored in full.
+    Shards are read one at a time, and none is kept. ``n_scored`` counts the documents that have
+    been scored in full.
     """
 
     def __init__(
-        self, shards: Sequence[pa.RecordBatch], vocabulary: pa.Array, idf: np.ndarray, bm25: Bm25
+        self, shards: Iterable[pa.RecordBatch], vocabulary: pa.Array, idf: np.ndarray, bm25: Bm25
     ):
         self.n_scored = 0
         self._postings = _Postings(shards, vocabulary, idf, bm25)
@@ -163,58 +164,50 @@ class ShardSearcher:
 
 
 class _Postings:
-    """The postings of a few shards for the terms of a vocabulary, by term and by document."""
+    """The postings of a few shards for the terms of a vocabulary, kept once, by document."""
 
     def __init__(
-        self, shards: Sequence[pa.RecordBatch], vocabulary: pa.Array, idf: np.ndarray, bm25: Bm25
+        self, shards: Iterable[pa.RecordBatch], vocabulary: pa.Array, idf: np.ndarray, bm25: Bm25
     ):
-        self.idf, self.bm25 = idf, bm25
-        doc_ids, lengths, counts = (
-            [shard[name][0].values.to_numpy() for shard in shards]
-            for name in ("doc_ids", "lengths", "doc_counts")
-        )
+        self.idf, self.bm25, self.holders = idf, bm25, np.zeros(len(idf), np.int32)
+        self._shards, doc_ids, lengths = [], [], []
+        for shard in shards:
+            doc_ids.append(shard["doc_ids"][0].values.to_numpy().copy())
+            lengths.append(shard["lengths"][0].values.to_numpy().copy())
+            self._load(shard, vocabulary)
+        self._first_places = [0, *accumulate(map(len, doc_ids))]
         self.doc_ids, self.lengths = np.concatenate(doc_ids), np.concatenate(lengths)
         self.damping = bm25.damping(self.lengths)
 
-        terms = pa.chunked_array([shard["terms"][0].values for shard in shards])
-        terms = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()
-        pa.default_memory_pool().release_unused()
-        self.holders = np.bincount(terms + 1, np.concatenate(counts), len(idf) + 1)[1:]
-        terms = np.split(terms, np.cumsum(list(map(len, counts)))[:-1])
-        self._lists, self._documents = [], []
-        for shard in zip(shards, terms, counts):
-            self._load(*shard)
-
-    def _load(self, shard: pa.RecordBatch, terms: np.ndarray, counts: np.ndarray) -> None:
+    def _load(self, shard: pa.RecordBatch, vocabulary: pa.Array) -> None:
         """Copy a shard's postings into the narrowest types, without terms that no query has."""
-        rows, first_place = (terms >= 0).repeat(counts), len(self._documents)
+        terms, counts = number_terms(shard, vocabulary), shard["doc_counts"][0].values.to_numpy()
+        release_idle_memory()
+        rows = (terms >= 0).repeat(counts)
         terms, counts = terms[terms >= 0], counts[terms >= 0]
-        places, n_uses = (
-            narrowed(np.frombuffer(shard[name][0].as_buffer(), "<i4"))[rows]
-            for name in ("places", "frequencies")
-        )
-        starts = np.append(0, counts.cumsum())
-        for run in runs_of(starts[:-1] // TERMS_AT_ONCE):
-            rows = slice(starts[run.start], starts[run.stop])
-            self._lists.append((terms[run], counts[run], first_place, places[rows], n_uses[rows]))
-
-        ends = np.bincount(places, minlength=len(shard["doc_ids"][0])).cumsum().tolist()
+        self.holders[terms] += counts
+        places, n_uses = (narrowed(values[rows]) for values in read_postings(shard))
+        starts = np.append(0, np.bincount(places, minlength=len(shard["doc_ids"][0])).cumsum())
         order = places.argsort(kind="stable")
-        terms, n_uses = terms.repeat(counts)[order], n_uses[order]
-        self._documents += [(terms[at:end], n_uses[at:end]) for at, end in pairwise([0, *ends])]
+        self._shards.append((starts, terms.repeat(counts)[order], n_uses[order]))
 
     def of_terms(self, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """A few lists at a time, the term, place and frequency of each posting."""
-        for terms, counts, first_place, places, n_uses in self._lists:
-            rows = chosen[terms].repeat(counts)
-            terms = terms.astype(np.intp).repeat(counts * chosen[terms])
-            yield terms, places[rows].astype(np.intp) + first_place, n_uses[rows]
+        """A few documents at a time, the term, place and frequency of each ``chosen`` posting."""
+        for first_place, (starts, terms, n_uses) in zip(self._first_places, self._shards):
+            places, sizes = first_place + np.arange(len(starts) - 1), np.diff(starts)
+            for run in runs_of(starts[:-1] // TERMS_AT_ONCE):
+                rows = slice(starts[run.start], starts[run.stop])
+                numbers = terms[rows].astype(np.intp)
+                kept = chosen[numbers].nonzero()[0]
+                yield numbers[kept], places[run].repeat(sizes[run])[kept], n_uses[rows][kept]
 
     def of_document(self, place: int) -> tuple[np.ndarray, np.ndarray]:
         """A document's terms, and their gains."""
-        terms, n_uses = self._documents[place]
-        terms = terms.astype(np.intp)
-        return terms, self.gains(terms, place, n_uses)
+        home = bisect_right(self._first_places, place) - 1
+        (starts, terms, n_uses), at = self._shards[home], place - self._first_places[home]
+        rows = slice(starts[at], starts[at + 1])
+        terms = terms[rows].astype(np.intp)
+        return terms, self.gains(terms, place, n_uses[rows])
 
     def gains(self, terms: np.ndarray, places: np.ndarray | int, n_uses: np.ndarray) -> np.ndarray:
         """What these postings add to scores, times ``SCALE``."""
@@ -237,7 +230,7 @@ class _BlockMaxima:
         self._long_list = np.full(len(postings.idf), -1, np.int32)
         self._long_list[long] = np.arange(len(long))
         self._short_lists = self._pack_short_lists(postings, blocks)
-        pa.default_memory_pool().release_unused()
+        release_idle_memory()
         self._units, self._strips = self._spread_long_lists(postings, blocks)
 
     def bounds(self, queries: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
@@ -281,17 +274,19 @@ class _BlockMaxima:
 
     def _pack_short_lists(self, postings: _Postings, blocks: np.ndarray) -> pa.Array:
         """Each term's postings as one binary value. They seldom share a block, and then add up."""
-        owners, lists = [np.zeros(0, np.int32)], [pa.array([], pa.large_binary())]
-        for terms, places, n_uses in postings.of_terms(self._long_list < 0):
+        is_short = self._long_list < 0
+        offsets = np.append(0, (postings.holders * is_short).cumsum(dtype=np.int64))
+        packed, next_free = np.empty(offsets[-1], np.uint32), offsets[:-1].copy()
+        for terms, places, n_uses in postings.of_terms(is_short):
             gains = _divide_up(postings.gains(terms, places, n_uses), self.step)
-            packed = (blocks[places] << GAIN_BITS | gains).astype(np.uint32)
-            starts = _run_starts(terms)
-            owners.append(terms[starts].astype(np.int32))
-            lists.append(_cut(pa.py_buffer(packed), 4 * np.append(starts, len(terms))))
-        owners = np.concatenate(owners)
-        _, offsets, data = pa.concat_arrays(lists).take(owners.argsort()).buffers()
-        firsts = np.bincount(owners + 1, minlength=len(postings.idf) + 1).cumsum()
-        return _cut(data, np.frombuffer(offsets, np.int64)[firsts])
+            order = terms.argsort()
+            starts = _run_starts(terms[order])
+            owners, counts = terms[order[starts]], np.diff(starts, append=len(terms))
+            cells = (next_free[owners] - starts).repeat(counts) + np.arange(len(terms))
+            packed[cells] = (blocks[places] << GAIN_BITS | gains)[order]
+            next_free[owners] += counts
+        offsets *= packed.itemsize
+        return _cut(pa.py_buffer(packed), offsets)
 
     def _spread_long_lists(
         self, postings: _Postings, blocks: np.ndarray
