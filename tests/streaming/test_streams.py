@@ -15,7 +15,7 @@ from tillworks.session import settings_applied
 from tillworks.sources.feeds import Feed
 from tillworks.sources.store import StoredTable
 from tillworks.streaming.carts import abandoned_carts
-from tillworks.streaming.declines import decline_bursts
+from tillworks.streaming.declines import SHARDS_PER_PARTITION, decline_bursts
 from tillworks.streaming.payments import purchase_payments, unique_payments
 from tillworks.streaming.traffic import device_sessions, hourly_counts, sliding_category_views
 from tillworks.streaming.upserts import current_accounts, parcel_status
@@ -289,6 +289,69 @@ def test_decline_bursts_are_those_of_card_velocity(spark, replay, tmp_path):
     assert_same_rows(bursts.select("payment_id"), [row[:1] for row in expected])
 
 
+def decline(payment_id, card, paid_at, delay=timedelta(0), **other):
+    """A notice made up for the tests."""
+    times = {"paid_at": paid_at, "received_at": paid_at and paid_at + delay}
+    return {"payment_id": payment_id, "kind": "decline", "card_ref": card} | times | other
+
+
+def test_cards_share_their_state_which_survives_a_resized_cluster(spark, tmp_path):
+    noon, cards = datetime(2024, 1, 1, 12), range(500)
+    feed = Feed.of_rows(spark, f"{tmp_path}/feed", "payments")
+    for attempts, n_partitions in [(range(4), "2"), ([4], "3")]:
+        notices = [
+            decline(5 * card + n, str(card), noon + n * MINUTE) for card in cards for n in attempts
+        ]
+        feed.deliver(frame(spark, "payments", notices))
+        with settings_applied(spark, {"spark.sql.shuffle.partitions": n_partitions}):
+            result = decline_bursts(feed.stream(), str(tmp_path))
+    fifth = noon + 4 * MINUTE
+    assert_same_rows(result, [(5 * card + 4, str(card), fifth, fifth) for card in cards])
+    assert state_rows(spark, tmp_path / "decline_bursts/checkpoint") <= 2 * SHARDS_PER_PARTITION
+
+
+def test_a_slot_is_kept_for_the_latest_allowed_decline_and_no_longer(
+    spark, replay, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("tillworks.streaming.declines.SHARDS_PER_PARTITION", 1)
+    paid_at = datetime(2024, 1, 1, 12, 10) - timedelta.resolution
+    last_chance, later = paid_at + 72 * HOUR, paid_at + 73 * HOUR
+    notices = [
+        *(decline(n, "late", paid_at) for n in range(4)),
+        *(decline(n, str(n), last_chance - timedelta.resolution) for n in range(10, 60)),
+        decline(4, "late", paid_at, 72 * HOUR),
+        decline(5, "other", later),
+    ]
+    cuts = [last_chance, later, datetime.max]
+    result = replay(decline_bursts, cuts=cuts, close=False, payments=notices)
+    assert_same_rows(result, [(n, "late", paid_at, last_chance) for n in range(5)])
+    state = spark.read.format("statestore").load(f"{tmp_path}/decline_bursts/checkpoint")
+    cards = state.selectExpr("explode(value.groupState.slots.card_ref)").distinct()
+    assert_same_rows(cards, [("other",), *((str(n),) for n in range(10, 60))])
+
+
+def test_odd_and_repeated_notices_complete_no_burst(spark, tmp_path):
+    noon, big = datetime(2024, 1, 1, 12), 2**62
+    cards = ["a", "a\0", "a\0b", "", None]
+    notices = [
+        *(decline(4 * at + n, card, noon) for at, card in enumerate(cards) for n in range(4)),
+        decline(0, "a", noon),
+        decline(1, "a", noon, HOUR),
+        decline(20, None, noon),
+        decline(21, "a", None),
+        decline(22, "a", noon, kind=None),
+        decline(23, "a", noon, 73 * HOUR),
+        decline(24, "a", noon, kind="capture"),
+        decline(24, "a", noon, MINUTE),
+        decline(big + 1, "", noon + 10 * MINUTE),
+    ]
+    feed = Feed.of_rows(spark, f"{tmp_path}/feed", "payments")
+    assert decline_bursts(feed.stream(), str(tmp_path)).isEmpty()
+    feed.deliver(frame(spark, "payments", notices))
+    alert = (big + 1, "", noon + 10 * MINUTE, noon + 10 * MINUTE)
+    assert_same_rows(decline_bursts(feed.stream(), str(tmp_path)), [alert])
+
+
 def test_current_accounts(spark, replay, odd_rows):
     def profile(row):
         return row["email"], row["country"], row["tier"]

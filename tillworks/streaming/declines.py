Share Python calls among cards in stream_decline_bursts

Symptom: stream_decline_bursts spent nine tenths of its CPU in Python workers, for very little work per decline.
Evidence: Every ten minutes of every card was a state group of its own, called once for its rows and once to expire. On 144,965 notices the expiry stage took 58 task seconds with no rows in or out, as long as the stage that raised the alerts.
Fix: Card slots are hashed into 32 shards per state partition, so one call serves many, a card under attack is still spread out, and closed slots are dropped at once. Alerts are unchanged. Older checkpoints of this stream cannot be resumed and need a backfill.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1358 -> 457 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 6436 -> 670 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 21 -> 5 s, peak JVM execution memory of a task 139 -> 139 MB; with hot keys, at 1 GB of input CPU 1340 -> 475 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -1,36 +1,46 @@
 """Alerts for cards with a burst of declines, raised as soon as the burst can be known."""
 
 from bisect import bisect_left, bisect_right, insort
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from datetime import timedelta
 from operator import itemgetter
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillworks.functions.times import epoch_micros, from_epoch_micros
 from tillworks.operators.chunks import to_chunks
 from tillworks.plans.payments.velocity import BURST_DECLINES, BURST_WINDOW
+from tillworks.session import shuffle_partitions
+from tillworks.sources.folders import Folder
 from tillworks.streaming.event_time import INSTANT, with_instant, with_watermark
 from tillworks.streaming.payments import MAX_NOTICE_DELAY, first_notices, is_overdue
 from tillworks.streaming.runner import catch_up, catch_up_table
 
+# A call into Python costs as much as many slots, so slots share their state and calls in shards.
+SHARDS_PER_PARTITION = 32
+
 _WINDOW = BURST_WINDOW // timedelta(microseconds=1)
 _DELAY = MAX_NOTICE_DELAY // timedelta(microseconds=1)
 _DECLINE = ["paid", "received", "payment_id"]
+_ALERT = ["payment_id", "card_ref", "paid_at", "raised_at"]
 _PAID = itemgetter(0)
 _ALERTS_AT_ONCE = 10_000
 
+# A slot is known by its card and its start.
+_SlotKey = tuple[str, int]
+
 
 def decline_bursts(notices: DataFrame, out_dir: str) -> DataFrame:
     """An alert for each decline that is at least its card's fifth within ten minutes.
 
     ``raised_at`` is when both it and five declines of its window had arrived, so a late decline can
-    raise alerts for others. State is kept per card and ten minutes. It holds ten declines at most,
-    however hard the card is tried, and is released once any further notice would be overdue.
+    raise alerts for others. State is kept per slot, a card's ten minutes. It holds ten declines at
+    most, however hard the card is tried, and is released once any further notice would be overdue.
     """
     columns = ["payment_id", "card_ref", "kind", "paid_at", "received_at"]
     payments, sink = first_notices(notices, ~is_overdue(), f"{out_dir}/card_payments", columns)
@@ -38,16 +48,19 @@ def decline_bursts(notices: DataFrame, out_dir: str) -> DataFrame:
 
     is_decline = (F.col("kind") == "decline") & F.col("card_ref").isNotNull()
     slot = F.col("paid") - F.pmod("paid", _WINDOW)
+    n_shards = _count_shards(notices.sparkSession, f"{out_dir}/decline_bursts")
     alerts = (
         with_watermark(with_instant(payments.stream(), "received_at", is_decline), timedelta(0))
         .withColumns({"paid": epoch_micros("paid_at"), "received": epoch_micros("received_at")})
         .withColumn("slot", F.explode(F.array(slot, slot + _WINDOW)))
         .select("card_ref", "slot", INSTANT, *_DECLINE)
-        .groupBy("card_ref", "slot")
+        # The slot takes part in the hash, so that a card under attack is spread over the shards.
+        .withColumn("shard", F.pmod(F.xxhash64("card_ref", "slot"), n_shards))
+        .groupBy("shard")
         .applyInPandasWithState(
-            _update_slot,
+            _update_shard,
             "payment_id BIGINT, card_ref STRING, paid_at BIGINT, raised_at BIGINT",
-            "declines BINARY",
+            "slots ARRAY<STRUCT<card_ref: STRING, start: BIGINT, declines: ARRAY<ARRAY<BIGINT>>>>",
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )
@@ -56,22 +69,62 @@ def decline_bursts(notices: DataFrame, out_dir: str) -> DataFrame:
     return catch_up_table(alerts, f"{out_dir}/decline_bursts")
 
 
-def _update_slot(
-    key: tuple[str, int], frames: Iterable[pd.DataFrame], state: GroupState
+def _count_shards(spark: SparkSession, path: str) -> int:
+    """The number of shards. Like that of the state's partitions, it is settled by the first run."""
+    folder = Folder(spark, path)
+    if not folder.holds("n_shards"):
+        folder.publish_text("n_shards", str(SHARDS_PER_PARTITION * shuffle_partitions(spark)))
+    return int(folder.read_text("n_shards"))
+
+
+def _update_shard(
+    key: tuple[int], frames: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
+    stored = state.get[0] if state.exists else []
+    kept = {(card, start): declines for card, start, declines in stored}
+    arrived, alerts, now = _by_slot(frames), [], state.getCurrentWatermarkMs() * 1000
+    for card, start in list(arrived):
+        slot = _Slot(start, kept.get((card, start), []))
+        for decline in _in_order_of_arrival(np.concatenate(arrived.pop((card, start)))):
+            alerts += [(payment, card, *times) for payment, *times in slot.add(decline)]
+            if len(alerts) >= _ALERTS_AT_ONCE:
+                yield pd.DataFrame(alerts, columns=_ALERT)
+                alerts = []
+            # Later batches arrive later still, so slots can close ahead of the watermark.
+            now = max(now, decline[1])
+        kept[card, start] = slot.kept()
+    if alerts:
+        yield pd.DataFrame(alerts, columns=_ALERT)
+    _keep_open_slots(state, kept, now)
+
+
+def _by_slot(frames: Iterable[pd.DataFrame]) -> dict[_SlotKey, list[np.ndarray]]:
+    """The declines of each slot, as one matrix from every frame that has any."""
+    arrived = defaultdict(list)
+    for frame in filter(len, frames):
+        [declines], row_numbers = to_chunks([frame], _DECLINE), defaultdict(list)
+        for number, slot in enumerate(zip(frame["card_ref"], frame["slot"])):
+            row_numbers[slot].append(number)
+        for slot, numbers in row_numbers.items():
+            arrived[slot].append(declines[numbers])
+    return arrived
+
+
+def _in_order_of_arrival(declines: np.ndarray) -> Iterator[list[int]]:
+    order = declines[:, 1].argsort()
+    for at in range(0, len(order), _ALERTS_AT_ONCE):
+        yield from declines[order[at : at + _ALERTS_AT_ONCE]].tolist()
+
+
+def _keep_open_slots(state: GroupState, kept: dict[_SlotKey, list[list[int]]], now: int) -> None:
+    """Store the slots that a notice received from ``now`` on can reach, until the first closes."""
+    open_for = _WINDOW + _DELAY
+    slots = [(card, start, rows) for (card, start), rows in kept.items() if start + open_for > now]
+    if slots:
+        state.update((slots,))
+        state.setTimeoutTimestamp((min(start for _, start, _ in slots) + open_for) // 1000)
+    else:
         state.remove()
-        return
-    card, start = key
-    known = np.frombuffer(state.get[0] if state.exists else b"", "<i8").reshape(-1, len(_DECLINE))
-    slot, arrivals = _Slot(start, known.tolist()), np.concatenate([*to_chunks(frames, _DECLINE)])
-    arrivals = arrivals[np.argsort(arrivals[:, 1])]
-    for portion in np.array_split(arrivals, len(arrivals) // _ALERTS_AT_ONCE + 1):
-        if new := [(p, card, *times) for row in portion.tolist() for p, *times in slot.add(row)]:
-            yield pd.DataFrame(new, columns=["payment_id", "card_ref", "paid_at", "raised_at"])
-    state.update((np.array(slot.kept(), "<i8").tobytes(),))
-    closes_ms = int(start + _WINDOW + _DELAY) // 1000
-    state.setTimeoutTimestamp(max(closes_ms, state.getCurrentWatermarkMs()) + 1)
 
 
 class _Slot:
