@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plain_json import carrier_scan, parcel_states
@@ -166,6 +167,42 @@ def test_the_latest_allowed_event_still_bridges_two_sessions(replay):
     assert rows_of(result.where("device_id = 1")) == [(1, rows[0][1], rows[1][1], 3, 0)]
 
 
+def test_sessions_look_each_event_up_once_in_the_state(replay, monkeypatch):
+    queries, start = [], DataStreamWriter.start
+
+    def start_and_note(sink):
+        queries.append(start(sink))
+        return queries[-1]
+
+    monkeypatch.setattr(DataStreamWriter, "start", start_and_note)
+    noon = datetime(2024, 1, 1, 12)
+    times = {"event_time": noon, "received_at": noon}
+    events = [{"event_id": number, "device_id": 1} | times for number in range(100)]
+    result = replay(device_sessions, cuts=[datetime.max], shop_events=events)
+    assert rows_of(result) == [(1, noon, noon, 100, 0)]
+    states = [state for batch in queries[0].recentProgress for state in batch.stateOperators]
+    of_events = [state for state in states if state.operatorName == "stateStoreSave"]
+    assert sum(state.customMetrics["rocksdbGetCount"] for state in of_events) == 100
+
+
+def test_sessions_keep_null_devices_and_count_copies_once_across_batches(spark, tmp_path):
+    noon = datetime(2024, 1, 1, 12)
+    rows = [(1, 1, "purchase", noon), (2, 1, None, noon), (3, None, None, noon), (4, 1, None, None)]
+    events = [
+        {"event_id": number, "device_id": device, "event_type": kind}
+        | {"event_time": time, "received_at": noon}
+        for number, device, kind, time in rows
+    ]
+    feed = Feed.of_rows(spark, f"{tmp_path}/feed", "shop_events")
+    for delivery in [[], events + events]:
+        feed.deliver(frame(spark, "shop_events", delivery))
+        assert device_sessions(feed.stream(), str(tmp_path)).isEmpty()
+    feed.deliver(frame(spark, "shop_events", events))
+    feed.close()
+    result = device_sessions(feed.stream(), str(tmp_path))
+    assert_same_rows(result, [(1, noon, noon, 2, 1), (None, noon, noon, 1, 0)])
+
+
 def test_abandoned_carts(spark, replay, odd_rows, timely, tmp_path):
     cart_events = [
         event

Stop recounting state rows in stream_device_sessions

Symptom: stream_device_sessions spent about three quarters of its CPU in the two stages that store and release one row of state per event to drop copies.
Evidence: On 2.0 million events RocksDB did 6.29 million lookups. Only 1.92 million find copies; the others come before each write and delete, just to keep a row count for the progress report.
Fix: This stream turns that count off unless the session sets trackTotalNumberOfRows itself, so its progress reports 0 rows of state. Sessions and checkpoints are unchanged.
Effect: at 1 GB of input CPU 1052 -> 839 s, shuffle 1.01 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 8393 -> 4745 s, shuffle 6.02 -> 6.02 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 5.48 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 962 -> 780 s, shuffle 0.92 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -14,6 +14,8 @@ from tillworks.streaming.runner import catch_up_table, to_table
 _MERGE_BEFORE_SHUFFLE = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
 }
+# To count its rows for the progress report, RocksDB looks up every key before writing or deleting.
+_COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 
 def hourly_counts(events: DataFrame, out_dir: str) -> DataFrame:
@@ -68,7 +70,9 @@ def device_sessions(events: DataFrame, out_dir: str) -> DataFrame:
         )
         .drop("session_window")
     )
-    with settings_applied(events.sparkSession, _MERGE_BEFORE_SHUFFLE):
+    spark = events.sparkSession
+    counting = {_COUNT_STATE_ROWS: spark.conf.get(_COUNT_STATE_ROWS, "false")}
+    with settings_applied(spark, _MERGE_BEFORE_SHUFFLE | counting):
         return catch_up_table(sessions, f"{out_dir}/device_sessions")
 
 
