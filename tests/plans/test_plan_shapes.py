@@ -73,6 +73,11 @@ def test_the_best_rows_of_a_group_are_picked_before_the_shuffle(plan, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan(name))
 
 
+def test_the_pricing_summary_holds_no_sums_per_order_or_part(plan):
+    per_key = re.findall(r"Aggregate\(keys=\[[^]]*l_(?:order|part)key.*", plan("pricing_summary"))
+    assert per_key and all("functions=[]" in step for step in per_key)
+
+
 @pytest.mark.parametrize("name", ["event_property_census", "search_term_report"])
 def test_json_is_parsed_in_one_step_of_the_plan(plan, name):
     assert sum("from_json" in line for line in plan(name, "formatted").splitlines()) == 1

@@ -35,6 +35,24 @@ def test_the_pricing_summary_counts_repeated_lines_and_skips_infinite_ones(run):
     assert_same_rows(run("pricing_summary", **BOOK), expected)
 
 
+def test_the_pricing_summary_keeps_null_groups_and_counts_no_null_keys(run):
+    lines = table(
+        "l_orderkey l_partkey l_returnflag l_linestatus"
+        " l_quantity l_extendedprice l_discount l_tax",
+        (1, None, None, None, 1.0, 8.0, 0.5, 0.0),
+        (None, None, None, None, 1.0, 8.0, 0.0, 0.0),
+        (1, 1, "", None, 2.0, 4.0, 0.0, 0.5),
+        (1, 1, None, "", 3.0, 2.0, 0.0, 0.0),
+        (2, 2, "A", "F", 1.0, None, 0.0, 0.0),
+    )
+    expected = [
+        (None, None, 2, 1, 0, 2.0, 16.0, 12.0, 12.0, 0.25),
+        ("", None, 1, 1, 1, 2.0, 4.0, 4.0, 6.0, 0.0),
+        (None, "", 1, 1, 1, 3.0, 2.0, 2.0, 2.0, 0.0),
+    ]
+    assert_same_rows(run("pricing_summary", lineitem=lines), expected)
+
+
 def test_a_customer_without_open_orders_keeps_a_row(run):
     expected = [(1, "Norway", 2, 13, day(2)), (2, None, 0, 0, None)]
     assert_same_rows(run("customer_open_orders", **BOOK), expected)

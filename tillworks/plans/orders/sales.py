Count distinct orders and parts apart in pricing_summary

Symptom: pricing_summary spilled to disk on large line tables.
Evidence: With two distinct counts beside the sums, Spark tripled every line and held a set of all the sums for each order and each part. On 36 million lines (0.65 GB, 12 shuffle partitions), the stage that merges those 33 million entries spilled 262 MB.
Fix: The sums, the distinct orders and the distinct parts are aggregated separately and put together per group, so a task holds only the bare keys of one kind. Results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 484 -> 303 s, shuffle 0.53 -> 0.64 GB, spill 0.38 -> 0.00 GB, read 0.69 -> 1.29 GB, longest task 36 -> 10 s, peak JVM execution memory of a task 772 -> 336 MB; at 6 GB of input CPU 2302 -> 1284 s, shuffle 3.28 -> 4.28 GB, spill 2.36 -> 0.00 GB, read 4.28 -> 7.94 GB, longest task 70 -> 12 s, peak JVM execution memory of a task 2013 -> 604 MB; with hot keys, at 1 GB of input CPU 622 -> 297 s, shuffle 0.50 -> 0.57 GB, spill 0.31 -> 0.00 GB, read 0.67 -> 1.29 GB, longest task 49 -> 10 s, peak JVM execution memory of a task 738 -> 336 MB.

@@ -47,20 +47,29 @@ def pricing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     amounts = ["l_quantity", "l_extendedprice", "l_discount", "l_tax"]
     net = F.col("l_extendedprice") * (1 - F.col("l_discount"))
-    return (
+    keys = ["l_returnflag", "l_linestatus"]
+    groups = (
         read_table(spark, data_dir, "lineitem")
         .where(reduce(and_, map(is_finite, amounts)))
-        .groupBy("l_returnflag", "l_linestatus")
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.count_distinct("l_orderkey").alias("n_orders"),
-            F.count_distinct("l_partkey").alias("n_parts"),
-            F.sum("l_quantity").alias("sum_quantity"),
-            F.sum("l_extendedprice").alias("gross"),
-            F.sum(net).alias("net"),
-            F.sum(net * (1 + F.col("l_tax"))).alias("charged"),
-            F.avg("l_discount").alias("mean_discount"),
-        )
+        .groupBy(*keys)
+    )
+    # Counted apart, or a task would hold a set of all the sums for every order and every part.
+    orders = groups.agg(F.count_distinct("l_orderkey").alias("n_orders"))
+    parts = groups.agg(F.count_distinct("l_partkey").alias("n_parts"))
+    totals = groups.agg(
+        F.count("*").alias("n_lines"),
+        F.sum("l_quantity").alias("sum_quantity"),
+        F.sum("l_extendedprice").alias("gross"),
+        F.sum(net).alias("net"),
+        F.sum(net * (1 + F.col("l_tax"))).alias("charged"),
+        F.avg("l_discount").alias("mean_discount"),
+    )
+    figures = "n_lines n_orders n_parts sum_quantity gross net charged mean_discount".split()
+    return (
+        totals.unionByName(orders, allowMissingColumns=True)
+        .unionByName(parts, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in figures))
     )
 
 
